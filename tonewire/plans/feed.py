@@ -53,7 +53,7 @@ def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message log after streaming the polls into it, each article once per session."""
     polls = Playback(spark, data_dir, "feed_polls", order_by="polled_at")
     log = FolderLog(polls.folder / "log", ingest.INGEST_TRACE)
-    polls.run(ingest.start_ingest, log)
+    polls.run(ingest.ingest_job(polls.stream, log))
     return published_news(log.read()).select(
         "session_id", "article_id", "headline", "timestamp_ms", "source", "value"
     )
@@ -63,7 +63,7 @@ def stream_dedup_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article as first seen, published once across all sessions and restarts."""
     polls = Playback(spark, data_dir, "feed_polls", order_by="polled_at")
     articles = BatchTable(polls.folder / "articles", ingest.NEW_ARTICLES)
-    polls.run(ingest.start_article_collector, articles)
+    polls.run(ingest.new_articles_job(polls.stream, articles))
     return articles.read()
 
 

@@ -1,5 +1,7 @@
 """Queries that read, write and audit the message log."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from tonewire.sources.storage import Folder, scratch_folder
 from tonewire.sources.tables import read_table, read_text_table
 from tonewire.streaming import panels
 from tonewire.streaming.closed_minutes import MinuteCounter
-from tonewire.streaming.dedup import start_resend_filter
-from tonewire.streaming.ingest import start_ingest
+from tonewire.streaming.dedup import resend_filter_job
+from tonewire.streaming.ingest import ingest_job
 from tonewire.streaming.playback import Playback
 from tonewire.streaming.replay import REPLAY_TRACE, Playlist, Replay
 
@@ -64,10 +66,9 @@ def both_producers_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, what a reader finds in a log shared by feed ingestion and one replay cycle."""
     polls = Playback(spark, data_dir, "feed_polls", order_by="polled_at")
     log = FolderLog(polls.folder / "log")
-    side_by_side(
-        spark,
-        [lambda: polls.run(start_ingest, log), lambda: _replay(data_dir, polls.folder, log, 1)],
-    )
+    ingest = partial(polls.run, ingest_job(polls.stream, log))
+    replay = partial(_replay, data_dir, polls.folder, log, cycles=1)
+    side_by_side(spark, [ingest, replay])
     return (
         messages.published_news(log.read())
         .groupBy("source")
@@ -97,7 +98,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid messages that remain after dropping those resent within an hour."""
     log = Playback(spark, data_dir, "news_topic", order_by="appended_at")
     kept = BatchTable(log.folder / "kept", NEWS)
-    log.run(start_resend_filter, kept)
+    log.run(resend_filter_job(log.stream, kept))
     return kept.read().drop("appended_at")
 
 
@@ -105,7 +106,7 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of publication, the messages that came within an hour of its end, and the rest."""
     log = Playback(spark, data_dir, "news_topic", order_by="appended_at")
     counter = MinuteCounter(log.folder / "minutes")
-    log.run(counter.start)
+    log.run(counter.job(log.stream))
     counter.finish()
     return counter.report()
 
@@ -114,7 +115,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's load: messages accepted and rejected, and their bytes, per ten seconds."""
     log = Playback(spark, data_dir, "news_topic")
     table = panels.load_table(log.folder / "load")
-    log.run(panels.start_load_metrics, table)
+    log.run(panels.load_job(log.stream, table))
     return table.read()
 
 
@@ -123,4 +124,4 @@ def _replay(data_dir: str, folder: Folder, log: FolderLog, cycles: int) -> None:
     sentences = csv_sentences(read_text_table(folder.spark, data_dir, "training_csv"))
     playlist = Playlist.stored_in(folder / "playlist", sentences)
     rate = playlist.length + playlist.length // 2
-    Replay(playlist, log, rate, cycles).run(folder / "checkpoints" / "replay")
+    Replay(playlist, log, rate, cycles).run(folder / "checkpoints")

@@ -7,7 +7,6 @@ small table of their own.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.functions.epoch import MINUTE_MS, floor_div, instant
 from tonewire.operators.messages import valid_news
@@ -17,7 +16,7 @@ from tonewire.sources.batches import Batch
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.storage import Folder
-from tonewire.streaming.runner import StreamOptions, start_stream
+from tonewire.streaming.runner import StreamJob
 
 GRACE_MINUTES = 60
 
@@ -38,13 +37,13 @@ class MinuteCounter:
         self.open = MergeTable(folder / "open", _OPEN_MINUTES)
         self._grace_minutes = grace_minutes
 
-    def start(self, messages: DataFrame, options: StreamOptions) -> StreamingQuery:
+    def job(self, messages: DataFrame) -> StreamJob:
         # A minute takes messages up to and including the instant when its grace ends.
         first_open = floor_div(F.unix_micros("appended_at") - 1, _MINUTE_US) - self._grace_minutes
         news = valid_news(messages).withColumns(
             {"minute": floor_div(F.col("ingested_at"), MINUTE_MS), "first_open": first_open}
         )
-        return start_stream("minutes", news, self._take, options)
+        return StreamJob("minutes", news, self._take)
 
     def finish(self) -> None:
         """Publish the minutes that are still open. Call it once the input has ended for good."""

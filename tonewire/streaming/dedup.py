@@ -9,12 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.operators.delivery import STORY
 from tonewire.operators.messages import valid_news
 from tonewire.sources.batches import Sink
-from tonewire.streaming.runner import StreamOptions, start_stream
+from tonewire.streaming.runner import StreamJob
 
 RESEND_WINDOW_S = 3_600
 
@@ -65,9 +64,9 @@ def without_resends(
     return groups.where(F.col("is_new") & is_original).select("first.*", *STORY)
 
 
-def start_resend_filter(
-    messages: DataFrame, kept: Sink, options: StreamOptions, max_disorder: str = "0 seconds"
-) -> StreamingQuery:
+def resend_filter_job(
+    messages: DataFrame, kept: Sink, max_disorder: str = "0 seconds"
+) -> StreamJob:
     """Append the valid messages to ``kept``, decoded, except those resent within an hour."""
     originals = without_resends(valid_news(messages), max_disorder=max_disorder)
-    return start_stream("resends", originals, kept.append, options, stateful=True)
+    return StreamJob("resends", originals, kept.append, stateful=True)

@@ -1,40 +1,40 @@
 """A recovery drill: making a job fail at the moment when a failure is hardest to survive."""
 
 import logging
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from tonewire.sources.batches import Batch, Sink
-from tonewire.streaming.runner import follow
+from tonewire.sources.batches import Batch
+from tonewire.streaming.runner import StreamJob, StreamOptions
 
 log = logging.getLogger(__name__)
 
 
 class CrashDrill:
-    """A sink that fails once, after a batch is stored and before its progress is recorded."""
+    """Runs a job so that it fails once, after storing a batch and before recording its progress."""
 
-    def __init__(self, sink: Sink, batch_number: int) -> None:
+    def __init__(self, job: StreamJob, batch_number: int) -> None:
         self.crashed = False
-        self._sink = sink
+        self._job = job
         self._batch_number = batch_number
 
-    def append(self, rows: DataFrame, batch: Batch) -> int | None:
-        written = self._sink.append(rows, batch)
-        if batch.number == self._batch_number and not self.crashed:
+    def run(self, options: StreamOptions) -> None:
+        """Run the job, and restart it from its checkpoint if the drill made it fail."""
+        if not self.crashed:
+            try:
+                replace(self._job, write=self._write_then_fail).run(options)
+                return
+            except StreamingQueryException:
+                if not self.crashed:
+                    raise
+                log.info("%s: restarting after the drill's failure", self._job.name)
+        self._job.run(options)
+
+    def _write_then_fail(self, rows: DataFrame, batch: Batch) -> int | None:
+        written = self._job.write(rows, batch)
+        if batch.number == self._batch_number:
             self.crashed = True
             raise RuntimeError(f"recovery drill: failing on purpose after batch {batch.number}")
         return written
-
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """Run a job that writes to this sink, and restart it if the drill made it fail."""
-        crashed_before = self.crashed
-        try:
-            follow(start())
-        except StreamingQueryException:
-            if crashed_before or not self.crashed:
-                raise
-            log.info("restarting after the drill's failure")
-            follow(start())

@@ -4,15 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.operators.feed import REJECTED_OUTCOMES, SIGHTING_ORDER, decode_polls, sightings
 from tonewire.operators.messages import encode_news
 from tonewire.sources.batches import Sink
 from tonewire.streaming.dedup import first_occurrences
-from tonewire.streaming.runner import StreamOptions, start_stream
+from tonewire.streaming.runner import StreamJob
 
-# What a log can keep beside each message of start_ingest.
+# What a log can keep beside each message of ingest_job.
 INGEST_TRACE = "session_id bigint, article_id bigint"
 NEW_ARTICLES = (
     "article_id bigint, poll_id bigint, headline string, timestamp_ms bigint, source string"
@@ -26,15 +25,13 @@ def new_articles(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_occurrences(sightings(decoded), keys, SIGHTING_ORDER)
 
 
-def start_ingest(polls: DataFrame, log: Sink, options: StreamOptions) -> StreamingQuery:
+def ingest_job(polls: DataFrame, log: Sink) -> StreamJob:
     """Publish each article to the message log once per poller session."""
     messages = encode_news(new_articles(polls, ["session_id", "article_id"]))
-    return start_stream("ingest", messages, log.append, options, stateful=True)
+    return StreamJob("ingest", messages, log.append, stateful=True)
 
 
-def start_article_collector(
-    polls: DataFrame, articles: Sink, options: StreamOptions
-) -> StreamingQuery:
+def new_articles_job(polls: DataFrame, articles: Sink) -> StreamJob:
     """Append each article once, whatever the session. The checkpoint never forgets an id."""
     unseen = new_articles(polls, ["article_id"])
-    return start_stream("articles", unseen, articles.append, options, stateful=True)
+    return StreamJob("articles", unseen, articles.append, stateful=True)

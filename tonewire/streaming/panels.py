@@ -5,7 +5,6 @@ Each job stores into the table that the matching ``*_table`` function opens, for
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.functions.epoch import SECOND_MS, period_start
 from tonewire.operators import dashboard
@@ -13,7 +12,7 @@ from tonewire.operators.messages import decode_news, is_valid
 from tonewire.schemas import RESULTS
 from tonewire.sources.merge_table import MergeTable, newest_per
 from tonewire.sources.storage import Folder
-from tonewire.streaming.runner import StreamOptions, start_stream
+from tonewire.streaming.runner import StreamJob
 
 LOAD_INTERVAL_MS = 10 * SECOND_MS
 LOAD_METRICS = (
@@ -25,40 +24,38 @@ def timeline_table(folder: Folder) -> MergeTable:
     return MergeTable(folder, dashboard.TIMELINE, newest_per("time"))
 
 
-def start_timeline(
-    results: DataFrame, table: MergeTable, options: StreamOptions, max_lateness: str | None = None
-) -> StreamingQuery:
+def timeline_job(
+    results: DataFrame, table: MergeTable, max_lateness: str | None = None
+) -> StreamJob:
     """Upsert the minutes that each batch of results changes."""
     changed = dashboard.timeline(results, max_lateness)
-    return start_stream("timeline", changed, table.merge, options, stateful=True)
+    return StreamJob("timeline", changed, table.merge, stateful=True)
 
 
 def totals_table(folder: Folder) -> MergeTable:
     return MergeTable(folder, dashboard.SOURCE_TOTALS, newest_per("source"))
 
 
-def start_totals(results: DataFrame, table: MergeTable, options: StreamOptions) -> StreamingQuery:
+def totals_job(results: DataFrame, table: MergeTable) -> StreamJob:
     """Upsert the running totals of the sources in each batch of results."""
     changed = dashboard.source_totals(results)
-    return start_stream("totals", changed, table.merge, options, stateful=True)
+    return StreamJob("totals", changed, table.merge, stateful=True)
 
 
 def newest_table(folder: Folder) -> MergeTable:
     return MergeTable(folder, RESULTS, dashboard.newest_results, max_pending=0)
 
 
-def start_newest(results: DataFrame, table: MergeTable, options: StreamOptions) -> StreamingQuery:
+def newest_job(results: DataFrame, table: MergeTable) -> StreamJob:
     """Keep the newest results: those of the stored panel and the batch together."""
-    return start_stream("newest", results, table.merge, options)
+    return StreamJob("newest", results, table.merge)
 
 
 def load_table(folder: Folder) -> MergeTable:
     return MergeTable(folder, LOAD_METRICS, newest_per("interval_start"))
 
 
-def start_load_metrics(
-    messages: DataFrame, table: MergeTable, options: StreamOptions
-) -> StreamingQuery:
+def load_job(messages: DataFrame, table: MergeTable) -> StreamJob:
     """Count the messages logged in each ten seconds: all, valid and invalid, and their bytes."""
     interval = period_start(F.unix_millis("appended_at"), LOAD_INTERVAL_MS)
     changed = (
@@ -71,4 +68,4 @@ def start_load_metrics(
             F.sum(F.zeroifnull(F.octet_length("value"))).alias("n_bytes"),
         )
     )
-    return start_stream("load", changed, table.merge, options, stateful=True)
+    return StreamJob("load", changed, table.merge, stateful=True)

@@ -1,16 +1,16 @@
 """Playing a stored table back as a stream, so that a streaming job can be run over history."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tonewire.sources.storage import scratch_folder
 from tonewire.sources.tables import read_table, read_text_table, table_folder
-from tonewire.streaming.runner import StreamOptions, follow
+from tonewire.streaming.drills import CrashDrill
+from tonewire.streaming.runner import StreamJob, StreamOptions
 
 MIN_BATCHES = 3
 
@@ -32,55 +32,56 @@ def consecutive_ranges(rows: DataFrame, position: Column, count: int) -> list[Co
 
 
 class Playback:
-    """A table of a data folder, arriving in several batches.
-
-    Iterating lets more of the table arrive and yields the stream. The caller then runs its jobs
-    until they have caught up, so they stop and resume from their checkpoints along the way.
+    """A table of a data folder as a ``stream`` that arrives in several batches.
 
     With ``order_by``, a timestamp column, no batch holds a row earlier than one of a batch before.
     Without it, a table of many files is streamed where it lies instead of being copied.
+    ``folder`` is scratch space, also for the output of the jobs.
     """
 
     def __init__(
         self, spark: SparkSession, data_dir: str, table: str, order_by: str | None = None
     ) -> None:
         self.folder = scratch_folder(spark, "playback")
-        self._spark = spark
-        self._source = table_folder(spark, data_dir, table)
         self._table = read_table(spark, data_dir, table)
         self._spread_table = read_text_table(spark, data_dir, table)
         self._order_by = order_by
-        size = self._source.size()
+
+        source = table_folder(spark, data_dir, table)
+        size = source.size()
         self._batches = max(MIN_BATCHES, math.ceil(size / _MAX_BATCH_BYTES))
-        self._state_partitions = min(
+        state_partitions = min(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             size // _MIN_STATE_PARTITION_BYTES + 1,
         )
-
-    def options(self, job: str) -> StreamOptions:
-        """Options that give ``job`` a checkpoint of its own and stop it once it has caught up."""
-        return StreamOptions(self.folder / "checkpoints" / job, None, self._state_partitions)
-
-    def run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
-        """Play the whole table into the job ``start(stream, *arguments, options)``."""
-        for stream in self:
-            follow(start(stream, *arguments, self.options("job")))
-
-    def __iter__(self) -> Iterator[DataFrame]:
-        reader = self._spark.readStream.schema(self._table.schema)
-        files_per_batch = 0 if self._order_by else len(self._table.inputFiles()) // self._batches
-        if files_per_batch:
-            yield reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._source.path)
+        self._options = StreamOptions(self.folder / "checkpoints", None, state_partitions)
+
+        reader = spark.readStream.schema(self._table.schema)
+        files_per_batch = 0 if order_by else len(self._table.inputFiles()) // self._batches
+        self._in_place = files_per_batch > 0
+        if self._in_place:
+            self.stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
+        else:
+            arrived = (self.folder / "arrived").create()
+            self.stream = reader.parquet(arrived.path, recursiveFileLookup=True)
+
+    def run(self, *jobs: StreamJob | CrashDrill) -> None:
+        """Play the table. After each arrival, the jobs in turn resume, catch up and stop."""
+        for _ in self._arrivals():
+            for job in jobs:
+                job.run(self._options)
+
+    def _arrivals(self) -> Iterator[None]:
+        if self._in_place:
+            yield
             return
-
-        waiting, arrived = self.folder / "waiting", (self.folder / "arrived").create()
+        waiting = self.folder / "waiting"
         sliced = self._spread_table.withColumn("slice", self._slice())
         sliced.write.parquet(waiting.path, partitionBy="slice")
-        stream = reader.parquet(arrived.path, recursiveFileLookup=True)
         for number in range(self._batches):
             if (due := waiting / f"slice={number}").exists():
-                due.move_to(arrived / str(number))
-                yield stream
+                due.move_to(self.folder / "arrived" / str(number))
+                yield
 
     def _slice(self) -> Column:
         if not self._order_by:

@@ -13,7 +13,7 @@ from tonewire.operators.ordering import number_rows
 from tonewire.schemas import REPLAY_SOURCE
 from tonewire.sources.batches import Batch, Sink
 from tonewire.sources.storage import Draft, Folder
-from tonewire.streaming.runner import StreamOptions, start_stream
+from tonewire.streaming.runner import StreamJob, StreamOptions
 
 DEFAULT_RATE = 10
 # What a log can keep beside each replayed message.
@@ -81,13 +81,15 @@ class Replay:
         self._last_seq = math.inf if cycles is None else cycles * playlist.length - 1
         self._last_batch = math.inf
 
-    def run(self, checkpoint: Folder) -> None:
+    def run(self, checkpoints: Folder) -> None:
         """Send until the last cycle is recorded in the checkpoint. An empty list sends nothing."""
         if not self._playlist.length:
             return
-        clock = checkpoint.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=self._rate)
+        reader = checkpoints.spark.readStream
+        clock = reader.load(format="rate-micro-batch", rowsPerBatch=self._rate)
         ticks = clock.withColumn("sent_at", F.unix_millis(F.current_timestamp()))
-        query = start_stream("replay", ticks, self._send, StreamOptions(checkpoint, interval_s=1))
+        every_second = StreamOptions(checkpoints, interval_s=1)
+        query = StreamJob("replay", ticks, self._send).start(every_second)
         try:
             while not query.awaitTermination(_POLL_S):
                 if (progress := query.lastProgress) and progress.batchId >= self._last_batch:

@@ -1,10 +1,11 @@
-"""Starting a stream and following its progress."""
+"""Defining a streaming job, starting it and following its progress."""
 
 import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,43 +38,59 @@ class StreamOptions:
     """How a job runs.
 
     Attributes:
-        checkpoint: where it records its progress; every job needs its own.
+        checkpoints: the folder in which each job records its progress, under its name.
         interval_s: the time between batches, or None to process what is there and stop.
         state_partitions: into how many parts a new checkpoint divides the job's state; by default
             the session's number of shuffle partitions.
     """
 
-    checkpoint: Folder
+    checkpoints: Folder
     interval_s: float | None = DEFAULT_INTERVAL_S
     state_partitions: int | None = None
 
 
-def start_stream(
-    name: str, rows: DataFrame, write: Write, options: StreamOptions, stateful: bool = False
-) -> StreamingQuery:
-    """Hand every batch of ``rows`` to ``write``. A stateful stream hands over what changed."""
-    writer = f"{name}-{_checkpoint_id(options.checkpoint)}"
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream of ``rows`` and how to ``write`` a batch of them. It can be started again and again.
+
+    The batches of a ``stateful`` job hold the groups of its aggregation that changed.
+    """
 
-    def handle(batch_rows: DataFrame, number: int) -> None:
-        written = write(batch_rows, Batch(writer, number))
+    name: str
+    rows: DataFrame
+    write: Write
+    stateful: bool = False
+
+    def start(self, options: StreamOptions) -> StreamingQuery:
+        checkpoint = options.checkpoints / self.name
+        handle = partial(self._handle, f"{self.name}-{_checkpoint_id(checkpoint)}")
+        stream = self.rows.writeStream.foreachBatch(handle)
+        if options.interval_s is None:
+            stream.trigger(availableNow=True)
+        else:
+            stream.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
+        settings = {}
+        if self.stateful:
+            stream.outputMode("update")
+            settings.update(_STATE_SETTINGS)
+            if options.state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        with _session_settings(self.rows.sparkSession, settings):
+            return stream.start(checkpointLocation=checkpoint.path)
+
+    def run(self, options: StreamOptions) -> None:
+        """Start the job and :func:`follow` it."""
+        follow(self.start(options))
+
+    def _handle(self, writer: str, rows: DataFrame, number: int) -> None:
+        written = self.write(rows, Batch(writer, number))
         if written is not None:
-            log.info("%s: batch %d wrote %d rows", name, number, written)
+            log.info("%s: batch %d wrote %d rows", self.name, number, written)
             return
-        log.info("%s: batch %d was stored already", name, number)
-        if stateful:
+        log.info("%s: batch %d was stored already", self.name, number)
+        if self.stateful:
             # State is updated by reading the batch, so a repeated one must still be read.
-            batch_rows.write.save(format="noop", mode="append")
-
-    stream = rows.writeStream.foreachBatch(handle).outputMode("update" if stateful else "append")
-    if options.interval_s is None:
-        stream = stream.trigger(availableNow=True)
-    else:
-        stream = stream.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
-    settings = dict(_STATE_SETTINGS) if stateful else {}
-    if stateful and options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-    with _session_settings(rows.sparkSession, settings):
-        return stream.start(checkpointLocation=options.checkpoint.path)
+            rows.write.save(format="noop", mode="append")
 
 
 def follow(*queries: StreamingQuery) -> None:
