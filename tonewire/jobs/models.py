@@ -14,7 +14,8 @@ from tonewire.operators.experiments import train_and_test
 from tonewire.operators.features import with_term_vector
 from tonewire.operators.labelled import csv_examples
 from tonewire.operators.scoring import score
-from tonewire.operators.training import TrainingOptions, fit
+from tonewire.operators.training import fit
+from tonewire.settings import TrainingOptions
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.model_catalog import ModelCatalog
 from tonewire.sources.model_store import ModelStore

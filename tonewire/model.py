@@ -7,8 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-DEFAULT_BUCKETS = 10_000
-
 
 @dataclass(frozen=True, eq=False)
 class SentimentModel:

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.epoch import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div, period_start
+from tonewire.operators.messages import is_valid
 from tonewire.operators.ordering import find_gaps
 from tonewire.schemas import RESULT_COLUMNS
 
 # Neither side has a key, so a message and its result are matched by what they share.
 STORY = ("headline", "ingested_at", "source")
 
+LOAD = "interval_start timestamp, messages bigint, accepted bigint, rejected bigint, n_bytes bigint"
+LOAD_INTERVAL_MS = 10 * SECOND_MS
+
 # A quantile's rank is off by at most 1/2000.
 _QUANTILE_ACCURACY = 2_000
 
@@ -73,6 +77,17 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def load_per_interval(decoded: DataFrame) -> DataFrame:
+    """The messages logged in each ten seconds: all, valid and invalid, and their bytes."""
+    interval = period_start(F.unix_millis("appended_at"), LOAD_INTERVAL_MS)
+    return decoded.groupBy(interval.alias("interval_start")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_valid()).alias("accepted"),
+        F.count_if(~is_valid()).alias("rejected"),
+        F.sum(F.zeroifnull(F.octet_length("value"))).alias("n_bytes"),
+    )
+
+
 def lateness_losses(news: DataFrame, allowances_s: Sequence[int]) -> DataFrame:
     """For each allowed delay, the messages that exceed it and the chart minutes they belong to."""
     published, appended = F.col("ingested_at"), F.unix_millis("appended_at")

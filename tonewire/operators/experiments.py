@@ -19,13 +19,8 @@ from tonewire.operators import evaluation
 from tonewire.operators.features import TERM_VECTOR, with_term_vector
 from tonewire.operators.labelled import TRAIN, fold_number, split_name
 from tonewire.operators.scoring import score, with_verdict
-from tonewire.operators.training import (
-    MAX_LABELS,
-    TrainingOptions,
-    cached_vectors,
-    fit,
-    fit_vectors,
-)
+from tonewire.operators.training import MAX_LABELS, cached_vectors, fit, fit_vectors
+from tonewire.settings import TrainingOptions
 from tonewire.sources.local_rows import local_rows
 
 HOLDOUT_REPORT = (

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.text import terms
-from tonewire.model import DEFAULT_BUCKETS
+from tonewire.settings import DEFAULT_BUCKETS, DEFAULT_MIN_DOC_FREQ
 
-MIN_DOC_FREQ = 2
 TERM_VECTOR = "term_vector"
 
 
 def inverse_document_frequency(doc_freq: Column, n_documents: Column) -> Column:
     """The smoothed idf, or 0 for what too few documents hold."""
     idf = F.log((n_documents + 1) / (doc_freq + 1))
-    return F.when(doc_freq >= MIN_DOC_FREQ, idf).otherwise(0.0)
+    return F.when(doc_freq >= DEFAULT_MIN_DOC_FREQ, idf).otherwise(0.0)
 
 
 def row_count(rows: DataFrame) -> Column:

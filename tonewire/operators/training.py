@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.bounds import collect_at_most
-from tonewire.model import DEFAULT_BUCKETS, SentimentModel
-from tonewire.operators.features import MIN_DOC_FREQ, TERM_VECTOR, with_term_vector
+from tonewire.model import SentimentModel
+from tonewire.operators.features import TERM_VECTOR, with_term_vector
+from tonewire.settings import DEFAULT_BUCKETS, TrainingOptions
 
 # More classes than this mean that the label column holds something else, such as free text.
 MAX_LABELS = 256
@@ -21,17 +22,6 @@ MAX_LABELS = 256
 _MIN_TASK_ROWS = 10_000
 
 
-@dataclass(frozen=True)
-class TrainingOptions:
-    """Hyperparameters. ``l2`` penalises the coefficients of the standardised features."""
-
-    n_buckets: int = DEFAULT_BUCKETS
-    min_doc_freq: int = MIN_DOC_FREQ
-    l2: float = 0.01
-    max_iterations: int = 100
-    balance_classes: bool = True
-
-
 @dataclass(frozen=True)
 class Fit:
     """A model, the weight given to each label's rows, and the objective after each iteration."""
@@ -81,8 +71,7 @@ def fit_vectors(vectors: DataFrame, stop_words: Sequence[str], options: Training
     objectives = [0.0] if labels else []
     if labels:
         vectors = vectors.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS))
-        weighting = IDF(inputCol=TERM_VECTOR, outputCol="features", minDocFreq=options.min_doc_freq)
-        fitted_weighting = weighting.fit(vectors)
+        fitted_weighting = idf_stage(options).fit(vectors)
         idf = fitted_weighting.idf.toArray()
     if len(labels) > 1:
         intercepts, coefficients, objectives = _fit_regression(
@@ -92,6 +81,20 @@ def fit_vectors(vectors: DataFrame, stop_words: Sequence[str], options: Training
     return Fit(model, weights, objectives)
 
 
+def idf_stage(options: TrainingOptions) -> IDF:
+    return IDF(inputCol=TERM_VECTOR, outputCol="features", minDocFreq=options.min_doc_freq)
+
+
+def regression_stage(options: TrainingOptions) -> LogisticRegression:
+    return LogisticRegression(
+        family="multinomial",
+        labelCol="label_index",
+        weightCol="weight",
+        regParam=options.l2,
+        maxIter=options.max_iterations,
+    )
+
+
 def _fit_regression(
     features: DataFrame, class_weights: dict[str, float], options: TrainingOptions
 ) -> tuple[np.ndarray, np.ndarray, list[float]]:
@@ -101,13 +104,7 @@ def _fit_regression(
         index.alias("label_index"),
         F.lit(list(class_weights.values()))[index].alias("weight"),
     )
-    regression = LogisticRegression(
-        family="multinomial",
-        labelCol="label_index",
-        weightCol="weight",
-        regParam=options.l2,
-        maxIter=options.max_iterations,
-    ).fit(instances)
+    regression = regression_stage(options).fit(instances)
     return (
         regression.interceptVector.toArray(),
         regression.coefficientMatrix.toArray(),

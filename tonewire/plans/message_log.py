@@ -17,10 +17,10 @@ from tonewire.sources.message_log import FolderLog
 from tonewire.sources.partitioned import sort_out
 from tonewire.sources.storage import Folder, scratch_folder
 from tonewire.sources.tables import read_table, read_text_table
-from tonewire.streaming import panels
 from tonewire.streaming.closed_minutes import MinuteCounter
 from tonewire.streaming.dedup import resend_filter_job
 from tonewire.streaming.ingest import ingest_job
+from tonewire.streaming.panels import Panels
 from tonewire.streaming.playback import Playback
 from tonewire.streaming.replay import REPLAY_TRACE, Playlist, Replay
 
@@ -114,9 +114,9 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's load: messages accepted and rejected, and their bytes, per ten seconds."""
     log = Playback(spark, data_dir, "news_topic")
-    table = panels.load_table(log.folder / "load")
-    log.run(panels.load_job(log.stream, table))
-    return table.read()
+    panels = Panels(log.folder / "panels")
+    log.run(panels.load_job(log.stream))
+    return panels.load.read()
 
 
 def _replay(data_dir: str, folder: Folder, log: FolderLog, cycles: int) -> None:

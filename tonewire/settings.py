@@ -6,14 +6,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any, TypeVar
 
-from tonewire.operators.training import TrainingOptions
-from tonewire.sources.database import DatabaseSettings
-from tonewire.streaming.replay import DEFAULT_RATE
-from tonewire.streaming.runner import DEFAULT_INTERVAL_S
-
 Section = TypeVar("Section")
 
 ENVIRONMENT_PREFIX = "TONEWIRE"
+SETTINGS_FILE_VARIABLE = f"{ENVIRONMENT_PREFIX}_SETTINGS"
+
+DEFAULT_BUCKETS = 10_000
+DEFAULT_MIN_DOC_FREQ = 2
+DEFAULT_INTERVAL_S = 10.0
+DEFAULT_REPLAY_RATE = 10
 
 # Customary names that are accepted as well.
 _ENVIRONMENT_ALIASES = ("DATABASE_URL", "DATABASE_USER", "DATABASE_PASSWORD", "DATABASE_TABLE")
@@ -21,25 +22,50 @@ _ENVIRONMENT_ALIASES = ("DATABASE_URL", "DATABASE_USER", "DATABASE_PASSWORD", "D
 
 @dataclass(frozen=True)
 class Paths:
-    """Folders. On a cluster, all must be on storage that every executor reaches."""
+    """Folders. On a cluster, all must be on storage that every executor reaches.
+
+    Without ``checkpoints``, the streams record their progress under ``spark.checkpoint.dir``.
+    Without ``quarantine``, invalid messages are counted but not kept.
+    """
 
     csv: str = "data/labelled"
     model: str = "data/model"
     responses: str = "data/responses"
     log: str = "data/log"
     results: str = "data/results"
-    quarantine: str | None = None
     panels: str = "data/panels"
+    quarantine: str | None = None
     checkpoints: str | None = None
 
 
 @dataclass(frozen=True)
 class KafkaSettings:
-    """With ``servers`` set, the topic is the message log instead of the log folder."""
+    """With ``servers`` set, the topic is the message log instead of the log folder.
+
+    ``options`` go to Spark's connector and override the defaults, for example ``startingOffsets``,
+    ``maxOffsetsPerTrigger`` or the ``kafka.*`` security settings.
+    """
 
     servers: str | None = None
     topic: str = "news-headlines"
-    options: dict[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+
+@dataclass(frozen=True)
+class DatabaseSettings:
+    """With ``url`` set, results go to this table instead of the results folder.
+
+    ``time_column`` is the table's name for ``ingested_at``.
+    """
+
+    url: str | None = field(default=None, repr=False)
+    user: str | None = None
+    password: str | None = field(default=None, repr=False)
+    table: str = "sentiment_results"
+    time_column: str = "ingested_at"
+    jdbc_class: str | None = None
+    connections: int = 8
+    rows_per_insert: int = 5_000
 
 
 @dataclass(frozen=True)
@@ -49,25 +75,40 @@ class FeedSettings:
     url: str | None = None
     token: str = field(default="", repr=False)
     interval_s: float = 60.0
+    timeout_s: float = 30.0
+
+
+@dataclass(frozen=True)
+class TrainingOptions:
+    """Hyperparameters. ``l2`` penalises the coefficients of the standardised features."""
+
+    n_buckets: int = DEFAULT_BUCKETS
+    min_doc_freq: int = DEFAULT_MIN_DOC_FREQ
+    l2: float = 0.01
+    max_iterations: int = 100
+    balance_classes: bool = True
 
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings. With ``database.url`` set, results go there instead of the results folder."""
+    """All settings."""
 
-    paths: Paths = Paths()
+    paths: Paths = field(default_factory=Paths)
     kafka: KafkaSettings = field(default_factory=KafkaSettings)
-    database: DatabaseSettings = DatabaseSettings()
-    feed: FeedSettings = FeedSettings()
-    training: TrainingOptions = TrainingOptions()
+    database: DatabaseSettings = field(default_factory=DatabaseSettings)
+    feed: FeedSettings = field(default_factory=FeedSettings)
+    training: TrainingOptions = field(default_factory=TrainingOptions)
     batch_interval_s: float = DEFAULT_INTERVAL_S
-    replay_rate: int = DEFAULT_RATE
+    replay_rate: int = DEFAULT_REPLAY_RATE
 
 
 def load_settings(file: str | None = None, environment: Mapping[str, str] = os.environ) -> Settings:
-    """Read the settings. ``TONEWIRE_PATHS_MODEL`` overrides ``model`` in ``[paths]``, and so on."""
+    """Read ``file``, or the one that ``TONEWIRE_SETTINGS`` names, and apply the environment.
+
+    ``TONEWIRE_PATHS_MODEL`` overrides ``model`` in ``[paths]``, and so on.
+    """
     written = {}
-    if file:
+    if file := file or environment.get(SETTINGS_FILE_VARIABLE):
         with open(file, "rb") as stream:
             written = tomllib.load(stream)
     aliases = {

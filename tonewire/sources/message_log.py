@@ -3,12 +3,11 @@
 Both kinds take rows with a binary ``value`` and give back ``schemas.MESSAGES``.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.schemas import MESSAGES
+from tonewire.settings import KafkaSettings
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch, write_counted
 from tonewire.sources.storage import Folder
@@ -44,22 +43,12 @@ class FolderLog:
 
 
 class KafkaLog:
-    """A Kafka topic. Needs Spark's Kafka connector; a retried batch is sent again.
-
-    ``options`` go to the connector and override the defaults, for example ``startingOffsets``,
-    ``maxOffsetsPerTrigger`` or the ``kafka.*`` security settings.
-    """
+    """A Kafka topic. Needs Spark's Kafka connector; a retried batch is sent again."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        topic: str,
-        options: Mapping[str, str] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, settings: KafkaSettings) -> None:
         self._spark = spark
-        self._topic = topic
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._topic = settings.topic
+        self._options = {"kafka.bootstrap.servers": settings.servers, **settings.options}
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
         """Send the values without a key, each acknowledged by its partition's leader."""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.bounds import collect_at_most
-from tonewire.model import DEFAULT_BUCKETS, SentimentModel
+from tonewire.model import SentimentModel
+from tonewire.settings import DEFAULT_BUCKETS
 
 MAX_WEIGHTED_MODELS = 100_000
 

@@ -1,24 +1,14 @@
 """The place where training saves the serving model and the scorer loads it."""
 
 import logging
-from typing import TypeVar
 
-import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import (
-    HashingTF,
-    IDFModel,
-    RegexTokenizer,
-    StopWordsRemover,
-    StringIndexerModel,
-)
 
+from tonewire.ml_pipeline import from_ml_pipeline
 from tonewire.model import SentimentModel
 from tonewire.sources.storage import Draft, Folder, Versions
 
 log = logging.getLogger(__name__)
-Stage = TypeVar("Stage")
 
 _MODEL_FILE = "model.json"
 
@@ -56,41 +46,3 @@ class ModelStore:
 
     def _holds_ml_pipeline(self) -> bool:
         return (self.folder / "stages").exists()
-
-
-def from_ml_pipeline(pipeline: PipelineModel) -> SentimentModel:
-    """Convert a fitted Spark ML text classifier, so that it scores without a label column."""
-    tokenizer = _stage(pipeline, RegexTokenizer)
-    hashing = _stage(pipeline, HashingTF)
-    if not (
-        tokenizer.getPattern() == (r"\W+" if tokenizer.getGaps() else r"\w+")
-        and tokenizer.getMinTokenLength() == 2
-        and tokenizer.getToLowercase()
-        and not hashing.getBinary()
-    ):
-        raise ValueError("the pipeline does not count lower-cased words of two or more characters")
-
-    regression = _stage(pipeline, LogisticRegressionModel)
-    coefficients = regression.coefficientMatrix.toArray()
-    intercepts = regression.interceptVector.toArray()
-    if len(intercepts) == 1:
-        # A binomial fit holds the log odds of the second label against the first.
-        coefficients = np.vstack([np.zeros_like(coefficients), coefficients])
-        intercepts = np.append(0.0, intercepts)
-
-    remover = _stage(pipeline, StopWordsRemover)
-    stop_words = remover.getStopWords()
-    return SentimentModel(
-        labels=tuple(_stage(pipeline, StringIndexerModel).labels),
-        intercepts=intercepts,
-        idf=_stage(pipeline, IDFModel).idf.toArray(),
-        coefficients=coefficients,
-        stop_words=tuple(stop_words if remover.getCaseSensitive() else map(str.lower, stop_words)),
-    )
-
-
-def _stage(pipeline: PipelineModel, kind: type[Stage]) -> Stage:
-    found = [stage for stage in pipeline.stages if isinstance(stage, kind)]
-    if len(found) != 1:
-        raise ValueError(f"the pipeline must have exactly one {kind.__name__}")
-    return found[0]

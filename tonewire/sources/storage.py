@@ -22,6 +22,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._files.makeQualified(self._location).getParent().toString())

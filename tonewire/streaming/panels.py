@@ -1,71 +1,49 @@
-"""Dashboard and monitoring tables that are kept current without rereading the history.
-
-Each job stores into the table that the matching ``*_table`` function opens, for readers too.
-"""
+"""Dashboard and monitoring tables that are kept current without rereading the history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tonewire.functions.epoch import SECOND_MS, period_start
-from tonewire.operators import dashboard
-from tonewire.operators.messages import decode_news, is_valid
+from tonewire.operators import dashboard, delivery
+from tonewire.operators.messages import decode_news
 from tonewire.schemas import RESULTS
 from tonewire.sources.merge_table import MergeTable, newest_per
 from tonewire.sources.storage import Folder
 from tonewire.streaming.runner import StreamJob
 
-LOAD_INTERVAL_MS = 10 * SECOND_MS
-LOAD_METRICS = (
-    "interval_start timestamp, messages bigint, accepted bigint, rejected bigint, n_bytes bigint"
-)
-
-
-def timeline_table(folder: Folder) -> MergeTable:
-    return MergeTable(folder, dashboard.TIMELINE, newest_per("time"))
-
-
-def timeline_job(
-    results: DataFrame, table: MergeTable, max_lateness: str | None = None
-) -> StreamJob:
-    """Upsert the minutes that each batch of results changes."""
-    changed = dashboard.timeline(results, max_lateness)
-    return StreamJob("timeline", changed, table.merge, stateful=True)
-
-
-def totals_table(folder: Folder) -> MergeTable:
-    return MergeTable(folder, dashboard.SOURCE_TOTALS, newest_per("source"))
-
 
-def totals_job(results: DataFrame, table: MergeTable) -> StreamJob:
-    """Upsert the running totals of the sources in each batch of results."""
-    changed = dashboard.source_totals(results)
-    return StreamJob("totals", changed, table.merge, stateful=True)
+class Panels:
+    """The tables in a folder, for readers too, and the job that maintains each."""
 
-
-def newest_table(folder: Folder) -> MergeTable:
-    return MergeTable(folder, RESULTS, dashboard.newest_results, max_pending=0)
-
-
-def newest_job(results: DataFrame, table: MergeTable) -> StreamJob:
-    """Keep the newest results: those of the stored panel and the batch together."""
-    return StreamJob("newest", results, table.merge)
-
-
-def load_table(folder: Folder) -> MergeTable:
-    return MergeTable(folder, LOAD_METRICS, newest_per("interval_start"))
-
-
-def load_job(messages: DataFrame, table: MergeTable) -> StreamJob:
-    """Count the messages logged in each ten seconds: all, valid and invalid, and their bytes."""
-    interval = period_start(F.unix_millis("appended_at"), LOAD_INTERVAL_MS)
-    changed = (
-        decode_news(messages)
-        .groupBy(interval.alias("interval_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(is_valid()).alias("accepted"),
-            F.count_if(~is_valid()).alias("rejected"),
-            F.sum(F.zeroifnull(F.octet_length("value"))).alias("n_bytes"),
+    def __init__(self, folder: Folder) -> None:
+        self.timeline = MergeTable(folder / "timeline", dashboard.TIMELINE, newest_per("time"))
+        self.totals = MergeTable(folder / "totals", dashboard.SOURCE_TOTALS, newest_per("source"))
+        self.load = MergeTable(folder / "load", delivery.LOAD, newest_per("interval_start"))
+        self.newest = MergeTable(
+            folder / "newest", RESULTS, dashboard.newest_results, max_pending=0
         )
-    )
-    return StreamJob("load", changed, table.merge, stateful=True)
+
+    def jobs(self, results: DataFrame, messages: DataFrame) -> list[StreamJob]:
+        return [
+            self.timeline_job(results),
+            self.totals_job(results),
+            self.newest_job(results),
+            self.load_job(messages),
+        ]
+
+    def timeline_job(self, results: DataFrame, max_lateness: str | None = None) -> StreamJob:
+        """Upsert the minutes that each batch of results changes."""
+        changed = dashboard.timeline(results, max_lateness)
+        return StreamJob("timeline", changed, self.timeline.merge, stateful=True)
+
+    def totals_job(self, results: DataFrame) -> StreamJob:
+        """Upsert the running totals of the sources in each batch of results."""
+        changed = dashboard.source_totals(results)
+        return StreamJob("totals", changed, self.totals.merge, stateful=True)
+
+    def newest_job(self, results: DataFrame) -> StreamJob:
+        """Keep the newest results: those of the stored panel and the batch together."""
+        return StreamJob("newest", results, self.newest.merge)
+
+    def load_job(self, messages: DataFrame) -> StreamJob:
+        """Upsert the load of the intervals in which each batch of messages was logged."""
+        changed = delivery.load_per_interval(decode_news(messages))
+        return StreamJob("load", changed, self.load.merge, stateful=True)

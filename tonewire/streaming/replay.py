@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tonewire.operators.messages import encode_news
 from tonewire.operators.ordering import number_rows
 from tonewire.schemas import REPLAY_SOURCE
+from tonewire.settings import DEFAULT_REPLAY_RATE
 from tonewire.sources.batches import Batch, Sink
 from tonewire.sources.storage import Draft, Folder
 from tonewire.streaming.runner import StreamJob, StreamOptions
 
-DEFAULT_RATE = 10
 # What a log can keep beside each replayed message.
 REPLAY_TRACE = "cycle_no int, file_id bigint, line_no bigint, seq bigint"
 
@@ -73,7 +73,11 @@ class Replay:
     """
 
     def __init__(
-        self, playlist: Playlist, log: Sink, rate: int = DEFAULT_RATE, cycles: int | None = None
+        self,
+        playlist: Playlist,
+        log: Sink,
+        rate: int = DEFAULT_REPLAY_RATE,
+        cycles: int | None = None,
     ) -> None:
         self._playlist = playlist
         self._log = log

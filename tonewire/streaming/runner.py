@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tonewire.settings import DEFAULT_INTERVAL_S
 from tonewire.sources.batches import Batch
 from tonewire.sources.storage import Folder
 
@@ -19,8 +20,6 @@ log = logging.getLogger(__name__)
 # Stores a batch and counts its rows; gives None, without reading them, if it is stored already.
 Write = Callable[[DataFrame, Batch], int | None]
 
-DEFAULT_INTERVAL_S = 10.0
-
 _REPORT_EVERY_S = 5
 _STATE_SETTINGS = {
     # State may outgrow the heap. RocksDB keeps it on disk and checkpoints only what changed.
