@@ -1,7 +1,6 @@
 """Comparing a query's result with that of its reference SQL."""
 
 import math
-from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -27,15 +26,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order and with doubles equal to nine digits."""
-    assert _layout(actual) == _layout(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} is not {_layout(expected)}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_equal, ours, theirs)), f"{ours} differs from {theirs}"
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples."""
-    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
+    """The rows as sorted tuples, nulls first. Times have their time zone."""
+    table = frame.select(*columns or "*").toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(frame, column)]
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
@@ -49,10 +55,10 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (
-        [v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in column.to_pylist()]
+        column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     )
-    return sorted(zip(*columns), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> tuple:

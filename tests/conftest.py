@@ -7,41 +7,75 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import odd_tables
+from tests.rows import write_tables
+from tonewire.session import start_session
 from tonewire.sources.storage import Folder
+from tonewire.streaming.runner import StreamOptions
+
+# The tests run many short jobs on a local disk, and these settings make such jobs start sooner.
+_QUICK_START = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a time zone far from UTC, on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("tonewire-tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    properties = {
+        "spark.master": "local[*]",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {_QUICK_JVM}",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = start_session("tonewire tests", {**properties, **_QUICK_START})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_outside_settings(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Keeps the tests away from any database or topic that the developer's shell names."""
+    for name in list(os.environ):
+        if name.startswith(("TONEWIRE_", "DATABASE_")):
+            monkeypatch.delenv(name)
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dir() -> str:
+    """The sample tables, at a scale that is large enough to train on."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root: Path) -> str:
-    return str(data_root / "sf0.01")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.TABLES)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Models and stop words, but no data yet."""
+    return write_tables(tmp_path_factory.mktemp("empty"), odd_tables.MODEL_TABLES)
 
 
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, tmp_path)
+
+
+@pytest.fixture
+def catch_up(folder: Folder) -> StreamOptions:
+    """Makes a job process what has arrived and stop, so that each further run is a restart."""
+    return StreamOptions(folder / "checkpoints", interval_s=None, state_partitions=2)

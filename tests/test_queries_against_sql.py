@@ -6,7 +6,20 @@ from tests.comparison import assert_matches_sql
 from tonewire.plans.reference_sql import reference_sql, stated_queries
 from tonewire.plans.registry import named_queries
 
+pytestmark = pytest.mark.parametrize("name", stated_queries())
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_sample_tables(spark, data_dir, name):
+
+def check(spark, data_dir, name):
     assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, reference_sql(name))
+
+
+def test_sample_tables(spark, data_dir, name):
+    check(spark, data_dir, name)
+
+
+def test_odd_rows(spark, odd_dir, name):
+    check(spark, odd_dir, name)
+
+
+def test_empty_tables(spark, empty_dir, name):
+    check(spark, empty_dir, name)

@@ -5,11 +5,10 @@ import os
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
-
 from tonewire import commands
 from tonewire.deployment import Deployment
 from tonewire.plans.registry import named_queries
+from tonewire.session import start_session
 from tonewire.settings import SETTINGS_FILE_VARIABLE, load_settings
 
 
@@ -25,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = load_settings()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tonewire").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tonewire {command.__name__}").getOrCreate()
+    spark = start_session(f"tonewire {command.__name__}", settings.spark)
     command(Deployment(spark, settings), **arguments)
 
 
@@ -48,8 +47,19 @@ def build_parser() -> ArgumentParser:
 
     add(commands.check_csv)
     add(commands.train)
+    add(commands.tune)
     add(commands.retrain).add_argument("test_csv", help="labelled CSV files to test on")
-    for stream in (commands.poll, commands.ingest, commands.score, commands.panels):
+    add(commands.train_pipeline).add_argument("output", help="a new folder for the pipeline")
+
+    for stream in (
+        commands.poll,
+        commands.ingest,
+        commands.track_articles,
+        commands.score,
+        commands.drop_resends,
+        commands.close_minutes,
+        commands.panels,
+    ):
         add(stream).add_argument("--once", action="store_true", help="catch up, then stop")
     add(commands.replay).add_argument("--cycles", type=int, help="stop after so many loops")
 

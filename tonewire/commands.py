@@ -1,20 +1,23 @@
 """The jobs of a deployment, as the command line runs them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from tonewire.deployment import Deployment
 from tonewire.jobs import models
 from tonewire.jobs import results as upkeep
-from tonewire.ml_pipeline import english_stop_words
+from tonewire.jobs.articles import article_table, merge_polls
+from tonewire.ml_pipeline import english_stop_words, fit_pipeline
 from tonewire.operators import dashboard as charts
-from tonewire.operators.labelled import check_csv_files, csv_examples, csv_sentences
+from tonewire.operators.labelled import CSV_KEY, check_csv_files, csv_sentences, header_layout
 from tonewire.plans.registry import named_queries
-from tonewire.schemas import REJECTED_MESSAGES
+from tonewire.schemas import NEWS, REJECTED_MESSAGES
 from tonewire.sources.batch_table import BatchTable
-from tonewire.sources.csv_files import read_csv_lines
-from tonewire.sources.feed_polls import landed_polls, poll_feed
+from tonewire.sources.feed_polls import poll_feed
 from tonewire.sources.partitioned import write_days
-from tonewire.streaming.ingest import ingest_job
+from tonewire.streaming.closed_minutes import MinuteCounter
+from tonewire.streaming.dedup import resend_filter_job
+from tonewire.streaming.ingest import NEW_ARTICLES, ingest_job, new_articles_job
 from tonewire.streaming.panels import Panels
 from tonewire.streaming.replay import Playlist, Replay
 from tonewire.streaming.runner import StreamJob, follow
@@ -22,6 +25,8 @@ from tonewire.streaming.scorer import quarantine_job, scoring_job
 
 _SHOWN_ROWS = 100
 _SHOWN_CHARACTERS = 80
+# How far the reading of one partition of a live log may fall behind that of the others.
+_MAX_PARTITION_LAG = "1 hour"
 
 
 def check_csv(deployment: Deployment) -> None:
@@ -33,24 +38,28 @@ def check_csv(deployment: Deployment) -> None:
 
 def train(deployment: Deployment) -> None:
     """Train on the labelled CSV files, report the held-out quality and save the model."""
-    report = models.train(
-        deployment.csv_lines(),
-        english_stop_words(),
-        deployment.model_store(),
-        deployment.settings.training,
-    )
+    store, options = deployment.model_store(), deployment.settings.training
+    report = models.train(deployment.examples(), CSV_KEY, english_stop_words(), store, options)
     report.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
 
 
+def tune(deployment: Deployment) -> None:
+    """Choose the feature size and the penalty by cross-validation, and save the best model."""
+    store, options = deployment.model_store(), deployment.settings.training
+    report = models.tune(deployment.examples(), CSV_KEY, english_stop_words(), store, options)
+    report.show(_SHOWN_ROWS)
+
+
 def retrain(deployment: Deployment, test_csv: str) -> None:
     """Train a candidate and let it serve only if it beats the saved model on other CSV files."""
-    report = models.retrain(
-        deployment.csv_lines(),
-        csv_examples(read_csv_lines(deployment.spark, test_csv)),
-        deployment.model_store(),
-        deployment.settings.training,
-    )
-    report.show()
+    store, options = deployment.model_store(), deployment.settings.training
+    models.retrain(deployment.examples(), deployment.examples(test_csv), store, options).show()
+
+
+def train_pipeline(deployment: Deployment, output: str) -> None:
+    """Train on all labelled CSV records and save the model as a Spark ML pipeline."""
+    options = deployment.settings.training
+    fit_pipeline(deployment.examples(), english_stop_words(), options).save(output)
 
 
 def poll(deployment: Deployment, once: bool = False) -> None:
@@ -61,14 +70,22 @@ def poll(deployment: Deployment, once: bool = False) -> None:
 
 def ingest(deployment: Deployment, once: bool = False) -> None:
     """Publish the articles of landed responses to the message log, once per poller session."""
-    polls = landed_polls(deployment.folder(deployment.paths.responses))
-    _run(deployment, [ingest_job(polls, deployment.message_log())], once)
+    _run(deployment, [ingest_job(deployment.polls(), deployment.message_log())], once)
+
+
+def track_articles(deployment: Deployment, once: bool = False) -> None:
+    """Keep a table of each article's first version, and one of its latest, across all sessions."""
+    polls, folder = deployment.polls(), deployment.folder(deployment.paths.articles)
+    first = new_articles_job(polls, BatchTable(folder / "first", NEW_ARTICLES))
+    latest = StreamJob("versions", polls, partial(merge_polls, article_table(folder / "latest")))
+    _run(deployment, [first, latest], once)
 
 
 def replay(deployment: Deployment, cycles: int | None = None) -> None:
     """Publish the CSV sentences to the message log in a shuffled loop at the set rate."""
-    checkpoints = deployment.checkpoints()
-    playlist = Playlist.stored_in(checkpoints / "playlist", csv_sentences(deployment.csv_lines()))
+    checkpoints, lines = deployment.checkpoints(), deployment.csv_lines()
+    sentences = csv_sentences(lines, header_layout(lines))
+    playlist = Playlist.stored_in(checkpoints / "playlist", sentences)
     rate = deployment.settings.replay_rate
     Replay(playlist, deployment.message_log(), rate, cycles).run(checkpoints)
 
@@ -83,6 +100,19 @@ def score(deployment: Deployment, once: bool = False) -> None:
     _run(deployment, jobs, once)
 
 
+def drop_resends(deployment: Deployment, once: bool = False) -> None:
+    """Copy the log's valid messages to a table, except those resent within an hour."""
+    kept = BatchTable(deployment.folder(deployment.paths.originals), NEWS)
+    job = resend_filter_job(deployment.message_log().stream(), kept, _MAX_PARTITION_LAG)
+    _run(deployment, [job], once)
+
+
+def close_minutes(deployment: Deployment, once: bool = False) -> None:
+    """Publish each minute's message count an hour after it ends, and set later arrivals aside."""
+    counter = MinuteCounter(deployment.folder(deployment.paths.minutes))
+    _run(deployment, [counter.job(deployment.message_log().stream())], once)
+
+
 def panels(deployment: Deployment, once: bool = False) -> None:
     """Keep the dashboard's tables and the scorer's load metrics current."""
     folder = deployment.folder(deployment.paths.panels)

@@ -4,12 +4,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewire.operators.labelled import csv_examples, header_layout
 from tonewire.schemas import RESULTS
 from tonewire.settings import Settings
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.csv_files import read_csv_lines
 from tonewire.sources.database import ResultDatabase
-from tonewire.sources.message_log import FolderLog, KafkaLog
+from tonewire.sources.feed_polls import landed_polls
+from tonewire.sources.message_log import FolderLog, KafkaLog, open_log
 from tonewire.sources.model_store import ModelStore
 from tonewire.sources.storage import Folder, shared_folder
 from tonewire.streaming.runner import StreamOptions
@@ -29,15 +31,23 @@ class Deployment:
     def csv_lines(self) -> DataFrame:
         return read_csv_lines(self.spark, self.paths.csv)
 
+    def examples(self, path: str | None = None) -> DataFrame:
+        """The labelled records of the CSV files at ``path``, by default of the training files."""
+        lines = read_csv_lines(self.spark, path or self.paths.csv)
+        return csv_examples(lines, header_layout(lines))
+
+    def polls(self) -> DataFrame:
+        """The stream of landed feed responses."""
+        return landed_polls(self.folder(self.paths.responses))
+
     def model_store(self) -> ModelStore:
         return ModelStore(self.folder(self.paths.model))
 
     def message_log(self) -> FolderLog | KafkaLog:
-        if self.settings.kafka.servers:
-            return KafkaLog(self.spark, self.settings.kafka)
-        return FolderLog(self.folder(self.paths.log))
+        return open_log(self.settings.kafka, self.folder(self.paths.log))
 
     def results(self) -> BatchTable | ResultDatabase:
+        """The database table if the settings name a database, else the results folder."""
         if not self.settings.database.url:
             return self.result_files()
         database = ResultDatabase(self.spark, self.settings.database)

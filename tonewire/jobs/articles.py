@@ -1,4 +1,4 @@
-"""The table of every article's latest version, which keeps the corrections that ingestion drops."""
+"""The table of each article's latest version, which keeps the corrections that ingestion drops."""
 
 from pyspark.sql import DataFrame
 
@@ -10,14 +10,15 @@ from tonewire.sources.storage import Folder
 
 
 def article_table(folder: Folder) -> MergeTable:
+    """One row per article id."""
     return MergeTable(folder, ARTICLES, feed.merge_article_versions)
 
 
-def merge_polls(polls: DataFrame, table: MergeTable, batch_number: int) -> None:
+def merge_polls(table: MergeTable, polls: DataFrame, batch: Batch) -> int | None:
     """Insert the polls' new articles and update known ones; a batch merged before is skipped.
 
     Batches are numbered upward but need not be in time order: a late poll never overwrites a newer
     version.
     """
     versions = feed.article_versions(feed.sightings(feed.decode_polls(polls)))
-    table.merge(versions, Batch("polls", batch_number))
+    return table.merge(versions, batch)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tonewire.functions.sentiment import SENTIMENTS
 from tonewire.model import SentimentModel
 from tonewire.operators import evaluation
-from tonewire.operators.experiments import train_and_test
+from tonewire.operators.experiments import cross_validate, train_and_test
 from tonewire.operators.features import with_term_vector
-from tonewire.operators.labelled import csv_examples
 from tonewire.operators.scoring import score
 from tonewire.operators.training import fit
 from tonewire.settings import TrainingOptions
@@ -22,46 +21,60 @@ from tonewire.sources.model_store import ModelStore
 
 log = logging.getLogger(__name__)
 
-PROMOTION_REPORT = "model_role string, n_rows bigint, accuracy double, macro_f1 double, serving boolean"
-CATALOG_REPORT = "model_id bigint, n_rows bigint, accuracy double, weighted_f1 double, macro_f1 double"
+PROMOTION_REPORT = (
+    "model_role string, n_rows bigint, accuracy double, macro_f1 double, serving boolean"
+)
+CATALOG_REPORT = (
+    "model_id bigint, n_rows bigint, accuracy double, weighted_f1 double, macro_f1 double"
+)
+
+TUNED_BUCKET_SIZES = (1_000, 10_000)
+TUNED_PENALTIES = (0.001, 0.01, 0.1)
 
 # Bounds the weights that are in memory and travel with a task at one time.
 _MODELS_PER_PASS = 16
 
 
 def train(
-    csv_lines: DataFrame,
+    examples: DataFrame,
+    keys: Sequence[str],
     stop_words: Sequence[str],
     store: ModelStore,
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Fit on 80% of the complete CSV records, save the model and report on the other 20%."""
-    model, report = train_and_test(
-        csv_examples(csv_lines), ["file_id", "line_no"], stop_words, options
-    )
-    save_if_trained(model, store)
+    """Fit on 80% of the examples, split by ``keys``; save the model and report on the rest."""
+    model, report = train_and_test(examples, keys, stop_words, options)
+    _save_if_trained(model, store)
     return report
 
 
-def save_if_trained(model: SentimentModel, store: ModelStore) -> None:
-    if model.labels:
-        store.save(model)
-    else:
-        log.warning("there were no rows to train on, so no model was saved")
+def tune(
+    examples: DataFrame,
+    keys: Sequence[str],
+    stop_words: Sequence[str],
+    store: ModelStore,
+    options: TrainingOptions = TrainingOptions(),
+) -> DataFrame:
+    """Cross-validate feature sizes and penalties; save the best model and report on every fold."""
+    model, report = cross_validate(
+        examples, keys, stop_words, TUNED_BUCKET_SIZES, TUNED_PENALTIES, options
+    )
+    _save_if_trained(model, store)
+    return report
 
 
 def retrain(
-    csv_lines: DataFrame,
+    examples: DataFrame,
     test_examples: DataFrame,
     store: ModelStore,
     options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Fit a candidate on all CSV records; let it serve only if its macro F1 beats the incumbent's.
+    """Fit a candidate on all examples; let it serve only if its macro F1 beats the incumbent's.
 
     Both are tested on those of ``test_examples`` that have one of the three sentiments.
     """
     incumbent = store.load()
-    candidate = fit(csv_examples(csv_lines), incumbent.stop_words, options).model
+    candidate = fit(examples, incumbent.stop_words, options).model
     scores = {
         "candidate": _quality_on_sentiments(test_examples, candidate),
         "incumbent": _quality_on_sentiments(test_examples, incumbent),
@@ -71,7 +84,7 @@ def retrain(
         store.save(candidate)
     serving = "candidate" if promoted else "incumbent"
     report = [{"model_role": role, **scores[role], "serving": role == serving} for role in scores]
-    return local_rows(csv_lines.sparkSession, report, PROMOTION_REPORT)
+    return local_rows(examples.sparkSession, report, PROMOTION_REPORT)
 
 
 def evaluate_catalog(catalog: ModelCatalog, examples: DataFrame) -> DataFrame:
@@ -85,6 +98,13 @@ def evaluate_catalog(catalog: ModelCatalog, examples: DataFrame) -> DataFrame:
     return local_rows(examples.sparkSession, [row.asDict() for row in report], CATALOG_REPORT)
 
 
+def _save_if_trained(model: SentimentModel, store: ModelStore) -> None:
+    if model.labels:
+        store.save(model)
+    else:
+        log.warning("there were no rows to train on, so no model was saved")
+
+
 def _quality_on_sentiments(examples: DataFrame, model: SentimentModel) -> dict:
     predictions = score(examples.where(F.col("label").isin(*SENTIMENTS)), model, "text").select(
         F.lit(list(SENTIMENTS)).alias("class_labels"),

@@ -16,7 +16,9 @@ from tonewire.sources.database import ResultDatabase
 log = logging.getLogger(__name__)
 
 
-def backfill(messages: DataFrame, model: SentimentModel, table: BatchTable | ResultDatabase) -> Batch:
+def backfill(
+    messages: DataFrame, model: SentimentModel, table: BatchTable | ResultDatabase
+) -> Batch:
     """Score, once each, the stories of the log that the table lacks; return the batch they form."""
     batch = Batch(f"backfill-{uuid.uuid4().hex}")
     missing = missing_stories(valid_news(messages), table.read())

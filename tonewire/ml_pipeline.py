@@ -14,12 +14,16 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
 )
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tonewire.functions.text import TOKEN_PATTERN
 from tonewire.model import SentimentModel
 from tonewire.operators.features import TERM_VECTOR
+from tonewire.operators.labelled import profile_classes, with_class_weights
 from tonewire.operators.training import idf_stage, regression_stage
 from tonewire.settings import TrainingOptions
+from tonewire.sources.storage import materialize
 
 Stage = TypeVar("Stage")
 
@@ -51,6 +55,18 @@ def build_pipeline(
     )
 
 
+def fit_pipeline(
+    examples: DataFrame, stop_words: Sequence[str], options: TrainingOptions = TrainingOptions()
+) -> PipelineModel:
+    """Fit :func:`build_pipeline` to all ``examples``, which have a ``text`` and a ``label``."""
+    stored = materialize(examples.select("text", "label"))
+    if options.balance_classes:
+        weighted = with_class_weights(stored, profile_classes(stored)).drop("label_index")
+    else:
+        weighted = stored.withColumn("weight", F.lit(1.0))
+    return build_pipeline(stop_words, options).fit(weighted)
+
+
 def from_ml_pipeline(pipeline: PipelineModel) -> SentimentModel:
     """Convert a fitted Spark ML text classifier, so that it scores without a label column."""
     tokenizer = _stage(pipeline, RegexTokenizer)

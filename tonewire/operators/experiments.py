@@ -4,22 +4,22 @@
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
-from itertools import product
+from itertools import chain, product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.bounds import collect_at_most
 from tonewire.concurrency import side_by_side
 from tonewire.model import SentimentModel
 from tonewire.operators import evaluation
-from tonewire.operators.features import TERM_VECTOR, with_term_vector
+from tonewire.operators.features import TERM_VECTOR
 from tonewire.operators.labelled import TRAIN, fold_number, split_name
-from tonewire.operators.scoring import score, with_verdict
-from tonewire.operators.training import MAX_LABELS, cached_vectors, fit, fit_vectors
+from tonewire.operators.scoring import with_verdict
+from tonewire.operators.training import MAX_LABELS, TrainingSet, stored_vectors
 from tonewire.settings import TrainingOptions
 from tonewire.sources.local_rows import local_rows
 
@@ -44,107 +44,115 @@ def train_and_test(
 
     A label without training rows has no index, weight or F1, and its rows are not evaluated.
     """
-    split = examples.select("text", "label", (split_name(keys) == TRAIN).alias("in_train"))
-    with cached_vectors(split, stop_words, options.n_buckets) as vectors:
-        sizes = vectors.groupBy("label").agg(
-            F.count("*").alias("n_rows"), F.count_if("in_train").alias("train_rows")
-        )
-        report = {
-            row.label: {**row.asDict(), "predicted": 0, "correct": 0}
-            for row in collect_at_most(sizes, MAX_LABELS, "labels")
-        }
-        fitted = fit_vectors(vectors.where("in_train"), stop_words, options)
-        held_out = evaluation.predictions_by_model(vectors.where("NOT in_train"), {0: fitted.model})
-        by_class = evaluation.class_scores(evaluation.confusion(held_out, []), [])
-        tested = collect_at_most(by_class, MAX_LABELS, "labels")
-
     spark = examples.sparkSession
+    split = examples.select("text", "label", (split_name(keys) == TRAIN).alias("in_train"))
+    vectors = stored_vectors(split, stop_words, options.n_buckets)
+    sizes = vectors.groupBy("label").agg(
+        F.count("*").alias("n_rows"), F.count_if("in_train").alias("train_rows")
+    )
+    report = {
+        row.label: {**row.asDict(), "predicted": 0, "correct": 0}
+        for row in collect_at_most(sizes, MAX_LABELS, "labels")
+    }
+
+    fitted = TrainingSet(vectors.where("in_train"), stop_words, options).fit(options)
     for index, (label, weight) in enumerate(fitted.class_weights.items()):
         report[label].update(label_index=index, weight=weight, f1=0.0)
-    for row in tested:
-        report[row.label].update(row.asDict())
-    scores = local_rows(spark, [row.asDict() for row in tested], by_class.schema)
-    overall = evaluation.overall_scores(scores, []).drop("n_rows").first().asDict()
-    rows = [{**report[label], **overall} for label in sorted(report)]
+
+    held_out = evaluation.predictions_by_model(vectors.where("NOT in_train"), {0: fitted.model})
+    by_class = evaluation.class_scores(evaluation.confusion(held_out, []), [])
+    tested = [row.asDict() for row in collect_at_most(by_class, MAX_LABELS, "labels")]
+    for scores in tested:
+        report[scores["label"]].update(scores)
+    overall = evaluation.overall_scores(local_rows(spark, tested, by_class.schema), [])
+    on_every_row = overall.drop("n_rows").first().asDict()
+
+    rows = [{**report[label], **on_every_row} for label in sorted(report)]
     return fitted.model, local_rows(spark, rows, HOLDOUT_REPORT)
 
 
 def predict_with_holdout(
-    examples: DataFrame, keys: Sequence[str], stop_words: Sequence[str]
+    examples: DataFrame,
+    keys: Sequence[str],
+    stop_words: Sequence[str],
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Fit on 80% of the examples; give all a ``split_name``, ``sentiment`` and ``confidence``."""
-    split = examples.withColumn("split_name", split_name(keys))
-    fitted = fit(split.where(F.col("split_name") == TRAIN), stop_words)
-    return score(split, fitted.model, "text")
+    """Fit on 80% of the examples, and judge them all.
+
+    The text is replaced by ``split_name``, ``sentiment`` and ``confidence``.
+    """
+    vectors, training = _split_vectors(examples, keys, stop_words, options)
+    return with_verdict(vectors, training.fit(options).model).drop(TERM_VECTOR)
 
 
 def compare_class_weighting(
-    examples: DataFrame, keys: Sequence[str], stop_words: Sequence[str]
+    examples: DataFrame,
+    keys: Sequence[str],
+    stop_words: Sequence[str],
+    options: TrainingOptions = TrainingOptions(),
 ) -> DataFrame:
-    """Fit with and without balancing on one split; add ``weighted_label`` and ``plain_label``."""
-    split = examples.withColumn("split_name", split_name(keys))
-    training = split.where(F.col("split_name") == TRAIN).select("text", "label")
-    with cached_vectors(training, stop_words) as vectors:
-        fits = (
-            partial(fit_vectors, vectors, stop_words, TrainingOptions(balance_classes=balanced))
-            for balanced in (True, False)
-        )
-        weighted, plain = (fitted.model for fitted in side_by_side(examples.sparkSession, fits))
-    judged = with_verdict(with_term_vector(split, "text", stop_words), weighted, "weighted_label")
-    return with_verdict(judged, plain, "plain_label").drop(TERM_VECTOR, "confidence")
-
+    """Fit with and without balancing on one split, and judge all examples by both models.
 
-def option_grid(bucket_sizes: Sequence[int], penalties: Sequence[float]) -> list[TrainingOptions]:
-    """The default options with every combination of a feature size and an L2 penalty."""
-    return [TrainingOptions(n_buckets=size, l2=l2) for size, l2 in product(bucket_sizes, penalties)]
+    The text is replaced by ``split_name``, ``weighted_label`` and ``plain_label``.
+    """
+    vectors, training = _split_vectors(examples, keys, stop_words, options)
+    fits = (partial(training.fit, replace(options, balance_classes=on)) for on in (True, False))
+    weighted, plain = side_by_side(examples.sparkSession, fits)
+    judged = with_verdict(vectors, weighted.model, "weighted_label")
+    return with_verdict(judged, plain.model, "plain_label").drop(TERM_VECTOR, "confidence")
 
 
 def cross_validate(
     examples: DataFrame,
     keys: Sequence[str],
     stop_words: Sequence[str],
-    grid: Sequence[TrainingOptions],
+    bucket_sizes: Sequence[int],
+    penalties: Sequence[float],
+    options: TrainingOptions = TrainingOptions(),
     folds: int = 3,
 ) -> tuple[SentimentModel, DataFrame]:
-    """Try every setting on the same folds; return the best, fitted on all rows, and a report.
+    """Try every feature size with every L2 penalty; return the best model and a report per fold.
 
-    The best has the highest mean macro F1. A tie goes to the simpler model: fewer buckets, then
-    the stronger penalty. Idf and class weights are learned anew for each fold.
+    The best has the highest mean macro F1, and is fitted anew on all rows. A tie goes to the
+    simpler model: fewer buckets, then the stronger penalty.
     """
+    spark = examples.sparkSession
     folded = examples.select("text", "label", fold_number(keys, folds).alias("fold_no"))
-    trials = list(product(grid, range(folds)))
-    with ExitStack() as caches:
-        vectors = {
-            size: caches.enter_context(cached_vectors(folded, stop_words, size))
-            for size in {options.n_buckets for options in grid}
-        }
-
-        def run(options: TrainingOptions, fold_no: int) -> Row:
-            rows, held_out = vectors[options.n_buckets], F.col("fold_no") == fold_no
-            model = fit_vectors(rows.where(~held_out), stop_words, options).model
-            predictions = evaluation.predictions_by_model(rows.where(held_out), {0: model})
-            return evaluation.quality(predictions, []).first()
-
-        runs = (partial(run, *trial) for trial in trials)
-        scores = dict(zip(trials, side_by_side(examples.sparkSession, runs)))
-        best = max(
-            grid,
-            key=lambda options: (
-                fmean(scores[options, fold_no].macro_f1 for fold_no in range(folds)),
-                -options.n_buckets,
-                options.l2,
-            ),
-        )
-        winner = fit_vectors(vectors[best.n_buckets], stop_words, best).model
-
+    vectors = {size: stored_vectors(folded, stop_words, size) for size in bucket_sizes}
+
+    def try_penalties(size: int, fold_no: int) -> list[dict]:
+        """The penalties share the other folds' idf and one pass over this fold."""
+        sized, held_out = replace(options, n_buckets=size), F.col("fold_no") == fold_no
+        training = TrainingSet(vectors[size].where(~held_out), stop_words, sized)
+        models = dict(enumerate(training.fit(replace(sized, l2=l2)).model for l2 in penalties))
+        untested = {"test_rows": 0, "accuracy": 0.0, "macro_f1": 0.0}
+        rows = [{"n_buckets": size, "l2": l2, "fold_no": fold_no, **untested} for l2 in penalties]
+        predictions = evaluation.predictions_by_model(vectors[size].where(held_out), models)
+        for scores in evaluation.quality(predictions, ["model_id"]).collect():
+            rows[scores.model_id].update(scores.asDict(), test_rows=scores.n_rows)
+        return rows
+
+    trials = (partial(try_penalties, *trial) for trial in product(bucket_sizes, range(folds)))
+    by_setting = {setting: [] for setting in product(bucket_sizes, penalties)}
+    for row in chain.from_iterable(side_by_side(spark, trials)):
+        by_setting[row["n_buckets"], row["l2"]].append(row)
+
+    def merit(setting: tuple[int, float]) -> tuple[float, int, float]:
+        size, l2 = setting
+        return fmean(row["macro_f1"] for row in by_setting[setting]), -size, l2
+
+    best_size, best_l2 = chosen = max(by_setting, key=merit)
+    best = replace(options, n_buckets=best_size, l2=best_l2)
+    winner = TrainingSet(vectors[best_size], stop_words, best).fit(best).model
     report = [
-        {
-            **vars(options),
-            **fold_scores.asDict(),
-            "fold_no": fold_no,
-            "test_rows": fold_scores.n_rows,
-            "chosen": options == best,
-        }
-        for (options, fold_no), fold_scores in scores.items()
+        {**row, "chosen": setting == chosen} for setting, rows in by_setting.items() for row in rows
     ]
-    return winner, local_rows(examples.sparkSession, report, FOLD_REPORT)
+    return winner, local_rows(spark, report, FOLD_REPORT)
+
+
+def _split_vectors(
+    examples: DataFrame, keys: Sequence[str], stop_words: Sequence[str], options: TrainingOptions
+) -> tuple[DataFrame, TrainingSet]:
+    split = examples.withColumn("split_name", split_name(keys))
+    vectors = stored_vectors(split, stop_words, options.n_buckets)
+    return vectors, TrainingSet(vectors.where(F.col("split_name") == TRAIN), stop_words, options)

@@ -94,11 +94,9 @@ def first_sightings(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def article_versions(seen: DataFrame) -> DataFrame:
     """Per article, its latest version and when and how often it was seen."""
-    return merge_article_versions(
-        seen.withColumns(
-            {"first_seen": F.col("polled_at"), "last_seen": F.col("polled_at"), "sightings": F.lit(1)}
-        )
-    )
+    polled_at = F.col("polled_at")
+    seen_once = {"first_seen": polled_at, "last_seen": polled_at, "sightings": F.lit(1)}
+    return merge_article_versions(seen.withColumns(seen_once))
 
 
 def merge_article_versions(versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Looking inside a model: the words that drive it, the texts it cannot read, what a change flips."""
+"""Looking inside a model: the words that sway it, the texts it cannot read, what a change flips."""
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +54,9 @@ def explain(rows: DataFrame, keys: list[str], model: SentimentModel) -> DataFram
     """
     counts = term_counts(terms("headline", model.stop_words))
     held = score(rows, model).select(*keys, "sentiment", F.inline_outer(counts))
-    strengths = _positive_strengths(rows.sparkSession, model).withColumnRenamed("label", "sentiment")
+    strengths = _positive_strengths(rows.sparkSession, model)
     pushing = with_term_bucket(held, model.n_buckets).join(
-        strengths, ["sentiment", "bucket_no"], "left"
+        strengths.withColumnRenamed("label", "sentiment"), ["sentiment", "bucket_no"], "left"
     )
     contribution = F.col("tf") * F.col("strength")
     candidate = F.when(contribution > 0, F.struct((-contribution).alias("negated"), "term"))
@@ -87,7 +87,8 @@ def verdict_changes(rows: DataFrame, old: SentimentModel, new: SentimentModel) -
     judged = with_term_vector(rows, "headline", old.stop_words, old.n_buckets)
     judged = with_verdict(judged, old, "old_sentiment", "old_confidence")
     if (old.stop_words, old.n_buckets) != (new.stop_words, new.n_buckets):
-        judged = with_term_vector(judged.drop(TERM_VECTOR), "headline", new.stop_words, new.n_buckets)
+        judged = judged.drop(TERM_VECTOR)
+        judged = with_term_vector(judged, "headline", new.stop_words, new.n_buckets)
     judged = with_verdict(judged, new, "new_sentiment", "new_confidence")
     return judged.groupBy("old_sentiment", "new_sentiment").agg(
         F.count("*").alias("messages"),

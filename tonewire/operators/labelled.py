@@ -1,15 +1,19 @@
 """Labelled examples: reading them from CSV lines, profiling their classes and splitting them."""
 
+import csv
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.bounds import collect_at_most
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.csv_fields import csv_field
 from tonewire.operators.ordering import number_rows
 
 CSV_HEADER = "Sentence,Sentiment"
+CSV_KEY = ("file_id", "line_no")
 SHORTEST_PLAUSIBLE_SENTENCE = 6
 DEFAULT_SEED = 42
 TEST_SHARE = 0.2
@@ -17,17 +21,40 @@ TRAIN, TEST = "train", "test"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _DRAWS = 1 << 32
+_MAX_HEADERS = 1_000
 
 
-def csv_sentences(lines: DataFrame) -> DataFrame:
+class CsvLayout(NamedTuple):
+    """The places of the two fields in a record, from 0."""
+
+    sentence: int = 0
+    label: int = 1
+
+
+def header_layout(lines: DataFrame) -> CsvLayout:
+    """Where the files' headers, which must agree, have ``Sentence`` and ``Sentiment``."""
+    headers = lines.where(F.col("line_no") == 1).select("raw_line").distinct()
+    layouts = set()
+    for (header,) in collect_at_most(headers, _MAX_HEADERS, "different CSV headers"):
+        names = next(csv.reader([header.removeprefix(_BYTE_ORDER_MARK).lower()]))
+        if "sentence" not in names:
+            raise ValueError(f"the CSV header {header!r} has no column Sentence")
+        # Files that are only replayed need no labels; theirs is the field after the last.
+        layouts.add(CsvLayout(names.index("sentence"), [*names, "sentiment"].index("sentiment")))
+    if len(layouts) > 1:
+        raise ValueError("the CSV files have Sentence and Sentiment in different places")
+    return layouts.pop() if layouts else CsvLayout()
+
+
+def csv_sentences(lines: DataFrame, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """``(file_id, line_no, text, label)`` of each record with a sentence, labelled or not."""
-    records = _with_fields(lines.where(F.col("line_no") != 1))
+    records = _with_fields(lines.where(F.col("line_no") != 1), layout)
     return records.where(F.col("text").isNotNull()).drop("raw_line")
 
 
-def csv_examples(lines: DataFrame) -> DataFrame:
+def csv_examples(lines: DataFrame, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """``(file_id, line_no, text, label)`` of each record with both a sentence and a label."""
-    return csv_sentences(lines).where(F.col("label").isNotNull())
+    return csv_sentences(lines, layout).where(F.col("label").isNotNull())
 
 
 def check_csv_files(lines: DataFrame) -> DataFrame:
@@ -37,7 +64,7 @@ def check_csv_files(lines: DataFrame) -> DataFrame:
     has_sentence = is_record & F.col("text").isNotNull()
     is_short = F.length("text") < SHORTEST_PLAUSIBLE_SENTENCE
     return (
-        _with_fields(lines)
+        _with_fields(lines, CsvLayout())
         .groupBy("file_id")
         .agg(
             F.bool_or(is_header).alias("header_ok"),
@@ -84,9 +111,10 @@ def _draw(keys: Sequence[str], seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *keys), _DRAWS) / _DRAWS
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
+def _with_fields(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     record = F.struct(
-        csv_field("raw_line", 0).alias("text"), csv_field("raw_line", 1).alias("label")
+        csv_field("raw_line", layout.sentence).alias("text"),
+        csv_field("raw_line", layout.label).alias("label"),
     )
     parsed = lines.select("*", evaluated_once(record).alias("record"))
     return parsed.select(*lines.columns, "record.*")

@@ -30,7 +30,8 @@ def with_verdict(
     evidence = [f"_evidence_{index}" for index in range(len(model.labels))]
     for name, strengths in zip(evidence, model.strengths):
         vectors = with_dot_product(vectors, strengths, name)
-    scores = F.array(*(F.col(name) + bias for name, bias in zip(evidence, model.intercepts.tolist())))
+    intercepts = model.intercepts.tolist()
+    scores = F.array(*(F.col(name) + intercept for name, intercept in zip(evidence, intercepts)))
     best = F.col("_best")
     # Shifting by the best score keeps the exponentials finite for texts of any length.
     partition_sum = F.aggregate("_scores", F.lit(0.0), lambda total, s: total + F.exp(s - best))

@@ -1,8 +1,7 @@
 """Fitting the classifier to examples, which are rows with a non-null ``text`` and ``label``."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +14,15 @@ from tonewire.bounds import collect_at_most
 from tonewire.model import SentimentModel
 from tonewire.operators.features import TERM_VECTOR, with_term_vector
 from tonewire.settings import DEFAULT_BUCKETS, TrainingOptions
+from tonewire.sources.storage import materialize
 
 # More classes than this mean that the label column holds something else, such as free text.
 MAX_LABELS = 256
+
 # Each iteration is a Spark job; below this many rows a task costs more to start than to run.
-_MIN_TASK_ROWS = 10_000
+_MIN_TASK_ROWS = 20_000
+# Gradients are summed in a tree of this depth, which leaves a hundred of a million tasks' sums.
+_GRADIENT_TREE_DEPTH = 3
 
 
 @dataclass(frozen=True)
@@ -35,78 +38,79 @@ def fit(
     examples: DataFrame, stop_words: Sequence[str], options: TrainingOptions = TrainingOptions()
 ) -> Fit:
     """Fit TF-IDF and a softmax regression to all ``examples``."""
-    with cached_vectors(examples.select("text", "label"), stop_words, options.n_buckets) as vectors:
-        return fit_vectors(vectors, stop_words, options)
+    vectors = stored_vectors(examples.select("text", "label"), stop_words, options.n_buckets)
+    return TrainingSet(vectors, stop_words, options).fit(options)
 
 
-@contextmanager
-def cached_vectors(
+def stored_vectors(
     examples: DataFrame, stop_words: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
-) -> Iterator[DataFrame]:
-    """The examples with a term vector in place of their text, tokenized once for all passes."""
-    vectors = with_term_vector(examples, "text", stop_words, n_buckets).drop("text").persist()
-    try:
-        yield vectors
-    finally:
-        vectors.unpersist()
+) -> DataFrame:
+    """The examples with a term vector in place of their text.
+
+    They are written to scratch space, so neither a later pass nor a lost executor tokenizes again.
+    """
+    return materialize(with_term_vector(examples, "text", stop_words, n_buckets).drop("text"))
 
 
-def fit_vectors(vectors: DataFrame, stop_words: Sequence[str], options: TrainingOptions) -> Fit:
-    """:func:`fit` for rows of :func:`cached_vectors`.
+class TrainingSet:
+    """Rows of :func:`stored_vectors` with their label counts and idf, which several fits can share.
 
-    Labels are indexed by falling frequency, ties by name. Balanced classes weigh the same in total.
+    Labels are indexed by falling frequency, ties by name.
     """
-    counts = dict(collect_at_most(vectors.groupBy("label").count(), MAX_LABELS, "labels"))
-    labels = sorted(counts, key=lambda label: (-counts[label], label))
-    n_rows = sum(counts.values())
-    weights = {
-        label: n_rows / (len(labels) * counts[label]) if options.balance_classes else 1.0
-        for label in labels
-    }
-
-    # With fewer than two labels there is nothing to separate, and these zeros are the optimum.
-    idf = np.zeros(options.n_buckets)
-    intercepts = np.zeros(len(labels))
-    coefficients = np.zeros((len(labels), options.n_buckets))
-    objectives = [0.0] if labels else []
-    if labels:
-        vectors = vectors.coalesce(math.ceil(n_rows / _MIN_TASK_ROWS))
-        fitted_weighting = idf_stage(options).fit(vectors)
-        idf = fitted_weighting.idf.toArray()
-    if len(labels) > 1:
-        intercepts, coefficients, objectives = _fit_regression(
-            fitted_weighting.transform(vectors), weights, options
-        )
-    model = SentimentModel(tuple(labels), intercepts, idf, coefficients, tuple(stop_words))
-    return Fit(model, weights, objectives)
+
+    def __init__(
+        self, vectors: DataFrame, stop_words: Sequence[str], features: TrainingOptions
+    ) -> None:
+        counts = collect_at_most(vectors.groupBy("label").count(), MAX_LABELS, "labels")
+        self._counts = dict(sorted(counts, key=lambda row: (-row["count"], row.label)))
+        self._n_rows = sum(self._counts.values())
+        self._stop_words = tuple(stop_words)
+        self._idf = np.zeros(features.n_buckets)
+        if self._n_rows:
+            vectors = vectors.coalesce(math.ceil(self._n_rows / _MIN_TASK_ROWS))
+            weighting = idf_stage(features).fit(vectors)
+            self._idf, vectors = weighting.idf.toArray(), weighting.transform(vectors)
+        self._rows = vectors
+
+    def fit(self, options: TrainingOptions) -> Fit:
+        """Fit the regression. Balanced classes all have the same total weight."""
+        labels = tuple(self._counts)
+        weights = {
+            label: self._n_rows / (len(labels) * count) if options.balance_classes else 1.0
+            for label, count in self._counts.items()
+        }
+        if len(labels) > 1:
+            regression = regression_stage(options).fit(self._weighted(weights))
+            intercepts = regression.interceptVector.toArray()
+            coefficients = regression.coefficientMatrix.toArray()
+            objectives = list(regression.summary.objectiveHistory)
+        else:
+            # There is nothing to separate, so zeros are the optimum.
+            intercepts = np.zeros(len(labels))
+            coefficients = np.zeros((len(labels), len(self._idf)))
+            objectives = [0.0] * len(labels)
+        model = SentimentModel(labels, intercepts, self._idf, coefficients, self._stop_words)
+        return Fit(model, weights, objectives)
+
+    def _weighted(self, weights: dict[str, float]) -> DataFrame:
+        index = (F.array_position(F.lit(list(weights)), F.col("label")) - 1).cast("int")
+        weight = F.lit(list(weights.values()))[index]
+        return self._rows.select("features", index.alias("label_index"), weight.alias("weight"))
 
 
 def idf_stage(options: TrainingOptions) -> IDF:
+    """Learns to turn term vectors into ``features``."""
     return IDF(inputCol=TERM_VECTOR, outputCol="features", minDocFreq=options.min_doc_freq)
 
 
 def regression_stage(options: TrainingOptions) -> LogisticRegression:
+    """Learns from ``features``, ``label_index`` and ``weight``."""
     return LogisticRegression(
         family="multinomial",
         labelCol="label_index",
         weightCol="weight",
         regParam=options.l2,
         maxIter=options.max_iterations,
-    )
-
-
-def _fit_regression(
-    features: DataFrame, class_weights: dict[str, float], options: TrainingOptions
-) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    index = (F.array_position(F.lit(list(class_weights)), F.col("label")) - 1).cast("int")
-    instances = features.select(
-        "features",
-        index.alias("label_index"),
-        F.lit(list(class_weights.values()))[index].alias("weight"),
-    )
-    regression = regression_stage(options).fit(instances)
-    return (
-        regression.interceptVector.toArray(),
-        regression.coefficientMatrix.toArray(),
-        list(regression.summary.objectiveHistory),
+        tol=options.tolerance,
+        aggregationDepth=_GRADIENT_TREE_DEPTH,
     )

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tonewire.functions.text import term_counts, terms
 from tonewire.operators.features import inverse_document_frequency, row_count, with_term_bucket
 from tonewire.operators.ordering import top_per_group
+from tonewire.settings import DEFAULT_MIN_DOC_FREQ
 from tonewire.sources.storage import materialize
 
 # TF-IDF values that agree to this many decimals tie, so that rounding noise decides no rank.
 _RANKING_DECIMALS = 9
+# Together these bound the text of the broadcast terms at 16 MB, whatever the corpus.
+_COMMON_TERMS = 500_000
+_COMMON_TERM_LENGTH = 32
 
 
 def term_occurrences(rows: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
@@ -29,21 +33,34 @@ def vocabulary(documents: DataFrame, text: str, stop_words: Sequence[str]) -> Da
 def best_terms(
     documents: DataFrame, key: str, text: str, stop_words: Sequence[str], count: int
 ) -> DataFrame:
-    """Per document, the ``count`` terms with the highest positive TF-IDF.
-
-    The idf table is written out before the join so that its size is known: Spark broadcasts it
-    while it is small, and otherwise splits the partitions of frequent terms as a skewed join.
-    """
+    """Per document, the ``count`` terms with the highest positive TF-IDF."""
     counted = materialize(
         documents.select(key, term_counts(terms(text, stop_words)).alias("counts"))
     )
     held = counted.select(key, F.inline("counts"))
     statistics = _term_statistics(held, row_count(counted))
-    idf = materialize(statistics.where(F.col("idf") > 0).select("term", "idf"))
-    weighted = held.join(idf, "term").withColumn("tfidf", F.col("tf") * F.col("idf"))
-    order = [F.round("tfidf", _RANKING_DECIMALS).desc(), "term"]
+    shared = materialize(statistics.where(F.col("doc_freq") >= DEFAULT_MIN_DOC_FREQ))
+    tfidf = F.col("tf") * F.col("idf")
+    order = [F.rint(tfidf * 10**_RANKING_DECIMALS).desc(), "term"]
+    weighted = join_idf(held, shared).where(F.col("idf") > 0)
     ranked = top_per_group(weighted, [key], order, count, "term_rank")
-    return ranked.select(key, "term_rank", "term", "tf", "tfidf")
+    return ranked.select(key, "term_rank", "term", "tf", tfidf.alias("tfidf"))
+
+
+def join_idf(held: DataFrame, statistics: DataFrame, max_common: int = _COMMON_TERMS) -> DataFrame:
+    """The rows whose ``term`` is in a :func:`vocabulary` of any size, with its ``idf``.
+
+    Fewer than ``max_common`` terms can each have more than a ``max_common``-th of all document
+    frequencies. These cover most rows and are broadcast. Only the rows of the other terms are
+    shuffled, and those terms are too rare to overload a task.
+    """
+    all_frequencies = statistics.select(F.sum("doc_freq")).scalar()
+    is_frequent = F.col("doc_freq") > all_frequencies / max_common
+    is_common = is_frequent & (F.length("term") <= _COMMON_TERM_LENGTH)
+    common = F.broadcast(statistics.where(is_common).select("term", "idf"))
+    rare = statistics.where(~is_common).select("term", "idf")
+    rest = held.join(common, "term", "left_anti")
+    return held.join(common, "term").unionByName(rest.join(rare, "term"))
 
 
 def commonest_terms(

@@ -7,6 +7,7 @@ from tonewire.jobs.articles import article_table, merge_polls
 from tonewire.operators import feed
 from tonewire.operators.messages import published_news
 from tonewire.sources.batch_table import BatchTable
+from tonewire.sources.batches import Batch
 from tonewire.sources.message_log import FolderLog
 from tonewire.sources.partitioned import sort_out
 from tonewire.sources.storage import scratch_folder
@@ -45,7 +46,7 @@ def upsert_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "feed_polls"), F.col("poll_id"), MIN_BATCHES
     )
     for number, landed in enumerate(landings):
-        merge_polls(polls.where(landed), table, number)
+        merge_polls(table, polls.where(landed), Batch("polls", number))
     return table.read().drop("poll_id", "item_pos")
 
 

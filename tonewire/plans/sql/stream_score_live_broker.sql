@@ -1,0 +1 @@
+{{stream_score_news}}

@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.sentiment import SENTIMENTS
 from tonewire.jobs import models
+from tonewire.ml_pipeline import fit_pipeline
 from tonewire.operators import experiments
 from tonewire.operators.inspection import coefficient_table
+from tonewire.operators.labelled import CSV_KEY
 from tonewire.operators.scoring import score
 from tonewire.operators.training import fit
-from tonewire.plans.inputs import SENTENCE_KEY, examples, newest_model, sentences
+from tonewire.plans.inputs import SENTENCE_KEY, examples, logged_news, newest_model, sentences
+from tonewire.plans.training_data import read_training_csv
+from tonewire.schemas import RESULT_COLUMNS
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.model_store import ModelStore
 from tonewire.sources.storage import scratch_folder
-from tonewire.sources.tables import read_stop_words, read_text_table
-
-TUNED_BUCKET_SIZES = (1_000, 10_000)
-TUNED_PENALTIES = (0.001, 0.01, 0.1)
+from tonewire.sources.tables import read_stop_words
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the CSV files, save the model, and report its held-out quality per label."""
     return models.train(
-        read_text_table(spark, data_dir, "training_csv"),
+        read_training_csv(spark, data_dir),
+        CSV_KEY,
         read_stop_words(spark, data_dir),
         ModelStore(scratch_folder(spark, "model")),
     )
@@ -52,14 +54,12 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_by_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate feature sizes and penalties on three folds, and save the best model."""
-    winner, report = experiments.cross_validate(
+    return models.tune(
         examples(spark, data_dir, SENTIMENTS),
         SENTENCE_KEY,
         read_stop_words(spark, data_dir),
-        experiments.option_grid(TUNED_BUCKET_SIZES, TUNED_PENALTIES),
+        ModelStore(scratch_folder(spark, "model")),
     )
-    models.save_if_trained(winner, ModelStore(scratch_folder(spark, "model")))
-    return report
 
 
 def class_weight_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +83,13 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test a model retrained from the CSV files against the newest, and let the better serve."""
     store = ModelStore(scratch_folder(spark, "model"))
     store.save(newest_model(spark, data_dir))
-    lines = read_text_table(spark, data_dir, "training_csv")
-    return models.retrain(lines, examples(spark, data_dir), store)
+    return models.retrain(read_training_csv(spark, data_dir), examples(spark, data_dir), store)
+
+
+def score_with_ml_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a Spark ML pipeline from the CSV files, load it, and score the log with it."""
+    folder = scratch_folder(spark, "model") / "pipeline"
+    stop_words = read_stop_words(spark, data_dir)
+    fit_pipeline(read_training_csv(spark, data_dir), stop_words).save(folder.path)
+    scored = score(logged_news(spark, data_dir), ModelStore(folder).load())
+    return scored.select("partition_id", "msg_offset", *RESULT_COLUMNS)

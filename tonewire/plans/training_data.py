@@ -12,6 +12,12 @@ def read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.csv_examples(read_text_table(spark, data_dir, "training_csv"))
 
 
+def read_replay_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV sentences that a replay sends, which need no label."""
+    records = labelled.csv_sentences(read_text_table(spark, data_dir, "training_csv"))
+    return records.drop("label").withColumnRenamed("text", "headline")
+
+
 def validate_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per CSV file: is the header right, and how many records are incomplete or too short?"""
     return labelled.check_csv_files(read_text_table(spark, data_dir, "training_csv"))

@@ -34,6 +34,9 @@ class Paths:
     log: str = "data/log"
     results: str = "data/results"
     panels: str = "data/panels"
+    articles: str = "data/articles"
+    minutes: str = "data/minutes"
+    originals: str = "data/originals"
     quarantine: str | None = None
     checkpoints: str | None = None
 
@@ -80,24 +83,29 @@ class FeedSettings:
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """Hyperparameters. ``l2`` penalises the coefficients of the standardised features."""
+    """Hyperparameters. ``l2`` penalises the coefficients of the standardised features.
+
+    Each iteration is a pass over the data. A greater ``tolerance`` ends a fit after fewer of them.
+    """
 
     n_buckets: int = DEFAULT_BUCKETS
     min_doc_freq: int = DEFAULT_MIN_DOC_FREQ
     l2: float = 0.01
     max_iterations: int = 100
+    tolerance: float = 1e-6
     balance_classes: bool = True
 
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings."""
+    """All settings. ``spark`` holds properties for the session, such as ``spark.master``."""
 
     paths: Paths = field(default_factory=Paths)
     kafka: KafkaSettings = field(default_factory=KafkaSettings)
     database: DatabaseSettings = field(default_factory=DatabaseSettings)
     feed: FeedSettings = field(default_factory=FeedSettings)
     training: TrainingOptions = field(default_factory=TrainingOptions)
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_interval_s: float = DEFAULT_INTERVAL_S
     replay_rate: int = DEFAULT_REPLAY_RATE
 

@@ -71,6 +71,11 @@ class KafkaLog:
         return {"subscribe": self._topic, **defaults, **self._options}
 
 
+def open_log(kafka: KafkaSettings, folder: Folder) -> FolderLog | KafkaLog:
+    """The topic if the settings name any servers, else the log in ``folder``."""
+    return KafkaLog(folder.spark, kafka) if kafka.servers else FolderLog(folder)
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),

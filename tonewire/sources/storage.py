@@ -108,19 +108,20 @@ class Versions:
         return self[max(self.numbers(), default=-1) + 1]
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is local, so that its tasks see this process's files and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave that unset, and then gets a temporary folder.
+    Only a local session may leave that unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewire-"))
         path = context.getCheckpointDir()

@@ -50,7 +50,7 @@ class MinuteCounter:
         self._publish(self.open.read(), Batch("end-of-input"))
 
     def report(self) -> DataFrame:
-        """``(time, on_time, late)`` of every published minute and every minute of a late message."""
+        """``(time, on_time, late)`` of each published minute and each minute of a late message."""
         late = self.late.read().select("time", F.lit(1).alias("late"))
         both = self.closed.read().unionByName(late, allowMissingColumns=True)
         return both.groupBy("time").agg(
@@ -74,11 +74,11 @@ class MinuteCounter:
             is_late = minute < F.greatest("first_open", F.lit(old_frontier))
             self.late.append(news.where(is_late).withColumn("time", _time()), batch)
 
-            marker = local_rows(news.sparkSession, [{"minute": frontier, "on_time": 0}], _OPEN_MINUTES)
+            marker = {"minute": frontier, "on_time": 0}
             arrivals = news.where(~is_late).select(minute, F.lit(1).alias("on_time"))
             counts = (
                 arrivals.unionByName(was_open)
-                .unionByName(marker)
+                .unionByName(local_rows(news.sparkSession, [marker], _OPEN_MINUTES))
                 .groupBy(minute)
                 .agg(F.sum("on_time").alias("on_time"))
             )

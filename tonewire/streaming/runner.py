@@ -1,6 +1,7 @@
 """Defining a streaming job, starting it and following its progress."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -21,7 +22,9 @@ log = logging.getLogger(__name__)
 Write = Callable[[DataFrame, Batch], int | None]
 
 _REPORT_EVERY_S = 5
-_STATE_SETTINGS = {
+_STARTING = threading.Lock()
+# For stateful jobs, where the session says nothing else.
+_STATE_DEFAULTS = {
     # State may outgrow the heap. RocksDB keeps it on disk and checkpoints only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,7 +64,8 @@ class StreamJob:
     stateful: bool = False
 
     def start(self, options: StreamOptions) -> StreamingQuery:
-        checkpoint = options.checkpoints / self.name
+        """Start the job, or resume it if its checkpoint exists."""
+        spark, checkpoint = self.rows.sparkSession, options.checkpoints / self.name
         handle = partial(self._handle, f"{self.name}-{_checkpoint_id(checkpoint)}")
         stream = self.rows.writeStream.foreachBatch(handle)
         if options.interval_s is None:
@@ -71,10 +75,10 @@ class StreamJob:
         settings = {}
         if self.stateful:
             stream.outputMode("update")
-            settings.update(_STATE_SETTINGS)
+            settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
             if options.state_partitions:
                 settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        with _session_settings(self.rows.sparkSession, settings):
+        with _STARTING, _session_settings(spark, settings):
             return stream.start(checkpointLocation=checkpoint.path)
 
     def run(self, options: StreamOptions) -> None:
