@@ -120,6 +120,9 @@ class Regression:
         chances = (softmax(self._features @ parameters.T) * self._truth).sum(axis=1)
         return -self._weights @ np.log(chances) + (self._penalties * parameters**2).sum() / 2
 
+    def minimum(self) -> float:
+        return self.objective(self.optimum())
+
     def optimum(self) -> SentimentModel:
         """Found by descending along a fixed upper bound of the curvature, which cannot diverge."""
         weighted = self._features * self._weights[:, None]

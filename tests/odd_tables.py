@@ -16,7 +16,7 @@ TEXTS = [
     "LOSS widened, loss of the year",
     "  Board meets\ton Monday\n",
     'He said "growth" \\ <b>growth</b>',
-    "Café profit 利润 \U0001f4c8 Kelvin İstanbul",
+    "Café profit 利润 \U0001f4c8 \N{KELVIN SIGN}elvin İstanbul",
     "Won't Q3-2024 snake_case a b",
     "the and of",
     "!!",
@@ -44,7 +44,7 @@ def learnable_examples(count: int, seed: int) -> list[tuple[str, str]]:
 
 _CSV_FILES = {
     1: [
-        "﻿Sentence,Sentiment",
+        "\ufeffSentence,Sentiment",
         '"Profit rose, he said ""twice""",positive',
         "back\\slash \\,neutral",
         "0071,neutral,surplus,fields",
@@ -119,7 +119,7 @@ _VALUES = [
     news("single quotes").replace(b'"', b"'"),
     news("a capital").replace(b"headline", b"Headline"),
     b" \n" + news("padded") + b" and trailing text",
-    news("a real �"),
+    news("a real \ufffd"),
     b'{"headline": "alone"}',
     b'{"extra": {"headline": 1}, "timestamp": 5, "headline": "no source"}',
     *(news(headline) for headline in (None, "", 5, True)),

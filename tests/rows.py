@@ -34,8 +34,8 @@ def news(headline: object, timestamp: object = ms(0), source: object = "Wire") -
 
 def item(article_id: object, headline: object = "Profit rose", **others: object) -> dict:
     """An item of a feed response."""
-    published = ms(0) // 1_000
-    return {"id": article_id, "headline": headline, "datetime": published, "source": "Wire"} | others
+    fields = {"id": article_id, "headline": headline, "datetime": ms(0) // 1_000, "source": "Wire"}
+    return fields | others
 
 
 def body(*items: object) -> str:

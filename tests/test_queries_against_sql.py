@@ -1,25 +1,30 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tonewire.plans.reference_sql import reference_sql, stated_queries
 from tonewire.plans.registry import named_queries
 
-pytestmark = pytest.mark.parametrize("name", stated_queries())
-
-
-def check(spark, data_dir, name):
-    assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, reference_sql(name))
-
 
-def test_sample_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
+    """The selected tests' comparisons. Several run at once, as each leaves most cores idle."""
+    folders = {"sample": data_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(name, tables):
+        result = named_queries()[name](spark, folders[tables])
+        assert_matches_sql(result, folders[tables], reference_sql(name))
 
-def test_odd_rows(spark, odd_dir, name):
-    check(spark, odd_dir, name)
+    pool = ThreadPoolExecutor(6)
+    selected = (test for test in request.session.items if test.module is request.module)
+    yield {test: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, empty_dir, name)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_equals_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()

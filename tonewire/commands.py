@@ -9,7 +9,7 @@ from tonewire.jobs import results as upkeep
 from tonewire.jobs.articles import article_table, merge_polls
 from tonewire.ml_pipeline import english_stop_words, fit_pipeline
 from tonewire.operators import dashboard as charts
-from tonewire.operators.labelled import CSV_KEY, check_csv_files, csv_sentences, header_layout
+from tonewire.operators.labelled import check_csv_files, csv_sentences, header_layout
 from tonewire.plans.registry import named_queries
 from tonewire.schemas import NEWS, REJECTED_MESSAGES
 from tonewire.sources.batch_table import BatchTable
@@ -25,6 +25,8 @@ from tonewire.streaming.scorer import quarantine_job, scoring_job
 
 _SHOWN_ROWS = 100
 _SHOWN_CHARACTERS = 80
+# Without the file's path, so that moving the files does not change the split.
+_SPLIT_KEYS = ("line_no", "text")
 # How far the reading of one partition of a live log may fall behind that of the others.
 _MAX_PARTITION_LAG = "1 hour"
 
@@ -39,14 +41,14 @@ def check_csv(deployment: Deployment) -> None:
 def train(deployment: Deployment) -> None:
     """Train on the labelled CSV files, report the held-out quality and save the model."""
     store, options = deployment.model_store(), deployment.settings.training
-    report = models.train(deployment.examples(), CSV_KEY, english_stop_words(), store, options)
+    report = models.train(deployment.examples(), _SPLIT_KEYS, english_stop_words(), store, options)
     report.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
 
 
 def tune(deployment: Deployment) -> None:
     """Choose the feature size and the penalty by cross-validation, and save the best model."""
     store, options = deployment.model_store(), deployment.settings.training
-    report = models.tune(deployment.examples(), CSV_KEY, english_stop_words(), store, options)
+    report = models.tune(deployment.examples(), _SPLIT_KEYS, english_stop_words(), store, options)
     report.show(_SHOWN_ROWS)
 
 

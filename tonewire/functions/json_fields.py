@@ -47,16 +47,21 @@ def object_array(text: Column, fields: Sequence[str]) -> Column:
     text is parsed inside an outer array that must then hold just it and its checksum.
     """
     element = ", ".join(f"`{name}`: variant" for name in fields)
+    layout = f"array<array<struct<{element}>>>"
     checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    return let(
-        F.try_parse_json(wrapped),
-        lambda outer: F.when(
-            F.try_variant_get(outer, "$[1]", "bigint") == checksum,
-            F.try_variant_get(outer, "$[0]", f"array<struct<{element}>>"),
-        ),
+    ending = F.format_string(f',[{{"{fields[0]}":%d}}]]', checksum)
+    wrapped = F.concat(F.lit("["), text, ending)
+    # from_json is the faster reader, but gives up at an element that is not an object.
+    parsed = F.coalesce(
+        F.from_json(wrapped, layout, _STRICT_SYNTAX), F.try_parse_json(wrapped).try_cast(layout)
     )
 
+    def unwrap(outer: Column) -> Column:
+        found = F.get(F.get(outer, 1), 0)[fields[0]].try_cast("bigint")
+        return F.when(found == checksum, outer[0])
+
+    return let(parsed, unwrap)
+
 
 def json_integer(value: Column) -> Column:
     """A variant's value if it was written as an unquoted 64-bit integer, else null."""

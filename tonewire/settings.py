@@ -3,6 +3,7 @@
 import os
 import tomllib
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any, TypeVar
 
@@ -73,12 +74,17 @@ class DatabaseSettings:
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """The news feed. ``{token}`` in the address stands for the token."""
+    """The news feed. ``{token}`` in the address stands for the token.
+
+    Articles are published once per poller session. With a ``session_id`` other than 0, every run of
+    the poller continues that session, so a restart publishes nothing again.
+    """
 
     url: str | None = None
     token: str = field(default="", repr=False)
     interval_s: float = 60.0
     timeout_s: float = 30.0
+    session_id: int = 0
 
 
 @dataclass(frozen=True)
@@ -133,13 +139,23 @@ def _overridden(
     names = [setting.name for setting in fields(section)]
     if unknown := sorted(set(written) - set(names)):
         raise ValueError(f"unknown settings {unknown}; expected some of {names}")
-    values = dict(written)
+    values = {}
     for name in names:
         default, variable = getattr(section, name), f"{prefix}_{name.upper()}"
         if is_dataclass(default):
             values[name] = _overridden(default, written.get(name, {}), environment, variable)
-        elif variable in environment:
-            text = environment[variable]
-            is_text = default is None or isinstance(default, str)
-            values[name] = text if is_text else tomllib.loads(f"value = {text}")["value"]
+        elif variable in environment or name in written:
+            kind = str if default is None else type(default)
+            value = _read(environment[variable], kind) if variable in environment else written[name]
+            if type(value) is not kind and (type(value), kind) != (int, float):
+                raise ValueError(f"the setting {name} must be of type {kind.__name__}")
+            values[name] = kind(value)
     return replace(section, **values)
+
+
+def _read(text: str, kind: type) -> Any:
+    """The value of an environment variable. Anything but a string is written as in TOML."""
+    if kind is not str:
+        with suppress(tomllib.TOMLDecodeError):
+            return tomllib.loads(f"value = {text}")["value"]
+    return text

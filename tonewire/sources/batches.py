@@ -27,7 +27,21 @@ class Sink(Protocol):
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run ``write`` on ``rows`` and return their number, without a second pass."""
+    """Run a ``write`` to files on ``rows`` and return their number, without a second pass."""
     observation = Observation()
     write(rows.observe(observation, F.count("*").alias("rows")))
     return observation.get["rows"]
+
+
+def send_counted(rows: DataFrame, send: Callable[[DataFrame], None]) -> int:
+    """Compute ``rows`` once, ``send`` them to a server unless there are none, and count them.
+
+    The JDBC and Kafka writers run a plan of their own, which an observation does not see.
+    """
+    rows.persist()
+    try:
+        if count := rows.count():
+            send(rows)
+        return count
+    finally:
+        rows.unpersist()

@@ -29,7 +29,7 @@ def landed_polls(folder: Folder) -> DataFrame:
 
 
 def poll_feed(feed: FeedSettings, folder: Folder, polls: int | None = None) -> None:
-    """Run one poller session, for ever or for so many ``polls``, and land every response as it is.
+    """Request the feed, for ever or for so many ``polls``, and land every response as it is.
 
     Nothing is decoded here, so a response that ingestion rejects can still be salvaged later.
     """
@@ -37,7 +37,8 @@ def poll_feed(feed: FeedSettings, folder: Folder, polls: int | None = None) -> N
         raise ValueError("set the feed's url to poll it")
     url = feed.url.replace("{token}", quote(feed.token, safe=""))
     responses = BatchTable(folder, FEED_POLLS)
-    session_id = secrets.randbits(63)
+    session_id = feed.session_id or secrets.randbits(63)
+    writer = f"poller-{secrets.token_hex(16)}"
     due = time.monotonic()
     for number in islice(count(), polls):
         time.sleep(max(0.0, due - time.monotonic()))
@@ -52,7 +53,7 @@ def poll_feed(feed: FeedSettings, folder: Folder, polls: int | None = None) -> N
             "body": body,
         }
         rows = local_rows(folder.spark, [poll], FEED_POLLS)
-        responses.append(rows, Batch(f"session-{session_id}", number))
+        responses.append(rows, Batch(writer, number))
 
 
 def _request(url: str, timeout_s: float) -> tuple[int | None, str | None]:

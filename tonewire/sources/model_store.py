@@ -11,6 +11,7 @@ from tonewire.sources.storage import Draft, Folder, Versions
 log = logging.getLogger(__name__)
 
 _MODEL_FILE = "model.json"
+_PIPELINE_STAGES = "stages"
 
 
 class ModelStore:
@@ -23,9 +24,6 @@ class ModelStore:
         self.folder = folder
         self._versions = Versions(folder)
 
-    def has_model(self) -> bool:
-        return self._versions.current().exists() or self._holds_ml_pipeline()
-
     def save(self, model: SentimentModel) -> None:
         """Make ``model`` the serving model."""
         if not model.labels:
@@ -40,9 +38,6 @@ class ModelStore:
         current = self._versions.current()
         if current.exists():
             return SentimentModel.from_json(current.read_text(_MODEL_FILE))
-        if self._holds_ml_pipeline():
+        if (self.folder / _PIPELINE_STAGES).exists():
             return from_ml_pipeline(PipelineModel.load(self.folder.path))
         raise FileNotFoundError(f"no model has been saved in {self.folder.path}")
-
-    def _holds_ml_pipeline(self) -> bool:
-        return (self.folder / "stages").exists()

@@ -69,7 +69,7 @@ class Replay:
     """Sends a playlist round and round, ``rate`` messages a second, for ``cycles`` or for ever.
 
     Each second's batch continues where the last one ended. Time lost to a stop or a slow batch is
-    not made up for.
+    not made up for. Each number of ``cycles`` is a replay of its own, with its own checkpoint.
     """
 
     def __init__(
@@ -79,6 +79,9 @@ class Replay:
         rate: int = DEFAULT_REPLAY_RATE,
         cycles: int | None = None,
     ) -> None:
+        if playlist.length and rate < 1:
+            raise ValueError("a replay must send at least one message a second")
+        self._name = "replay" if cycles is None else f"replay-{cycles}-cycles"
         self._playlist = playlist
         self._log = log
         self._rate = rate
@@ -93,7 +96,7 @@ class Replay:
         clock = reader.load(format="rate-micro-batch", rowsPerBatch=self._rate)
         ticks = clock.withColumn("sent_at", F.unix_millis(F.current_timestamp()))
         every_second = StreamOptions(checkpoints, interval_s=1)
-        query = StreamJob("replay", ticks, self._send).start(every_second)
+        query = StreamJob(self._name, ticks, self._send).start(every_second)
         try:
             while not query.awaitTermination(_POLL_S):
                 if (progress := query.lastProgress) and progress.batchId >= self._last_batch:
