@@ -12,6 +12,7 @@ from unittest.mock import Mock
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import brute_force
 from tests.comparison import rows_of
@@ -27,6 +28,7 @@ from tonewire.sources.batches import Batch
 from tonewire.sources.database import ResultDatabase
 from tonewire.streaming.scorer import scoring_job
 
+RESULT = ("Loss", "negative", 0.5, 0, "Wire")
 KAFKA = KafkaSettings("broker.invalid:9092", "news", {"maxOffsetsPerTrigger": "500"})
 
 
@@ -56,9 +58,33 @@ def test_appended_rows_come_back_intact(spark, database):
     ("row", "complaint"),
     [(("Loss", "negative", 0.5, None, "Wire"), "NULL"), (("Loss", "", 0.5, 0, "s" * 101), "trunc")],
 )
-def test_the_table_enforces_its_limits(spark, database, row, complaint):
+def test_a_batch_that_breaks_the_limits_is_refused_whole(spark, database, row, complaint):
     with pytest.raises(Exception, match=complaint):
-        database.append(frame(spark, RESULTS, [row]), Batch("job"))
+        database.append(frame(spark, RESULTS, [RESULT, row]), Batch("job"))
+    assert database.read().isEmpty()
+    assert database.append(frame(spark, RESULTS, [RESULT]), Batch("job")) == 1
+
+
+def test_a_repeated_batch_is_stored_once(spark, database):
+    rows = frame(spark, RESULTS, [RESULT] * 2)
+    batches = [Batch("job", 0), Batch("job", 1), Batch("job", 1), Batch("another's job", 0)]
+    assert [database.append(rows, batch) for batch in batches] == [2, 2, None, 2]
+    assert database.append(rows.limit(0), Batch("job", 2)) == 0
+    assert database.read().count() == 6
+
+
+def test_tasks_that_commit_twice_add_no_rows(spark, database, monkeypatch):
+    rows = frame(spark, RESULTS, [RESULT] * 2)
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+        for each_mode in (mode, "append"):
+            write(writer, url, table, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database.append(rows, Batch("job"))
+    assert rows_of(database.read()) == [RESULT] * 2
 
 
 def test_the_scorer_fills_the_table_that_the_dashboard_reads(spark, database, tmp_path, catch_up):
@@ -103,7 +129,7 @@ def test_messages_go_to_the_topic_without_a_key(folder):
     rows = Mock()
     message_log.open_log(KAFKA, folder).append(rows, Batch("job"))
     rows.select.assert_called_once_with("value")
-    options = rows.select().write.save.call_args.kwargs
+    options = rows.select().persist().write.save.call_args.kwargs
     assert (options["format"], options["topic"], options["kafka.acks"]) == ("kafka", "news", "1")
 
 

@@ -63,11 +63,11 @@ def object_array(text: Column, fields: Sequence[str]) -> Column:
     return let(parsed, unwrap)
 
 
-def json_integer(value: Column) -> Column:
-    """A variant's value if it was written as an unquoted 64-bit integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def is_integer(value: Column) -> Column:
+    """Whether a variant was written as an unquoted 64-bit integer."""
+    return F.schema_of_variant(value) == "BIGINT"
 
 
-def json_string(value: Column) -> Column:
-    """A variant's value if it was written as a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def is_string(value: Column) -> Column:
+    """Whether a variant was written as a JSON string."""
+    return F.schema_of_variant(value) == "STRING"

@@ -44,7 +44,8 @@ def with_term_bucket(
     rows: DataFrame, n_buckets: int = DEFAULT_BUCKETS, name: str = "bucket_no"
 ) -> DataFrame:
     """Add the bucket of each row's ``term``; null if that is null."""
-    hashed = _hashed(rows, F.array_compact(F.array("term")), n_buckets, "_vector")
+    alone = F.nvl2("term", F.array("term"), F.array())
+    hashed = _hashed(rows, alone, n_buckets, "_vector")
     bucket = F.get(F.unwrap_udt("_vector")["indices"], 0).cast("bigint")
     return hashed.select(*rows.columns, evaluated_once(bucket).alias(name))
 

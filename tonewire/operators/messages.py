@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.functions.binding import evaluated_once
-from tonewire.functions.json_fields import is_object, json_integer, json_text, leading_object
+from tonewire.functions.json_fields import is_integer, is_object, json_text, leading_object
 from tonewire.schemas import MAX_SOURCE_LENGTH, UNKNOWN
 
 # Spark ML pipelines that hold a label indexer refuse input without a label column.
@@ -28,10 +28,11 @@ def decode_news(messages: DataFrame) -> DataFrame:
     """
     parsed = leading_object(json_text(F.col("value")), _FIELDS)
     record = F.col("_record")
+    timestamp = F.when(is_integer(record["timestamp"]), record["timestamp"].try_cast("bigint"))
     fields = messages.select("*", evaluated_once(parsed).alias("_record")).select(
         "*",
         record["headline"].alias("headline"),
-        evaluated_once(json_integer(record["timestamp"])).alias("ingested_at"),
+        evaluated_once(timestamp).alias("ingested_at"),
         record["source"].alias("source"),
     )
     reason = (

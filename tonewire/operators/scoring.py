@@ -27,11 +27,12 @@ def with_verdict(
     confidence: str = "confidence",
 ) -> DataFrame:
     """Add the best label (the first on a tie) and its softmax probability to term vectors."""
-    evidence = [f"_evidence_{index}" for index in range(len(model.labels))]
-    for name, strengths in zip(evidence, model.strengths):
+    # Only differences between scores matter, so the terms are weighed against the first label.
+    leads = [f"_lead_{index}" for index in range(1, len(model.labels))]
+    for name, strengths in zip(leads, model.strengths[1:] - model.strengths[:1]):
         vectors = with_dot_product(vectors, strengths, name)
-    intercepts = model.intercepts.tolist()
-    scores = F.array(*(F.col(name) + intercept for name, intercept in zip(evidence, intercepts)))
+    parts = zip([F.lit(0.0), *map(F.col, leads)], model.intercepts.tolist())
+    scores = F.array(*(lead + intercept for lead, intercept in parts))
     best = F.col("_best")
     # Shifting by the best score keeps the exponentials finite for texts of any length.
     partition_sum = F.aggregate("_scores", F.lit(0.0), lambda total, s: total + F.exp(s - best))
@@ -45,7 +46,7 @@ def with_verdict(
                 confidence: F.try_divide(F.lit(1.0), partition_sum),
             }
         )
-        .drop("_scores", "_best", *evidence)
+        .drop("_scores", "_best", *leads)
     )
 
 

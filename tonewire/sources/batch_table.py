@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tonewire.sources.batches import Batch, write_counted
+from tonewire.sources.batches import MAX_BATCH_BYTES, Batch, write_counted
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.storage import Draft, Folder, Versions
 
@@ -59,6 +59,7 @@ class BatchTable:
 
     def stream(self, **options: object) -> DataFrame:
         """The rows stored now and all later ones. ``options`` are those of Spark's file source."""
+        options = {"maxBytesPerTrigger": MAX_BATCH_BYTES, **options}
         reader = self.folder.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self._versions.current().create().path, recursiveFileLookup=True)
 

@@ -1,12 +1,16 @@
 """What all sinks share: the identity of a batch, and counting rows while they are written."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+# A stream takes a backlog of files in steps of this size, so a failure repeats only one of them.
+MAX_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -27,21 +31,19 @@ class Sink(Protocol):
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Run a ``write`` to files on ``rows`` and return their number, without a second pass."""
+    """Run a ``write`` to files on ``rows`` and return their number, without a second pass.
+
+    Not for JDBC or Kafka, whose writers run a plan of their own that the count would not see.
+    """
     observation = Observation()
     write(rows.observe(observation, F.count("*").alias("rows")))
     return observation.get["rows"]
 
 
-def send_counted(rows: DataFrame, send: Callable[[DataFrame], None]) -> int:
-    """Compute ``rows`` once, ``send`` them to a server unless there are none, and count them.
-
-    The JDBC and Kafka writers run a plan of their own, which an observation does not see.
-    """
-    rows.persist()
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for all the actions of a block."""
     try:
-        if count := rows.count():
-            send(rows)
-        return count
+        yield rows.persist()
     finally:
         rows.unpersist()

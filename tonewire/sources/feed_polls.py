@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tonewire.schemas import FEED_POLLS
 from tonewire.settings import FeedSettings
 from tonewire.sources.batch_table import BatchTable
-from tonewire.sources.batches import Batch
+from tonewire.sources.batches import MAX_BATCH_BYTES, Batch
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.storage import Folder
 
@@ -24,8 +24,8 @@ log = logging.getLogger(__name__)
 
 def landed_polls(folder: Folder) -> DataFrame:
     """A stream of all Parquet files of polls in or below ``folder``, whoever lands them."""
-    reader = folder.spark.readStream.schema(FEED_POLLS)
-    return reader.parquet(folder.create().path, recursiveFileLookup=True)
+    reader = folder.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.schema(FEED_POLLS).parquet(folder.create().path, recursiveFileLookup=True)
 
 
 def poll_feed(feed: FeedSettings, folder: Folder, polls: int | None = None) -> None:

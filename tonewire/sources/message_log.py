@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tonewire.schemas import MESSAGES
 from tonewire.settings import KafkaSettings
 from tonewire.sources.batch_table import BatchTable
-from tonewire.sources.batches import Batch, send_counted
+from tonewire.sources.batches import Batch, cached
 from tonewire.sources.storage import Folder
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
@@ -53,9 +53,10 @@ class KafkaLog:
     def append(self, rows: DataFrame, batch: Batch) -> int:
         """Send the values without a key, each acknowledged by its partition's leader."""
         options = {"topic": self._topic, "kafka.acks": "1", **self._options}
-        return send_counted(
-            rows.select("value"), lambda counted: counted.write.save(format="kafka", **options)
-        )
+        with cached(rows.select("value")) as values:
+            if count := values.count():
+                values.write.save(format="kafka", mode="append", **options)
+        return count
 
     def read(self) -> DataFrame:
         """All that the topic still holds."""

@@ -12,7 +12,7 @@ from tonewire.functions.epoch import MINUTE_MS, floor_div, instant
 from tonewire.operators.messages import valid_news
 from tonewire.schemas import NEWS
 from tonewire.sources.batch_table import BatchTable
-from tonewire.sources.batches import Batch
+from tonewire.sources.batches import Batch, cached
 from tonewire.sources.local_rows import local_rows
 from tonewire.sources.merge_table import MergeTable
 from tonewire.sources.storage import Folder
@@ -61,32 +61,27 @@ class MinuteCounter:
         """The open minutes are written last, so a retry starts from the same ones or is skipped."""
         if self.open.has(batch):
             return None
-        minute = F.col("minute")
-        was_open = self.open.read()
-        news.persist()
-        try:
-            (batch_frontier,) = news.agg(F.max("first_open")).first()
-            if batch_frontier is None:
-                return 0
-            (old_frontier,) = was_open.agg(F.min(minute)).first()
-            frontier = batch_frontier if old_frontier is None else max(old_frontier, batch_frontier)
-
-            is_late = minute < F.greatest("first_open", F.lit(old_frontier))
-            self.late.append(news.where(is_late).withColumn("time", _time()), batch)
-
-            marker = {"minute": frontier, "on_time": 0}
-            arrivals = news.where(~is_late).select(minute, F.lit(1).alias("on_time"))
-            counts = (
-                arrivals.unionByName(was_open)
-                .unionByName(local_rows(news.sparkSession, [marker], _OPEN_MINUTES))
-                .groupBy(minute)
-                .agg(F.sum("on_time").alias("on_time"))
-            )
-            published = self._publish(counts.where(minute < frontier), batch)
-            self.open.replace(counts.where(minute >= frontier), batch)
-            return published
-        finally:
-            news.unpersist()
+        with cached(news):
+            (frontier,) = news.agg(F.max("first_open")).first()
+            return 0 if frontier is None else self._advance(news, frontier, batch)
+
+    def _advance(self, news: DataFrame, frontier: int, batch: Batch) -> int | None:
+        """Count ``news`` in, and close the minutes before ``frontier``."""
+        minute, was_open = F.col("minute"), self.open.read()
+        (old_frontier,) = was_open.agg(F.min(minute)).first()
+        if old_frontier is not None:
+            frontier = max(old_frontier, frontier)
+
+        is_late = minute < F.greatest("first_open", F.lit(old_frontier))
+        self.late.append(news.where(is_late).withColumn("time", _time()), batch)
+
+        arrivals = news.where(~is_late).select(minute, F.lit(1).alias("on_time"))
+        marker = local_rows(news.sparkSession, [{"minute": frontier, "on_time": 0}], _OPEN_MINUTES)
+        parts = arrivals.unionByName(was_open).unionByName(marker)
+        counts = parts.groupBy(minute).agg(F.sum("on_time").alias("on_time"))
+        published = self._publish(counts.where(minute < frontier), batch)
+        self.open.replace(counts.where(minute >= frontier), batch)
+        return published
 
     def _publish(self, counts: DataFrame, batch: Batch) -> int | None:
         return self.closed.append(counts.where("on_time > 0").withColumn("time", _time()), batch)

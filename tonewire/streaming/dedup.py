@@ -54,7 +54,8 @@ def without_resends(
         }
     )
     in_second = F.col("appended_at") >= F.col("pair.start") + window
-    groups = pairs.groupBy("pair", *STORY).agg(
+    # The aggregation sorts by its keys, which is far cheaper when a number decides the order.
+    groups = pairs.groupBy(F.xxhash64("pair.start", *STORY), "pair", *STORY).agg(
         F.max(F.when(~in_second, F.col("appended_at"))).alias("previous_at"),
         F.min(F.when(in_second, F.struct(*_LOG_ORDER))).alias("first"),
         (F.min(F.when(in_second, F.col("batch_time"))) == F.max("batch_time")).alias("is_new"),

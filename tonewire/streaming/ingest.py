@@ -27,7 +27,7 @@ def new_articles(polls: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def ingest_job(polls: DataFrame, log: Sink) -> StreamJob:
     """Publish each article to the message log once per poller session."""
-    messages = encode_news(new_articles(polls, ["session_id", "article_id"]))
+    messages = encode_news(new_articles(polls, ["article_id", "session_id"]))
     return StreamJob("ingest", messages, log.append, stateful=True)
 
 

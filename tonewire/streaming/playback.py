@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.sources.batches import MAX_BATCH_BYTES
 from tonewire.sources.storage import scratch_folder
 from tonewire.sources.tables import read_table, read_text_table, table_folder
 from tonewire.streaming.drills import CrashDrill
@@ -14,7 +15,6 @@ from tonewire.streaming.runner import StreamJob, StreamOptions
 
 MIN_BATCHES = 3
 
-_MAX_BATCH_BYTES = 256 << 30
 _MIN_STATE_PARTITION_BYTES = 512 << 10
 
 
@@ -49,7 +49,7 @@ class Playback:
 
         source = table_folder(spark, data_dir, table)
         size = source.size()
-        self._batches = max(MIN_BATCHES, math.ceil(size / _MAX_BATCH_BYTES))
+        self._batches = max(MIN_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
         state_partitions = min(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             size // _MIN_STATE_PARTITION_BYTES + 1,
