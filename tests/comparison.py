@@ -1,4 +1,4 @@
-"""Comparing a query's result with that of its reference SQL."""
+"""Comparing a query's result with that of the SQL that states it."""
 
 import math
 from pathlib import Path

@@ -45,12 +45,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def no_outside_settings(monkeypatch: pytest.MonkeyPatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def no_outside_settings() -> None:
     """Keeps the tests away from any database or topic that the developer's shell names."""
     for name in list(os.environ):
         if name.startswith(("TONEWIRE_", "DATABASE_")):
-            monkeypatch.delenv(name)
+            del os.environ[name]
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, run_sql
 from tonewire.operators import delivery, labelled, trends
+from tonewire.plans.expected_sql import expected_sql
 from tonewire.plans.message_log import approx_arrival_delay
-from tonewire.plans.reference_sql import reference_sql
 from tonewire.plans.training_data import train_test_split
 from tonewire.plans.trends import approx_confidence_quantiles, approx_distinct_headlines
 
@@ -33,7 +33,7 @@ def assert_quantiles(values, estimates, fractions, rank_error):
 
 def test_arrival_delay(spark, tables):
     columns = "source, list(epoch_ms(appended_at) - ingested_at)"
-    groups = exact(tables, f"SELECT {columns} FROM ({reference_sql('valid_news')}) GROUP BY ALL")
+    groups = exact(tables, f"SELECT {columns} FROM ({expected_sql('valid_news')}) GROUP BY ALL")
     estimated = rows_of(approx_arrival_delay(spark, tables))
     for row, (source, values) in zip(estimated, groups, strict=True):
         assert row[:2] == (source, len(values))
@@ -72,7 +72,7 @@ def test_estimates_hold_when_one_source_fills_many_tasks(spark):
 
 def test_a_fifth_of_every_part_of_the_examples_is_held_out(spark, tables):
     rows = rows_of(train_test_split(spark, tables))
-    examples = exact(tables, f"SELECT sentence_id, label FROM ({reference_sql('examples')})")
+    examples = exact(tables, f"SELECT sentence_id, label FROM ({expected_sql('examples')})")
     assert [row[:2] for row in rows] == examples
 
     by_label = ([row for row in rows if row[1] == label] for label in {row[1] for row in rows})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.rows import frame
 from tonewire.bounds import collect_at_most
-from tonewire.operators import evaluation, ordering, trends, vocabulary
+from tonewire.operators import evaluation, joins, ordering, trends, vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,17 @@ def test_every_term_gets_its_idf_whether_broadcast_or_shuffled(cluster, max_comm
     assert rows_of(vocabulary.join_idf(terms, statistics, max_common)) == sorted(held)
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
+def test_a_lookup_is_the_same_whether_broadcast_or_salted(cluster, max_broadcast_bytes):
+    labels = ["neutral"] * 90 + ["positive", "stray", None]
+    weights = {"neutral": 0.5, "positive": 2.0, "unused": 9.0}
+    rows = frame(cluster, "label string, id int", [(label, n) for n, label in enumerate(labels)])
+    table = frame(cluster, "label string, weight double", weights.items())
+    found = joins.look_up(rows, table, "label", max_broadcast_bytes)
+    assert found.columns == ["label", "id", "weight"]
+    assert rows_of(found, "id", "weight") == list(enumerate(map(weights.get, labels)))
+
+
 def test_too_many_rows_to_collect_are_an_error_not_a_shorter_list(spark):
     assert len(collect_at_most(spark.range(3), 3, "labels")) == 3
     with pytest.raises(ValueError, match="more than 3 labels"):

@@ -6,7 +6,7 @@ from tests import brute_force
 from tests.comparison import rows_of, run_sql
 from tonewire.functions.sentiment import SENTIMENTS
 from tonewire.plans import training
-from tonewire.plans.reference_sql import reference_sql
+from tonewire.plans.expected_sql import expected_sql
 
 ACCURACY = 0.75
 MACRO_F1 = 0.67
@@ -37,7 +37,7 @@ def test_tuning_finds_a_good_setting(spark, data_dir):
 
 def test_a_saved_pipeline_mostly_agrees_with_the_newest_model(spark, data_dir):
     columns = ["partition_id", "msg_offset", "sentiment"]
-    newest = run_sql(data_dir, reference_sql("stream_score_crash_recovery")).select(columns)
+    newest = run_sql(data_dir, expected_sql("stream_score_crash_recovery")).select(columns)
     theirs = sorted(tuple(row.values()) for row in newest.to_pylist())
     ours = rows_of(training.score_with_ml_pipeline(spark, data_dir), *columns)
     assert [row[:2] for row in ours] == [row[:2] for row in theirs]

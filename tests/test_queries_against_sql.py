@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tonewire.plans.reference_sql import reference_sql, stated_queries
+from tonewire.plans.expected_sql import expected_sql, stated_queries
 from tonewire.plans.registry import named_queries
 
 
@@ -16,7 +16,7 @@ def comparisons(request, spark, data_dir, odd_dir, empty_dir):
 
     def compare(name, tables):
         result = named_queries()[name](spark, folders[tables])
-        assert_matches_sql(result, folders[tables], reference_sql(name))
+        assert_matches_sql(result, folders[tables], expected_sql(name))
 
     pool = ThreadPoolExecutor(6)
     selected = (test for test in request.session.items if test.module is request.module)

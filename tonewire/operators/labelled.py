@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tonewire.bounds import collect_at_most
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.csv_fields import csv_field
+from tonewire.operators.joins import look_up
 from tonewire.operators.ordering import number_rows
 
 CSV_HEADER = "Sentence,Sentiment"
@@ -92,7 +93,7 @@ def profile_classes(examples: DataFrame) -> DataFrame:
 
 def with_class_weights(examples: DataFrame, profile: DataFrame) -> DataFrame:
     """Add ``label_index`` and ``weight`` from a class profile; null and 1 for labels it lacks."""
-    known = examples.join(profile.select("label", "label_index", "weight"), "label", "left")
+    known = look_up(examples, profile.select("label", "label_index", "weight"), "label")
     return known.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonewire.functions.sentiment import label_at
 from tonewire.model import SentimentModel
 from tonewire.operators.features import TERM_VECTOR, vector_sum, with_term_vector
+from tonewire.operators.joins import look_up
 
 
 def score(rows: DataFrame, model: SentimentModel, text: str = "headline") -> DataFrame:
@@ -61,10 +62,9 @@ def with_dot_product(vectors: DataFrame, bucket_weights: np.ndarray, name: str)
 def name_predictions(scored_rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``sentiment`` and ``confidence`` to logged ``prediction`` and ``probability`` columns.
 
-    Also adds the ``class_labels`` of each row's model, null if ``models`` does not list it. The
-    join is left to Spark, which broadcasts the models after checking their size.
+    Also adds the ``class_labels`` of each row's model, null if ``models`` does not list it.
     """
-    labelled = scored_rows.join(models.select("model_id", "class_labels"), "model_id", "left")
+    labelled = look_up(scored_rows, models.select("model_id", "class_labels"), "model_id")
     return labelled.withColumns(
         {
             "sentiment": label_at(F.col("class_labels"), F.col("prediction")),

@@ -64,13 +64,15 @@ def daily_by_source(results: DataFrame) -> DataFrame:
 
 def by_origin(results: DataFrame) -> DataFrame:
     """The sentiment mix of live and of replayed headlines."""
-    origin = F.when(F.col("source") == REPLAY_SOURCE, "replay").otherwise("live")
+    is_replayed = F.col("source") == REPLAY_SOURCE
+    origin = F.when(is_replayed, "replay").otherwise("live")
     groups = results.groupBy(origin.alias("origin"), "sentiment").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("headline").alias("distinct_headlines"),
         F.avg("confidence").alias("mean_confidence"),
     )
-    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("origin"))
+    replayed, live = results.agg(F.count_if(is_replayed), F.count_if(~is_replayed)).first()
+    share = F.col("n_rows") / F.when(F.col("origin") == "replay", replayed).otherwise(live)
     return groups.select(
         "origin",
         "sentiment",

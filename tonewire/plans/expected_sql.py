@@ -16,8 +16,8 @@ def stated_queries() -> list[str]:
     return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The statement ``name`` with all that it includes."""
     shared = _SQL / "shared" / f"{name}.sql"
     text = (shared if shared.is_file() else _SQL / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{reference_sql(match[1])}", text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{expected_sql(match[1])}", text)

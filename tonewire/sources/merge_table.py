@@ -41,9 +41,9 @@ class _Part(NamedTuple):
 class MergeTable:
     """A table with one writer, who merges numbered batches into it, each exactly once.
 
-    A batch writes only the rows it changes, so its cost does not grow with the table. ``combine``
-    reduces stored rows and changes, which carry their ``batch_no``, to the table's content; it is
-    applied on reading. After ``max_pending`` batches the content is written out in full again.
+    A batch writes only the rows it changes. ``combine`` reduces stored rows and changes, which
+    carry their ``batch_no``, to the table's content; it is applied on reading. After
+    ``max_pending`` batches the content is written out in full, so raise that for a large table.
     """
 
     def __init__(

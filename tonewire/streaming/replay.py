@@ -66,7 +66,7 @@ class Playlist:
 
 
 class Replay:
-    """Sends a playlist round and round, ``rate`` messages a second, for ``cycles`` or for ever.
+    """Sends a playlist in a loop, ``rate`` messages a second, for ``cycles`` or for ever.
 
     Each second's batch continues where the last one ended. Time lost to a stop or a slow batch is
     not made up for. Each number of ``cycles`` is a replay of its own, with its own checkpoint.
