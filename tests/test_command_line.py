@@ -74,6 +74,8 @@ def test_from_csv_files_and_a_feed_to_the_dashboard(
     run(f"dashboard --since-ms {ms(0)} --until-ms {ms(1)}")
     printed = capsys.readouterr().out
     assert "Record profit" in printed and "synthetic" not in printed
+    run("show-panels")
+    assert "synthetic" in capsys.readouterr().out
 
 
 def test_repairing_the_result_table(deployment, folder):
@@ -91,6 +93,9 @@ def test_repairing_the_result_table(deployment, folder):
     run("rescore")
     assert values_of(deployment.results().read(), "sentiment") == ["neutral"] * 2
 
+    run("republish")
+    assert deployment.message_log().read().count() == 4 + 2
+
 
 def test_side_tables_of_the_feed_and_the_log(deployment, tmp_path, folder):
     for headline in ("Loss", "Corrected: profit"):

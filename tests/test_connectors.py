@@ -25,7 +25,7 @@ from tonewire.settings import DatabaseSettings, FeedSettings, KafkaSettings
 from tonewire.sources import feed_polls, message_log
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch
-from tonewire.sources.database import ResultDatabase
+from tonewire.sources.database import ResultDatabase, without_nul_characters
 from tonewire.streaming.scorer import scoring_job
 
 RESULT = ("Loss", "negative", 0.5, 0, "Wire")
@@ -87,6 +87,12 @@ def test_tasks_that_commit_twice_add_no_rows(spark, database, monkeypatch):
     assert rows_of(database.read()) == [RESULT] * 2
 
 
+def test_only_nul_characters_are_replaced(spark):
+    results = frame(spark, RESULTS, [("Lo\0ss\t\\0", "negative", 0.5, 0, "\0")])
+    cleaned = rows_of(without_nul_characters(results), "headline", "source")
+    assert cleaned == [("Lo\ufffdss\t\\0", "\ufffd")]
+
+
 def test_the_scorer_fills_the_table_that_the_dashboard_reads(spark, database, tmp_path, catch_up):
     model = brute_force.model_of_words({"positive": 0, "negative": 0}, {"loss": [0, 1]})
     log = Inbox(spark, tmp_path / "log", MESSAGES)

@@ -2,11 +2,14 @@
 
 from statistics import fmean
 
+import pytest
+
 from tests import brute_force
 from tests.comparison import rows_of, run_sql
 from tonewire.functions.sentiment import SENTIMENTS
 from tonewire.plans import training
 from tonewire.plans.expected_sql import expected_sql
+from tonewire.plans.scoring import train_then_score_stream
 
 ACCURACY = 0.75
 MACRO_F1 = 0.67
@@ -35,10 +38,17 @@ def test_tuning_finds_a_good_setting(spark, data_dir):
     assert fmean(chosen) >= MACRO_F1
 
 
-def test_a_saved_pipeline_mostly_agrees_with_the_newest_model(spark, data_dir):
+def test_a_model_of_two_labels_fits_its_training_rows(spark, data_dir):
+    scored = training.score_without_neutral_class(spark, data_dir)
+    trained_on = scored.where("label IN ('positive', 'negative')")
+    assert brute_force.accuracy(rows_of(trained_on, "label", "predicted_label")) >= 0.78
+
+
+@pytest.mark.parametrize("query", [train_then_score_stream, training.score_with_ml_pipeline])
+def test_a_newly_saved_model_mostly_agrees_with_the_newest(spark, data_dir, query):
     columns = ["partition_id", "msg_offset", "sentiment"]
     newest = run_sql(data_dir, expected_sql("stream_score_crash_recovery")).select(columns)
     theirs = sorted(tuple(row.values()) for row in newest.to_pylist())
-    ours = rows_of(training.score_with_ml_pipeline(spark, data_dir), *columns)
+    ours = rows_of(query(spark, data_dir), *columns)
     assert [row[:2] for row in ours] == [row[:2] for row in theirs]
     assert brute_force.accuracy(list(zip(ours, theirs))) >= ACCURACY

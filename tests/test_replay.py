@@ -19,7 +19,7 @@ from tonewire.streaming.replay import REPLAY_TRACE, Playlist, Replay
 def playlist_of(folder, texts):
     rows = [(1, line_no, text) for line_no, text in enumerate(texts, 2)]
     sentences = frame(folder.spark, "file_id bigint, line_no bigint, text string", rows)
-    return Playlist.stored_in(folder / "playlist", sentences)
+    return Playlist.shuffle(sentences, folder / "playlist")
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
@@ -71,7 +71,7 @@ def test_a_restart_continues_the_loop_in_the_same_order(folder):
     failing = Replay(playlist_of(folder, "abcde"), Mock(append=append_then_fail), rate=3, cycles=2)
     with pytest.raises(StreamingQueryException, match="a made-up outage"):
         failing.run(folder / "checkpoints")
-    Replay(playlist_of(folder, "changed"), log, rate=8, cycles=2).run(folder / "checkpoints")
+    Replay(Playlist.load(folder / "playlist"), log, rate=8, cycles=2).run(folder / "checkpoints")
     sent = rows_of(published_news(log.read()), "seq", "headline")
     assert sent == [(seq, sent[seq % 5][1]) for seq in range(10)]
 

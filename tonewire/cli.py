@@ -63,9 +63,10 @@ def build_parser() -> ArgumentParser:
         add(stream).add_argument("--once", action="store_true", help="catch up, then stop")
     add(commands.replay).add_argument("--cycles", type=int, help="stop after so many loops")
 
-    dashboard = add(commands.dashboard)
-    dashboard.add_argument("--since-ms", type=int, help="the first epoch millisecond to include")
-    dashboard.add_argument("--until-ms", type=int, help="the first epoch millisecond to leave out")
+    add(commands.show_panels)
+    for ranged in map(add, (commands.dashboard, commands.republish)):
+        ranged.add_argument("--since-ms", type=int, help="the first epoch millisecond to include")
+        ranged.add_argument("--until-ms", type=int, help="the first epoch millisecond to leave out")
 
     for repair in (commands.backfill, commands.rescore, commands.remove_copies):
         add(repair)

@@ -27,8 +27,6 @@ _SHOWN_ROWS = 100
 _SHOWN_CHARACTERS = 80
 # Without the file's path, so that moving the files does not change the split.
 _SPLIT_KEYS = ("line_no", "text")
-# How far the reading of one partition of a live log may fall behind that of the others.
-_MAX_PARTITION_LAG = "1 hour"
 
 
 def check_csv(deployment: Deployment) -> None:
@@ -85,17 +83,19 @@ def track_articles(deployment: Deployment, once: bool = False) -> None:
 
 def replay(deployment: Deployment, cycles: int | None = None) -> None:
     """Publish the CSV sentences to the message log in a shuffled loop at the set rate."""
-    checkpoints, lines = deployment.checkpoints(), deployment.csv_lines()
-    sentences = csv_sentences(lines, header_layout(lines))
-    playlist = Playlist.stored_in(checkpoints / "playlist", sentences)
+    checkpoints = deployment.checkpoints()
+    stored = checkpoints / "playlist"
+    if not stored.exists():
+        lines = deployment.csv_lines()
+        Playlist.shuffle(csv_sentences(lines, header_layout(lines)), stored)
     rate = deployment.settings.replay_rate
-    Replay(playlist, deployment.message_log(), rate, cycles).run(checkpoints)
+    Replay(Playlist.load(stored), deployment.message_log(), rate, cycles).run(checkpoints)
 
 
 def score(deployment: Deployment, once: bool = False) -> None:
     """Score the message log with the saved model and append to the result table."""
-    messages = deployment.message_log().stream()
-    jobs = [scoring_job(messages, deployment.model_store().load(), deployment.results())]
+    messages, model = deployment.message_log().stream(), deployment.model_store().load()
+    jobs = [scoring_job(messages, model, deployment.results(to_append=True))]
     if deployment.paths.quarantine:
         rejects = BatchTable(deployment.folder(deployment.paths.quarantine), REJECTED_MESSAGES)
         jobs.append(quarantine_job(messages, rejects))
@@ -105,8 +105,8 @@ def score(deployment: Deployment, once: bool = False) -> None:
 def drop_resends(deployment: Deployment, once: bool = False) -> None:
     """Copy the log's valid messages to a table, except those resent within an hour."""
     kept = BatchTable(deployment.folder(deployment.paths.originals), NEWS)
-    job = resend_filter_job(deployment.message_log().stream(), kept, _MAX_PARTITION_LAG)
-    _run(deployment, [job], once)
+    messages, lag = deployment.message_log().stream(), deployment.settings.max_partition_lag
+    _run(deployment, [resend_filter_job(messages, kept, lag)], once)
 
 
 def close_minutes(deployment: Deployment, once: bool = False) -> None:
@@ -122,6 +122,18 @@ def panels(deployment: Deployment, once: bool = False) -> None:
     _run(deployment, Panels(folder).jobs(results, messages), once)
 
 
+def show_panels(deployment: Deployment) -> None:
+    """Print the tables that the panels command keeps, without reading the results."""
+    kept = Panels(deployment.folder(deployment.paths.panels))
+    for panel in (
+        kept.totals.read().orderBy("n_rows", ascending=False),
+        kept.timeline.read().orderBy("time", ascending=False),
+        charts.latest_headlines(kept.newest.read()),
+        kept.load.read().orderBy("interval_start", ascending=False),
+    ):
+        panel.show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
+
+
 def dashboard(
     deployment: Deployment, since_ms: int | None = None, until_ms: int | None = None
 ) -> None:
@@ -132,9 +144,9 @@ def dashboard(
 
 
 def backfill(deployment: Deployment) -> None:
-    """Score the logged messages that the result table lacks."""
+    """Score the logged messages that the result table lacks. Let the scorer catch up first."""
     model = deployment.model_store().load()
-    upkeep.backfill(deployment.message_log().read(), model, deployment.results())
+    upkeep.backfill(deployment.message_log().read(), model, deployment.results(to_append=True))
 
 
 def rescore(deployment: Deployment) -> None:
@@ -149,6 +161,14 @@ def remove_copies(deployment: Deployment) -> None:
     upkeep.remove_copies(table.read(), table)
 
 
+def republish(
+    deployment: Deployment, since_ms: int | None = None, until_ms: int | None = None
+) -> None:
+    """Publish the stored headlines to the message log again, for a scorer to go over them."""
+    results = charts.time_range(deployment.results().read(), since_ms, until_ms)
+    upkeep.republish(results, deployment.message_log())
+
+
 def export_days(deployment: Deployment, output: str) -> None:
     """Copy the result table into one folder per UTC day."""
     write_days(deployment.results().read(), deployment.folder(output))

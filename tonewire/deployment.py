@@ -46,12 +46,13 @@ class Deployment:
     def message_log(self) -> FolderLog | KafkaLog:
         return open_log(self.settings.kafka, self.folder(self.paths.log))
 
-    def results(self) -> BatchTable | ResultDatabase:
+    def results(self, to_append: bool = False) -> BatchTable | ResultDatabase:
         """The database table if the settings name a database, else the results folder."""
         if not self.settings.database.url:
             return self.result_files()
         database = ResultDatabase(self.spark, self.settings.database)
-        database.create_if_missing()
+        if to_append:
+            database.create_if_missing()
         return database
 
     def result_files(self) -> BatchTable:

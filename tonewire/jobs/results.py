@@ -1,4 +1,4 @@
-"""Upkeep of the result table. Every job can be run again without harm."""
+"""Upkeep of the result table. The jobs that change it can be run again without harm."""
 
 import logging
 import uuid
@@ -43,7 +43,8 @@ def remove_copies(results: DataFrame, table: BatchTable) -> DataFrame:
     return counted
 
 
-def republish(results: DataFrame, message_log: Sink, batch: Batch) -> None:
+def republish(results: DataFrame, message_log: Sink) -> None:
     """Publish the results' headlines as news messages, so that a scorer can go over them again."""
     news = results.select("headline", results["ingested_at"].alias("timestamp_ms"), "source")
-    log.info("published %d messages", message_log.append(encode_news(news), batch) or 0)
+    batch = Batch(f"history-{uuid.uuid4().hex}")
+    log.info("published %d messages", message_log.append(encode_news(news), batch))

@@ -12,7 +12,6 @@ from tonewire.operators.labelled import csv_sentences
 from tonewire.plans.inputs import logged_news
 from tonewire.schemas import NEWS
 from tonewire.sources.batch_table import BatchTable
-from tonewire.sources.batches import Batch
 from tonewire.sources.message_log import FolderLog
 from tonewire.sources.partitioned import sort_out
 from tonewire.sources.storage import Folder, scratch_folder
@@ -48,7 +47,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_news_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored results' headlines to a new log, and read them back from it."""
     log = FolderLog(scratch_folder(spark, "log"))
-    republish(read_text_table(spark, data_dir, "sentiment_results"), log, Batch("history"))
+    republish(read_text_table(spark, data_dir, "sentiment_results"), log)
     return messages.published_news(log.read()).select("headline", "timestamp_ms", "source", "value")
 
 
@@ -122,6 +121,6 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(data_dir: str, folder: Folder, log: FolderLog, cycles: int) -> None:
     """Replay at one and a half cycles a second."""
     sentences = csv_sentences(read_text_table(folder.spark, data_dir, "training_csv"))
-    playlist = Playlist.stored_in(folder / "playlist", sentences)
+    playlist = Playlist.shuffle(sentences, folder / "playlist")
     rate = playlist.length + playlist.length // 2
     Replay(playlist, log, rate, cycles).run(folder / "checkpoints")

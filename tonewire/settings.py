@@ -104,7 +104,11 @@ class TrainingOptions:
 
 @dataclass(frozen=True)
 class Settings:
-    """All settings. ``spark`` holds properties for the session, such as ``spark.master``."""
+    """All settings. ``spark`` holds properties for the session, such as ``spark.master``.
+
+    ``max_partition_lag`` is how far the reading of one partition of the log may fall behind that of
+    the others before the filter for resent messages has forgotten what it needs.
+    """
 
     paths: Paths = field(default_factory=Paths)
     kafka: KafkaSettings = field(default_factory=KafkaSettings)
@@ -114,6 +118,7 @@ class Settings:
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_interval_s: float = DEFAULT_INTERVAL_S
     replay_rate: int = DEFAULT_REPLAY_RATE
+    max_partition_lag: str = "1 hour"
 
 
 def load_settings(file: str | None = None, environment: Mapping[str, str] = os.environ) -> Settings:

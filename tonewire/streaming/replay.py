@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.operators.labelled import CSV_KEY
 from tonewire.operators.messages import encode_news
 from tonewire.operators.ordering import number_rows
 from tonewire.schemas import REPLAY_SOURCE
@@ -30,15 +31,18 @@ class Playlist:
     length: int
 
     @classmethod
-    def stored_in(cls, folder: Folder, sentences: DataFrame) -> Playlist:
-        """The playlist in ``folder``. It is shuffled only once, so a restart keeps the order."""
-        if not folder.exists():
-            shuffled = [F.xxhash64("file_id", "line_no"), "file_id", "line_no"]
-            entries = sentences.select("file_id", "line_no", F.col("text").alias("headline"))
-            draft = Draft(folder.parent)
-            numbered = number_rows(entries, shuffled, "position")
-            numbered.sortWithinPartitions("position").write.parquet(draft.path)
-            draft.publish(folder)
+    def shuffle(cls, sentences: DataFrame, folder: Folder) -> Playlist:
+        """Store a playlist in the new ``folder``, so that a restart can keep its order."""
+        shuffled = [F.xxhash64(*CSV_KEY), *CSV_KEY]
+        entries = sentences.select(*CSV_KEY, F.col("text").alias("headline"))
+        draft = Draft(folder.parent)
+        numbered = number_rows(entries, shuffled, "position")
+        numbered.sortWithinPartitions("position").write.parquet(draft.path)
+        draft.publish(folder)
+        return cls.load(folder)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Playlist:
         rows = folder.spark.read.parquet(folder.path)
         return cls(rows, rows.count())
 
