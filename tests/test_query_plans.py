@@ -1,15 +1,20 @@
 """What the plans of the heaviest steps must look like for the jobs to scale."""
 
+import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 
+from tests.rows import arrow_table
 from tonewire.operators import dashboard, feed, labelled
 from tonewire.operators.messages import valid_news
 from tonewire.operators.scoring import score
 from tonewire.plans.inputs import newest_model
 from tonewire.plans.registry import named_queries
-from tonewire.sources.tables import read_table
+from tonewire.schemas import DOCUMENTS
+from tonewire.sources.tables import read_table, read_text_table
 
 
 @pytest.fixture
@@ -41,6 +46,20 @@ def test_polls_and_csv_lines_are_not_parsed_again_for_each_filter(spark, odd_dir
         assert conditions and not re.search("json|regexp", " ".join(conditions), re.IGNORECASE)
 
 
+@pytest.mark.parametrize(("group_rows", "spread"), [(40_000, True), (1_000, False)])
+def test_a_file_is_spread_only_if_it_has_too_few_row_groups(
+    spark, tmp_path, plan_of, monkeypatch, group_rows, spread
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    noise = random.Random(0)
+    rows = arrow_table(DOCUMENTS, ((n, noise.randbytes(500).hex()) for n in range(20_000)))
+    pq.write_table(rows, tmp_path / "documents.parquet", row_group_size=group_rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 4)
+    steps = operators(plan_of(read_text_table(session, str(tmp_path), "documents")))
+    assert ("Exchange" in steps) == spread
+
+
 def test_a_time_range_and_the_choice_of_columns_reach_the_scan(spark, odd_dir, plan_of):
     results = dashboard.time_range(read_table(spark, odd_dir, "sentiment_results"), 5, 9)
     plan = plan_of(dashboard.timeline(results))

@@ -215,11 +215,11 @@ def test_one_failing_job_stops_the_others_and_the_session_is_left_as_found(spark
     assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize(("files", "order_by"), [(1, None), (7, None), (7, "appended_at")])
-def test_playback_delivers_every_row_once_in_several_batches(spark, tmp_path, files, order_by):
+@pytest.mark.parametrize(("file_rows", "order_by"), [(70, None), (1, None), (9, "appended_at")])
+def test_playback_delivers_every_row_once_in_several_batches(spark, tmp_path, file_rows, order_by):
     rows = [(0, offset, at(offset // 4), None) for offset in range(70)]
-    table = frame(spark, schemas.MESSAGES, rows).repartition(files)
-    table.write.parquet(str(tmp_path / "news_topic.parquet"))
+    writer = frame(spark, schemas.MESSAGES, rows).coalesce(1).write
+    writer.option("maxRecordsPerFile", file_rows).parquet(str(tmp_path / "news_topic.parquet"))
     playback, batches = Playback(spark, str(tmp_path), "news_topic", order_by), []
 
     def record(messages, _):

@@ -51,10 +51,11 @@ def object_array(text: Column, fields: Sequence[str]) -> Column:
     checksum = F.xxhash64(text)
     ending = F.format_string(f',[{{"{fields[0]}":%d}}]]', checksum)
     wrapped = F.concat(F.lit("["), text, ending)
-    # from_json is the faster reader, but gives up at an element that is not an object.
-    parsed = F.coalesce(
-        F.from_json(wrapped, layout, _STRICT_SYNTAX), F.try_parse_json(wrapped).try_cast(layout)
-    )
+    # The quick reader fails on broken JSON, but also on an element that is not an object. Only the
+    # thorough reader tells the two apart.
+    quick = leading_object(F.concat(F.lit('{"_outer":'), wrapped, F.lit("}")), f"_outer {layout}")
+    thorough = F.try_parse_json(wrapped).try_cast(layout)
+    parsed = let(quick, lambda read: F.when(is_object(read), read["_outer"]).otherwise(thorough))
 
     def unwrap(outer: Column) -> Column:
         found = F.get(F.get(outer, 1), 0)[fields[0]].try_cast("bigint")

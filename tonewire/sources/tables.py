@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewire import schemas
 from tonewire.bounds import collect_at_most
@@ -23,9 +24,11 @@ TABLE_SCHEMAS = {
 }
 MAX_STOP_WORDS = 100_000
 
-# Spark gives a scan task at least 4 MiB, but parsing a sixteenth of that is worth a task.
-_SMALLEST_SCAN_BYTES = 4 << 20
+# Parsing this much compressed text is worth a task.
 _TEXT_TASK_BYTES = 256 << 10
+# Spark cuts no file into smaller pieces than this, and it cannot cut a row group at all.
+_SMALLEST_PIECE_BYTES = 4 << 20
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -40,13 +43,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for work that parses or tokenizes every row.
 
-    A table too small for its scan to occupy the cores is spread over them. A larger one is never
-    shuffled here.
+    A small table whose scan would leave half of the cores idle is spread over them. A large one is
+    never shuffled here.
     """
     table = read_table(spark, data_dir, name)
     size = table_folder(spark, data_dir, name).size()
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_TASK_BYTES))
-    return table.repartition(tasks) if tasks > math.ceil(size / _SMALLEST_SCAN_BYTES) else table
+    if tasks > 1 and not fills_all_cores(spark, size) and _scans_in(table, size, tasks // 2):
+        return table.repartition(tasks)
+    return table
+
+
+def fills_all_cores(spark: SparkSession, size: int) -> bool:
+    """Whether a table of so many bytes has a row group for every core, however it is stored."""
+    return size >= spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
@@ -60,3 +70,12 @@ def read_model_catalog(spark: SparkSession, data_dir: str) -> ModelCatalog:
         read_table(spark, data_dir, "model_weights"),
         read_stop_words(spark, data_dir),
     )
+
+
+def _scans_in(table: DataFrame, size: int, tasks: int) -> bool:
+    """Whether at most so many ``tasks`` of a scan get any rows. Only file footers are read."""
+    if len(table.inputFiles()) > tasks:
+        return False
+    if size <= tasks * _SMALLEST_PIECE_BYTES:
+        return True
+    return table.select(F.spark_partition_id()).distinct().count() <= tasks

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewire.sources.batches import MAX_BATCH_BYTES
 from tonewire.sources.storage import scratch_folder
-from tonewire.sources.tables import read_table, read_text_table, table_folder
+from tonewire.sources.tables import fills_all_cores, read_table, read_text_table, table_folder
 from tonewire.streaming.drills import CrashDrill
 from tonewire.streaming.runner import StreamJob, StreamOptions
 
@@ -58,7 +58,8 @@ class Playback:
 
         reader = spark.readStream.schema(self._table.schema)
         files_per_batch = 0 if order_by else len(self._table.inputFiles()) // self._batches
-        self._in_place = files_per_batch > 0
+        enough_files = 1 if fills_all_cores(spark, size) else spark.sparkContext.defaultParallelism
+        self._in_place = files_per_batch >= enough_files
         if self._in_place:
             self.stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
         else:
