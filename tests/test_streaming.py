@@ -2,6 +2,7 @@
 
 import logging
 import random
+from dataclasses import replace
 from itertools import batched
 
 import pytest
@@ -128,6 +129,17 @@ def test_ingestion_remembers_each_session_across_a_crash(polls, folder, catch_up
     assert "saw polls: {'total': 4, 'failed': 1, 'not_array': 0, 'bad_item': 1}" in reports.text
 
 
+def test_articles_are_remembered_whether_a_job_runs_on_or_catches_up(polls, folder, catch_up):
+    articles = BatchTable(folder / "articles", ingest.NEW_ARTICLES)
+    job = ingest.new_articles_job(polls.stream, articles)
+    for n, interval_s in enumerate([0.1, None, 0.1]):
+        polls.deliver((n, n, at(n * 999 * HOUR), 200, body(*map(item, range(n + 1)))))
+        query = job.start(replace(catch_up, interval_s=interval_s))
+        query.processAllAvailable()
+        query.stop()
+    assert rows_of(articles.read(), "article_id", "poll_id") == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_resends_are_dropped_wherever_the_batches_end(log, folder, catch_up):
     chance = random.Random(0)
     seconds = sorted(chance.randrange(60) * 900 + chance.randrange(2) for _ in range(90))

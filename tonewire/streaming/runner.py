@@ -23,16 +23,6 @@ Write = Callable[[DataFrame, Batch], int | None]
 
 _REPORT_EVERY_S = 5
 _STARTING = threading.Lock()
-# For stateful jobs, where the session says nothing else.
-_STATE_DEFAULTS = {
-    # State may outgrow the heap. RocksDB keeps it on disk and checkpoints only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job emits anything without input, and expired state can wait for the next batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -72,14 +62,10 @@ class StreamJob:
             stream.trigger(availableNow=True)
         else:
             stream.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
-        settings = {}
-        if self.stateful:
-            stream.outputMode("update")
-            settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-            if options.state_partitions:
-                settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        with _STARTING, _session_settings(spark, settings):
+        if not self.stateful:
             return stream.start(checkpointLocation=checkpoint.path)
+        with _STARTING, _session_settings(spark, _state_settings(spark, options)):
+            return stream.start(checkpointLocation=checkpoint.path, outputMode="update")
 
     def run(self, options: StreamOptions) -> None:
         """Start the job and :func:`follow` it."""
@@ -130,6 +116,26 @@ def _checkpoint_id(checkpoint: Folder) -> str:
     return marks.names()[0]
 
 
+def _state_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    """How a stateful job keeps its state. What the session sets itself takes precedence."""
+    defaults = {
+        # State may outgrow the heap, and RocksDB keeps it on disk.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        # Recording only changes keeps frequent batches short, but each start must replay them.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": (
+            "false" if options.interval_s is None else "true"
+        ),
+        # No job emits anything without input, and expired state can wait for the next batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    settings = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+    if options.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    return settings
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings while a stream starts. It copies them, so the session can be left as found."""
