@@ -16,6 +16,7 @@ from tonewire.plans.registry import named_queries
 from tonewire.settings import Paths, Settings, load_settings
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch
+from tonewire.sources.model_store import ModelStore
 from tonewire.sources.partitioned import read_days
 from tonewire.streaming.closed_minutes import MinuteCounter
 from tonewire.streaming.ingest import NEW_ARTICLES
@@ -42,6 +43,12 @@ def run(*commands):
         cli.main(command.split())
 
 
+def write_examples(directory):
+    directory.mkdir()
+    with open(directory / "labelled.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("Sentence", "Sentiment"), *learnable_examples(120, seed=7)])
+
+
 def publish(deployment, producer, *values):
     messages = frame(deployment.spark, "value binary", zip(values))
     deployment.message_log().append(messages, Batch(producer))
@@ -51,9 +58,7 @@ def test_from_csv_files_and_a_feed_to_the_dashboard(
     deployment, tmp_path, folder, capsys, monkeypatch
 ):
     monkeypatch.setenv("TONEWIRE_FEED_SESSION_ID", "1")
-    (tmp_path / "csv").mkdir()
-    with open(tmp_path / "csv" / "labelled.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("Sentence", "Sentiment"), *learnable_examples(120, seed=7)])
+    write_examples(tmp_path / "csv")
     (tmp_path / "feed.json").write_text(body(item(1, "Record profit"), item(2, "Loss widened")))
 
     run("check-csv", "train", "poll --once", "poll --once", "ingest --once", "replay --cycles 1")
@@ -69,6 +74,8 @@ def test_from_csv_files_and_a_feed_to_the_dashboard(
     totals = Panels(folder / "panels").totals.read()
     assert rows_of(totals, "source", "n_rows") == [("Wire", 2), ("synthetic", 120)]
     assert read_days(folder / "days").count() == 122
+    with pytest.raises(FileExistsError):
+        run(f"export-days {tmp_path / 'days'}")
     assert "macro_f1" in capsys.readouterr().out
 
     run(f"dashboard --since-ms {ms(0)} --until-ms {ms(1)}")
@@ -78,6 +85,33 @@ def test_from_csv_files_and_a_feed_to_the_dashboard(
     assert "synthetic" in capsys.readouterr().out
 
 
+def test_other_ways_to_train_follow_the_settings_file(deployment, tmp_path, folder, monkeypatch):
+    settings = tmp_path / "settings.toml"
+    settings.write_text("[training]\nmax_iterations = 5\nn_buckets = 512\n")
+    # The command sets this variable; setting it here first has it removed after the test.
+    monkeypatch.setenv("TONEWIRE_SETTINGS", "")
+    write_examples(tmp_path / "csv")
+    store = deployment.model_store()
+    store.save(MODEL)
+
+    run(f"--settings {settings} retrain {tmp_path / 'csv'}")
+    assert store.load().n_buckets == 512
+    run(f"--settings {settings} tune")
+    assert store.load().n_buckets in (1_000, 10_000)
+    run(f"--settings {settings} train-pipeline {tmp_path / 'pipeline'}")
+    assert ModelStore(folder / "pipeline").load().n_buckets == 512
+
+
+def test_results_can_go_to_a_database(deployment, monkeypatch, capsys):
+    monkeypatch.setenv("DATABASE_URL", "jdbc:derby:memory:command_line;create=true")
+    deployment.model_store().save(MODEL)
+    publish(deployment, "producer", news("Loss widened"))
+    run("score --once", "backfill", "dashboard")
+    assert capsys.readouterr().out.count("Loss widened") == 1
+    with pytest.raises(ValueError, match="results go to a database"):
+        run("rescore")
+
+
 def test_repairing_the_result_table(deployment, folder):
     deployment.model_store().save(MODEL)
     publish(deployment, "before the outage", news("Loss"), news("Loss"), b"junk")

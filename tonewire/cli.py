@@ -13,6 +13,7 @@ from tonewire.settings import SETTINGS_FILE_VARIABLE, load_settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, by default the process's arguments, names."""
     arguments = vars(build_parser().parse_args(argv))
     command, settings_file = arguments.pop("command"), arguments.pop("settings")
     if command is list_queries:
@@ -35,6 +36,7 @@ def list_queries() -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per function of :mod:`tonewire.commands`, described by its docstring."""
     parser = ArgumentParser("tonewire", description="Sentiment analysis of news headlines.")
     parser.add_argument("--settings", metavar="FILE", help="a TOML file of settings")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -70,7 +72,7 @@ def build_parser() -> ArgumentParser:
 
     for repair in (commands.backfill, commands.rescore, commands.remove_copies):
         add(repair)
-    add(commands.export_days).add_argument("output", help="the folder of the days")
+    add(commands.export_days).add_argument("output", help="a new folder for the days")
 
     query = add(commands.query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see list-queries")

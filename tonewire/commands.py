@@ -171,7 +171,10 @@ def republish(
 
 def export_days(deployment: Deployment, output: str) -> None:
     """Copy the result table into one folder per UTC day."""
-    write_days(deployment.results().read(), deployment.folder(output))
+    days = deployment.folder(output)
+    if days.names():
+        raise FileExistsError(f"{output} is not empty")
+    write_days(deployment.results().read(), days)
 
 
 def query(deployment: Deployment, name: str, data_dir: str, output: str | None = None) -> None:

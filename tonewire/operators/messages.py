@@ -50,6 +50,7 @@ def is_valid() -> Column:
 
 
 def with_default_source(rows: DataFrame) -> DataFrame:
+    """Replace a null ``source`` by ``unknown``, since the result table takes no nulls."""
     return rows.withColumn("source", F.coalesce("source", F.lit(UNKNOWN)))
 
 

@@ -36,4 +36,5 @@ def logged_news(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_model(spark: SparkSession, data_dir: str) -> SentimentModel:
+    """The model that was saved last."""
     return read_model_catalog(spark, data_dir).load_newest()

@@ -43,8 +43,12 @@ class BatchTable:
         Stop the table's other writers first. The earlier version stays on storage for rollback,
         and streams that follow the table must start again from a new checkpoint.
         """
+        batches = self._versions.current().names()
         draft = Draft(self.folder)
         written = self._write(rows, draft / f"rewrite-{uuid.uuid4().hex}")
+        if self._versions.current().names() != batches:
+            draft.discard()
+            raise RuntimeError(f"{self.folder.path} changed while it was being rewritten")
         draft.publish(self._versions.next())
         return written
 

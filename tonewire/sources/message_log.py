@@ -27,6 +27,7 @@ class FolderLog:
         self._table = BatchTable(folder, f"{MESSAGES}, {trace}" if trace else MESSAGES)
 
     def append(self, rows: DataFrame, batch: Batch) -> int | None:
+        """Give each value a place in the log and the present time, and store it."""
         position = {
             "partition_id": F.xxhash64(F.lit(str(batch)), F.spark_partition_id()),
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,

@@ -80,10 +80,12 @@ class Draft(Folder):
         super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
 
     def publish(self, target: Folder) -> None:
+        """Make the draft appear as ``target``, which must not exist."""
         self.move_to(target)
         self.path, self._location = target.path, target._location
 
     def discard(self) -> None:
+        """Remove the draft, published or not."""
         self._files.delete(self._location, True)
 
 

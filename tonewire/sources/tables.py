@@ -32,6 +32,7 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """Where the table ``name`` lies."""
     return Folder(spark, f"{data_dir}/{name}.parquet")
 
 
@@ -60,11 +61,13 @@ def fills_all_cores(spark: SparkSession, size: int) -> bool:
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> tuple[str, ...]:
+    """The words that are not terms, sorted. They become part of every model."""
     rows = collect_at_most(read_table(spark, data_dir, "stop_words"), MAX_STOP_WORDS, "stop words")
     return tuple(sorted(row.word for row in rows))
 
 
 def read_model_catalog(spark: SparkSession, data_dir: str) -> ModelCatalog:
+    """The models saved so far, with their weights and the stop words."""
     return ModelCatalog(
         read_table(spark, data_dir, "saved_models"),
         read_table(spark, data_dir, "model_weights"),

@@ -38,6 +38,7 @@ class MinuteCounter:
         self._grace_minutes = grace_minutes
 
     def job(self, messages: DataFrame) -> StreamJob:
+        """Count the valid messages of a stream, closing minutes as the log's clock passes them."""
         # A minute takes messages up to and including the instant when its grace ends.
         first_open = floor_div(F.unix_micros("appended_at") - 1, _MINUTE_US) - self._grace_minutes
         news = valid_news(messages).withColumns(

@@ -22,6 +22,7 @@ class Panels:
         )
 
     def jobs(self, results: DataFrame, messages: DataFrame) -> list[StreamJob]:
+        """All four jobs. Each has its own checkpoint, so they can also be run apart."""
         return [
             self.timeline_job(results),
             self.totals_job(results),

@@ -43,6 +43,7 @@ class Playlist:
 
     @classmethod
     def load(cls, folder: Folder) -> Playlist:
+        """The playlist that :meth:`shuffle` stored."""
         rows = folder.spark.read.parquet(folder.path)
         return cls(rows, rows.count())
 
