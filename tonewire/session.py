@@ -1,6 +1,7 @@
 """The Spark session that the command line runs in. The library works in any other as well."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +18,19 @@ def start_session(name: str, properties: Mapping[str, object]) -> SparkSession:
     """A session with the defaults above, overridden by ``properties``."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**DEFAULT_PROPERTIES, **properties}).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value inside the ``with`` block.
+
+    Where blocks overlap in several threads, only the one that changed the value puts it back.
+    """
+    before = spark.conf.get(name)
+    if before != value:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)

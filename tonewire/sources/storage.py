@@ -9,6 +9,10 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tonewire.session import session_setting
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Folder:
     """A folder, reached through the Hadoop file system that the session uses for its path."""
@@ -138,7 +142,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives executors and has a known size."""
-    path = (scratch_folder(rows.sparkSession, "rows") / "table").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a scratch table, which outlives executors and has a known size.
+
+    The table stays until the application ends, so use this for what a returned DataFrame reads,
+    and :class:`Scratch` for everything else.
+    """
+    return Scratch(rows.sparkSession).store(rows)
+
+
+class Scratch:
+    """Tables that a computation needs only while it runs. Leaving ``with`` removes them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_folder(spark, "rows")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The shuffle files that led to them are freed."""
+        spark, path = rows.sparkSession, (self._folder / uuid.uuid4().hex).path
+        with session_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Remove the tables. DataFrames that read them can no longer be computed."""
+        self._folder._files.delete(self._folder._location, True)

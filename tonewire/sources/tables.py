@@ -42,13 +42,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for work that parses or tokenizes every row.
+    """:func:`read_table` for work that parses or tokenizes every row."""
+    return spread_if_small(read_table(spark, data_dir, name), table_folder(spark, data_dir, name))
 
-    A small table whose scan would leave half of the cores idle is spread over them. A large one is
-    never shuffled here.
+
+def spread_if_small(table: DataFrame, folder: Folder) -> DataFrame:
+    """Spread a table over the cores if a scan of its ``folder`` would leave half of them idle.
+
+    A large table is never shuffled here.
     """
-    table = read_table(spark, data_dir, name)
-    size = table_folder(spark, data_dir, name).size()
+    spark, size = folder.spark, folder.size()
     tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_TASK_BYTES))
     if tasks > 1 and not fills_all_cores(spark, size) and _scans_in(table, size, tasks // 2):
         return table.repartition(tasks)
