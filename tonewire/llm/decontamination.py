@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.functions.binding import evaluated_once
+from tonewire.functions.binding import evaluated_once, let
 from tonewire.llm import simhash
 from tonewire.llm.frames import annotate, document_key, salted_join
 from tonewire.sources.storage import Scratch, materialize
@@ -29,6 +29,8 @@ _STRIDES_PER_ITEM = 5
 _LONGEST_CLASS = simhash.MAX_WINDOW_WORDS * _STRIDES_PER_ITEM // (_STRIDES_PER_ITEM - 1)
 # The compared stretch is wider than the item by this share on each side, to allow for insertions.
 _MARGIN = 0.25
+# So many windows of an item go into the same shard of the index.
+_SHARD_UNIT = 256
 
 
 @dataclass(frozen=True)
@@ -79,17 +81,20 @@ def flag_contaminated(
     is reported as null. With an empty benchmark all documents are clean.
     """
     with Scratch(documents.sparkSession) as scratch:
-        passages = scratch.store(_passages(benchmark, matching.min_line_words))
+        sought = scratch.store(_sought(benchmark, matching.min_line_words))
+        passages = scratch.store(_weighted(sought, matching))
         classes = size_classes(passages)
         windows = scratch.store(_passage_windows(passages, classes))
         index_rows = windows.count() * simhash.index_key_count(matching.radius)
         n_shards = max(1, math.ceil(index_rows / matching.max_index_rows))
-        shard = F.pmod(F.xxhash64("passage", "offset"), F.lit(n_shards))
-        hits = [
-            scratch.store(_hits(documents, windows.where(shard == n), classes, matching.radius))
-            for n in range(n_shards)
-        ]
-        found = materialize(_verified(reduce(DataFrame.union, hits), passages, matching))
+        shard = F.pmod(F.xxhash64("passage", F.floor(F.col("offset") / _SHARD_UNIT)), n_shards)
+        stretches = []
+        for part in (windows.where(shard == number) for number in range(n_shards)):
+            hits = _hits(documents, part, classes, matching.radius)
+            in_shard = passages.join(part, "passage", "left_semi")
+            stretches.append(scratch.store(_with_enough_words(hits, in_shard)))
+        similar = _verified(reduce(DataFrame.union, stretches), passages, matching)
+        found = materialize(_by_document(scratch.store(similar), sought))
     none = F.array().cast(found.schema["matches"].dataType)
     return annotate(
         documents,
@@ -125,8 +130,8 @@ def _shingles(words: str, shingle_words: int) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, width))))
 
 
-def _passages(benchmark: DataFrame, min_line_words: int | None) -> DataFrame:
-    """What is sought: the ``words`` of each item and of its long lines, named by a digest."""
+def _sought(benchmark: DataFrame, min_line_words: int | None) -> DataFrame:
+    """The ``words`` of each item and of its long lines, named by a digest as a ``passage``."""
     parts = F.array(_words(F.col("text")))
     if min_line_words is not None:
         lines = F.transform(F.split("text", "\n"), _words)
@@ -137,11 +142,39 @@ def _passages(benchmark: DataFrame, min_line_words: int | None) -> DataFrame:
     )
 
 
+def _weighted(sought: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``passage`` once, with its shingles in ``groups`` of one weight and their ``total``.
+
+    Every one of its ``leading`` words begins a shingle of its own, so a text that lacks more than
+    ``may_lack`` of them cannot reach the threshold.
+    """
+    n_items = sought.select("item_id").distinct().count()
+    shingle = F.explode(_shingles("words", matching.shingle_words)).alias("shingle")
+    # Whole numbers add up alike in any order, so a tie with the threshold is always decided alike.
+    weight = F.ceil(1000 * F.log1p(n_items / F.count("*"))).alias("weight")
+    weights = sought.select("item_id", shingle).distinct().groupBy("shingle").agg(weight)
+    passages = sought.drop("item_id").distinct()
+    total = F.sum(F.col("weight") * F.size("shingles"))
+    grouped = (
+        salted_join(passages.select("passage", shingle), weights, "shingle", "passage")
+        .groupBy("passage", "weight")
+        .agg(F.collect_list("shingle").alias("shingles"))
+        .groupBy("passage")
+        .agg(
+            F.collect_list(F.struct("weight", "shingles")).alias("groups"),
+            total.alias("total"),
+            F.ceil((1 - matching.threshold) * total / F.min("weight")).alias("may_lack"),
+        )
+    )
+    n_leading = F.greatest(F.col("n_words") - matching.shingle_words + 1, F.lit(1))
+    return passages.join(grouped, "passage").withColumn("leading", F.slice("words", 1, n_leading))
+
+
 def _passage_windows(passages: DataFrame, classes: list[SizeClass]) -> DataFrame:
     """The fingerprint of the window at every ``offset`` of every passage."""
     n_words = F.col("n_words")
     size = F.coalesce(*(F.when(n_words >= c.shortest, c.size) for c in reversed(classes)))
-    sized = passages.dropDuplicates(["passage"]).select(
+    sized = passages.select(
         "passage", "n_words", size.alias("size"), _hashes("words").alias("hashes")
     )
     windows = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), n_words - F.col("size"))))
@@ -192,34 +225,38 @@ def _hits(
         "n_words",
         first.alias("first_word"),
         F.slice("words", skipped + 1, length).alias("stretch"),
-    ).distinct()
+    )
 
 
-def _shingle_weights(passages: DataFrame, shingle_words: int) -> DataFrame:
-    """The ``weight`` of each ``shingle`` of an item's ``passage``, and the passage's ``total``."""
-    n_items = passages.select("item_id").distinct().count()
-    shingle = F.explode(_shingles("words", shingle_words)).alias("shingle")
-    shingles = passages.select("item_id", "passage", shingle)
-    # Whole numbers add up alike in any order, so a tie with the threshold is always decided alike.
-    weight = F.ceil(1000 * F.log1p(n_items / F.count("*"))).alias("weight")
-    weights = shingles.select("item_id", "shingle").distinct().groupBy("shingle").agg(weight)
-    total = F.sum("weight").over(Window.partitionBy("item_id", "passage"))
-    return salted_join(shingles, weights, "shingle", "passage").withColumn("total", total)
+def _with_enough_words(hits: DataFrame, passages: DataFrame) -> DataFrame:
+    """Most hits only share a few frequent words with the item. They go before any shuffle."""
+    bounds = F.broadcast(passages.select("passage", "leading", "may_lack"))
+    lacking = F.size(F.array_except("leading", "stretch"))
+    possible = hits.join(bounds, "passage").where(lacking <= F.col("may_lack"))
+    return possible.select(hits.columns).distinct()
 
 
-def _verified(hits: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """The ``matches`` of each ``document`` that has any."""
-    term = F.struct("passage", "shingle").alias("term")
-    weights = _shingle_weights(passages, matching.shingle_words)
-    weights = weights.select(term, "item_id", "weight", "total")
-    shingle = F.explode(_shingles("stretch", matching.shingle_words))
-    present = hits.distinct().withColumn("shingle", shingle).select("document", "first_word", term)
-    similar = (
-        salted_join(present, weights, "term", "document")
-        .groupBy("document", "first_word", "item_id", "term.passage")
-        .agg((F.sum("weight") / F.max("total")).alias("similarity"))
+def _verified(stretches: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """The stretches whose exact ``similarity`` to their passage reaches the threshold."""
+
+    def weight_in(present: Column) -> Column:
+        def add(total: Column, group: Column) -> Column:
+            return total + group["weight"] * F.size(F.array_intersect(group["shingles"], present))
+
+        return F.aggregate("groups", F.lit(0).cast("bigint"), add)
+
+    weighted = passages.select("passage", "groups", "total")
+    similarity = let(_shingles("stretch", matching.shingle_words), weight_in) / F.col("total")
+    return (
+        salted_join(stretches, weighted, "passage", "document")
+        .select("document", "passage", "first_word", evaluated_once(similarity).alias("similarity"))
         .where(F.col("similarity") >= matching.threshold)
     )
+
+
+def _by_document(similar: DataFrame, sought: DataFrame) -> DataFrame:
+    """The ``matches`` of each ``document`` that has any."""
+    similar = salted_join(similar, sought.select("passage", "item_id"), "passage", "document")
     rank = F.struct((-F.col("similarity")).alias("negated"), "item_id", "first_word")
     best = similar.groupBy("document", "item_id").agg(F.min(rank).alias("rank"))
     matches = F.transform(

@@ -10,7 +10,7 @@ from itertools import batched, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The adder tree for more words would not fit into a method that the JVM is willing to compile.
+# A much larger adder tree would not fit into a method that the JVM is willing to compile.
 MAX_WINDOW_WORDS = 63
 MAX_RADIUS = 31
 
