@@ -6,7 +6,7 @@ import random
 from tests.comparison import rows_of
 from tests.rows import body, frame, item, news
 from tonewire.operators.feed import decode_polls
-from tonewire.operators.messages import decode_news
+from tonewire.operators.messages import classifier_input, decode_news
 
 SPLINTERS = [*'{}[]",:\\-.e0 \t\n\0', "", "null", "true", "\\u00e9", '"x":1,', "[]", "1,"]
 ITEM_TYPES = {"id": int, "datetime": int, "headline": str, "source": str}
@@ -23,12 +23,40 @@ def damaged(text, count):
         yield copy
 
 
-def message_reason(text):
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def leading_object(text, **options):
     try:
-        fields, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\n"))
+        fields, _ = json.JSONDecoder(**options).raw_decode(text.lstrip(" \t\n"))
     except ValueError:
-        fields = None
-    if not isinstance(fields, dict):
+        return None
+    return fields if isinstance(fields, dict) else None
+
+
+def json_text(value):
+    if isinstance(value, list):
+        return f"[{','.join(map(json_text, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
+def classifier_row(text):
+    fields = leading_object(text, parse_int=Number, parse_float=Number)
+    if fields is None or fields.get("headline") in (None, ""):
+        return None
+    headline, source = (
+        value if value is None or isinstance(value, str) else json_text(value)
+        for value in map(fields.get, ("headline", "source"))
+    )
+    timestamp = leading_object(text).get("timestamp")
+    return headline, timestamp if type(timestamp) is int else None, source
+
+
+def message_reason(text):
+    if (fields := leading_object(text)) is None:
         return "not_object"
     if fields.get("headline") in (None, ""):
         return "no_headline"
@@ -57,6 +85,16 @@ def test_damaged_messages(spark):
     assert [(text, found[text]) for text in texts if found[text] != message_reason(text)] == []
 
 
+def test_the_classifier_gets_the_values_that_python_reads_from_damaged_messages(spark):
+    numeric = '{"headline":0.000150,"timestamp":7,"source":[2.50]}'
+    originals = [news("Up", 17, "W").decode(), numeric]
+    texts = sorted({text for original in originals for text in damaged(original, 20_000)})
+    log = frame(spark, "n int, value binary", enumerate(map(str.encode, texts)))
+    found = rows_of(classifier_input(log), "n", "text", "ingested_at", "source")
+    expected = [(n, *row) for n, row in enumerate(map(classifier_row, texts)) if row]
+    assert [(texts[row[0]], row) for row in set(found) ^ set(expected)] == []
+
+
 def test_damaged_feed_responses(spark):
     texts = set(damaged(body(item(1, "Up", datetime=5, tags=[1]), item(2, "", datetime=6)), 20_000))
     decoded = decode_polls(frame(spark, "body string", zip(texts)))

@@ -1,4 +1,10 @@
-"""Strict JSON reading: no coercion between types, and broken input gives null, never an error."""
+"""Strict JSON reading: no coercion between types, and broken input gives null, never an error.
+
+Spark's parser can hand any value over as a string, but then ``5`` looks like ``"5"`` and ``0.0001``
+comes back as ``1.0E-4``. So the text is tagged first: the string ``"x"`` becomes ``"|x"`` and the
+number ``5`` becomes ``"5|"``. That neither breaks nor mends any syntax. The readers below give such
+tagged values, which :func:`as_string`, :func:`as_integer` and :func:`as_text` turn into plain ones.
+"""
 
 from collections.abc import Sequence
 
@@ -10,8 +16,11 @@ from tonewire.functions.binding import let
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_broken_json",
+    "columnNameOfCorruptRecord": "broken",
 }
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+# A number counts only where a value may end, so that it cannot become a field's name.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,\]}])"
 
 
 def json_text(data: Column) -> Column:
@@ -26,49 +35,70 @@ def json_text(data: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(text), F.replace(repaired, replacement, F.lit("\0")))
 
 
-def leading_object(text: Column, fields: str) -> Column:
-    """Read ``fields`` (a DDL string) from the JSON object that ``text`` starts with.
-
-    Declare the fields as ``string`` or ``variant``, which fit any JSON value, and ask
-    :func:`is_object` whether there was an object at all.
-    """
-    return F.from_json(text, f"{fields}, _broken_json string", _STRICT_SYNTAX)
-
-
-def is_object(parsed: Column) -> Column:
-    """Whether :func:`leading_object` found a complete object."""
-    return parsed.isNotNull() & parsed["_broken_json"].isNull()
+def leading_object(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of the JSON object that ``text`` starts with; null without a whole one."""
+    return _parsed(_tagged(text), _layout(names))
 
 
-def object_array(text: Column, fields: Sequence[str]) -> Column:
-    """The elements of a JSON array as structs of variants; null unless ``text`` is one array.
+def object_array(text: Column, names: Sequence[str]) -> Column:
+    """The named fields of each element of a JSON array; null unless ``text`` is one array.
 
     Elements that are not objects are null. Spark ignores whatever follows a JSON value, so the
     text is parsed inside an outer array that must then hold just it and its checksum.
     """
-    element = ", ".join(f"`{name}`: variant" for name in fields)
-    layout = f"array<array<struct<{element}>>>"
-    checksum = F.xxhash64(text)
-    ending = F.format_string(f',[{{"{fields[0]}":%d}}]]', checksum)
-    wrapped = F.concat(F.lit("["), text, ending)
-    # The quick reader fails on broken JSON, but also on an element that is not an object. Only the
-    # thorough reader tells the two apart.
-    quick = leading_object(F.concat(F.lit('{"_outer":'), wrapped, F.lit("}")), f"_outer {layout}")
-    thorough = F.try_parse_json(wrapped).try_cast(layout)
-    parsed = let(quick, lambda read: F.when(is_object(read), read["_outer"]).otherwise(thorough))
+    layout, checksum = _layout(names), F.xxhash64(text)
+    ending = F.format_string(f',[{{"|{names[0]}":"%d|"}}]]}}', checksum)
+
+    def elements(wrapped: Column) -> Column:
+        # Reading all elements at once fails on one that is not an object, as it does on broken
+        # JSON. Only then is the array split, and each element read by itself.
+        at_once = _parsed(wrapped, f"outer array<array<struct<{layout}>>>")["outer"]
+        raw = _parsed(wrapped, "outer array<array<string>>")["outer"]
+        one_by_one = F.transform(raw, lambda part: F.transform(part, lambda e: _parsed(e, layout)))
+        return F.coalesce(at_once, one_by_one)
 
     def unwrap(outer: Column) -> Column:
-        found = F.get(F.get(outer, 1), 0)[fields[0]].try_cast("bigint")
+        found = as_integer(field(F.get(F.get(outer, 1), 0), names[0]))
         return F.when(found == checksum, outer[0])
 
-    return let(parsed, unwrap)
+    return let(let(F.concat(F.lit('{"outer":['), _tagged(text), ending), elements), unwrap)
+
+
+def field(parsed: Column, name: str) -> Column:
+    """The tagged value of an object's field; null if it is null or absent."""
+    return parsed[f"|{name}"]
+
+
+def as_string(value: Column) -> Column:
+    """The value if it was written as a JSON string, else null."""
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+
+
+def as_integer(value: Column) -> Column:
+    """The value if it was written as an unquoted 64-bit integer, else null."""
+    digits = F.substring_index(value, "|", 1)
+    return F.when(value.rlike(r"^-?[0-9]++\|"), digits.try_cast("bigint"))
+
+
+def as_text(value: Column) -> Column:
+    """A string's content, or the compact JSON text of any other value, with numbers as written."""
+    numbers = rf'\G((?:[^"]++|"\|{_CHARACTERS}")*+)"([^"|]++)\|"'
+    strings = rf'"\|({_CHARACTERS})"'
+    nested = F.regexp_replace(F.regexp_replace(value, numbers, "$1$2"), strings, '"$1"')
+    number = F.when(value.endswith("|"), F.substring_index(value, "|", 1))
+    return F.coalesce(as_string(value), number, nested)
+
+
+def _tagged(text: Column) -> Column:
+    token = rf'\G([^"0-9-]*+)(?:"({_CHARACTERS})"|({_NUMBER}))'
+    return F.regexp_replace(text, token, '$1"$3|$2"')
 
 
-def is_integer(value: Column) -> Column:
-    """Whether a variant was written as an unquoted 64-bit integer."""
-    return F.schema_of_variant(value) == "BIGINT"
+def _layout(names: Sequence[str]) -> str:
+    return ", ".join(f"`|{name}` string" for name in names)
 
 
-def is_string(value: Column) -> Column:
-    """Whether a variant was written as a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def _parsed(tagged: Column, layout: str) -> Column:
+    """Null unless the object is complete. Spark would give the fields before a fault."""
+    record = F.from_json(tagged, f"{layout}, broken string", _STRICT_SYNTAX)
+    return let(record, lambda read: F.when(read["broken"].isNull(), read.dropFields("broken")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.epoch import SECOND_MS
-from tonewire.functions.json_fields import is_integer, is_string, object_array
+from tonewire.functions.json_fields import as_integer, as_string, field, object_array
 from tonewire.sources.storage import materialize
 
 # Of two sightings of an article, the one that is less in these columns came first.
@@ -18,10 +18,10 @@ ACCEPTED_OUTCOMES = ("ok", "empty")
 REJECTED_OUTCOMES = ("failed", "not_array", "bad_item")
 
 _ITEM_FIELDS = {
-    "id": is_integer,
-    "headline": is_string,
-    "datetime": is_integer,
-    "source": is_string,
+    "id": as_integer,
+    "headline": as_string,
+    "datetime": as_integer,
+    "source": as_string,
 }
 
 
@@ -30,7 +30,7 @@ def decode_polls(polls: DataFrame) -> DataFrame:
 
     A bad item is null in ``items``. The HTTP status plays no part: it says nothing about the body.
     """
-    elements = object_array(F.col("body"), list(_ITEM_FIELDS))
+    elements = F.transform(object_array(F.col("body"), list(_ITEM_FIELDS)), _typed)
     items = F.transform(elements, lambda item: F.when(_is_good(item), item))
     n_items = F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint")
     good_items = F.coalesce(F.array_size(F.array_compact("items")), F.lit(0))
@@ -116,7 +116,7 @@ def session_repeats(decoded: DataFrame) -> DataFrame:
             "session_id",
             "polled_at",
             "poll_id",
-            F.when(is_accepted(), F.col("items.id").cast("array<bigint>")).alias("ids"),
+            F.when(is_accepted(), F.col("items.id")).alias("ids"),
         )
     )
     seen = polls.select("*", F.posexplode("ids").alias("item_pos", "article_id")).drop("ids")
@@ -139,15 +139,21 @@ def session_repeats(decoded: DataFrame) -> DataFrame:
     )
 
 
+def _typed(element: Column) -> Column:
+    """The fields of an item, each null unless it has the right type."""
+    fields = (read(field(element, name)).alias(name) for name, read in _ITEM_FIELDS.items())
+    return F.struct(*fields)
+
+
 def _is_good(item: Column) -> Column:
-    return reduce(and_, (has_type(item[name]) for name, has_type in _ITEM_FIELDS.items()))
+    return reduce(and_, (item[name].isNotNull() for name in _ITEM_FIELDS))
 
 
 def _article_columns() -> list[Column]:
     item = F.col("item")
     return [
-        item["id"].cast("bigint").alias("article_id"),
-        item["headline"].cast("string").alias("headline"),
-        F.try_multiply(item["datetime"].cast("bigint"), F.lit(SECOND_MS)).alias("timestamp_ms"),
-        item["source"].cast("string").alias("source"),
+        item["id"].alias("article_id"),
+        item["headline"].alias("headline"),
+        F.try_multiply(item["datetime"], F.lit(SECOND_MS)).alias("timestamp_ms"),
+        item["source"].alias("source"),
     ]
