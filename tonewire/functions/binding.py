@@ -1,5 +1,6 @@
 """Ways to evaluate a costly expression once although its value is used several times."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,3 +19,8 @@ def evaluated_once(value: Column) -> Column:
     would parse a JSON text again for every condition. It leaves a generator's output alone.
     """
     return F.explode(F.array(value))
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A list or dictionary as a literal. ``lit`` would call into the JVM once for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -12,7 +12,7 @@ from tonewire.model import SentimentModel
 from tonewire.operators import evaluation
 from tonewire.operators.experiments import cross_validate, train_and_test
 from tonewire.operators.features import with_term_vector
-from tonewire.operators.scoring import score
+from tonewire.operators.scoring import MODELS_PER_PASS, score
 from tonewire.operators.training import fit
 from tonewire.settings import TrainingOptions
 from tonewire.sources.local_rows import local_rows
@@ -31,9 +31,6 @@ CATALOG_REPORT = (
 TUNED_BUCKET_SIZES = (1_000, 10_000)
 TUNED_PENALTIES = (0.001, 0.01, 0.1)
 
-# Bounds the weights that are in memory and travel with a task at one time.
-_MODELS_PER_PASS = 16
-
 
 def train(
     examples: DataFrame,
@@ -91,7 +88,7 @@ def evaluate_catalog(catalog: ModelCatalog, examples: DataFrame) -> DataFrame:
     """The quality of each model that has weights, on the examples with one of its labels."""
     vectors = with_term_vector(examples, "text", catalog.stop_words)
     report = []
-    for entries in batched(catalog.with_weights(), _MODELS_PER_PASS):
+    for entries in batched(catalog.with_weights(), MODELS_PER_PASS):
         models = {entry.model_id: catalog.load(entry) for entry in entries}
         predictions = evaluation.predictions_by_model(vectors, models)
         report += evaluation.quality(predictions, ["model_id"]).collect()

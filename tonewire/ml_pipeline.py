@@ -23,7 +23,7 @@ from tonewire.operators.features import TERM_VECTOR
 from tonewire.operators.labelled import profile_classes, with_class_weights
 from tonewire.operators.training import idf_stage, regression_stage
 from tonewire.settings import TrainingOptions
-from tonewire.sources.storage import materialize
+from tonewire.sources.storage import Scratch
 
 Stage = TypeVar("Stage")
 
@@ -59,12 +59,13 @@ def fit_pipeline(
     examples: DataFrame, stop_words: Sequence[str], options: TrainingOptions = TrainingOptions()
 ) -> PipelineModel:
     """Fit :func:`build_pipeline` to all ``examples``, which have a ``text`` and a ``label``."""
-    stored = materialize(examples.select("text", "label"))
-    if options.balance_classes:
-        weighted = with_class_weights(stored, profile_classes(stored)).drop("label_index")
-    else:
-        weighted = stored.withColumn("weight", F.lit(1.0))
-    return build_pipeline(stop_words, options).fit(weighted)
+    with Scratch(examples.sparkSession) as scratch:
+        stored = scratch.store(examples.select("text", "label"))
+        if options.balance_classes:
+            weighted = with_class_weights(stored, profile_classes(stored)).drop("label_index")
+        else:
+            weighted = stored.withColumn("weight", F.lit(1.0))
+        return build_pipeline(stop_words, options).fit(weighted)
 
 
 def from_ml_pipeline(pipeline: PipelineModel) -> SentimentModel:

@@ -3,7 +3,7 @@
 ``keys`` name the columns that identify an example. They alone decide its split or fold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import chain, product
@@ -12,22 +12,17 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.bounds import collect_at_most
 from tonewire.concurrency import side_by_side
 from tonewire.model import SentimentModel
 from tonewire.operators import evaluation
 from tonewire.operators.features import TERM_VECTOR
 from tonewire.operators.labelled import TRAIN, fold_number, split_name
 from tonewire.operators.scoring import with_verdict
-from tonewire.operators.training import MAX_LABELS, TrainingSet, stored_vectors
+from tonewire.operators.training import Fit, TrainingSet, stored_vectors
 from tonewire.settings import TrainingOptions
 from tonewire.sources.local_rows import local_rows
+from tonewire.sources.storage import Scratch, materialize
 
-HOLDOUT_REPORT = (
-    "label string, n_rows bigint, train_rows bigint, label_index int, weight double, "
-    "predicted bigint, correct bigint, f1 double, "
-    "accuracy double, weighted_f1 double, macro_f1 double"
-)
 FOLD_REPORT = (
     "n_buckets bigint, l2 double, fold_no int, test_rows bigint, "
     "accuracy double, macro_f1 double, chosen boolean"
@@ -44,31 +39,19 @@ def train_and_test(
 
     A label without training rows has no index, weight or F1, and its rows are not evaluated.
     """
-    spark = examples.sparkSession
     split = examples.select("text", "label", (split_name(keys) == TRAIN).alias("in_train"))
-    vectors = stored_vectors(split, stop_words, options.n_buckets)
-    sizes = vectors.groupBy("label").agg(
-        F.count("*").alias("n_rows"), F.count_if("in_train").alias("train_rows")
-    )
-    report = {
-        row.label: {**row.asDict(), "predicted": 0, "correct": 0}
-        for row in collect_at_most(sizes, MAX_LABELS, "labels")
-    }
-
-    fitted = TrainingSet(vectors.where("in_train"), stop_words, options).fit(options)
-    for index, (label, weight) in enumerate(fitted.class_weights.items()):
-        report[label].update(label_index=index, weight=weight, f1=0.0)
-
-    held_out = evaluation.predictions_by_model(vectors.where("NOT in_train"), {0: fitted.model})
-    by_class = evaluation.class_scores(evaluation.confusion(held_out, []), [])
-    tested = [row.asDict() for row in collect_at_most(by_class, MAX_LABELS, "labels")]
-    for scores in tested:
-        report[scores["label"]].update(scores)
-    overall = evaluation.overall_scores(local_rows(spark, tested, by_class.schema), [])
-    on_every_row = overall.drop("n_rows").first().asDict()
-
-    rows = [{**report[label], **on_every_row} for label in sorted(report)]
-    return fitted.model, local_rows(spark, rows, HOLDOUT_REPORT)
+    with Scratch(examples.sparkSession) as scratch:
+        vectors = stored_vectors(split, stop_words, options.n_buckets, scratch.store)
+        sizes = materialize(
+            vectors.groupBy("label").agg(
+                F.count("*").alias("n_rows"), F.count_if("in_train").alias("train_rows")
+            )
+        )
+        counts = sizes.where("train_rows > 0").select("label", "train_rows")
+        fitted = TrainingSet(vectors.where("in_train"), stop_words, options, counts).fit(options)
+        held_out = evaluation.predictions_by_model(vectors.where("NOT in_train"), {0: fitted.model})
+        tested = materialize(evaluation.class_scores(evaluation.confusion(held_out, []), []))
+    return fitted.model, _holdout_report(sizes, fitted, tested)
 
 
 def predict_with_holdout(
@@ -116,9 +99,22 @@ def cross_validate(
     The best has the highest mean macro F1, and is fitted anew on all rows. A tie goes to the
     simpler model: fewer buckets, then the stronger penalty.
     """
-    spark = examples.sparkSession
     folded = examples.select("text", "label", fold_number(keys, folds).alias("fold_no"))
-    vectors = {size: stored_vectors(folded, stop_words, size) for size in bucket_sizes}
+    with Scratch(examples.sparkSession) as scratch:
+        vectors = {n: stored_vectors(folded, stop_words, n, scratch.store) for n in bucket_sizes}
+        winner, report = _search_grid(vectors, stop_words, penalties, options, folds)
+    return winner, local_rows(examples.sparkSession, report, FOLD_REPORT)
+
+
+def _search_grid(
+    vectors: Mapping[int, DataFrame],
+    stop_words: Sequence[str],
+    penalties: Sequence[float],
+    options: TrainingOptions,
+    folds: int,
+) -> tuple[SentimentModel, list[dict]]:
+    bucket_sizes = list(vectors)
+    spark = vectors[bucket_sizes[0]].sparkSession
 
     def try_penalties(size: int, fold_no: int) -> list[dict]:
         """The penalties share the other folds' idf and one pass over this fold."""
@@ -147,7 +143,26 @@ def cross_validate(
     report = [
         {**row, "chosen": setting == chosen} for setting, rows in by_setting.items() for row in rows
     ]
-    return winner, local_rows(spark, report, FOLD_REPORT)
+    return winner, report
+
+
+def _holdout_report(sizes: DataFrame, fitted: Fit, tested: DataFrame) -> DataFrame:
+    """Each label's ``sizes``, its place in the model and its scores, beside the overall scores."""
+    trained = [
+        {"label": label, "label_index": index, "weight": weight}
+        for index, (label, weight) in enumerate(fitted.class_weights.items())
+    ]
+    model = local_rows(sizes.sparkSession, trained, "label string, label_index int, weight double")
+    overall = evaluation.overall_scores(tested, []).drop("n_rows").first().asDict()
+    report = sizes.join(model, "label", "left").join(tested, "label", "left")
+    return report.select(
+        *sizes.columns,
+        "label_index",
+        "weight",
+        *(F.zeroifnull(name).alias(name) for name in ("predicted", "correct")),
+        F.when(F.isnotnull("weight"), F.zeroifnull("f1")).alias("f1"),
+        *(F.lit(value).alias(name) for name, value in overall.items()),
+    ).orderBy("label")
 
 
 def _split_vectors(

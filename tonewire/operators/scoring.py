@@ -1,16 +1,21 @@
 """Applying a model. Scoring is a row-by-row projection, the same for batches and streams."""
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix, Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.functions.binding import constant, let
 from tonewire.functions.sentiment import label_at
 from tonewire.model import SentimentModel
 from tonewire.operators.features import TERM_VECTOR, vector_sum, with_term_vector
 from tonewire.operators.joins import look_up
 
+# Bounds the weights that travel with a task at one time.
+MODELS_PER_PASS = 16
+
 
 def score(rows: DataFrame, model: SentimentModel, text: str = "headline") -> DataFrame:
     """Add ``sentiment`` and ``confidence`` to every row; no label column is needed.
@@ -28,27 +33,44 @@ def with_verdict(
     confidence: str = "confidence",
 ) -> DataFrame:
     """Add the best label (the first on a tie) and its softmax probability to term vectors."""
-    # Only differences between scores matter, so the terms are weighed against the first label.
-    leads = [f"_lead_{index}" for index in range(1, len(model.labels))]
-    for name, strengths in zip(leads, model.strengths[1:] - model.strengths[:1]):
-        vectors = with_dot_product(vectors, strengths, name)
-    parts = zip([F.lit(0.0), *map(F.col, leads)], model.intercepts.tolist())
-    scores = F.array(*(lead + intercept for lead, intercept in parts))
-    best = F.col("_best")
-    # Shifting by the best score keeps the exponentials finite for texts of any length.
-    partition_sum = F.aggregate("_scores", F.lit(0.0), lambda total, s: total + F.exp(s - best))
-    labels = F.lit(list(model.labels)).cast("array<string>")
-    return (
-        vectors.withColumn("_scores", scores.cast("array<double>"))
-        .withColumn("_best", F.array_max("_scores"))
-        .withColumns(
-            {
-                sentiment: label_at(labels, F.array_position("_scores", best) - 1),
-                confidence: F.try_divide(F.lit(1.0), partition_sum),
-            }
-        )
-        .drop("_scores", "_best", *leads)
+    judged = with_scores(vectors, model, "_scores").withColumn(
+        "_verdict", verdict(F.col("_scores"), model)
+    )
+    named = {sentiment: F.col("_verdict.sentiment"), confidence: F.col("_verdict.confidence")}
+    return judged.withColumns(named).drop("_scores", "_verdict")
+
+
+def with_scores(vectors: DataFrame, model: SentimentModel, name: str) -> DataFrame:
+    """Add the array of all labels' scores: one sparse matrix product, however many they are."""
+    if not model.labels:
+        return vectors.withColumn(name, F.array().cast("array<double>"))
+    # Python has no constructor that takes weights, so the model is made on the JVM's side.
+    regression = LogisticRegressionModel._create_from_java_class(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        "sentiment",
+        DenseMatrix(*model.strengths.shape, model.strengths.ravel(order="F")),
+        Vectors.dense(model.intercepts),
+        len(model.labels),
+        True,
     )
+    regression.setFeaturesCol(TERM_VECTOR).setRawPredictionCol(name)
+    scored = regression.setProbabilityCol("").setPredictionCol("").transform(vectors)
+    return scored.withColumn(name, F.unwrap_udt(name)["values"])
+
+
+def verdict(scores: Column, model: SentimentModel) -> Column:
+    """A struct of the ``sentiment`` with the best of the ``scores`` and its ``confidence``."""
+    labels = constant(model.labels, "array<string>")
+
+    def judged(scores: Column, best: Column) -> Column:
+        # Shifting by the best score keeps the exponentials finite for texts of any length.
+        partition_sum = F.aggregate(scores, F.lit(0.0), lambda total, s: total + F.exp(s - best))
+        return F.struct(
+            label_at(labels, F.array_position(scores, best) - 1).alias("sentiment"),
+            F.try_divide(F.lit(1.0), partition_sum).alias("confidence"),
+        )
+
+    return let(scores, lambda each: let(F.array_max(each), lambda best: judged(each, best)))
 
 
 def with_dot_product(vectors: DataFrame, bucket_weights: np.ndarray, name: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """Fitting the classifier to examples, which are rows with a non-null ``text`` and ``label``."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF
+from pyspark.ml.feature import IDF, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.bounds import collect_at_most
+from tonewire.functions.binding import constant
 from tonewire.model import SentimentModel
 from tonewire.operators.features import TERM_VECTOR, with_term_vector
+from tonewire.session import heap_bytes
 from tonewire.settings import DEFAULT_BUCKETS, TrainingOptions
-from tonewire.sources.storage import materialize
-
-# More classes than this mean that the label column holds something else, such as free text.
-MAX_LABELS = 256
+from tonewire.sources.storage import Scratch, materialize
 
+# The solver holds about thirty doubles for each weight that it fits, and scoring a few copies.
+_SOLVER_BYTES_PER_WEIGHT = 30 * 8
+_MODEL_BYTES_PER_WEIGHT = 4 * 8
+_TOO_LARGE = "whose model needs more spark.driver.memory"
 # Each iteration is a Spark job; below this many rows a task costs more to start than to run.
 _MIN_TASK_ROWS = 20_000
 # Gradients are summed in a tree of this depth, which leaves a hundred of a million tasks' sums.
@@ -38,33 +41,48 @@ def fit(
     examples: DataFrame, stop_words: Sequence[str], options: TrainingOptions = TrainingOptions()
 ) -> Fit:
     """Fit TF-IDF and a softmax regression to all ``examples``."""
-    vectors = stored_vectors(examples.select("text", "label"), stop_words, options.n_buckets)
-    return TrainingSet(vectors, stop_words, options).fit(options)
+    with Scratch(examples.sparkSession) as scratch:
+        rows = examples.select("text", "label")
+        vectors = stored_vectors(rows, stop_words, options.n_buckets, scratch.store)
+        return TrainingSet(vectors, stop_words, options).fit(options)
 
 
 def stored_vectors(
-    examples: DataFrame, stop_words: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
+    examples: DataFrame,
+    stop_words: Sequence[str],
+    n_buckets: int = DEFAULT_BUCKETS,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The examples with a term vector in place of their text.
 
     They are written to scratch space, so neither a later pass nor a lost executor tokenizes again.
     """
-    return materialize(with_term_vector(examples, "text", stop_words, n_buckets).drop("text"))
+    return store(with_term_vector(examples, "text", stop_words, n_buckets).drop("text"))
 
 
 class TrainingSet:
     """Rows of :func:`stored_vectors` with their label counts and idf, which several fits can share.
 
-    Labels are indexed by falling frequency, ties by name.
+    Labels are indexed by falling frequency, ties by name. There may be any number of them, as long
+    as the model, which has a weight per label and bucket, can be fitted in the session's memory.
+    ``label_counts`` are the rows of each label, where the caller has counted them already.
     """
 
     def __init__(
-        self, vectors: DataFrame, stop_words: Sequence[str], features: TrainingOptions
+        self,
+        vectors: DataFrame,
+        stop_words: Sequence[str],
+        features: TrainingOptions,
+        label_counts: DataFrame | None = None,
     ) -> None:
-        counts = collect_at_most(vectors.groupBy("label").count(), MAX_LABELS, "labels")
-        self._counts = dict(sorted(counts, key=lambda row: (-row["count"], row.label)))
-        self._n_rows = sum(self._counts.values())
         self._stop_words = tuple(stop_words)
+        if label_counts is None:
+            label_counts = vectors.groupBy("label").count()
+        self._memory = heap_bytes(vectors.sparkSession)
+        room = self._memory // (features.n_buckets * _MODEL_BYTES_PER_WEIGHT)
+        counts = collect_at_most(label_counts, room, f"labels, {_TOO_LARGE}")
+        self._counts = dict(sorted(counts, key=lambda row: (-row[1], row[0])))
+        self._n_rows = sum(self._counts.values())
         self._idf = np.zeros(features.n_buckets)
         if self._n_rows:
             vectors = vectors.coalesce(math.ceil(self._n_rows / _MIN_TASK_ROWS))
@@ -79,23 +97,28 @@ class TrainingSet:
             label: self._n_rows / (len(labels) * count) if options.balance_classes else 1.0
             for label, count in self._counts.items()
         }
+        # With one label there is nothing to separate, so zeros are the optimum.
+        intercepts, objectives = np.zeros(len(labels)), [0.0] * len(labels)
+        coefficients = np.zeros((len(labels), len(self._idf)))
         if len(labels) > 1:
-            regression = regression_stage(options).fit(self._weighted(weights))
+            # Buckets without an idf are 0 in every row, so the solver need not carry them.
+            buckets = np.flatnonzero(self._idf).tolist() or [0]
+            if len(labels) * len(buckets) * _SOLVER_BYTES_PER_WEIGHT > self._memory:
+                raise ValueError(f"found {len(labels)} labels, {_TOO_LARGE}")
+            regression = regression_stage(options).fit(self._weighted(weights, buckets))
             intercepts = regression.interceptVector.toArray()
-            coefficients = regression.coefficientMatrix.toArray()
+            coefficients[:, buckets] = regression.coefficientMatrix.toArray()
             objectives = list(regression.summary.objectiveHistory)
-        else:
-            # There is nothing to separate, so zeros are the optimum.
-            intercepts = np.zeros(len(labels))
-            coefficients = np.zeros((len(labels), len(self._idf)))
-            objectives = [0.0] * len(labels)
         model = SentimentModel(labels, intercepts, self._idf, coefficients, self._stop_words)
         return Fit(model, weights, objectives)
 
-    def _weighted(self, weights: dict[str, float]) -> DataFrame:
-        index = (F.array_position(F.lit(list(weights)), F.col("label")) - 1).cast("int")
-        weight = F.lit(list(weights.values()))[index]
-        return self._rows.select("features", index.alias("label_index"), weight.alias("weight"))
+    def _weighted(self, weights: dict[str, float], buckets: list[int]) -> DataFrame:
+        labels = constant(list(weights), "array<string>")
+        index = (F.array_position(labels, F.col("label")) - 1).cast("int")
+        weight = constant(list(weights.values()), "array<double>")[index]
+        slicer = VectorSlicer(inputCol="features", outputCol="used", indices=buckets)
+        rows = slicer.transform(self._rows).select("used", index, weight)
+        return rows.toDF("features", "label_index", "weight")
 
 
 def idf_stage(options: TrainingOptions) -> IDF:

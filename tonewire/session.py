@@ -20,6 +20,11 @@ def start_session(name: str, properties: Mapping[str, object]) -> SparkSession:
     return builder.config(map={**DEFAULT_PROPERTIES, **properties}).getOrCreate()
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the session's own JVM can use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting another value inside the ``with`` block.
