@@ -9,6 +9,7 @@ from tests import brute_force
 from tests.comparison import rows_of
 from tests.odd_tables import STOP_WORDS, TEXTS
 from tests.rows import frame
+from tonewire.functions.murmur import term_bucket
 from tonewire.model import SentimentModel
 from tonewire.operators import inspection
 from tonewire.operators.features import with_term_bucket
@@ -28,6 +29,13 @@ def test_buckets_are_murmur3_for_every_word_length(spark):
     assert (buckets["growth"], buckets["loss"]) == (320, 5_329)
 
 
+@pytest.mark.parametrize("n_buckets", [7, 10_000, 2**31 - 1])
+def test_the_bucket_expression_agrees_with_the_hashing_stage(spark, n_buckets):
+    words = spark.range(5_000).selectExpr("left(sha2(string(id), 256), 1 + id % 23) AS term")
+    both = with_term_bucket(words, n_buckets).withColumn("own", term_bucket(words.term, n_buckets))
+    assert both.where("bucket_no = own").count() == 5_000
+
+
 @pytest.mark.parametrize("n_labels", [1, 2, 4])
 def test_scores_equal_those_of_plain_python(spark, n_labels):
     chance = np.random.default_rng(n_labels)

@@ -12,6 +12,7 @@ from tonewire.operators.scoring import score
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch, Sink
 from tonewire.sources.database import ResultDatabase
+from tonewire.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def rescore(results: DataFrame, model: SentimentModel, table: BatchTable) -> Non
 
 def remove_copies(results: DataFrame, table: BatchTable) -> DataFrame:
     """Replace the table by the different ``results``; return them with their ``copies`` counted."""
-    counted = count_copies(results)
+    counted = materialize(count_copies(results))
     log.info("kept %d different results", table.replace(counted))
     return counted
 

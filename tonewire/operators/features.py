@@ -7,7 +7,7 @@ what ``HashingTF`` computes; SQL's ``hash`` differs for most word lengths.
 from collections.abc import Sequence
 
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.binding import evaluated_once
@@ -37,7 +37,7 @@ def with_term_vector(
     rows: DataFrame, text: str, stop_words: Sequence[str], n_buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Add a sparse vector that counts the text's terms by bucket. A null text has no terms."""
-    return _hashed(rows, F.coalesce(terms(text, stop_words), F.array()), n_buckets, TERM_VECTOR)
+    return with_hashed(rows, F.coalesce(terms(text, stop_words), F.array()), n_buckets)
 
 
 def with_term_bucket(
@@ -45,7 +45,7 @@ def with_term_bucket(
 ) -> DataFrame:
     """Add the bucket of each row's ``term``; null if that is null."""
     alone = F.nvl2("term", F.array("term"), F.array())
-    hashed = _hashed(rows, alone, n_buckets, "_vector")
+    hashed = with_hashed(rows, alone, n_buckets, "_vector")
     bucket = F.get(F.unwrap_udt("_vector")["indices"], 0).cast("bigint")
     return hashed.select(*rows.columns, evaluated_once(bucket).alias(name))
 
@@ -61,12 +61,18 @@ def bucket_counts(rows: DataFrame, text: str, stop_words: Sequence[str]) -> Data
 
 
 def bucket_idf(documents: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
-    """``(bucket_no, doc_freq, idf)`` of each bucket that holds a term of ``documents``."""
-    counts = bucket_counts(documents.select(text), text, stop_words)
-    frequencies = counts.groupBy("bucket_no").agg(F.count("*").alias("doc_freq"))
-    return frequencies.withColumn(
-        "idf", inverse_document_frequency(F.col("doc_freq"), row_count(documents))
-    )
+    """``(bucket_no, doc_freq, idf)`` of each bucket that holds a term of ``documents``.
+
+    Every document also counts in a null bucket, which gives their number in the same pass.
+    """
+    vectors = with_term_vector(documents.select(text), text, stop_words)
+    buckets = F.array_append(F.unwrap_udt(TERM_VECTOR)["indices"], F.lit(None).cast("int"))
+    held = vectors.select(F.explode(buckets.cast("array<bigint>")).alias("bucket_no"))
+    frequencies = held.groupBy("bucket_no").agg(F.count("*").alias("doc_freq"))
+    # The window holds one row per bucket, whatever the amount of data.
+    n_documents = F.max("doc_freq").over(Window.partitionBy(F.col("doc_freq") > 0))
+    idf = inverse_document_frequency(F.col("doc_freq"), n_documents)
+    return frequencies.withColumn("idf", idf).where(F.col("bucket_no").isNotNull())
 
 
 def tfidf_features(
@@ -80,6 +86,9 @@ def tfidf_features(
     return weighted.select(*others, "bucket_no", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
-def _hashed(rows: DataFrame, words: Column, n_buckets: int, name: str) -> DataFrame:
+def with_hashed(
+    rows: DataFrame, words: Column, n_buckets: int, name: str = TERM_VECTOR
+) -> DataFrame:
+    """Add a sparse vector that counts an array of ``words`` by bucket."""
     hashing = HashingTF(inputCol="_words", outputCol=name, numFeatures=n_buckets)
     return hashing.transform(rows.withColumn("_words", words)).drop("_words")

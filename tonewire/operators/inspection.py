@@ -2,14 +2,22 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.functions.binding import constant
+from tonewire.functions.murmur import term_bucket
 from tonewire.functions.text import term_counts, terms
 from tonewire.model import SentimentModel
-from tonewire.operators.features import TERM_VECTOR, vector_sum, with_term_bucket, with_term_vector
+from tonewire.operators.features import (
+    TERM_VECTOR,
+    vector_sum,
+    with_hashed,
+    with_term_bucket,
+    with_term_vector,
+)
 from tonewire.operators.ordering import top_per_group
-from tonewire.operators.scoring import score, with_dot_product, with_verdict
+from tonewire.operators.scoring import with_dot_product, with_verdict
 from tonewire.operators.vocabulary import term_occurrences
 
 VERDICT_CHANGES = (
@@ -49,19 +57,21 @@ def strongest_terms(rows: DataFrame, model: SentimentModel, count: int) -> DataF
 def explain(rows: DataFrame, keys: list[str], model: SentimentModel) -> DataFrame:
     """Score each headline and name the term that adds most to its sentiment, if any adds to it.
 
-    A headline's terms are reduced to the best one within the task that reads it, so one small row
-    per headline is shuffled.
+    This is a projection: a headline is tokenized once, and its best term is picked inside the row.
     """
-    counts = term_counts(terms("headline", model.stop_words))
-    held = score(rows, model).select(*keys, "sentiment", F.inline_outer(counts))
-    strengths = _positive_strengths(rows.sparkSession, model)
-    pushing = with_term_bucket(held, model.n_buckets).join(
-        strengths.withColumnRenamed("label", "sentiment"), ["sentiment", "bucket_no"], "left"
-    )
-    contribution = F.col("tf") * F.col("strength")
-    candidate = F.when(contribution > 0, F.struct((-contribution).alias("negated"), "term"))
-    best = pushing.groupBy(*keys, "sentiment").agg(F.min(candidate).alias("best"))
-    return best.select(
+    words = F.coalesce(terms("headline", model.stop_words), F.array())
+    vectors = with_hashed(rows.select(*keys, words.alias("terms")), F.col("terms"), model.n_buckets)
+    label_index = F.array_position(constant(model.labels, "array<string>"), F.col("sentiment")) - 1
+    judged = with_verdict(vectors, model).withColumn("label_index", label_index.cast("int"))
+    strengths = constant(model.strengths.clip(0).tolist(), "array<array<double>>")
+
+    def rank(count: Column) -> Column:
+        strength = strengths[F.col("label_index")][term_bucket(count["term"], model.n_buckets)]
+        return F.struct((-count["tf"] * strength).alias("negated"), count["term"].alias("term"))
+
+    ranks = F.transform(term_counts(F.col("terms")), rank)
+    best = F.array_min(F.filter(ranks, lambda candidate: candidate["negated"] < 0))
+    return judged.withColumn("best", best).select(
         *keys,
         "sentiment",
         F.col("best.term").alias("top_term"),

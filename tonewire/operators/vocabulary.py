@@ -13,9 +13,9 @@ from tonewire.sources.storage import materialize
 
 # TF-IDF values that agree to this many decimals tie, so that rounding noise decides no rank.
 _RANKING_DECIMALS = 9
-# Together these bound the text of the broadcast terms at 16 MB, whatever the corpus.
+# Together these bound the text of the broadcast terms at 22 MB, whatever the corpus.
 _COMMON_TERMS = 500_000
-_COMMON_TERM_LENGTH = 32
+_DIGEST_LENGTH = 44
 
 
 def term_occurrences(rows: DataFrame, text: str, stop_words: Sequence[str]) -> DataFrame:
@@ -51,16 +51,17 @@ def join_idf(held: DataFrame, statistics: DataFrame, max_common: int = _COMMON_T
     """The rows whose ``term`` is in a :func:`vocabulary` of any size, with its ``idf``.
 
     Fewer than ``max_common`` terms can each have more than a ``max_common``-th of all document
-    frequencies. These cover most rows and are broadcast. Only the rows of the other terms are
-    shuffled, and those terms are too rare to overload a task.
+    frequencies. These cover most rows and are all broadcast, the long ones as a digest. Only the
+    rows of the other terms are shuffled, and those terms are too rare to overload a task.
     """
-    all_frequencies = statistics.select(F.sum("doc_freq")).scalar()
-    is_frequent = F.col("doc_freq") > all_frequencies / max_common
-    is_common = is_frequent & (F.length("term") <= _COMMON_TERM_LENGTH)
-    common = F.broadcast(statistics.where(is_common).select("term", "idf"))
+    digest = F.base64(F.unhex(F.sha2("term", 256)))
+    short_form = F.when(F.length("term") < _DIGEST_LENGTH, F.col("term")).otherwise(digest)
+    is_common = F.col("doc_freq") > statistics.select(F.sum("doc_freq")).scalar() / max_common
+    common = F.broadcast(statistics.where(is_common).select(short_form.alias("_short"), "idf"))
     rare = statistics.where(~is_common).select("term", "idf")
-    rest = held.join(common, "term", "left_anti")
-    return held.join(common, "term").unionByName(rest.join(rare, "term"))
+    keyed = held.withColumn("_short", short_form)
+    rest = keyed.join(common, "_short", "left_anti")
+    return keyed.join(common, "_short").unionByName(rest.join(rare, "term")).drop("_short")
 
 
 def commonest_terms(
