@@ -13,6 +13,13 @@ def local_rows(spark: SparkSession, rows: Sequence[Mapping], schema: StructType
 
     Passed through Arrow, the rows live in the JVM, and no Python workers start to read them.
     """
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_rows(rows, schema), _struct(schema))
+
+
+def arrow_rows(rows: Sequence[Mapping], schema: StructType | str) -> pa.Table:
+    """The ``rows`` as an Arrow table."""
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(_struct(schema)))
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

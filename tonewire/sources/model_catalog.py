@@ -12,6 +12,8 @@ from tonewire.model import SentimentModel
 from tonewire.settings import DEFAULT_BUCKETS
 
 MAX_WEIGHTED_MODELS = 100_000
+# What a table of models may add about a model whose features are not the usual ones.
+FEATURE_COLUMNS = "n_buckets int, stop_words array<string>"
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,8 @@ class CatalogEntry:
     saved_at_us: int
     labels: Sequence[str]
     intercepts: Sequence[float]
+    n_buckets: int | None = None
+    stop_words: Sequence[str] | None = None
 
 
 class ModelCatalog:
@@ -29,9 +33,12 @@ class ModelCatalog:
 
     def __init__(self, models: DataFrame, weights: DataFrame, stop_words: Sequence[str]) -> None:
         self.stop_words = tuple(stop_words)
-        self._weights = weights
+        self.models = models
+        self.weights = weights
+        saved_at_us = F.unix_micros("saved_at").alias("saved_at_us")
+        features = ["n_buckets", "stop_words"] if "n_buckets" in models.columns else []
         self._entries = models.select(
-            "model_id", F.unix_micros("saved_at").alias("saved_at_us"), "class_labels", "intercepts"
+            "model_id", saved_at_us, "class_labels", "intercepts", *features
         )
 
     def newest(self, count: int) -> list[CatalogEntry]:
@@ -41,24 +48,26 @@ class ModelCatalog:
 
     def with_weights(self) -> list[CatalogEntry]:
         """The entries whose weights are still stored, oldest first."""
-        stored = self._entries.join(self._weights, "model_id", "left_semi")
+        stored = self._entries.join(self.weights, "model_id", "left_semi")
         rows = collect_at_most(stored, MAX_WEIGHTED_MODELS, "models with weights")
         entries = (CatalogEntry(*row) for row in rows)
         return sorted(entries, key=lambda entry: (entry.saved_at_us, entry.model_id))
 
     def load(self, entry: CatalogEntry) -> SentimentModel:
-        """The entry's model. Buckets without stored weights count for nothing."""
-        stored = self._weights.where(
-            (F.col("model_id") == entry.model_id)
-            & F.col("bucket_no").between(0, DEFAULT_BUCKETS - 1)
-        ).select("bucket_no", "idf", "coefficients")
-        idf = np.zeros(DEFAULT_BUCKETS)
-        coefficients = np.zeros((len(entry.labels), DEFAULT_BUCKETS))
-        for bucket, bucket_idf, by_label in collect_at_most(stored, DEFAULT_BUCKETS, "buckets"):
+        """The entry's model. Absent buckets count for nothing; one out of range is an error."""
+        n_buckets = entry.n_buckets or DEFAULT_BUCKETS
+        stored = self.weights.where(F.col("model_id") == entry.model_id)
+        weights = stored.select("bucket_no", "idf", "coefficients")
+        idf = np.zeros(n_buckets)
+        coefficients = np.zeros((len(entry.labels), n_buckets))
+        for bucket, bucket_idf, by_label in collect_at_most(weights, n_buckets, "buckets"):
+            if not 0 <= bucket < n_buckets:
+                raise ValueError(f"model {entry.model_id} has bucket {bucket} of only {n_buckets}")
             idf[bucket] = bucket_idf
             coefficients[:, bucket] = by_label
+        stop_words = self.stop_words if entry.stop_words is None else tuple(entry.stop_words)
         return SentimentModel(
-            tuple(entry.labels), np.array(entry.intercepts), idf, coefficients, self.stop_words
+            tuple(entry.labels), np.array(entry.intercepts), idf, coefficients, stop_words
         )
 
     def load_newest(self) -> SentimentModel:

@@ -1,43 +1,139 @@
 """The place where training saves the serving model and the scorer loads it."""
 
 import logging
+from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tonewire.functions.binding import constant
 from tonewire.ml_pipeline import from_ml_pipeline
 from tonewire.model import SentimentModel
+from tonewire.schemas import MODEL_WEIGHTS, SAVED_MODELS
+from tonewire.sources.local_rows import arrow_rows, local_rows
+from tonewire.sources.model_catalog import FEATURE_COLUMNS, ModelCatalog
 from tonewire.sources.storage import Draft, Folder, Versions
 
 log = logging.getLogger(__name__)
 
 _MODEL_FILE = "model.json"
+# Holds the id of the version's model, and the greatest id given so far.
+_IDS_FILE = "ids"
 _PIPELINE_STAGES = "stages"
+_CATALOG_SCHEMAS = {
+    "saved_models": f"{SAVED_MODELS}, {FEATURE_COLUMNS}",
+    "model_weights": MODEL_WEIGHTS,
+}
 
 
 class ModelStore:
     """A folder of model versions, of which the newest serves.
 
-    A version appears in one rename, so a stop while saving leaves the earlier model loadable.
+    A version holds a model and its rows of the :meth:`catalog`. It appears in one rename, so a
+    reader never sees half of it, and a stop while saving leaves the earlier model serving.
     """
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self._versions = Versions(folder)
+        self._loaded: dict[str, tuple[int, SentimentModel]] = {}
 
     def save(self, model: SentimentModel) -> None:
-        """Make ``model`` the serving model."""
-        if not model.labels:
-            raise ValueError("a model fitted on no rows cannot serve")
+        """Make ``model`` the serving model, under the next free id."""
+        self._save(model, Draft(self.folder))
+
+    def save_pipeline(self, pipeline: PipelineModel) -> Folder:
+        """Make a Spark ML pipeline the serving model, and return where other tools can load it."""
         draft = Draft(self.folder)
-        draft.write_text(_MODEL_FILE, model.to_json())
-        draft.publish(self._versions.next())
-        log.info("saved a model with labels %s to %s", model.labels, draft.path)
+        pipeline.save((draft / "pipeline").path)
+        self._save(from_ml_pipeline(pipeline), draft)
+        return draft / "pipeline"
+
+    def adopt(self, catalog: ModelCatalog) -> None:
+        """Start an empty store with a copy of a ``catalog``, whose newest model serves."""
+        if self._versions.numbers():
+            raise FileExistsError(f"{self.folder.path} holds models already")
+        model, (newest,) = catalog.load_newest(), catalog.newest(1)
+        draft = Draft(self.folder)
+        models = catalog.models
+        if "stop_words" not in models.columns:
+            models = models.withColumn("stop_words", constant(catalog.stop_words, "array<string>"))
+        for name, table in zip(_CATALOG_SCHEMAS, (models, catalog.weights)):
+            table.write.parquet((draft / name).path)
+        (last_id,) = catalog.models.agg(F.max("model_id")).first()
+        self._publish(draft, model, newest.model_id, last_id)
 
     def load(self) -> SentimentModel:
         """The serving model. The folder may also be that of a saved Spark ML pipeline."""
+        return self.serving()[1]
+
+    def serving(self) -> tuple[int, SentimentModel]:
+        """The id of the serving model, and the model, which is read again only if it changed."""
         current = self._versions.current()
-        if current.exists():
-            return SentimentModel.from_json(current.read_text(_MODEL_FILE))
-        if (self.folder / _PIPELINE_STAGES).exists():
-            return from_ml_pipeline(PipelineModel.load(self.folder.path))
-        raise FileNotFoundError(f"no model has been saved in {self.folder.path}")
+        source = current if current.exists() else self.folder
+        if source.path not in self._loaded:
+            self._loaded = {source.path: (self._ids(source)[0], _read_model(source))}
+        return self._loaded[source.path]
+
+    def catalog(self) -> ModelCatalog:
+        """All models saved or adopted so far, as ``saved_models`` and ``model_weights``."""
+        return ModelCatalog(*map(self._catalog_table, _CATALOG_SCHEMAS), self.load().stop_words)
+
+    def _save(self, model: SentimentModel, draft: Draft) -> None:
+        if not model.labels:
+            raise ValueError("a model fitted on no rows cannot serve")
+        model_id = self._ids(self._versions.current())[1] + 1
+        for (name, schema), rows in zip(_CATALOG_SCHEMAS.items(), _catalog_rows(model_id, model)):
+            file = pa.BufferOutputStream()
+            pq.write_table(arrow_rows(rows, schema), file)
+            (draft / name).write_bytes("rows.parquet", file.getvalue().to_pybytes())
+        self._publish(draft, model, model_id, model_id)
+
+    def _publish(self, draft: Draft, model: SentimentModel, model_id: int, last_id: int) -> None:
+        draft.write_text(_MODEL_FILE, model.to_json())
+        draft.write_text(_IDS_FILE, f"{model_id} {last_id}")
+        draft.publish(self._versions.next())
+        log.info("saved model %d with %d labels to %s", model_id, len(model.labels), draft.path)
+
+    def _ids(self, version: Folder) -> list[int]:
+        text = version.read_text(_IDS_FILE) if (version / _IDS_FILE).exists() else "0 0"
+        return [int(number) for number in text.split()]
+
+    def _catalog_table(self, name: str) -> DataFrame:
+        spark, schema = self.folder.spark, _CATALOG_SCHEMAS[name]
+        parts = (self._versions[number] / name for number in self._versions.numbers())
+        paths = [part.path for part in parts if part.exists()]
+        return spark.read.schema(schema).parquet(*paths) if paths else local_rows(spark, [], schema)
+
+
+def _read_model(folder: Folder) -> SentimentModel:
+    if (folder / _MODEL_FILE).exists():
+        return SentimentModel.from_json(folder.read_text(_MODEL_FILE))
+    if (folder / _PIPELINE_STAGES).exists():
+        return from_ml_pipeline(PipelineModel.load(folder.path))
+    raise FileNotFoundError(f"no model has been saved in {folder.path}")
+
+
+def _catalog_rows(model_id: int, model: SentimentModel) -> tuple[list[dict], list[dict]]:
+    entry = {
+        "model_id": model_id,
+        "saved_at": datetime.now(UTC),
+        "class_labels": model.labels,
+        "intercepts": model.intercepts,
+        "n_buckets": model.n_buckets,
+        "stop_words": model.stop_words,
+    }
+    weights = [
+        {
+            "model_id": model_id,
+            "bucket_no": bucket,
+            "idf": model.idf[bucket],
+            "coefficients": model.coefficients[:, bucket],
+        }
+        for bucket in np.flatnonzero(model.idf)
+    ]
+    return [entry], weights

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewire.session import session_setting
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders that this process has written and published. It removes no others.
+_published: set[str] = set()
 
 
 class Folder:
@@ -59,10 +61,13 @@ class Folder:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, data: bytes) -> None:
         """Write a new small file into the folder."""
         stream = self._files.create((self / name)._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()
 
@@ -73,12 +78,19 @@ class Folder:
         finally:
             stream.close()
 
+    def remove_if_made_here(self) -> None:
+        """Remove a :class:`Draft` that this process published, or a folder directly inside one.
 
-class Draft(Folder):
-    """A new folder that readers do not see until it is published.
+        Anything else stays, since only its owner can know that nobody needs it any more.
+        """
+        uri = self.uri
+        if uri in _published or uri.rpartition("/")[0] in _published:
+            self._files.delete(self._location, True)
+            _published.discard(uri)
 
-    It is the only kind of folder that can be removed, so a job never removes what it did not make.
-    """
+
+class Draft(Folder):
+    """A new folder that readers do not see until it is published."""
 
     def __init__(self, parent: Folder) -> None:
         super().__init__(parent.spark, f"{parent.path}/_draft-{uuid.uuid4().hex}")
@@ -87,9 +99,10 @@ class Draft(Folder):
         """Make the draft appear as ``target``, which must not exist."""
         self.move_to(target)
         self.path, self._location = target.path, target._location
+        _published.add(target.uri)
 
     def discard(self) -> None:
-        """Remove the draft, published or not."""
+        """Remove a draft that is not to be published."""
         self._files.delete(self._location, True)
 
 
