@@ -13,7 +13,9 @@ from tonewire.sources.storage import Draft, Folder
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _SINCE = "full", "changes", "since"
+# A part is rewritten only together with newer parts of at least this share of its size.
+_RIVALLING_SHARE = 0.5
 
 
 def newest_per(*keys: str) -> Combine:
@@ -27,7 +29,7 @@ def newest_per(*keys: str) -> Combine:
 
 
 class _Part(NamedTuple):
-    """The folder that one batch wrote: the whole table, or the changes since the one before."""
+    """The folder that one batch wrote: the whole table, its own changes, or all since a batch."""
 
     number: int
     kind: str
@@ -37,13 +39,21 @@ class _Part(NamedTuple):
     def name(self) -> str:
         return f"{self.number:012d}.{self.kind}.{self.writer}"
 
+    @property
+    def first(self) -> int:
+        """The first batch that the part stands for."""
+        if self.kind == _FULL:
+            return 0
+        return self.number if self.kind == _CHANGES else int(self.kind.removeprefix(_SINCE))
+
 
 class MergeTable:
     """A table with one writer, who merges numbered batches into it, each exactly once.
 
     A batch writes only the rows it changes. ``combine`` reduces stored rows and changes, which
-    carry their ``batch_no``, to the table's content; it is applied on reading. After
-    ``max_pending`` batches the content is written out in full, so raise that for a large table.
+    carry their ``batch_no``, to the table's content; it is applied on reading. Once there are
+    ``max_pending`` parts, the newest are combined into one. That reaches an older part only when
+    the newer ones rival it in size, so small batches never rewrite a large table.
     """
 
     def __init__(
@@ -54,13 +64,12 @@ class MergeTable:
         self._stored_schema = f"{schema}, batch_no bigint"
         self._combine = combine or (lambda rows: rows)
         self._max_pending = max_pending
-        self._own_parts: dict[int, Draft] = {}
 
     def read(self) -> DataFrame:
         """The table's content now."""
         parts = self._live_parts()
         rows = self._stored(parts)
-        pending = any(part.kind == _CHANGES for part in parts)
+        pending = any(part.kind != _FULL for part in parts)
         return (self._combine(rows) if pending else rows).select(*self._columns)
 
     def has(self, batch: Batch) -> bool:
@@ -76,45 +85,52 @@ class MergeTable:
     def merge(self, rows: DataFrame, batch: Batch) -> int | None:
         """Merge ``rows`` in and count the rows written; None if the batch was merged before."""
         parts = self._live_parts()
-        if sum(part.kind == _CHANGES for part in parts) < self._max_pending:
+        if len(parts) < self._max_pending:
             return self._write(rows, batch, _CHANGES)
-        merged = self._combine(self._numbered(rows, batch).unionByName(self._stored(parts)))
-        return self.replace(merged, batch)
+        absorbed, size = [], 0
+        for part in reversed(parts):
+            own_size = (self.folder / part.name).size()
+            if absorbed and self._max_pending and size < own_size * _RIVALLING_SHARE:
+                break
+            absorbed.append(part)
+            size += own_size
+        merged = self._combine(self._numbered(rows, batch).unionByName(self._stored(absorbed)))
+        is_full = len(absorbed) == len(parts)
+        return self._write(merged, batch, _FULL if is_full else f"{_SINCE}{absorbed[-1].first}")
 
     def replace(self, rows: DataFrame, batch: Batch) -> int | None:
         """Make ``rows`` the whole content and count them; None if the batch was taken before."""
-        superseded = self._live_parts()
-        written = self._write(rows, batch, _FULL)
-        if superseded and written is not None:
-            # What was superseded just now stays, since a reader may still be using it.
-            for number in [n for n in self._own_parts if n < superseded[0].number]:
-                self._own_parts.pop(number).discard()
-        return written
+        return self._write(rows, batch, _FULL)
+
+    def replaced(self) -> list[Folder]:
+        """The parts that later ones stand for. A process removes only those that it wrote."""
+        parts = self._parts()
+        live = _live(parts)
+        return [self.folder / part.name for part in parts if part not in live]
 
     def _write(self, rows: DataFrame, batch: Batch, kind: str) -> int | None:
         if self.has(batch):
             return None
+        if kind != _CHANGES:
+            # What this part replaces stays until the next time, since a reader may be using it.
+            for folder in self.replaced():
+                folder.remove_if_made_here()
         draft = Draft(self.folder)
         written = write_counted(
             self._numbered(rows, batch), lambda counted: counted.write.parquet(draft.path)
         )
         draft.publish(self.folder / _Part(batch.number, kind, batch.writer).name)
-        self._own_parts[batch.number] = draft
         return written
 
     def _numbered(self, rows: DataFrame, batch: Batch) -> DataFrame:
         return rows.select(*self._columns, F.lit(batch.number).cast("bigint").alias("batch_no"))
 
+    def _parts(self) -> list[_Part]:
+        names = (name.split(".", 2) for name in self.folder.names() if name[0].isdigit())
+        return [_Part(int(number), kind, writer) for number, kind, writer in names]
+
     def _live_parts(self) -> list[_Part]:
-        """The last full part and the changes after it, in order."""
-        parts: list[_Part] = []
-        for name in self.folder.names():
-            if name[0].isdigit():
-                number, kind, writer = name.split(".", 2)
-                if kind == _FULL:
-                    parts.clear()
-                parts.append(_Part(int(number), kind, writer))
-        return parts
+        return _live(self._parts())
 
     def _stored(self, parts: list[_Part]) -> DataFrame:
         spark = self.folder.spark
@@ -122,3 +138,11 @@ class MergeTable:
             return local_rows(spark, [], self._stored_schema)
         paths = [f"{self.folder.path}/{part.name}" for part in parts]
         return spark.read.schema(self._stored_schema).parquet(*paths)
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    """Those of the ordered ``parts`` that no later one stands for."""
+    live: list[_Part] = []
+    for part in parts:
+        live = [*(earlier for earlier in live if earlier.number < part.first), part]
+    return live
