@@ -2,12 +2,13 @@
 
 ``dropDuplicates`` keeps an arbitrary one of the copies in a batch. Here an aggregation picks the
 earliest, which also merges the copies of a frequent key before the shuffle. In update mode it emits
-every group that a batch touched; a group is new if all its rows carry that batch's start time.
+every group that a batch touched; a group is new if all its rows carry that batch's tag.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.operators.delivery import STORY
@@ -24,11 +25,11 @@ def first_occurrences(stream: DataFrame, keys: Sequence[str], order: Sequence[st
     """Each key once, ever: its first row by ``order`` in the first batch that holds it."""
     others = [name for name in stream.columns if name not in (*keys, *order)]
     groups = (
-        stream.withColumn("batch_time", F.current_timestamp())
+        stream.withColumn("tag", _batch_tag())
         .groupBy(*keys)
         .agg(
             F.min(F.struct(*order, *others)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            (F.min("tag") == F.max("tag")).alias("is_new"),
         )
     )
     return groups.where("is_new").select(*keys, "first.*")
@@ -46,22 +47,20 @@ def without_resends(
     Messages must come in the order of ``appended_at``; where partitions of the log may lag behind
     one another, ``max_disorder`` must cover the lag.
     """
-    window = F.make_dt_interval(secs=F.lit(window_s))
-    pairs = news.withWatermark("appended_at", max_disorder).withColumns(
-        {
-            "pair": F.window("appended_at", f"{2 * window_s} seconds", f"{window_s} seconds"),
-            "batch_time": F.current_timestamp(),
-        }
-    )
+    window, tag = F.make_dt_interval(secs=F.lit(window_s)), _batch_tag()
+    pair = F.window("appended_at", f"{2 * window_s} seconds", f"{window_s} seconds")
+    pairs = news.withWatermark("appended_at", max_disorder).withColumns({"pair": pair, "tag": tag})
     in_second = F.col("appended_at") >= F.col("pair.start") + window
     groups = pairs.groupBy("pair", *STORY).agg(
         F.max(F.when(~in_second, F.col("appended_at"))).alias("previous_at"),
         F.min(F.when(in_second, F.struct(*_LOG_ORDER))).alias("first"),
-        (F.min(F.when(in_second, F.col("batch_time"))) == F.max("batch_time")).alias("is_new"),
+        F.min(F.when(in_second, F.col("tag"))).alias("least_tag"),
+        F.max(F.when(in_second, F.col("tag"))).alias("greatest_tag"),
     )
+    is_new = (F.col("least_tag") == tag) & (F.col("greatest_tag") == tag)
     previous_at = F.col("previous_at")
     is_original = previous_at.isNull() | (F.col("first.appended_at") > previous_at + window)
-    return groups.where(F.col("is_new") & is_original).select("first.*", *STORY)
+    return groups.where(is_new & is_original).select("first.*", *STORY)
 
 
 def resend_filter_job(
@@ -70,3 +69,12 @@ def resend_filter_job(
     """Append the valid messages to ``kept``, decoded, except those resent within an hour."""
     originals = without_resends(valid_news(messages), max_disorder=max_disorder)
     return StreamJob("resends", originals, kept.append, stateful=True)
+
+
+def _batch_tag() -> Column:
+    """A number that is the same within a batch and differs from that of every other batch.
+
+    It is a hash of a random name for this run and the batch's timestamp, Spark's only value per
+    batch. Tags are only tested for equality, so it does not matter if a clock is wrong or set back.
+    """
+    return F.xxhash64(F.lit(uuid.uuid4().hex), F.current_timestamp())
