@@ -3,6 +3,7 @@
 import csv
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from tests import brute_force
 from tests.comparison import rows_of, values_of
@@ -85,7 +86,9 @@ def test_from_csv_files_and_a_feed_to_the_dashboard(
     assert "synthetic" in capsys.readouterr().out
 
 
-def test_other_ways_to_train_follow_the_settings_file(deployment, tmp_path, folder, monkeypatch):
+def test_other_ways_to_train_follow_the_settings_file(
+    deployment, tmp_path, folder, monkeypatch, capsys
+):
     settings = tmp_path / "settings.toml"
     settings.write_text("[training]\nmax_iterations = 5\nn_buckets = 512\n")
     # The command sets this variable; setting it here first has it removed after the test.
@@ -100,6 +103,10 @@ def test_other_ways_to_train_follow_the_settings_file(deployment, tmp_path, fold
     assert store.load().n_buckets in (1_000, 10_000)
     run(f"--settings {settings} train-pipeline {tmp_path / 'pipeline'}")
     assert ModelStore(folder / "pipeline").load().n_buckets == 512
+    monkeypatch.setenv("TONEWIRE_TRAINING_N_BUCKETS", "64")
+    run(f"--settings {settings} train-pipeline {tmp_path / 'pipeline'}")
+    assert ModelStore(folder / "pipeline").load().n_buckets == 64
+    assert PipelineModel.load(capsys.readouterr().out.split()[-1]).stages[-1].numFeatures == 64
 
 
 def test_results_can_go_to_a_database(deployment, monkeypatch, capsys):
@@ -131,6 +138,36 @@ def test_repairing_the_result_table(deployment, folder):
     assert deployment.message_log().read().count() == 4 + 2
 
 
+def test_a_scorer_can_join_late_and_judge_by_the_model_of_the_time(deployment, capsys):
+    deployment.model_store().save(MODEL)
+    publish(deployment, "before the scorer", news("Old loss"))
+    run("score --once --latest")
+    publish(deployment, "first model", news("Loss"))
+    deployment.model_store().save(brute_force.model_of_words({"neutral": 0}, {"loss": [1]}))
+    run("score --once --by-log-time")
+    publish(deployment, "second model", news("Loss"))
+    run("score --once --by-log-time", "compact", "list-replaced")
+
+    results = deployment.results().read()
+    assert rows_of(results, "headline", "sentiment") == [("Loss", "negative"), ("Loss", "neutral")]
+    assert len(results.inputFiles()) == 1 and capsys.readouterr().out == ""
+
+
+def test_a_load_test_leaves_the_live_tables_alone(deployment, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("TONEWIRE_BATCH_INTERVAL_S", "0.1")
+    write_examples(tmp_path / "csv")
+    deployment.model_store().save(MODEL)
+    run("load-test")
+    assert "| 120|   120|" in capsys.readouterr().out
+    assert deployment.message_log().read().isEmpty() and deployment.results().read().isEmpty()
+
+
+def test_a_cluster_refuses_a_relative_folder_on_the_local_disk(spark, monkeypatch):
+    monkeypatch.setattr("tonewire.deployment.runs_in_one_process", lambda _: False)
+    with pytest.raises(ValueError, match="data/model is on this machine only"):
+        Deployment(spark, Settings()).model_store()
+
+
 def test_side_tables_of_the_feed_and_the_log(deployment, tmp_path, folder):
     for headline in ("Loss", "Corrected: profit"):
         (tmp_path / "feed.json").write_text(body(item(1, headline)))

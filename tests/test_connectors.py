@@ -13,12 +13,13 @@ from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparison import rows_of
+from tests.comparison import rows_of, values_of
 from tests.odd_tables import TEXTS
 from tests.rows import Inbox, at, frame, ms, news
-from tonewire.operators import dashboard
+from tonewire.jobs.dashboard import last_hour, read_panels, refresh_panels
 from tonewire.plans.result_table import append_results_database
 from tonewire.schemas import FEED_POLLS, MESSAGES, RESULTS
 from tonewire.settings import DatabaseSettings, FeedSettings, KafkaSettings
@@ -26,6 +27,8 @@ from tonewire.sources import feed_polls, message_log
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch
 from tonewire.sources.database import ResultDatabase, without_nul_characters
+from tonewire.sources.storage import shared_folder
+from tonewire.streaming.drills import CrashDrill
 from tonewire.streaming.scorer import scoring_job
 
 RESULT = ("Loss", "negative", 0.5, 0, "Wire")
@@ -93,13 +96,67 @@ def test_only_nul_characters_are_replaced(spark):
     assert cleaned == [("Lo\ufffdss\t\\0", "\ufffd")]
 
 
-def test_the_scorer_fills_the_table_that_the_dashboard_reads(spark, database, tmp_path, catch_up):
+def test_the_panels_show_each_scored_message_once_despite_a_crash(
+    spark, database, tmp_path, catch_up
+):
     model = brute_force.model_of_words({"positive": 0, "negative": 0}, {"loss": [0, 1]})
     log = Inbox(spark, tmp_path / "log", MESSAGES)
-    values = [news("Loss"), news("Profit", ms(60), None), news("No time", None), None]
-    log.deliver(*((0, n, at(n), value) for n, value in enumerate(values)))
-    scoring_job(log.stream, model, database).run(catch_up)
-    assert rows_of(dashboard.timeline(database.read())) == [(at(0), 0, 1, 0), (at(60), 1, 0, 0)]
+    drill = CrashDrill(scoring_job(log.stream, model, database), batch_number=1)
+    for values in (
+        [news("Loss"), news("No time", None), None],
+        [news("Loss"), news("Profit ", ms(60), None), news("Loss, loss", ms(-0.001))],
+    ):
+        log.deliver(*((0, n, at(n), value) for n, value in enumerate(values)))
+        drill.run(catch_up)
+
+    no_counts, no_headline = (None,) * 3, (None,) * 4
+    assert drill.crashed
+    assert rows_of(read_panels(database)) == [
+        ("distribution", 1, None, 1, 3, 0, *no_headline),
+        ("latest", 1, at(60), *no_counts, "unknown", "Profit ", "positive", 0.5),
+        ("latest", 2, at(0), *no_counts, "Wire", "Loss", "negative", 0.731),
+        ("latest", 3, at(0), *no_counts, "Wire", "Loss", "negative", 0.731),
+        ("latest", 4, at(-0.001), *no_counts, "Wire", "Loss, loss", "negative", 0.881),
+        ("per_minute", 1, at(-60), 0, 1, 0, *no_headline),
+        ("per_minute", 2, at(0), 0, 2, 0, *no_headline),
+        ("per_minute", 3, at(60), 1, 0, 0, *no_headline),
+    ]
+
+
+def test_the_table_has_a_default_source_and_a_descending_index(spark, settings, database):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(settings.url)
+    statement = connection.createStatement()
+    statement.execute("DROP INDEX sentiment_results_by_time")
+    database.create_if_missing()
+    statement.execute("INSERT INTO sentiment_results VALUES ('Loss', 'negative', 0.5, 0, DEFAULT)")
+    index = connection.getMetaData().getIndexInfo(None, None, "SENTIMENT_RESULTS", False, True)
+    assert index.next()
+    assert (index.getString("COLUMN_NAME"), index.getString("ASC_OR_DESC")) == ("ingestedAt", "D")
+    connection.close()
+    assert rows_of(database.read(), "source") == [("unknown",)]
+
+
+def test_connections_read_equal_shares_of_a_range_despite_stray_times(spark, settings):
+    database = ResultDatabase(spark, replace(settings, rows_per_insert=5, exactly_once=False))
+    database.create_if_missing()
+    times = [-(2**63), 0, *(ms(n) for n in range(27)), 2**63 - 1]
+    database.append(frame(spark, RESULTS, [("", "", 0.5, n, "") for n in times]), Batch("job"))
+    tasks = database.read().groupBy(F.spark_partition_id()).count()
+    assert values_of(tasks, "count") == [10, 10, 10]
+    assert values_of(database.between(0, ms(20)), "ingested_at") == times[1:22]
+    assert database.newest_ms() == times[-1]
+
+
+def test_a_watching_dashboard_sees_rows_as_they_are_appended(spark, database):
+    seen, scratch = [], shared_folder(spark).names()
+
+    def deliver(panels):
+        seen.append(panels.where("panel = 'distribution'").first().negative)
+        database.append(frame(spark, RESULTS, [RESULT]), Batch("job", len(seen)))
+
+    refresh_panels(database, last_hour, deliver, interval_s=0, refreshes=3)
+    assert seen == [0, 1, 2]
+    assert shared_folder(spark).names() == scratch
 
 
 def test_the_environment_names_the_database(spark, odd_dir, settings, monkeypatch):
@@ -108,6 +165,8 @@ def test_the_environment_names_the_database(spark, odd_dir, settings, monkeypatc
     summary = append_results_database(spark, odd_dir).collect()
     stored = ResultDatabase(spark, replace(settings, table="verdicts")).read()
     assert stored.count() == sum(row.n_rows for row in summary) > 0
+    with pytest.raises(ValueError, match="verdicts has rows already"):
+        append_results_database(spark, odd_dir)
 
 
 def test_a_topic_is_followed_from_its_end_and_may_lose_data(spark):

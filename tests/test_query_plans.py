@@ -9,12 +9,14 @@ from pyspark import SparkContext
 
 from tests.rows import arrow_table
 from tonewire.operators import dashboard, feed, labelled
+from tonewire.operators.delivery import count_copies
 from tonewire.operators.messages import valid_news
 from tonewire.operators.scoring import score
 from tonewire.plans.inputs import newest_model
 from tonewire.plans.registry import named_queries
 from tonewire.schemas import DOCUMENTS
 from tonewire.sources.tables import read_table, read_text_table
+from tonewire.streaming.scorer import Tenure, score_by_tenure
 
 
 @pytest.fixture
@@ -38,6 +40,33 @@ def test_scoring_parses_once_and_needs_no_shuffle_join_or_python(spark, odd_dir,
     assert not re.search("Exchange|Join|Python", " ".join(operators(plan)))
 
 
+def test_explaining_tokenizes_once_and_picks_the_term_inside_the_row(spark, odd_dir, plan_of):
+    plan = plan_of(named_queries()["explain_predictions"](spark, odd_dir))
+    assert plan.count("regexp_extract_all(") == plan.count("array_min(") == 1
+    assert not re.search("Exchange|Join|Sort|Python", " ".join(operators(plan)))
+
+
+def test_several_models_share_one_pass_over_the_messages(spark, odd_dir, plan_of):
+    tenures = [Tenure(n, newest_model(spark, odd_dir), 10 * n, 10 * n + 9) for n in range(3)]
+    plan = plan_of(score_by_tenure(read_table(spark, odd_dir, "news_topic"), tenures))
+    assert plan.count("from_json(") == plan.count("regexp_extract_all(") == 1
+    assert not re.search("Exchange|Union", " ".join(operators(plan)))
+
+
+def test_copies_are_counted_once_and_before_the_shuffle(spark, odd_dir, plan_of):
+    steps = operators(plan_of(count_copies(read_table(spark, odd_dir, "sentiment_results"))))
+    assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
+    returned = named_queries()["remove_retried_results"](spark, odd_dir)
+    assert "Exchange" not in operators(plan_of(returned))
+
+
+def test_a_frequent_term_is_broadcast_however_long_it_is(spark, odd_dir, plan_of):
+    plan = plan_of(named_queries()["top_document_terms"](spark, odd_dir))
+    choices = re.findall(r"^Condition.*doc_freq.*", plan, re.MULTILINE)
+    assert choices and not any(re.search(r"AND \(length\(term", choice) for choice in choices)
+    assert "BroadcastHashJoin" in operators(plan) and "sha2(" in plan
+
+
 def test_polls_and_csv_lines_are_not_parsed_again_for_each_filter(spark, odd_dir, plan_of):
     sightings = feed.sightings(feed.decode_polls(read_table(spark, odd_dir, "feed_polls")))
     examples = labelled.csv_examples(read_table(spark, odd_dir, "training_csv"))
@@ -79,10 +108,8 @@ def test_the_newest_results_are_cut_down_before_any_shuffle(spark, odd_dir, plan
     "name",
     [
         "reconcile_topic_with_results",
-        "remove_retried_results",
         "top_terms_by_sentiment",
         "model_top_terms",
-        "explain_predictions",
         "live_versus_replay",
         "rolling_net_sentiment",
         "one_vs_rest_auc",

@@ -2,6 +2,7 @@
 
 import logging
 import random
+import re
 from dataclasses import replace
 from itertools import batched
 
@@ -16,7 +17,7 @@ from tonewire.operators import dashboard
 from tonewire.operators.messages import published_news
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch
-from tonewire.sources.message_log import FolderLog
+from tonewire.sources.message_log import FolderLog, from_latest
 from tonewire.sources.model_catalog import ModelCatalog
 from tonewire.streaming import dedup, ingest, scorer
 from tonewire.streaming.closed_minutes import MinuteCounter
@@ -88,6 +89,15 @@ def test_messages_that_expire_unread_are_skipped(spark, folder, tmp_path, catch_
     assert values_of(read.read(), "value") == [b"lasting"]
 
 
+def test_a_reader_that_joins_at_the_end_skips_nothing_after_a_restart(spark, folder, catch_up):
+    log, read = FolderLog(folder / "log"), BatchTable(folder / "read", "value binary")
+    for producer in ("before", "while stopped", "later"):
+        log.append(frame(spark, "value binary", [(producer.encode(),)]), Batch(producer))
+        messages = from_latest(log.stream(), log.read(), folder / "start")
+        StreamJob("reader", messages, read.append).run(catch_up)
+    assert values_of(read.read(), "value") == [b"later", b"while stopped"]
+
+
 def test_a_model_saved_while_the_scorer_runs_takes_over(spark, log, folder, catch_up):
     saved = []
 
@@ -157,6 +167,23 @@ def test_resends_are_dropped_wherever_the_batches_end(log, folder, catch_up):
     assert values_of(kept.read(), "msg_offset") == expected
 
 
+def test_an_original_is_kept_although_the_clock_was_set_back(log, folder, tmp_path, catch_up):
+    kept = BatchTable(folder / "kept", schemas.NEWS)
+    job = dedup.resend_filter_job(log.stream, kept)
+    log.deliver((0, 0, at(0), news("Loss")))
+    job.run(catch_up)
+    log.deliver((0, 1, at(HOUR + 1), news("Loss")))
+    with pytest.raises(StreamingQueryException):
+        replace(job, write=lambda rows, batch: 1 // 0).run(catch_up)
+    # The failed batch is repeated with the time that its checkpoint notes, here made up as 1970.
+    offsets = tmp_path / "checkpoints" / "resends" / "offsets"
+    noted = (offsets / "1").read_text()
+    (offsets / "1").write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1', noted))
+    (offsets / ".1.crc").unlink()
+    job.run(catch_up)
+    assert values_of(kept.read(), "msg_offset") == [0, 1]
+
+
 def test_the_resend_filter_forgets_old_messages(log, folder, catch_up):
     job = dedup.resend_filter_job(log.stream, BatchTable(folder / "kept", schemas.NEWS))
     remembered = []
@@ -238,7 +265,7 @@ def test_playback_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
         batches.append(values_of(messages, "msg_offset"))
         return len(batches[-1])
 
-    playback.run(StreamJob("recorder", playback.stream, record))
+    assert playback.run(StreamJob("recorder", playback.stream, record)) == 3
     offsets = [offset for batch in batches for offset in batch]
-    assert len(batches) >= 3
+    assert len(batches) == 3
     assert (offsets if order_by else sorted(offsets)) == list(range(70))

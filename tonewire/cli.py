@@ -51,27 +51,35 @@ def build_parser() -> ArgumentParser:
     add(commands.train)
     add(commands.tune)
     add(commands.retrain).add_argument("test_csv", help="labelled CSV files to test on")
-    add(commands.train_pipeline).add_argument("output", help="a new folder for the pipeline")
-
-    for stream in (
-        commands.poll,
-        commands.ingest,
-        commands.track_articles,
-        commands.score,
-        commands.drop_resends,
-        commands.close_minutes,
-        commands.panels,
-    ):
-        add(stream).add_argument("--once", action="store_true", help="catch up, then stop")
+    add(commands.train_pipeline).add_argument("output", help="a folder for its versions")
+
+    def add_stream(command: Callable) -> ArgumentParser:
+        return _with_flags(add(command), once="catch up, then stop")
+
+    for stream in (commands.poll, commands.ingest, commands.track_articles):
+        add_stream(stream)
+    _with_flags(
+        add_stream(commands.score),
+        latest="on the first run, skip what a folder log holds already",
+        by_log_time="use the model that served when each message was logged",
+    )
+    for stream in (commands.drop_resends, commands.close_minutes, commands.panels):
+        add_stream(stream)
     add(commands.replay).add_argument("--cycles", type=int, help="stop after so many loops")
+    add(commands.load_test)
 
     add(commands.show_panels)
-    for ranged in map(add, (commands.dashboard, commands.republish)):
+    dashboard = _with_flags(
+        add(commands.dashboard), all_time="show the whole history", watch="refresh until stopped"
+    )
+    for ranged in (dashboard, add(commands.republish)):
         ranged.add_argument("--since-ms", type=int, help="the first epoch millisecond to include")
         ranged.add_argument("--until-ms", type=int, help="the first epoch millisecond to leave out")
 
     for repair in (commands.backfill, commands.rescore, commands.remove_copies):
         add(repair)
+    add(commands.compact)
+    add(commands.list_replaced)
     add(commands.export_days).add_argument("output", help="a new folder for the days")
 
     query = add(commands.query)
@@ -82,5 +90,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _with_flags(parser: ArgumentParser, **helps: str) -> ArgumentParser:
+    for name, text in helps.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=text)
+    return parser
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]

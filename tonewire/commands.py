@@ -3,10 +3,15 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from tonewire.deployment import Deployment
+from tonewire.functions.sentiment import SENTIMENTS
 from tonewire.jobs import models
 from tonewire.jobs import results as upkeep
 from tonewire.jobs.articles import article_table, merge_polls
+from tonewire.jobs.dashboard import ALL_TIME, last_hour, refresh_panels
+from tonewire.jobs.load_test import run_load_test
 from tonewire.ml_pipeline import english_stop_words, fit_pipeline
 from tonewire.operators import dashboard as charts
 from tonewire.operators.labelled import check_csv_files, csv_sentences, header_layout
@@ -14,14 +19,17 @@ from tonewire.plans.registry import named_queries
 from tonewire.schemas import NEWS, REJECTED_MESSAGES
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.feed_polls import poll_feed
+from tonewire.sources.message_log import FolderLog, from_latest
+from tonewire.sources.model_store import ModelStore
 from tonewire.sources.partitioned import write_days
+from tonewire.sources.storage import Folder, scratch_folder
 from tonewire.streaming.closed_minutes import MinuteCounter
 from tonewire.streaming.dedup import resend_filter_job
 from tonewire.streaming.ingest import NEW_ARTICLES, ingest_job, new_articles_job
 from tonewire.streaming.panels import Panels
 from tonewire.streaming.replay import Playlist, Replay
 from tonewire.streaming.runner import StreamJob, follow
-from tonewire.streaming.scorer import quarantine_job, scoring_job
+from tonewire.streaming.scorer import quarantine_job, rollover_scoring_job, serving_scoring_job
 
 _SHOWN_ROWS = 100
 _SHOWN_CHARACTERS = 80
@@ -57,9 +65,13 @@ def retrain(deployment: Deployment, test_csv: str) -> None:
 
 
 def train_pipeline(deployment: Deployment, output: str) -> None:
-    """Train on all labelled CSV records and save the model as a Spark ML pipeline."""
+    """Train on all labelled CSV records and save the model as a Spark ML pipeline.
+
+    Each run adds a version to ``output`` that supersedes the earlier ones, and prints its path.
+    """
     options = deployment.settings.training
-    fit_pipeline(deployment.examples(), english_stop_words(), options).save(output)
+    pipeline = fit_pipeline(deployment.examples(), english_stop_words(), options)
+    print(ModelStore(deployment.folder(output)).save_pipeline(pipeline).path)
 
 
 def poll(deployment: Deployment, once: bool = False) -> None:
@@ -85,17 +97,40 @@ def replay(deployment: Deployment, cycles: int | None = None) -> None:
     """Publish the CSV sentences to the message log in a shuffled loop at the set rate."""
     checkpoints = deployment.checkpoints()
     stored = checkpoints / "playlist"
-    if not stored.exists():
-        lines = deployment.csv_lines()
-        Playlist.shuffle(csv_sentences(lines, header_layout(lines)), stored)
+    playlist = Playlist.load(stored) if stored.exists() else _shuffled_sentences(deployment, stored)
     rate = deployment.settings.replay_rate
-    Replay(Playlist.load(stored), deployment.message_log(), rate, cycles).run(checkpoints)
+    Replay(playlist, deployment.message_log(), rate, cycles).run(checkpoints)
+
+
+def load_test(deployment: Deployment) -> None:
+    """Replay the CSV sentences once through a log and a scorer of their own; report the delays."""
+    folder, settings = scratch_folder(deployment.spark, "load-test"), deployment.settings
+    playlist = _shuffled_sentences(deployment, folder / "playlist")
+    model = deployment.model_store().load()
+    run_load_test(playlist, model, folder, settings.replay_rate, settings.batch_interval_s).show()
 
 
-def score(deployment: Deployment, once: bool = False) -> None:
-    """Score the message log with the saved model and append to the result table."""
-    messages, model = deployment.message_log().stream(), deployment.model_store().load()
-    jobs = [scoring_job(messages, model, deployment.results(to_append=True))]
+def score(
+    deployment: Deployment, once: bool = False, latest: bool = False, by_log_time: bool = False
+) -> None:
+    """Score the message log with the serving model and append to the result table.
+
+    A model that is saved meanwhile takes over with the next batch or, ``by_log_time``, for the
+    messages logged after it. A new scorer joins a topic at its end, and a folder too if ``latest``.
+    """
+    log, store = deployment.message_log(), deployment.model_store()
+    messages, mark = log.stream(), deployment.checkpoints() / "scorer-start"
+    if isinstance(log, FolderLog) and (latest or mark.exists()):
+        if not mark.exists() and (deployment.checkpoints() / "scorer").exists():
+            raise ValueError("the scorer has run before, and would skip what it has not scored yet")
+        messages = from_latest(messages, log.read(), mark)
+    results = deployment.results(to_append=True)
+    if by_log_time:
+        if not store.catalog().with_weights():
+            raise ValueError(f"{store.folder.path} does not tell when its models were saved")
+        jobs = [rollover_scoring_job(messages, store.catalog, results)]
+    else:
+        jobs = [serving_scoring_job(messages, store, results)]
     if deployment.paths.quarantine:
         rejects = BatchTable(deployment.folder(deployment.paths.quarantine), REJECTED_MESSAGES)
         jobs.append(quarantine_job(messages, rejects))
@@ -117,6 +152,8 @@ def close_minutes(deployment: Deployment, once: bool = False) -> None:
 
 def panels(deployment: Deployment, once: bool = False) -> None:
     """Keep the dashboard's tables and the scorer's load metrics current."""
+    if deployment.settings.compaction.every_batches:
+        raise ValueError("panels follow the files that compaction removes; use dashboard --watch")
     folder = deployment.folder(deployment.paths.panels)
     results, messages = deployment.result_files().stream(), deployment.message_log().stream()
     _run(deployment, Panels(folder).jobs(results, messages), once)
@@ -135,12 +172,46 @@ def show_panels(deployment: Deployment) -> None:
 
 
 def dashboard(
-    deployment: Deployment, since_ms: int | None = None, until_ms: int | None = None
+    deployment: Deployment,
+    since_ms: int | None = None,
+    until_ms: int | None = None,
+    all_time: bool = False,
+    watch: bool = False,
 ) -> None:
-    """Print the sentiment shares, the last hour by minute and the newest headlines."""
-    results = charts.time_range(deployment.results().read(), since_ms, until_ms)
-    for panel in (charts.shares, charts.recent_timeline, charts.latest_headlines):
-        panel(results).show(_SHOWN_ROWS, _SHOWN_CHARACTERS)
+    """Print the three panels for a time range, by default the hour up to the newest result.
+
+    With ``watch`` they are refreshed at the set interval until the command is stopped.
+    """
+    is_chosen = all_time or (since_ms, until_ms) != ALL_TIME
+    refresh_panels(
+        deployment.results(),
+        (lambda _: (since_ms, until_ms)) if is_chosen else last_hour,
+        _print_panels,
+        deployment.settings.refresh_interval_s,
+        refreshes=None if watch else 1,
+    )
+
+
+def compact(deployment: Deployment) -> None:
+    """Merge the small files of the results folder, and list the replaced ones that can go."""
+    table = deployment.result_files()
+    table.compact()
+    for folder in table.replaced():
+        print(folder.uri)
+
+
+def list_replaced(deployment: Deployment) -> None:
+    """List the folders that no table reads any more. A job removes only those it wrote itself."""
+    kept = Panels(deployment.folder(deployment.paths.panels))
+    tables = [
+        *vars(kept).values(),
+        article_table(deployment.folder(deployment.paths.articles) / "latest"),
+        MinuteCounter(deployment.folder(deployment.paths.minutes)).open,
+        *([] if deployment.settings.database.url else [deployment.result_files()]),
+    ]
+    for table in tables:
+        for folder in table.replaced():
+            print(folder.uri)
 
 
 def backfill(deployment: Deployment) -> None:
@@ -189,3 +260,19 @@ def query(deployment: Deployment, name: str, data_dir: str, output: str | None =
 def _run(deployment: Deployment, jobs: Sequence[StreamJob], once: bool) -> None:
     options = deployment.stream_options(once)
     follow(*(job.start(options) for job in jobs))
+
+
+def _shuffled_sentences(deployment: Deployment, folder: Folder) -> Playlist:
+    lines = deployment.csv_lines()
+    return Playlist.shuffle(csv_sentences(lines, header_layout(lines)), folder)
+
+
+def _print_panels(rows: DataFrame) -> None:
+    """The distribution, the chart from its last minute back, and the newest headlines."""
+    for panel, ascending, columns in (
+        ("distribution", True, SENTIMENTS),
+        ("per_minute", False, ("time", *SENTIMENTS)),
+        ("latest", True, ("time", "source", "headline", "sentiment", "confidence")),
+    ):
+        ordered = rows.where(rows["panel"] == panel).orderBy("row_no", ascending=ascending)
+        ordered.select(*columns).show(_SHOWN_ROWS, _SHOWN_CHARACTERS)

@@ -5,15 +5,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.operators.labelled import csv_examples, header_layout
-from tonewire.schemas import RESULTS
 from tonewire.settings import Settings
-from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.csv_files import read_csv_lines
 from tonewire.sources.database import ResultDatabase
+from tonewire.sources.day_table import DayTable
 from tonewire.sources.feed_polls import landed_polls
 from tonewire.sources.message_log import FolderLog, KafkaLog, open_log
 from tonewire.sources.model_store import ModelStore
-from tonewire.sources.storage import Folder, shared_folder
+from tonewire.sources.storage import Folder, runs_in_one_process, shared_folder
 from tonewire.streaming.runner import StreamOptions
 
 
@@ -26,7 +25,12 @@ class Deployment:
         self.paths = settings.paths
 
     def folder(self, path: str) -> Folder:
-        return Folder(self.spark, path)
+        """The folder at ``path``. On a cluster, a relative one must not fall on the local disk."""
+        folder = Folder(self.spark, path)
+        is_local = folder.uri.startswith("file:") and not path.startswith(("/", "file:"))
+        if is_local and not runs_in_one_process(self.spark):
+            raise ValueError(f"{path} is on this machine only; name a folder that executors reach")
+        return folder
 
     def csv_lines(self) -> DataFrame:
         return read_csv_lines(self.spark, self.paths.csv)
@@ -46,7 +50,7 @@ class Deployment:
     def message_log(self) -> FolderLog | KafkaLog:
         return open_log(self.settings.kafka, self.folder(self.paths.log))
 
-    def results(self, to_append: bool = False) -> BatchTable | ResultDatabase:
+    def results(self, to_append: bool = False) -> DayTable | ResultDatabase:
         """The database table if the settings name a database, else the results folder."""
         if not self.settings.database.url:
             return self.result_files()
@@ -55,11 +59,11 @@ class Deployment:
             database.create_if_missing()
         return database
 
-    def result_files(self) -> BatchTable:
-        """The result table, for the jobs that follow it as a stream or replace it as a whole."""
+    def result_files(self) -> DayTable:
+        """The result table, for the jobs that follow, compact or replace its files."""
         if self.settings.database.url:
             raise ValueError("this job works on the results folder, but results go to a database")
-        return BatchTable(self.folder(self.paths.results), RESULTS)
+        return DayTable(self.folder(self.paths.results), compaction=self.settings.compaction)
 
     def checkpoints(self) -> Folder:
         """Where the streams record their progress.

@@ -4,6 +4,8 @@ Integer arithmetic keeps the results independent of the session's time zone and
 A number too large to be a time gives null rather than failing the job.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
+def epoch_ms(utc_time: str) -> int:
+    """The epoch milliseconds of a UTC time in ISO form, such as ``2025-03-10 14:50``."""
+    return round(datetime.fromisoformat(utc_time).replace(tzinfo=UTC).timestamp() * SECOND_MS)
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division that rounds down, exact for all 64-bit values."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")

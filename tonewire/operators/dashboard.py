@@ -1,6 +1,8 @@
 """The dashboard's panels, computed from rows of the result table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.epoch import MINUTE_MS, instant, period_start
@@ -11,7 +13,8 @@ from tonewire.functions.sentiment import (
     sentiment_counts,
     sentiment_text,
 )
-from tonewire.operators.ordering import top_per_group
+from tonewire.operators.ordering import number_rows, top_per_group
+from tonewire.sources.storage import materialize
 
 PANEL_ROWS = 50
 DEFAULT_VIEW_MINUTES = 60
@@ -88,13 +91,28 @@ def newest_results(results: DataFrame, count: int = PANEL_ROWS) -> DataFrame:
 
 def latest_headlines(results: DataFrame, count: int = PANEL_ROWS) -> DataFrame:
     """:func:`newest_results` with a timestamp and a rounded confidence."""
-    return newest_results(results, count).select(
-        instant(F.col("ingested_at")).alias("time"),
-        "source",
-        "headline",
-        "sentiment",
-        rounded_confidence(F.col("confidence")).alias("confidence"),
-    )
+    return newest_results(results, count).select(*_headline_columns())
+
+
+def all_panels(
+    results: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """The ``distribution``, the ``per_minute`` chart and the ``latest`` headlines in one table.
+
+    ``panel`` names them, and ``row_no`` counts each one's rows from 1: minutes oldest first, and
+    headlines newest first. Columns of the other panels are null. The minutes are kept by ``store``.
+    """
+    minutes = number_rows(timeline(results), ["time"], "row_no", store)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in SENTIMENTS)
+    place = F.row_number().over(Window.orderBy(F.desc("ingested_at"), *_TIE_BREAKERS))
+
+    def heading(panel: str, row_no: Column) -> list[Column]:
+        return [F.lit(panel).alias("panel"), row_no.cast("int").alias("row_no")]
+
+    chart = minutes.select(*heading("per_minute", F.col("row_no") + 1), "time", *SENTIMENTS)
+    summed = minutes.agg(*heading("distribution", F.lit(1)), *totals)
+    latest = newest_results(results).select(*heading("latest", place), *_headline_columns())
+    return chart.unionByName(summed, True).unionByName(latest, True)
 
 
 def latest_by_source(results: DataFrame, count: int = PANEL_ROWS) -> DataFrame:
@@ -108,3 +126,9 @@ def latest_by_source(results: DataFrame, count: int = PANEL_ROWS) -> DataFrame:
         sentiment_text(F.col("sentiment")).alias("sentiment_text"),
         confidence_text(F.col("confidence")).alias("confidence_text"),
     )
+
+
+def _headline_columns() -> list[Column | str]:
+    time = instant(F.col("ingested_at")).alias("time")
+    confidence = rounded_confidence(F.col("confidence")).alias("confidence")
+    return [time, "source", "headline", "sentiment", confidence]

@@ -1,6 +1,6 @@
 """Ranks, row numbers and gaps, computed without sending a whole group to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,13 +26,18 @@ def top_per_group(
     return numbered.where(F.col(rank) <= count)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Number all rows from 0 by ``order``, which must have no ties.
 
     Each range of a distributed sort numbers its own rows and is shifted by the sizes of the ranges
     before it. Only those sizes, one per partition, are collected.
     """
-    ranges = materialize(
+    ranges = store(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )

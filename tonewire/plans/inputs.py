@@ -1,12 +1,17 @@
 """Views of the data folder that several queries start from."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewire.model import SentimentModel
 from tonewire.operators.messages import valid_news
+from tonewire.settings import DatabaseSettings, load_settings
+from tonewire.sources.database import ResultDatabase
+from tonewire.sources.storage import runs_in_one_process
 from tonewire.sources.tables import read_model_catalog, read_table, read_text_table
 
 SENTENCE_KEY = ("sentence_id",)
@@ -38,3 +43,21 @@ def logged_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_model(spark: SparkSession, data_dir: str) -> SentimentModel:
     """The model that was saved last."""
     return read_model_catalog(spark, data_dir).load_newest()
+
+
+def empty_result_table(spark: SparkSession) -> DatabaseSettings:
+    """The settings of an empty database table, which is created if it is missing.
+
+    It is the configured table or, without one, in an embedded database that only this process sees.
+    A table with rows is refused, so that a query never adds its own to live results.
+    """
+    settings = load_settings().database
+    if not settings.url:
+        if not runs_in_one_process(spark):
+            raise ValueError("set DATABASE_URL: executors cannot reach an embedded database")
+        settings = replace(settings, url=f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = ResultDatabase(spark, settings)
+    database.create_if_missing()
+    if not database.is_empty():
+        raise ValueError(f"{settings.table} has rows already; name a new table in DATABASE_TABLE")
+    return settings

@@ -59,7 +59,8 @@ class KafkaSettings:
 class DatabaseSettings:
     """With ``url`` set, results go to this table instead of the results folder.
 
-    ``time_column`` is the table's name for ``ingested_at``.
+    ``time_column`` is the table's name for ``ingested_at``. Without ``exactly_once``, rows are
+    inserted directly instead of through a staging table, and a failure may store some twice.
     """
 
     url: str | None = field(default=None, repr=False)
@@ -70,6 +71,15 @@ class DatabaseSettings:
     jdbc_class: str | None = None
     connections: int = 8
     rows_per_insert: int = 5_000
+    exactly_once: bool = True
+
+
+@dataclass(frozen=True)
+class CompactionSettings:
+    """Merging the results folder's small files; the scorer does it ``every_batches``, unless 0."""
+
+    target_file_mb: float = 128.0
+    every_batches: int = 0
 
 
 @dataclass(frozen=True)
@@ -113,10 +123,12 @@ class Settings:
     paths: Paths = field(default_factory=Paths)
     kafka: KafkaSettings = field(default_factory=KafkaSettings)
     database: DatabaseSettings = field(default_factory=DatabaseSettings)
+    compaction: CompactionSettings = field(default_factory=CompactionSettings)
     feed: FeedSettings = field(default_factory=FeedSettings)
     training: TrainingOptions = field(default_factory=TrainingOptions)
     spark: Mapping[str, str] = field(default_factory=dict, repr=False)
     batch_interval_s: float = DEFAULT_INTERVAL_S
+    refresh_interval_s: float = DEFAULT_INTERVAL_S
     replay_rate: int = DEFAULT_REPLAY_RATE
     max_partition_lag: str = "1 hour"
 

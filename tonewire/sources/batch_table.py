@@ -22,12 +22,16 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self._versions = Versions(folder)
 
+    def has(self, batch: Batch) -> bool:
+        """Whether ``batch`` was stored, in this version of the table or an earlier one."""
+        return any((self._versions[n] / str(batch)).exists() for n in self._versions.numbers())
+
     def append(self, rows: DataFrame, batch: Batch) -> int | None:
         """Add the table's columns of ``rows`` and count them; None if the batch is stored already.
 
         An empty batch leaves nothing behind.
         """
-        if any((self._versions[n] / str(batch)).exists() for n in self._versions.numbers()):
+        if self.has(batch):
             return None
         draft = Draft(self.folder)
         written = self._write(rows, draft)
@@ -45,21 +49,20 @@ class BatchTable:
         """
         batches = self._versions.current().names()
         draft = Draft(self.folder)
-        written = self._write(rows, draft / f"rewrite-{uuid.uuid4().hex}")
+        written = self._write(rows, draft / str(Batch(f"rewrite-{uuid.uuid4().hex}")))
         if self._versions.current().names() != batches:
             draft.discard()
             raise RuntimeError(f"{self.folder.path} changed while it was being rewritten")
         draft.publish(self._versions.next())
         return written
 
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        """The rows stored now, or those that ``batch`` added since the table was last replaced."""
-        spark, current = self.folder.spark, self._versions.current()
-        if batch:
-            current /= str(batch)
-        if not current.exists():
-            return local_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(current.path, recursiveFileLookup=True)
+    def read(self) -> DataFrame:
+        """The rows stored now."""
+        return self._read(self._versions.current())
+
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The rows that ``batch`` added, if the table was neither replaced nor compacted since."""
+        return self._read(self._versions.current() / str(batch))
 
     def stream(self, **options: object) -> DataFrame:
         """The rows stored now and all later ones. ``options`` are those of Spark's file source."""
@@ -67,6 +70,11 @@ class BatchTable:
         reader = self.folder.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self._versions.current().create().path, recursiveFileLookup=True)
 
+    def _read(self, folder: Folder) -> DataFrame:
+        if not folder.exists():
+            return local_rows(folder.spark, [], self.schema)
+        return folder.spark.read.schema(self.schema).parquet(folder.path, recursiveFileLookup=True)
+
     def _write(self, rows: DataFrame, target: Folder) -> int:
         return write_counted(
             rows.select(*self.schema.names), lambda counted: counted.write.parquet(target.path)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MAX_BATCH_BYTES = 256 << 30
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Batch:
     """One unit of writing. A retry has the same identity, which lets a sink recognise it."""
 
@@ -22,6 +22,12 @@ class Batch:
     def __str__(self) -> str:
         return f"{self.writer}-{self.number}"
 
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """The batch whose text is ``name``."""
+        writer, _, number = name.rpartition("-")
+        return cls(writer, int(number))
+
 
 class Sink(Protocol):
     """Anything that batches of rows can be appended to."""

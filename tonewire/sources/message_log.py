@@ -6,11 +6,12 @@ Both kinds take rows with a binary ``value`` and give back ``schemas.MESSAGES``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewire.operators.joins import look_up
 from tonewire.schemas import MESSAGES
 from tonewire.settings import KafkaSettings
 from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch, cached
-from tonewire.sources.storage import Folder
+from tonewire.sources.storage import Draft, Folder
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROWS_PER_TASK = 1 << 33
@@ -73,6 +74,21 @@ class KafkaLog:
         return {"subscribe": self._topic, **defaults, **self._options}
 
 
+def from_latest(stream: DataFrame, stored: DataFrame, mark: Folder) -> DataFrame:
+    """Join a log of files at its end, as a Kafka reader does: skip what is ``stored`` in it now.
+
+    The first call notes each partition's last offset in the folder ``mark``, which belongs beside
+    the reader's checkpoint. Later calls keep to that note, so a restart skips nothing more.
+    """
+    ends = stored.groupBy("partition_id").agg(F.max("msg_offset").alias("_end"))
+    if not mark.exists():
+        draft = Draft(mark.parent)
+        ends.write.parquet(draft.path)
+        draft.publish(mark)
+    known = look_up(stream, mark.spark.read.schema(ends.schema).parquet(mark.path), "partition_id")
+    return known.where("_end IS NULL OR msg_offset > _end").drop("_end")
+
+
 def open_log(kafka: KafkaSettings, folder: Folder) -> FolderLog | KafkaLog:
     """The topic if the settings name any servers, else the log in ``folder``."""
     return KafkaLog(folder.spark, kafka) if kafka.servers else FolderLog(folder)

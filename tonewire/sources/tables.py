@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewire import schemas
 from tonewire.bounds import collect_at_most
+from tonewire.sources.batches import MAX_BATCH_BYTES
 from tonewire.sources.model_catalog import ModelCatalog
 from tonewire.sources.storage import Folder
 
@@ -52,12 +53,25 @@ def spread_if_small(table: DataFrame, folder: Folder) -> DataFrame:
     A large table is never shuffled here.
     """
     spark, size = folder.spark, folder.size()
-    tasks = min(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_TASK_BYTES))
+    tasks = text_tasks(spark, size)
     if tasks > 1 and not fills_all_cores(spark, size) and _scans_in(table, size, tasks // 2):
         return table.repartition(tasks)
     return table
 
 
+def text_tasks(spark: SparkSession, size: int) -> int:
+    """How many cores are worth using to parse a table of so many bytes."""
+    return min(spark.sparkContext.defaultParallelism, math.ceil(size / _TEXT_TASK_BYTES))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream of its files, read where they lie."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    # Only as a pattern may the path of a stream name a single file.
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(pattern)
+
+
 def fills_all_cores(spark: SparkSession, size: int) -> bool:
     """Whether a table of so many bytes has a row group for every core, however it is stored."""
     return size >= spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES

@@ -1,21 +1,23 @@
 """Playing a stored table back as a stream, so that a streaming job can be run over history."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tonewire.sources.batches import MAX_BATCH_BYTES
 from tonewire.sources.storage import scratch_folder
-from tonewire.sources.tables import fills_all_cores, read_table, read_text_table, table_folder
+from tonewire.sources.tables import read_table, table_folder, text_tasks
 from tonewire.streaming.drills import CrashDrill
 from tonewire.streaming.runner import StreamJob, StreamOptions
 
 MIN_BATCHES = 3
 
 _MIN_STATE_PARTITION_BYTES = 512 << 10
+_FILE_BYTES = 128 << 20
 
 
 def range_ends(rows: DataFrame, position: Column, count: int) -> list[int]:
@@ -32,61 +34,70 @@ def consecutive_ranges(rows: DataFrame, position: Column, count: int) -> list[Co
 
 
 class Playback:
-    """A table of a data folder as a ``stream`` that arrives in several batches.
+    """A table of a data folder as a ``stream`` that arrives in ``n_slices`` slices.
 
-    With ``order_by``, a timestamp column, no batch holds a row earlier than one of a batch before.
-    Without it, a table of many files is streamed where it lies instead of being copied.
-    ``folder`` is scratch space, also for the output of the jobs.
+    The table is copied into slices at any size, so that jobs always stop and resume between them.
+    With ``order_by``, an integer or timestamp column, no slice holds a row earlier than one of a
+    slice before. The slices are then of similar size, or end at the given ``ends`` (inclusive, in
+    microseconds for a timestamp). ``folder`` is scratch space, also for the output of the jobs.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, order_by: str | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        order_by: str | None = None,
+        *,
+        min_slices: int = MIN_BATCHES,
+        ends: Sequence[int] = (),
     ) -> None:
+        rows, size = read_table(spark, data_dir, table), table_folder(spark, data_dir, table).size()
         self.folder = scratch_folder(spark, "playback")
-        self._table = read_table(spark, data_dir, table)
-        self._spread_table = read_text_table(spark, data_dir, table)
-        self._order_by = order_by
-
-        source = table_folder(spark, data_dir, table)
-        size = source.size()
-        self._batches = max(MIN_BATCHES, math.ceil(size / MAX_BATCH_BYTES))
+        by_size = max(min_slices, math.ceil(size / MAX_BATCH_BYTES))
+        self.n_slices = len(ends) + 1 if ends else by_size
         state_partitions = min(
             int(spark.conf.get("spark.sql.shuffle.partitions")),
             size // _MIN_STATE_PARTITION_BYTES + 1,
         )
-        self._options = StreamOptions(self.folder / "checkpoints", None, state_partitions)
-
-        reader = spark.readStream.schema(self._table.schema)
-        files_per_batch = 0 if order_by else len(self._table.inputFiles()) // self._batches
-        enough_files = 1 if fills_all_cores(spark, size) else spark.sparkContext.defaultParallelism
-        self._in_place = files_per_batch >= enough_files
-        if self._in_place:
-            self.stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(source.path)
-        else:
-            arrived = (self.folder / "arrived").create()
-            self.stream = reader.parquet(arrived.path, recursiveFileLookup=True)
-
-    def run(self, *jobs: StreamJob | CrashDrill) -> None:
-        """Play the table. After each arrival, the jobs in turn resume, catch up and stop."""
-        for _ in self._arrivals():
-            for job in jobs:
-                job.run(self._options)
-
-    def _arrivals(self) -> Iterator[None]:
-        if self._in_place:
-            yield
-            return
-        waiting = self.folder / "waiting"
-        sliced = self._spread_table.withColumn("slice", self._slice())
-        sliced.write.parquet(waiting.path, partitionBy="slice")
-        for number in range(self._batches):
-            if (due := waiting / f"slice={number}").exists():
-                due.move_to(self.folder / "arrived" / str(number))
-                yield
-
-    def _slice(self) -> Column:
-        if not self._order_by:
-            return F.pmod(F.xxhash64(*self._table.columns), self._batches)
-        time = F.unix_micros(self._order_by)
-        ends = F.lit(range_ends(self._table, time, self._batches)).cast("array<bigint>")
-        return F.array_size(F.filter(ends, lambda end: end < time))
+        self.options = StreamOptions(self.folder / "checkpoints", None, state_partitions)
+
+        # Each file is written by one task, so their number does not multiply with the tasks'.
+        n_files = max(text_tasks(spark, size), math.ceil(size / self.n_slices / _FILE_BYTES), 1)
+        tasks = max(n_files, math.ceil(size / _FILE_BYTES))
+        sliced = rows.withColumn("slice", self._slice(rows, order_by, ends))
+        dealt = sliced.repartition(tasks, "slice", F.pmod(F.hash(*rows.columns), F.lit(n_files)))
+        dealt.write.parquet((self.folder / "waiting").path, partitionBy="slice")
+        self.arrived = (self.folder / "arrived").create()
+        reader = spark.readStream.schema(rows.schema)
+        self.stream = reader.parquet(self.arrived.path, recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> bool:
+        """Let one slice arrive. False if it is empty or has arrived before."""
+        due = self.folder / "waiting" / f"slice={number}"
+        if is_due := due.exists():
+            due.move_to(self.arrived / str(number))
+        return is_due
+
+    def delivered(self) -> DataFrame:
+        """The rows that have arrived so far."""
+        reader = self.folder.spark.read.schema(self.stream.schema)
+        return reader.parquet(self.arrived.path, recursiveFileLookup=True)
+
+    def run(self, *jobs: StreamJob | CrashDrill) -> int:
+        """Play and count the remaining slices. After each, the jobs resume, catch up and stop."""
+        count = 0
+        for number in range(self.n_slices):
+            if self.deliver(number):
+                count += 1
+                for job in jobs:
+                    job.run(self.options)
+        return count
+
+    def _slice(self, rows: DataFrame, order_by: str | None, ends: Sequence[int]) -> Column:
+        if not order_by:
+            return F.pmod(F.xxhash64(*rows.columns), self.n_slices)
+        is_time = isinstance(rows.schema[order_by].dataType, TimestampType)
+        position = F.unix_micros(order_by) if is_time else F.col(order_by)
+        ends = F.lit(list(ends or range_ends(rows, position, self.n_slices))).cast("array<bigint>")
+        return F.array_size(F.filter(ends, lambda end: end < position))

@@ -100,6 +100,15 @@ def follow(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def catch_up_with(query: StreamingQuery) -> None:
+    """Wait until a running query has processed everything that arrived before this call.
+
+    The first wait can end on a look at the source that was already under way; the second cannot.
+    """
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _report(progress: StreamingQueryProgress) -> None:
     for name, counts in progress.observedMetrics.items():
         log.info("batch %d saw %s: %s", progress.batchId, name, counts.asDict())
