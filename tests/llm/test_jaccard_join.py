@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.comparison import rows_of, values_of
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose, words
-from tonewire.llm import jaccard_join, prefix_signatures
+from tonewire.llm import jaccard_join, prefix_signatures, set_tiles
 from tonewire.llm.jaccard_join import Similarity, similar_groups, similar_pairs
 
 THRESHOLDS = st.fractions(Fraction(1, 5), 1, max_denominator=10)
@@ -36,7 +36,8 @@ def families(count):
     while len(texts) < count:
         text = list(chance.choice(texts))
         place = chance.randrange(len(text) + 1)
-        text[place : place + chance.randrange(2)] = chance.choices(vocabulary, k=chance.randrange(3))
+        inserted = chance.choices(vocabulary, k=chance.randrange(3))
+        text[place : place + chance.randrange(2)] = inserted
         texts.append(text)
     return list(zip(chance.sample(range(-500, 500), count), map(" ".join, texts)))
 
@@ -50,21 +51,17 @@ def test_similar_sets_share_a_signature_that_does_not_rule_them_out(chance, n_co
     owners = {token: chance.randrange(2) for token in tokens[: len(tokens) - n_common]}
     small, large = sorted(([t for t in tokens if owners.get(t, n) == n] for n in (0, 1)), key=len)
 
-    def usable(members, needs_index):
+    def usable(members):
         signed = prefix_signatures.signatures(members, [sizes[t] for t in members], 0, threshold)
-        return {
-            signature
-            for signature, lacking, is_indexed in signed
-            if lacking <= len(members) - n_common and (is_indexed or not needs_index)
-        }
+        return {signature for signature, lacking in signed if lacking <= len(members) - n_common}
 
-    assert usable(small, needs_index=True) & usable(large, needs_index=False)
+    assert usable(small) & usable(large)
 
 
 def test_a_frequent_token_alone_is_no_signature():
     def signed(tokens, size):
         found = prefix_signatures.signatures(tokens, [size] * len(tokens), 0, Fraction(4, 5))
-        return {signature for signature, _, _ in found}
+        return {signature for signature, _ in found}
 
     chance = random.Random(0)
     one, other = ([7, *(chance.getrandbits(63) for _ in range(999))] for _ in range(2))
@@ -86,7 +83,8 @@ def test_groups_equal_those_of_all_pairs(spark, similarity):
 
 
 def test_pairs_of_representatives_stand_for_every_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "_BLOCK_SETS", 4)
+    monkeypatch.setattr(set_tiles, "_BLOCK_SETS", 4)
+    monkeypatch.setattr(set_tiles, "_COLUMNS_AT_ONCE", 16)
     rows, similarity = families(250), Similarity(3, 0.8, rare_count=4)
     sets, links = all_links(rows, similarity)
     first = {a: min(b for b in sets if b == a or sets[a] and sets[b] == sets[a]) for a in sets}
@@ -124,17 +122,41 @@ def test_odd_rows_and_ties(spark):
     assert [row[1] for row in found] == [len(shingles(row[1], 3)) for row in expected]
 
 
-def test_a_crowd_of_near_copies_needs_one_verification_each(spark, monkeypatch):
-    verified, verify = [], jaccard_join._Join.verify
-    monkeypatch.setattr(
-        jaccard_join._Join, "verify", lambda join, p: verified.append(p.count()) or verify(join, p)
-    )
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """Gets the number of sets in each tile that a join forms."""
+    sizes = []
+
+    def measured(*arguments):
+        members = set_tiles.tile_members(*arguments)
+        sizes.extend(values_of(members.groupBy("tile").count(), "count"))
+        return members
+
+    monkeypatch.setattr(jaccard_join, "tile_members", measured)
+    return sizes
+
+
+def test_a_crowd_without_a_centre_is_compared_in_bounded_tiles(spark, tile_sizes, monkeypatch):
+    monkeypatch.setattr(set_tiles, "_BLOCK_SETS", 100)
+    chance, rows = random.Random(0), []
+    for n in range(600):
+        text = words("crowd", 100)
+        for place in chance.sample(range(5, 95, 6), 2):
+            text[place] = f"visitor{n}"
+        rows.append((n, " ".join(text)))
+    sets, links = all_links(rows, Similarity())
+    found = rows_of(similar_groups(documents(spark, rows)), "doc_id", "component_id")
+    assert found == sorted(corpora.components(sets, links).items()) and len(links) > 1_000
+    assert max(tile_sizes) < 250 and sum(tile_sizes) < 20 * len(rows)
+
+
+def test_a_crowd_of_near_copies_is_settled_by_its_centre(spark, tile_sizes):
     crowd = [(n, f"{prose('crowd', 200)} visitor{n}") for n in range(10, 1_010)]
     others = [(1, prose(1, 50)), (1, prose(1, 50)), (2, None), (None, prose(1, 50))]
     table = corpora.with_clashing_columns(documents(spark, crowd + others))
     kept = jaccard_join.drop_near_duplicates(table)
     assert values_of(kept, "doc_id") == [None, 1, 2, 10]
-    assert verified == [999, 0]
+    assert tile_sizes == []
     corpora.assert_keeps_other_columns(kept)
 
 

@@ -49,3 +49,14 @@ def lists_by_key(name: str, sorted_keys: np.ndarray, **columns: np.ndarray) -> p
 def flattened(lists: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """The values of all lists, end to end."""
     return pc.list_flatten(lists).to_numpy()
+
+
+def first_connected(is_link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric adjacency matrix, the first row of its connected component."""
+    roots = np.arange(len(is_link))
+    for root in np.flatnonzero(is_link.any(axis=1)):
+        reached = [root] if roots[root] == root else []
+        while len(reached):
+            reached = np.flatnonzero(is_link[reached].any(axis=0) & (roots != root))
+            roots[reached] = root
+    return roots

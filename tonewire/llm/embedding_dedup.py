@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.arrays import flattened
+from tonewire.llm.arrays import first_connected, flattened
 from tonewire.llm.components import smallest_reachable
 from tonewire.llm.frames import salted_join
 from tonewire.llm.rotation_codes import Codes, Rotation, estimate_cosines, standard_errors
@@ -61,7 +61,9 @@ class CosineSearch:
         return n_planes, math.ceil(math.log(1 - self.recall) / math.log(1 - same_cell))
 
 
-def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
+def near_duplicate_vectors(
+    embeddings: DataFrame, search: CosineSearch = CosineSearch()
+) -> DataFrame:
     """For each ``vec_id``: ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept``.
 
     Reads ``vec_id`` and ``embedding``, and ignores other columns. Every link is confirmed in double
@@ -190,21 +192,10 @@ def _confirm(threshold: float, tile: pa.Table) -> pa.Table:
     is_link &= vectors @ vectors.T / np.outer(norms, norms) >= threshold
     is_link = is_link | is_link.T
     links = is_link @ tile["copies"].to_numpy()
-    found = pa.table({"node": nodes, "links": links, "root": nodes[_roots(is_link)]})
+    found = pa.table({"node": nodes, "links": links, "root": nodes[first_connected(is_link)]})
     return found.filter(links > 0)
 
 
-def _roots(is_link: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its connected component."""
-    roots = np.arange(len(is_link))
-    for root in np.flatnonzero(is_link.any(axis=1)):
-        reached = [root] if roots[root] == root else []
-        while len(reached):
-            reached = np.flatnonzero(is_link[reached].any(axis=0) & (roots != root))
-            roots[reached] = root
-    return roots
-
-
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
     rows = flattened(vectors).astype(np.float64).reshape(len(vectors), -1)

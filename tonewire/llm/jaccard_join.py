@@ -3,44 +3,32 @@
 Shingles are counted over the whole corpus, and each document gets the signatures of its rarest ones
 (:mod:`tonewire.llm.prefix_signatures`). Most documents have so many shingles of their own that they
 get none and take no further part. Equal sets are then reduced to one, and sets with a common
-signature are verified by intersecting them. Shingles are compared as 64-bit hashes.
+signature are verified by intersecting them (:mod:`tonewire.llm.set_tiles`). Shingles are compared
+as 64-bit hashes.
 
 All functions read ``doc_id`` and ``text``. Texts of any length are used whole. A null or blank text
 has no shingles and links with nothing, and neither does a row with a null id. Rows that share an id
 are one document, which links through any of its texts. An empty table gives no rows.
 """
 
-import hashlib
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tonewire.llm import prefix_signatures
-from tonewire.llm.batches import BATCH_BYTES, Batches, Texts, magnitudes
+from tonewire.llm.arrays import first_connected
+from tonewire.llm.batches import BATCH_BYTES, Batches
 from tonewire.llm.components import smallest_reachable
 from tonewire.llm.frames import salted_join
-from tonewire.llm.shingles import shingle_sets
+from tonewire.llm.set_profiles import profile_sets
+from tonewire.llm.set_tiles import intersection_sizes, tile_members
 from tonewire.sources.storage import Scratch, materialize
 
-_POSTING = pa.struct({"signature": pa.int64(), "lacking": pa.int32(), "is_indexed": pa.bool_()})
-_PROFILES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "n_shingles": pa.int64(),
-        "digest": pa.binary(),
-        "shingles": pa.list_(pa.int64()),
-        "postings": pa.list_(_POSTING),
-    }
-)
-# The sets with one signature are compared in blocks of about so many.
-_BLOCK_SETS = 256
+Counts = TypeVar("Counts", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -80,13 +68,13 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """Every link between different sets. For groups alone, :func:`similar_groups` is cheaper."""
     with Scratch(documents.sparkSession) as scratch:
         join = _Join(documents, similarity, scratch)
-        unsettled = join.postings.withColumn("cluster", F.col("id"))
-        pairs = join.verify(join.candidates(unsettled)).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard"
+        tiles = join.tiles(join.postings.withColumn("cluster", F.col("id")))
+        pairs = tiles.applyInArrow(
+            lambda tile: _pairs(tile, similarity.ratio), "a bigint, b bigint, jaccard double"
         )
         alone = join.profiles.where("digest IS NULL").select("doc_id", F.col("doc_id").alias("id"))
         members = join.copies().union(alone).toDF("doc_id", "representative")
-        return SimilarPairs(materialize(pairs), materialize(members))
+        return SimilarPairs(materialize(pairs.distinct()), materialize(members))
 
 
 def similar_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -94,14 +82,16 @@ def similar_groups(documents: DataFrame, similarity: Similarity = Similarity())
 
     A large group of near copies is not compared pair by pair. Each set is first verified against
     the most central set that it shares a signature with. Sets that join the same one are connected
-    already, and only the candidates between different such clusters remain to be verified.
+    already. Only different such clusters still meet in tiles, which report one edge for each set.
     """
     with Scratch(documents.sparkSession) as scratch:
         join = _Join(documents, similarity, scratch)
-        to_centres = scratch.store(join.verify(join.centres()).select("a", "b"))
+        to_centres = scratch.store(join.links_to_centres())
         clustered = join.postings.join(to_centres.toDF("id", "cluster"), "id", "left")
         clustered = scratch.store(clustered.withColumn("cluster", F.coalesce("cluster", "id")))
-        across = join.verify(join.candidates(clustered)).select("a", "b")
+        across = join.tiles(clustered).applyInArrow(
+            lambda tile: _connections(tile, similarity.ratio), "a bigint, b bigint"
+        )
         components = smallest_reachable(to_centres.union(across).union(join.copies()))
         sizes = materialize(join.profiles.select("doc_id", "n_shingles"))
     return sizes.join(components, F.col("doc_id") == F.col("node"), "left").select(
@@ -120,17 +110,20 @@ class _Join:
     """The stored sets and signatures of a corpus, and the steps that work on them."""
 
     def __init__(self, documents: DataFrame, similarity: Similarity, scratch: Scratch) -> None:
-        self._ratio, self._store = similarity.ratio, scratch.store
-        self.profiles = self._store(_profiles(documents, similarity))
-        self._sets = self._store(
-            self.profiles.where("digest IS NOT NULL")
-            .groupBy("digest")
-            .agg(
-                F.min("doc_id").alias("id"),
-                *(F.first(name).alias(name) for name in ("n_shingles", "shingles", "postings")),
-            )
+        self._ratio, self._scratch = similarity.ratio, scratch
+        batches = Batches(documents, similarity.batch_bytes)
+        self.profiles = scratch.store(
+            profile_sets(batches, similarity.shingle_words, self._ratio, similarity.rare_count)
         )
-        self.postings = self._sets.select("id", "n_shingles", F.inline("postings"))
+        alike = (F.first(name).alias(name) for name in ("n_shingles", "shingles", "postings"))
+        distinct = self.profiles.where("digest IS NOT NULL").groupBy("digest")
+        self._sets = scratch.store(distinct.agg(F.min("doc_id").alias("id"), *alike))
+
+        # The threshold, solved for the partner's size at the most shingles it can have in common.
+        size, (top, bottom) = F.col("n_shingles"), self._ratio.as_integer_ratio()
+        largest = F.call_function("div", (size - F.col("lacking")) * (top + bottom), F.lit(top))
+        postings = self._sets.select("id", size, F.inline("postings"))
+        self.postings = postings.withColumn("largest_partner", largest - size)
 
     def copies(self) -> DataFrame:
         """``doc_id`` and the ``id`` of its set, for the documents that have signatures."""
@@ -138,111 +131,54 @@ class _Join:
         ids = self._sets.select("digest", "id")
         return salted_join(members, ids, "digest", "doc_id").select("doc_id", "id")
 
-    def centres(self) -> DataFrame:
-        """At most one candidate ``b`` for each set ``a``: the one with the least of its own."""
-        posting = F.struct("lacking", "id", "n_shingles")
+    def links_to_centres(self) -> DataFrame:
+        """Each set ``a`` with its candidate ``b`` that has the least of its own, if they link."""
+        posting = F.struct("lacking", "id", "n_shingles", "largest_partner")
         centres = (
             self.postings.groupBy("signature")
             .agg(F.min(posting).alias("centre"), F.count("*").alias("n_sets"))
             .where("n_sets > 1")
         )
-        centre = F.col("centre")
-        offers = salted_join(self.postings, centres, "signature", "id")
-        best = offers.where(self._can_link(posting, centre)).groupBy(F.col("id").alias("a"))
-        return self._store(best.agg(F.min(centre)["id"].alias("b")).where("a != b"))
-
-    def candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` from different clusters whose common signature allows a link.
-
-        Members of a signature's largest cluster never meet each other in the join.
-        """
-        contested = (
-            postings.groupBy("signature", "cluster")
-            .count()
-            .groupBy("signature")
-            .agg(
-                F.max(F.struct("count", "cluster"))["cluster"].alias("largest"),
-                F.ceil(F.sum("count") / _BLOCK_SETS).cast("int").alias("n_blocks"),
-                F.count("*").alias("n_clusters"),
-            )
-            .where("n_clusters > 1")
-        )
-        postings = self._store(salted_join(postings, contested, "signature", "id"))
-        posting = F.struct("n_shingles", "id", "lacking", "cluster")
-        is_outside = F.col("cluster") != F.col("largest")
-        indexed = postings.where("is_indexed").select(
-            "signature",
-            is_outside.alias("is_outside"),
-            F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
-            posting.alias("small"),
-        )
-        sought = F.when(is_outside, F.lit([True, False])).otherwise(F.lit([True]))
-        probing = postings.select(
-            "signature",
-            F.explode(sought).alias("is_outside"),
-            F.pmod(F.hash("id"), "n_blocks").alias("block"),
-            posting.alias("large"),
+        pairs = self._scratch.store(
+            salted_join(self.postings, centres, "signature", "id")
+            .where("n_shingles <= centre.largest_partner AND centre.n_shingles <= largest_partner")
+            .groupBy(F.col("id").alias("a"))
+            .agg(F.min("centre")["id"].alias("b"))
+            .where("a != b")
         )
-        small, large = F.col("small"), F.col("large")
-        pairs = probing.join(indexed, ["signature", "is_outside", "block"]).where(
-            (small < large) & (small["cluster"] != large["cluster"]) & self._can_link(small, large)
-        )
-        return self._store(pairs.select(large["id"].alias("a"), small["id"].alias("b")).distinct())
-
-    def verify(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` that reach the threshold, with their ``jaccard`` index."""
         sets = self._sets.select("id", "shingles")
         pairs = salted_join(pairs, sets.toDF("b", "b_set"), "b", "a")
         pairs = pairs.join(sets.toDF("a", "a_set"), "a")
         common = F.size(F.array_intersect("a_set", "b_set")).cast("bigint")
         total = F.size("a_set").cast("bigint") + F.size("b_set")
-        linked = pairs.where(self._suffices(common, total))
-        return linked.select("a", "b", (common / (total - common)).alias("jaccard"))
-
-    def _can_link(self, one: Column, other: Column) -> Column:
-        """Whether two sets can be similar if these postings are the first that they share."""
-        most_common = F.least(*(side["n_shingles"] - side["lacking"] for side in (one, other)))
-        return self._suffices(most_common, one["n_shingles"] + other["n_shingles"])
-
-    def _suffices(self, common: Column, total: Column) -> Column:
-        return common * self._ratio.denominator >= (total - common) * self._ratio.numerator
-
-
-def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every row's set size, and the set and signatures of each row that may have a partner."""
-    width, ratio, rare_count = similarity.shingle_words, similarity.ratio, similarity.rare_count
-
-    def shingles_of(texts: Texts) -> np.ndarray:
-        sets = shingle_sets(texts, width)
-        return sets.shingles[sets.members]
-
-    def profile(texts: Texts, counts: pa.Table) -> pa.Table:
-        sets = shingle_sets(texts, width)
-        shingles = sets.shingles[sets.members].view(np.int64)
-        magnitude = magnitudes(counts)[sets.members]
-        rows = []
-        for doc_id, (start, end) in zip(texts.doc_ids.to_pylist(), pairwise(sets.offsets.tolist())):
-            row = {"doc_id": doc_id, "n_shingles": end - start}
-            if doc_id is not None and end > start:
-                row |= _signed(shingles[start:end], magnitude[start:end], ratio, rare_count)
-            rows.append(row)
-        return pa.Table.from_pylist(rows, _PROFILES)
-
-    batches = Batches(documents, similarity.batch_bytes)
-    counts = batches.count_tokens(shingles_of)
-    return batches.map_with(counts, profile, from_arrow_schema(_PROFILES).toDDL())
-
-
-def _signed(shingles: np.ndarray, magnitude: np.ndarray, ratio: Fraction, rare_count: int) -> dict:
-    """A set's digest, shingles and postings; nothing if too many shingles are its own."""
-    n_unique = len(shingles) - int(np.count_nonzero(magnitude))
-    if n_unique > prefix_signatures.may_lack(len(shingles), ratio):
-        return {}
-    order = np.argsort(magnitude, kind="stable")[n_unique:]
-    sizes = prefix_signatures.combination_sizes(magnitude[order], rare_count)
-    tokens = shingles[order].tolist()
-    return {
-        "digest": hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(),
-        "shingles": shingles,
-        "postings": list(prefix_signatures.signatures(tokens, sizes.tolist(), n_unique, ratio)),
-    }
+        return pairs.where(_is_similar(common, total, self._ratio)).select("a", "b")
+
+    def tiles(self, postings: DataFrame) -> GroupedData:
+        """The sets of each tile."""
+        members = self._scratch.store(tile_members(postings, self._scratch))
+        sets = self._sets.select("id", "n_shingles", "shingles")
+        return salted_join(members, sets, "id", "tile").groupBy("tile")
+
+
+def _is_similar(common: Counts, total: Counts, threshold: Fraction) -> Counts:
+    """Whether two sets whose sizes add up to ``total`` have enough shingles in ``common``."""
+    return common * (threshold.numerator + threshold.denominator) >= total * threshold.numerator
+
+
+def _compare(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of a tile's sets and, for every two of them, their common and total shingles."""
+    tile = tile.sort_by("id")
+    sizes = tile["n_shingles"].to_numpy()
+    return tile["id"].to_numpy(), intersection_sizes(tile["shingles"]), np.add.outer(sizes, sizes)
+
+
+def _pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    ids, common, total = _compare(tile)
+    a, b = np.nonzero(_is_similar(common, total, threshold) & np.less.outer(ids, ids))
+    return pa.table({"a": ids[a], "b": ids[b], "jaccard": common[a, b] / (total - common)[a, b]})
+
+
+def _connections(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    ids, common, total = _compare(tile)
+    roots = ids[first_connected(_is_similar(common, total, threshold))]
+    return pa.table({"a": ids, "b": roots}).filter(ids != roots)

@@ -34,19 +34,17 @@ def may_lack(size: int, threshold: Fraction) -> int:
 
 def signatures(
     tokens: Sequence[int], sizes: Sequence[int], n_unique: int, threshold: Fraction
-) -> Iterator[tuple[int, int, bool]]:
+) -> Iterator[tuple[int, int]]:
     """The signatures of a set of ``n_unique`` tokens that no other has, and the ordered ``tokens``.
 
     ``sizes`` are the tokens' combination sizes. With each signature come the number of tokens that
-    a partner must lack if it shares no earlier one, and whether the partner may be the larger set.
-    Two sets meet in the grouping that belongs to the smaller one's power of two.
+    a partner must lack if it shares no earlier one. Two sets meet in the grouping that belongs to
+    the smaller one's power of two.
     """
     size = n_unique + len(tokens)
     allowed = may_lack(size, threshold)
-    allowed_to_larger = may_lack(size, 2 * threshold / (1 + threshold))
     for scale in range((size - allowed).bit_length(), size.bit_length() + 1):
         n_groups = _group_count(1 << (scale - 1), threshold)
-        is_own_scale = scale == size.bit_length()
         groups = defaultdict(list)
         lacking = n_unique
         for token, k in zip(tokens, sizes):
@@ -58,9 +56,8 @@ def signatures(
                 group = groups[k, token % n_groups]
                 companions = list(combinations(group, k - 1))
                 group.append(token)
-            is_indexed = is_own_scale and lacking <= allowed_to_larger
             for others in companions:
-                yield sum(others, token + scale) & _SIGNATURE_MASK, lacking, is_indexed
+                yield sum(others, token + scale) & _SIGNATURE_MASK, lacking
             lacking += bool(companions)
 
 
