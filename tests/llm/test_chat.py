@@ -46,7 +46,7 @@ def test_the_text_and_its_loss_mask(spark):
 def test_any_mixture_of_markers_is_recovered_exactly(spark, template):
     chance = random.Random(0)
     markers = list(vars(template).values())
-    splinters = [*markers, *"".join(markers), "\n", "\r", "x", "$1", "\U0001f4c8", "\0", "assistant"]
+    splinters = [*markers, *"".join(markers), *"\n\r\0x\U0001f4c8", "$1", "assistant"]
 
     def jumble(most):
         return "".join(chance.choices(splinters, k=chance.randint(0, most)))

@@ -30,13 +30,16 @@ def matches(result):
 @pytest.mark.parametrize("most_words", [1, 4, 63])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, most_words):
     chance = random.Random(0)
-    windows = [[chance.getrandbits(64) for _ in range(n % (most_words + 1))] for n in range(130)]
-    expected = [
-        signed(sum((2 * sum(h >> bit & 1 for h in window) > len(window)) << bit for bit in range(64)))
-        for window in windows
-    ]
-    rows = frame(spark, "n int, hashes array<bigint>", enumerate([*map(signed, w)] for w in windows))
-    assert rows_of(simhash.with_fingerprint(rows, most_words)) == list(enumerate(expected))
+    sizes = (n % (most_words + 1) for n in range(130))
+    windows = [[signed(chance.getrandbits(64)) for _ in range(size)] for size in sizes]
+
+    def majority(hashes):
+        votes = (sum(value >> bit & 1 for value in hashes) for bit in range(64))
+        return signed(sum((2 * count > len(hashes)) << bit for bit, count in enumerate(votes)))
+
+    rows = frame(spark, "n int, hashes array<bigint>", enumerate(windows))
+    expected = list(enumerate(map(majority, windows)))
+    assert rows_of(simhash.with_fingerprint(rows, most_words)) == expected
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 10, 31])
@@ -47,12 +50,11 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
         flips = sum(1 << bit for bit in chance.sample(range(64), radius))
         pairs.append((signed(bits), signed(bits ^ flips)))
     indexed = simhash.index_keys(F.col("a"), F.lit(63), radius)
+    same_size, other_size = (simhash.block_keys(F.col("b"), F.lit(n), radius) for n in (63, 62))
     rows = frame(spark, "a bigint, b bigint", pairs).select(
         F.size(indexed).alias("n_keys"),
-        *(
-            F.arrays_overlap(indexed, simhash.block_keys(F.col("b"), F.lit(n), radius)).alias(str(n))
-            for n in (63, 62)
-        ),
+        F.arrays_overlap(indexed, same_size).alias("meets"),
+        F.arrays_overlap(indexed, other_size).alias("meets_other_size"),
     )
     assert set(rows_of(rows)) == {(simhash.index_key_count(radius), True, False)}
 
@@ -101,6 +103,7 @@ def test_odd_rows_and_ties(spark):
     question, answer = prose("question", 13), prose("answer", 12)
     items = [(2, item), (2, item), (1, item), (3, None), (4, "?!"), (None, prose("nameless", 20))]
     items += [(5, f"{question}\n{answer}"), (6, " ".join(tie))]
+    items += [(n, f"{prose('instruction', 15)}\n{prose(n, 15)}") for n in (7, 8)]
     expected = [
         (None, None, []),
         (None, prose("nameless", 20), [(None, 1.0)]),
@@ -114,6 +117,7 @@ def test_odd_rows_and_ties(spark):
         (6, " ".join(reversed(item.split())), []),
         (7, " ".join(tie[:44]), [(6, 0.8)]),
         (8, " ".join(tie[:43]), []),
+        (9, prose("instruction", 15), []),
     ]
     table = corpora.with_clashing_columns(documents(spark, [row[:2] for row in expected]))
     result = flag_contaminated(table, corpora.with_clashing_columns(benchmark(spark, items)))

@@ -78,7 +78,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [*enumerate(unusable * 2), (None, [1.0, 0.0]), (None, None)]
-    rows += [(20, [1e-300, 0.0]), (21, [1e300, 0.0]), (22, [4.0, 3.0]), (22, [4.0, 3.0]), (22, None)]
+    rows += [(20, [1e-300, 0.0]), (21, [1e300, 0.0]), *[(22, [4.0, 3.0])] * 2, (22, None)]
     rows += [(23, [-1.0, 0.0]), (24, [1.0, 0.0, 0.0]), (25, [2.0]), (26, [5.0])]
     table = corpora.with_clashing_columns(embeddings(spark, rows))
     assert rows_of(near_duplicate_vectors(table, CosineSearch(threshold=0.8))) == [

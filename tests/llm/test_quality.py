@@ -30,7 +30,7 @@ def examples(spark):
     return documents(spark, texts), labels(spark, [(n, int(n % 3 > 0)) for n in range(120)])
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_are_not_used(spark, data_dir, tmp_path):
+def test_held_out_documents_are_judged_well_without_their_labels(spark, data_dir, tmp_path):
     scores, given = quality_scores(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     rows, truth = rows_of(scores), dict(rows_of(given, "doc_id", "quality"))
     assert all(row[1] == (zlib.crc32(b"%d" % row[0]) % 5 == 0) for row in rows)
@@ -40,7 +40,7 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_not_used(spark,
     assert fmean((label - score) ** 2 for label, score, _ in held_out) <= 0.04
 
     unseen = F.col("doc_id").isin([row[0] for row in rows if row[1]])
-    flipped = given.withColumn("quality", F.when(unseen, 1 - given.quality).otherwise(given.quality))
+    flipped = given.withColumn("quality", given["quality"].bitwiseXOR(unseen.cast("int")))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
@@ -52,7 +52,8 @@ def test_odd_rows_and_whole_texts(spark, examples):
     odd_texts = documents(spark, [(None, "no id"), (2, prose(2, 150)), (500, None)])
     model = fit_quality_model(examples[0].union(odd_texts), examples[1].union(odd_labels))
     good, bad = prose("new", 400), junk("new", 400)
-    texts = [None, "", good, good, bad, f"{good} {junk(0.5, 60_000)}", f"{bad} {prose(0.5, 60_000)}"]
+    long_texts = f"{good} {junk('rest', 60_000)}", f"{bad} {prose('rest', 60_000)}"
+    texts = [None, "", good, good, bad, *long_texts]
     scored = score_quality(corpora.with_clashing_columns(documents(spark, enumerate(texts))), model)
     scores = [score for _, score in rows_of(scored, "doc_id", "score")]
     assert 0 <= scores[0] == scores[1] <= 1 and scores[2] == scores[3]

@@ -61,7 +61,8 @@ def test_front_coded_runs_merge_into_sorted_order_with_their_lcps(runs):
     records["number"] = range(len(strings))
     starts = np.unique(np.cumsum([0, *map(len, runs)]))[:-1]
     if strings:
-        merged, lcps = suffix_runs.merge_runs(suffix_runs.encode_runs(records, starts), records.dtype)
+        packed = suffix_runs.encode_runs(records, starts)
+        merged, lcps = suffix_runs.merge_runs(packed, records.dtype)
         assert list(map(bytes, merged["suffix"])) == sorted(strings)
         assert [strings[number] for number in merged["number"]] == sorted(strings)
         assert sorted(merged["number"]) == list(range(len(strings)))

@@ -66,7 +66,9 @@ def test_unseen_hosts_are_judged_by_their_grams_unless_a_rule_fits(spark):
     assert [row[1] for row in rows_of(judged, "n", "verdict")] == ["allow"] * 3 + ["block"]
 
 
-@pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")])
+@pytest.mark.parametrize(
+    ("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")]
+)
 def test_too_few_labels_give_one_verdict_for_all(spark, labels, verdict):
     model = fit_url_model(labelled(spark, [("x://a.invalid", label) for label in labels]))
     assert set(values_of(judge_urls(labelled(spark, urls(2, 9)), model), "verdict")) == {verdict}

@@ -19,7 +19,7 @@ def format_conversations(
     loss_roles: Collection[str] = ("assistant",),
     turns_per_part: int | None = None,
 ) -> DataFrame:
-    """One training text for each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """One training text per conversation, from ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Gives ``conv_id``, ``part``, ``formatted``, ``n_escaped`` (turns that needed escaping) and
     ``loss_spans``: where the texts of the ``loss_roles`` lie, in order, as ``start`` and ``length``

@@ -28,7 +28,7 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         if len(self.escape) != 1 or any(m[:1] in ("", self.escape) for m in self._role_markers):
-            raise ValueError("the escape must be one character, and markers must begin with another")
+            raise ValueError("the escape is one character, and markers must begin with another")
 
     def header(self, escaped_role: Column) -> Column:
         """What stands before a turn's text."""

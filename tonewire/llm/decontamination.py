@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.functions.binding import evaluated_once, let
+from tonewire.functions.binding import constant, evaluated_once, let
 from tonewire.llm import simhash
 from tonewire.llm.frames import annotate, document_key, salted_join
 from tonewire.sources.storage import Scratch, materialize
@@ -40,7 +40,7 @@ class Matching:
     The similarity of a stretch of text is the share of the item's shingle weight that it contains,
     and must reach ``threshold``. A shingle has ``shingle_words`` words, or all of a shorter item,
     and weighs its inverse frequency among the items, so that a common instruction counts little.
-    Lines of an item with at least ``min_line_words`` are also sought by themselves, because a
+    A line that only one item has is also sought by itself if it has ``min_line_words``, because a
     question leaks without its answer too; ``None`` turns that off. ``radius`` is in bits of 64.
 
     An index with more than ``max_index_rows`` is broadcast in shards, one pass over the documents
@@ -59,7 +59,7 @@ class Matching:
 
 
 class SizeClass(NamedTuple):
-    """Items from ``shortest`` words up are sought in windows of ``size`` words, ``stride`` apart."""
+    """Items from ``shortest`` words up are sought in windows of ``size``, ``stride`` apart."""
 
     shortest: int
     size: int
@@ -127,19 +127,26 @@ def _shingles(words: str, shingle_words: int) -> Column:
     """The distinct shingles, which are no longer than the passage's ``n_words``."""
     width = F.least("n_words", F.lit(shingle_words))
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, width))))
+    shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    return F.array_distinct(shingles)
 
 
 def _sought(benchmark: DataFrame, min_line_words: int | None) -> DataFrame:
-    """The ``words`` of each item and of its long lines, named by a digest as a ``passage``."""
-    parts = F.array(_words(F.col("text")))
+    """The ``words`` of each item and of its own long lines, named by a digest as a ``passage``."""
+
+    def digest(words: Column) -> Column:
+        return F.unhex(F.md5(F.concat_ws(" ", words)))
+
+    parts = F.array(whole := _words(F.col("text")))
     if min_line_words is not None:
         lines = F.transform(F.split("text", "\n"), _words)
         parts = F.concat(parts, F.filter(lines, lambda line: F.size(line) >= min_line_words))
-    passages = benchmark.select("item_id", F.explode(parts).alias("words")).distinct()
-    return passages.where(F.size("words") > 0).withColumns(
-        {"passage": F.unhex(F.md5(F.concat_ws(" ", "words"))), "n_words": F.size("words")}
-    )
+    items = benchmark.select("item_id", digest(whole).alias("item"), parts.alias("words"))
+    found = items.withColumn("words", F.explode("words"))
+    found = found.withColumns({"passage": digest(F.col("words")), "n_words": F.size("words")})
+    owners = found.groupBy("passage").agg((F.min("item") == F.max("item")).alias("has_one_owner"))
+    sought = salted_join(found, owners, "passage", "item").where("has_one_owner OR passage = item")
+    return sought.where("n_words > 0").drop("item", "has_one_owner").distinct()
 
 
 def _weighted(sought: DataFrame, matching: Matching) -> DataFrame:
@@ -188,10 +195,10 @@ def _document_windows(documents: DataFrame, classes: list[SizeClass]) -> DataFra
         document_key().alias("document"), evaluated_once(_words(F.col("text"))).alias("words")
     )
     texts = texts.withColumn("hashes", _hashes("words"))
-    shapes = (F.struct(F.lit(c.size).alias("size"), F.lit(c.stride).alias("stride")) for c in classes)
+    shapes = constant([c._asdict() for c in classes], "array<struct<size: int, stride: int>>")
     # A text shorter than the window has one, which an abridged copy of an item can still match.
     last_start = F.greatest(F.size("hashes") - F.col("size"), F.lit(0))
-    windows = texts.select("*", F.inline(F.array(*shapes))).withColumn(
+    windows = texts.select("*", F.inline(shapes)).withColumn(
         "start", F.explode(F.sequence(F.lit(0), last_start, "stride"))
     )
     hashes = F.slice("hashes", F.col("start") + 1, F.col("size"))

@@ -22,7 +22,8 @@ gaps AS (
     QUALIFY gap_start IS NULL OR gap_start < gap_end
 ),
 cleaned AS (
-    SELECT doc_id, any_value(length(digits)) // 2 AS n_bytes, count(*) FILTER (is_repeat) AS n_spans,
+    SELECT doc_id, any_value(length(digits)) // 2 AS n_bytes,
+           count(*) FILTER (is_repeat) AS n_spans,
            unhex(string_agg(digits[2 * coalesce(gap_start, 0) + 1 : 2 * gap_end], ''
                             ORDER BY gap_end)) AS kept
     FROM gaps JOIN texts USING (doc_id) GROUP BY doc_id

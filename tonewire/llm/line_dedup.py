@@ -60,7 +60,7 @@ def remove_boilerplate(
 
 
 def _lines(documents: DataFrame, site: Column | str) -> DataFrame:
-    """The ``place`` of every line that is not blank, and hashes of the ``line`` and its ``site``."""
+    """The ``place`` of every line that is not blank, and hashes of the ``line`` and ``site``."""
     texts = documents.select(
         document_key().alias("document"),
         F.when(F.isnotnull(site), F.xxhash64(site)).alias("site"),

@@ -3,8 +3,8 @@
 One Zstandard dictionary is trained on good text and one on bad. A text is compressed with both, in
 short pieces so that the dictionary counts as much for the end of a long text as for its start. The
 difference of the two sizes per byte is the evidence. Text that only repeats itself shrinks with any
-dictionary, so the saving with the good one is a second input. A logistic curve, fitted on texts that
-the dictionaries have not seen, turns the two into a probability.
+dictionary, so the saving with the good one is a second input. A logistic curve, fitted on texts
+that the dictionaries have not seen, turns the two into a probability.
 """
 
 from collections import Counter

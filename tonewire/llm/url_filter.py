@@ -115,7 +115,7 @@ def _with_block_score(parsed: DataFrame, model: LogisticRegressionModel | None)
     hashed = _hashing(grams, features, model.numFeatures).transform(
         parsed.withColumn(grams, _grams(F.col("host"), F.col("path")))
     )
-    columns = {model.featuresCol: features, model.probabilityCol: odds}
-    scored = model.transform(hashed, columns | {model.rawPredictionCol: "", model.predictionCol: ""})
+    used = {model.featuresCol: features, model.probabilityCol: odds}
+    scored = model.transform(hashed, used | {model.rawPredictionCol: "", model.predictionCol: ""})
     score = vector_to_array(F.col(odds))[1]
     return scored.withColumn("block_score", score).drop(grams, features, odds)
