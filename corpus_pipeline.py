@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder, which
-holds the quality labels and the benchmark. It returns the documents that it keeps, with the same
-columns. To store the result, run ``python corpus_pipeline.py DATA_DIR OUTPUT``.
+Each stage takes the session, the documents that the stage before it kept, and the data folder,
+which holds the quality labels and the benchmark. It returns the documents that it keeps, with the
+same columns. To store the result, run ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 import argparse
