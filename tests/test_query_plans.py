@@ -33,10 +33,16 @@ def operators(plan):
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def assert_decodes_and_tokenizes_once(plan):
+    """The only other parser is that for tagged text, which a well-typed message never reaches."""
+    assert plan.count("from_json(StructField(headline") == plan.count("regexp_extract_all(") == 1
+    assert plan.count("from_json(") == 1 + plan.count("from_json(StructField(|headline") == 2
+
+
 def test_scoring_parses_once_and_needs_no_shuffle_join_or_python(spark, odd_dir, plan_of):
     news = valid_news(read_table(spark, odd_dir, "news_topic"))
     plan = plan_of(score(news, newest_model(spark, odd_dir)))
-    assert plan.count("from_json(") == plan.count("regexp_extract_all(") == 1
+    assert_decodes_and_tokenizes_once(plan)
     assert not re.search("Exchange|Join|Python", " ".join(operators(plan)))
 
 
@@ -49,7 +55,7 @@ def test_explaining_tokenizes_once_and_picks_the_term_inside_the_row(spark, odd_
 def test_several_models_share_one_pass_over_the_messages(spark, odd_dir, plan_of):
     tenures = [Tenure(n, newest_model(spark, odd_dir), 10 * n, 10 * n + 9) for n in range(3)]
     plan = plan_of(score_by_tenure(read_table(spark, odd_dir, "news_topic"), tenures))
-    assert plan.count("from_json(") == plan.count("regexp_extract_all(") == 1
+    assert_decodes_and_tokenizes_once(plan)
     assert not re.search("Exchange|Union", " ".join(operators(plan)))
 
 

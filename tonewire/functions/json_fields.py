@@ -1,12 +1,16 @@
 """Strict JSON reading: no coercion between types, and broken input gives null, never an error.
 
-Spark's parser can hand any value over as a string, but then ``5`` looks like ``"5"`` and ``0.0001``
-comes back as ``1.0E-4``. So the text is tagged first: the string ``"x"`` becomes ``"|x"`` and the
-number ``5`` becomes ``"5|"``. That neither breaks nor mends any syntax. The readers below give such
-tagged values, which :func:`as_string`, :func:`as_integer` and :func:`as_text` turn into plain ones.
+Well-typed text is read directly. But where a string is expected, Spark's parser takes any value,
+so ``5`` looks like ``"5"`` and ``0.0001`` comes back as ``1.0E-4``; and it reports any other wrong
+type as if the text were broken. Such texts are tagged and read again: the string ``"x"`` becomes
+``"|x"`` and the number ``5`` becomes ``"5|"``. That neither breaks nor mends any syntax, and every
+value then arrives as a string that tells what was written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +27,37 @@ _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,\]}])"
 
 
+class Kind(NamedTuple):
+    """What a field is read as, and how to get that from a tagged value."""
+
+    data_type: str
+    from_tagged: Callable[[Column], Column]
+
+
+def _untag_string(value: Column) -> Column:
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+
+
+def _untag_integer(value: Column) -> Column:
+    digits = F.substring_index(value, "|", 1)
+    return F.when(value.rlike(r"^-?[0-9]++\|"), digits.try_cast("bigint"))
+
+
+def _untag_anything(value: Column) -> Column:
+    numbers = rf'\G((?:[^"]++|"\|{_CHARACTERS}")*+)"([^"|]++)\|"'
+    strings = rf'"\|({_CHARACTERS})"'
+    nested = F.regexp_replace(F.regexp_replace(value, numbers, "$1$2"), strings, '"$1"')
+    number = F.when(value.endswith("|"), F.substring_index(value, "|", 1))
+    return F.coalesce(_untag_string(value), number, nested)
+
+
+# Null unless the value was written as a JSON string, or as an unquoted 64-bit integer.
+STRING = Kind("string", _untag_string)
+INTEGER = Kind("bigint", _untag_integer)
+# A string's content, or the compact JSON text of any other value, with its numbers as written.
+ANY_AS_TEXT = Kind("string", _untag_anything)
+
+
 def json_text(data: Column) -> Column:
     """Bytes as JSON text in which malformed UTF-8 is a syntax error.
 
@@ -35,58 +70,44 @@ def json_text(data: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(text), F.replace(repaired, replacement, F.lit("\0")))
 
 
-def leading_object(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of the JSON object that ``text`` starts with; null without a whole one."""
-    return _parsed(_tagged(text), _layout(names))
+def leading_object(text: Column, fields: Mapping[str, Kind]) -> Column:
+    """The ``fields`` of the JSON object that ``text`` starts with; null without a whole one."""
+
+    def read(text: Column) -> Column:
+        directly = F.when(~_may_be_coerced(text, fields), _parsed(text, _layout(fields)))
+        return F.coalesce(directly, _tagged_object(_tagged(text), fields))
 
+    return let(text, read)
 
-def object_array(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of each element of a JSON array; null unless ``text`` is one array.
+
+def object_array(text: Column, fields: Mapping[str, Kind]) -> Column:
+    """The ``fields`` of each element of a JSON array; null unless ``text`` is one array.
 
     Elements that are not objects are null. Spark ignores whatever follows a JSON value, so the
     text is parsed inside an outer array that must then hold just it and its checksum.
     """
-    layout, checksum = _layout(names), F.xxhash64(text)
-    ending = F.format_string(f',[{{"|{names[0]}":"%d|"}}]]}}', checksum)
-
-    def elements(wrapped: Column) -> Column:
-        # Reading all elements at once fails on one that is not an object, as it does on broken
-        # JSON. Only then is the array split, and each element read by itself.
-        at_once = _parsed(wrapped, f"outer array<array<struct<{layout}>>>")["outer"]
-        raw = _parsed(wrapped, "outer array<array<string>>")["outer"]
-        one_by_one = F.transform(raw, lambda part: F.transform(part, lambda e: _parsed(e, layout)))
-        return F.coalesce(at_once, one_by_one)
-
-    def unwrap(outer: Column) -> Column:
-        found = as_integer(field(F.get(F.get(outer, 1), 0), names[0]))
-        return F.when(found == checksum, outer[0])
-
-    return let(let(F.concat(F.lit('{"outer":['), _tagged(text), ending), elements), unwrap)
-
-
-def field(parsed: Column, name: str) -> Column:
-    """The tagged value of an object's field; null if it is null or absent."""
-    return parsed[f"|{name}"]
-
-
-def as_string(value: Column) -> Column:
-    """The value if it was written as a JSON string, else null."""
-    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
 
+    def elements(text: Column, element_type: str) -> Column:
+        checksum = F.xxhash64(text).cast("string")
+        ending = F.lit(f',[{{"{next(iter(fields))}":'), checksum, F.lit("}]]}")
+        wrapped = F.concat(F.lit('{"outer":['), text, *ending)
+        return let(
+            _parsed(wrapped, f"outer array<array<{element_type}>>")["outer"],
+            lambda outer: F.when(F.get(outer, 1).cast("string").contains(checksum), outer[0]),
+        )
 
-def as_integer(value: Column) -> Column:
-    """The value if it was written as an unquoted 64-bit integer, else null."""
-    digits = F.substring_index(value, "|", 1)
-    return F.when(value.rlike(r"^-?[0-9]++\|"), digits.try_cast("bigint"))
+    # Untagged text could close the outer array and open another of the same name.
+    needs_tags = _may_be_coerced(text, fields) | text.contains('"outer"')
+    directly = F.when(~needs_tags, elements(text, f"struct<{_layout(fields)}>"))
+    raw = let(_tagged(text), lambda tagged: elements(tagged, "string"))
+    return F.coalesce(directly, F.transform(raw, lambda element: _tagged_object(element, fields)))
 
 
-def as_text(value: Column) -> Column:
-    """A string's content, or the compact JSON text of any other value, with numbers as written."""
-    numbers = rf'\G((?:[^"]++|"\|{_CHARACTERS}")*+)"([^"|]++)\|"'
-    strings = rf'"\|({_CHARACTERS})"'
-    nested = F.regexp_replace(F.regexp_replace(value, numbers, "$1$2"), strings, '"$1"')
-    number = F.when(value.endswith("|"), F.substring_index(value, "|", 1))
-    return F.coalesce(as_string(value), number, nested)
+def _may_be_coerced(text: Column, fields: Mapping[str, Kind]) -> Column:
+    """Whether a string field may hold something else, perhaps under a name with escaped letters."""
+    names = (name for name, kind in fields.items() if kind.data_type == "string")
+    signs = [rf'"{name}"\s*+:\s*+[^"]' for name in names] + [r"\\u00[4-7]"]
+    return reduce(or_, map(text.rlike, signs))
 
 
 def _tagged(text: Column) -> Column:
@@ -94,11 +115,19 @@ def _tagged(text: Column) -> Column:
     return F.regexp_replace(text, token, '$1"$3|$2"')
 
 
-def _layout(names: Sequence[str]) -> str:
-    return ", ".join(f"`|{name}` string" for name in names)
+def _tagged_object(tagged: Column, fields: Mapping[str, Kind]) -> Column:
+    def typed(record: Column) -> Column:
+        values = (kind.from_tagged(record[f"|{name}"]).alias(name) for name, kind in fields.items())
+        return F.when(record.isNotNull(), F.struct(*values))
+
+    return let(_parsed(tagged, ", ".join(f"`|{name}` string" for name in fields)), typed)
+
+
+def _layout(fields: Mapping[str, Kind]) -> str:
+    return ", ".join(f"`{name}` {kind.data_type}" for name, kind in fields.items())
 
 
-def _parsed(tagged: Column, layout: str) -> Column:
+def _parsed(text: Column, layout: str) -> Column:
     """Null unless the object is complete. Spark would give the fields before a fault."""
-    record = F.from_json(tagged, f"{layout}, broken string", _STRICT_SYNTAX)
+    record = F.from_json(text, f"{layout}, broken string", _STRICT_SYNTAX)
     return let(record, lambda read: F.when(read["broken"].isNull(), read.dropFields("broken")))

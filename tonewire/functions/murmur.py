@@ -1,19 +1,21 @@
 """A term's feature bucket as an expression, for use inside a row's array of terms.
 
-``HashingTF`` hashes whole arrays only, and SQL's ``hash`` treats the last bytes of a word in its
-own way. This is MurmurHash3 (x86, 32 bits) as published, on unsigned values in 64-bit integers.
+``HashingTF`` applies MurmurHash3 (x86, 32 bits, seed 42), but only to whole arrays. SQL's ``hash``
+is the same function on words that fill whole blocks of four bytes. On another word, padded with
+zeros, it differs only in that it stirs the state after the last block and mixes in the padded
+length. Both steps can be undone, which is far cheaper than hashing byte by byte in SQL.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tonewire.functions.binding import let
 
-# The seed of Spark ML, and the constants of MurmurHash3.
-_SEED = 42
-_BLOCK_FACTORS = (0xCC9E2D51, 0x1B873593)
-_STATE_ADDEND = 0xE6546B64
-_FINAL_FACTORS = (0x85EBCA6B, 0xC2B2AE35)
+# The constants with which MurmurHash3 stirs its state after a block, and mixes it at the end.
+_STIR_ROTATION, _STIR_FACTOR, _STIR_ADDEND = 13, 5, 0xE6546B64
+_FIRST_FACTOR, _SECOND_FACTOR = 0x85EBCA6B, 0xC2B2AE35
 
 _LOW_32_BITS = 0xFFFFFFFF
 
@@ -21,31 +23,36 @@ _LOW_32_BITS = 0xFFFFFFFF
 def term_bucket(term: Column, n_buckets: int) -> Column:
     """The bucket that ``HashingTF`` gives an ASCII ``term``."""
     length = F.octet_length(term)
-
-    def absorb(state: Column, start: Column) -> Column:
-        codes = (F.ascii(F.substring(term, start + i, 1)).cast("bigint") for i in range(4))
-        block = sum(code * 256**i for i, code in enumerate(codes))
-        state = state.bitwiseXOR(
-            _times(_rotated(_times(block, _BLOCK_FACTORS[0]), 15), _BLOCK_FACTORS[1])
-        )
-        stirred = (_rotated(state, 13) * 5 + _STATE_ADDEND).bitwiseAND(_LOW_32_BITS)
-        return F.when(start + 3 <= length, stirred).otherwise(state)
-
-    state = F.aggregate(F.sequence(F.lit(1), length, F.lit(4)), F.lit(_SEED).cast("bigint"), absorb)
-    state = _times(_folded(state.bitwiseXOR(length), 16), _FINAL_FACTORS[0])
-    unsigned = _folded(_times(_folded(state, 13), _FINAL_FACTORS[1]), 16)
-    return F.pmod(F.shiftright(F.shiftleft(unsigned, 32), 32), F.lit(n_buckets)).cast("int")
+    padded_length = (length + 3).bitwiseAND(-4)
+    steps = [
+        # Undo the final mix and the last stir.
+        lambda h: _divided(_folded(h, 16), _SECOND_FACTOR),
+        lambda h: _divided(_folded(h, 13).bitwiseXOR(F.shiftright(h, 26)), _FIRST_FACTOR),
+        lambda h: _divided(_folded(h, 16).bitwiseXOR(padded_length) - _STIR_ADDEND, _STIR_FACTOR),
+        lambda h: _rotated_right(h, _STIR_ROTATION).bitwiseXOR(length),
+        # Mix again, with the true length.
+        lambda h: _times(_folded(h, 16), _FIRST_FACTOR),
+        lambda h: _times(_folded(h, 13), _SECOND_FACTOR),
+        lambda h: F.shiftright(F.shiftleft(_folded(h, 16), 32), 32),
+    ]
+    unsigned = F.hash(F.rpad(term, padded_length, "\0")).bitwiseAND(_LOW_32_BITS)
+    signed = F.when(length == padded_length, F.hash(term)).otherwise(reduce(let, steps, unsigned))
+    return F.pmod(signed, F.lit(n_buckets)).cast("int")
 
 
 def _times(value: Column, factor: int) -> Column:
-    """The factor is taken as signed, which keeps the product within 64 bits."""
+    """The product modulo 2**32. The factor is taken as signed, which keeps it within 64 bits."""
     return (value * (factor - (factor >> 31 << 32))).bitwiseAND(_LOW_32_BITS)
 
 
-def _rotated(value: Column, bits: int) -> Column:
-    rotated = let(value, lambda v: F.shiftleft(v, bits).bitwiseOR(F.shiftright(v, 32 - bits)))
-    return rotated.bitwiseAND(_LOW_32_BITS)
+def _divided(value: Column, factor: int) -> Column:
+    return _times(value, pow(factor, -1, 2**32))
+
+
+def _rotated_right(value: Column, bits: int) -> Column:
+    wrapped = F.shiftleft(value, 32 - bits).bitwiseAND(_LOW_32_BITS)
+    return F.shiftright(value, bits).bitwiseOR(wrapped)
 
 
 def _folded(value: Column, bits: int) -> Column:
-    return let(value, lambda v: v.bitwiseXOR(F.shiftright(v, bits)))
+    return value.bitwiseXOR(F.shiftright(value, bits))

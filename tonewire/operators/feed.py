@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.epoch import SECOND_MS
-from tonewire.functions.json_fields import as_integer, as_string, field, object_array
+from tonewire.functions.json_fields import INTEGER, STRING, object_array
 from tonewire.sources.storage import materialize
 
 # Of two sightings of an article, the one that is less in these columns came first.
@@ -17,12 +17,7 @@ SIGHTING_ORDER = ("polled_at", "poll_id", "item_pos")
 ACCEPTED_OUTCOMES = ("ok", "empty")
 REJECTED_OUTCOMES = ("failed", "not_array", "bad_item")
 
-_ITEM_FIELDS = {
-    "id": as_integer,
-    "headline": as_string,
-    "datetime": as_integer,
-    "source": as_string,
-}
+_ITEM_FIELDS = {"id": INTEGER, "headline": STRING, "datetime": INTEGER, "source": STRING}
 
 
 def decode_polls(polls: DataFrame) -> DataFrame:
@@ -30,7 +25,7 @@ def decode_polls(polls: DataFrame) -> DataFrame:
 
     A bad item is null in ``items``. The HTTP status plays no part: it says nothing about the body.
     """
-    elements = F.transform(object_array(F.col("body"), list(_ITEM_FIELDS)), _typed)
+    elements = object_array(F.col("body"), _ITEM_FIELDS)
     items = F.transform(elements, lambda item: F.when(_is_good(item), item))
     n_items = F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint")
     good_items = F.coalesce(F.array_size(F.array_compact("items")), F.lit(0))
@@ -139,12 +134,6 @@ def session_repeats(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _typed(element: Column) -> Column:
-    """The fields of an item, each null unless it has the right type."""
-    fields = (read(field(element, name)).alias(name) for name, read in _ITEM_FIELDS.items())
-    return F.struct(*fields)
-
-
 def _is_good(item: Column) -> Column:
     return reduce(and_, (item[name].isNotNull() for name in _ITEM_FIELDS))
 

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.functions.json_fields import as_integer, as_text, field, json_text, leading_object
+from tonewire.functions.binding import evaluated_once
+from tonewire.functions.json_fields import ANY_AS_TEXT, INTEGER, json_text, leading_object
 from tonewire.schemas import MAX_SOURCE_LENGTH, UNKNOWN
 
 # Spark ML pipelines that hold a label indexer refuse input without a label column.
 PLACEHOLDER_LABEL = "neutral"
 
-_FIELDS = ("headline", "timestamp", "source")
+_FIELDS = {"headline": ANY_AS_TEXT, "timestamp": INTEGER, "source": ANY_AS_TEXT}
 
 
 def encode_news(news: DataFrame) -> DataFrame:
@@ -24,27 +25,20 @@ def decode_news(messages: DataFrame) -> DataFrame:
 
     ``reason`` is null for a valid message, else the first of ``not_object``, ``no_headline``,
     ``bad_timestamp`` and ``long_source`` that applies. Broken JSON has no fields, not even those
-    before the fault. Every message is parsed once.
+    before the fault. A well-typed message is parsed once.
     """
-
-    def typed(record: Column) -> Column:
-        return F.struct(
-            as_text(field(record, "headline")).alias("headline"),
-            as_integer(field(record, "timestamp")).alias("ingested_at"),
-            as_text(field(record, "source")).alias("source"),
-            record.isNull().alias("_is_broken"),
-        )
-
-    # Filters are not pushed through a generator, which would parse the text again for each.
-    parsed = F.array(leading_object(json_text(F.col("value")), _FIELDS))
-    fields = messages.select("*", F.inline(F.transform(parsed, typed)))
+    parsed = leading_object(json_text(F.col("value")), _FIELDS)
+    record = F.col("_record")
+    fields = messages.select("*", evaluated_once(parsed).alias("_record")).select(
+        "*", "_record.headline", record["timestamp"].alias("ingested_at"), "_record.source"
+    )
     reason = (
-        F.when(F.col("_is_broken"), "not_object")
+        F.when(record.isNull(), "not_object")
         .when(~_has_headline(), "no_headline")
         .when(F.col("ingested_at").isNull(), "bad_timestamp")
         .when(F.length("source") > MAX_SOURCE_LENGTH, "long_source")
     )
-    return fields.withColumn("reason", reason).drop("_is_broken")
+    return fields.withColumn("reason", reason).drop("_record")
 
 
 def is_valid() -> Column:
