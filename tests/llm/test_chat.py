@@ -92,6 +92,12 @@ def test_odd_rows_and_ties(spark):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_malformed_bytes_do_not_cost_their_turn(spark):
+    rows = turns(spark, [(1, 0, "user", "")]).withColumn("text", F.lit(b"a\xff").cast("string"))
+    formatted = values_of(format_conversations(rows), "formatted")
+    assert formatted == ["### user: a\N{REPLACEMENT CHARACTER}</turn>\n"]
+
+
 def test_a_huge_conversation_can_be_cut_into_parts(spark):
     rows = turns(spark, [(1, n, "assistant", str(n)) for n in range(9_000)])
     parts = format_conversations(rows, turns_per_part=1_000)

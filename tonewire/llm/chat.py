@@ -31,10 +31,11 @@ def format_conversations(
 
     Rows are ordered by turn, null last, and ties by role and text. Repeated rows are all kept. Null
     roles and texts are empty, and the rows with a null ``conv_id`` form one conversation. Texts are
-    never cut, other columns are ignored, and an empty table gives no rows.
+    never cut, but malformed UTF-8 becomes replacement characters. Other columns are ignored, and an
+    empty table gives no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    role, text = (F.make_valid_utf8(F.coalesce(n, F.lit(""))).alias(n) for n in ("role", "text"))
     rows = turns.select("conv_id", part.cast("bigint").alias("part"), "turn", role, text)
     keys = ["conv_id", "part"] if turns_per_part else ["conv_id"]
     rows = rows.repartition(*keys).withColumn(

@@ -73,7 +73,8 @@ class ChatTemplate:
         def if_recovered(fields: Column) -> Column:
             return F.when(self.parse(self.render(fields)) == F.array(_turn(role, text)), fields)
 
-        return F.coalesce(*(let(fields, if_recovered) for fields in tries))
+        failure = F.raise_error("a turn cannot be recovered from its rendering")
+        return F.coalesce(*(let(fields, if_recovered) for fields in tries), failure)
 
     @property
     def _role_markers(self) -> tuple[str, ...]:

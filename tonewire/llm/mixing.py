@@ -17,11 +17,12 @@ from tonewire.functions.binding import let
 from tonewire.operators.joins import look_up
 from tonewire.sources.storage import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 # Weights by value, or the power to which each value's own tokens are raised to give its weight:
 # 0 for equal shares, 1 for the shares that the corpus has.
 Target = Mapping[object, float] | float
 
-_log = logging.getLogger(__name__)
 _DRAW_BITS = 53
 _SHORTEST_CONTENT_WORD = 6
 
@@ -87,7 +88,7 @@ def mix_to_targets(
             if cells.where(F.abs(F.col("probability") - F.col("before")) > tolerance).isEmpty():
                 break
         else:
-            _log.warning("the mixture has not settled after %d sweeps", max_sweeps)
+            log.warning("the mixture has not settled after %d sweeps", max_sweeps)
         rates = materialize(cells.select(F.struct(*goals), "probability").toDF(key, rate))
 
     probability = F.coalesce(rate, F.lit(0.0))

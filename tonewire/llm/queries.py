@@ -1,5 +1,7 @@
 """The corpus operators with their production parameters, applied to the tables of a data folder."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tonewire.llm.suffix_dedup import remove_repeated_passages
 from tonewire.llm.tables import read_corpus_table, read_documents
 from tonewire.sources.storage import materialize
 
+log = logging.getLogger(__name__)
+
 # Losing a good document costs more than keeping a poor one.
 MIN_QUALITY = 0.3
 # Each value's tokens are raised to these powers, which lifts the small ones. Sources come last, so
@@ -65,6 +69,8 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text with pseudonyms for its personal data, keyed by the session's secret."""
     secret = spark.conf.get(SECRET_SETTING, _PUBLIC_SECRET)
+    if secret == _PUBLIC_SECRET:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", SECRET_SETTING)
     return pseudonymize(read_documents(spark, data_dir), secret).select(
         "doc_id", "text", F.size("pii_kinds").cast("bigint").alias("n_replaced"), "pii_kinds"
     )
