@@ -185,3 +185,4 @@ class Scratch:
     def release(self) -> None:
         """Remove the tables. DataFrames that read them can no longer be computed."""
         self._folder._files.delete(self._folder._location, True)
+        self._folder._files.cancelDeleteOnExit(self._folder._location)
