@@ -1,4 +1,4 @@
-"""A corpus dealt into batches of bounded size, and corpus-wide counts of the tokens in them.
+"""A corpus dealt into batches of bounded size.
 
 Operators that look at every shingle or byte cannot afford a Spark row for each. They work on whole
 batches with NumPy instead, and exchange lists. A document's batch follows from the document alone
@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewire.llm.arrays import flattened, lists_by_key
 from tonewire.llm.frames import shuffle_partitions
 
 BATCH_BYTES = 4 << 20
@@ -71,54 +70,13 @@ class Batches:
         batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)).cast("int")
         self._groups = rows.withColumn("batch", batch).groupBy("batch")
 
+    def map(self, work: Callable[[Texts], pa.Table], schema: str) -> DataFrame:
+        """Apply ``work`` to every batch."""
+        return self._groups.applyInArrow(lambda rows: work(Texts.of(rows)), schema)
+
     def map_with(
         self, other: DataFrame, work: Callable[[Texts, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``work`` to every batch and the rows of ``other`` whose ``batch`` names it."""
         together = self._groups.cogroup(other.groupBy("batch"))
         return together.applyInArrow(lambda rows, more: work(Texts.of(rows), more), schema)
-
-    def count_tokens(self, tokens_of: Callable[[Texts], np.ndarray]) -> DataFrame:
-        """Count over the whole corpus the 64-bit hashes that ``tokens_of`` finds in each batch.
-
-        A batch sends each of its distinct tokens once, with its own count, to the bucket of the
-        token's high bits, so a token that is everywhere costs one entry per batch. The buckets add
-        up and answer. Read a batch's answers with :func:`magnitudes`.
-
-        Inside a bucket, tokens are told apart by their low 32 bits. About one in 3,000 therefore
-        shares its count with another: counts are never too low, and alike for equal tokens.
-        """
-        buckets = self.count
-
-        def ask(rows: pa.Table) -> pa.Table:
-            texts = Texts.of(rows)
-            tokens, counts = np.unique(tokens_of(texts), return_counts=True)
-            bucket = (tokens >> 32) * np.uint64(buckets) >> 32
-            questions = lists_by_key(
-                "bucket", bucket, tokens=tokens.astype(np.int32), counts=counts.astype(np.int32)
-            )
-            return questions.append_column("batch", [np.full(len(questions), texts.batch, "i4")])
-
-        questions = self._groups.applyInArrow(
-            ask, "bucket int, tokens array<int>, counts array<int>, batch int"
-        )
-        return questions.groupBy("bucket").applyInArrow(
-            _answer, "batch int, bucket int, magnitudes array<tinyint>"
-        )
-
-
-def magnitudes(answers: pa.Table) -> np.ndarray:
-    """For a batch's distinct tokens in ascending order, the binary logarithms of their counts.
-
-    They are rounded up: 0 for a token that occurs once, 1 for twice, 2 for up to four times.
-    """
-    return flattened(answers.sort_by("bucket")["magnitudes"])
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    _, token = np.unique(flattened(questions["tokens"]), return_inverse=True)
-    totals = np.bincount(token, weights=flattened(questions["counts"]))
-    magnitude = np.ceil(np.log2(totals)).astype(np.int8)[token]
-    offsets = questions["tokens"].combine_chunks().offsets.to_numpy()
-    answers = pa.ListArray.from_arrays(offsets - offsets[0], magnitude)
-    return questions.select(["batch", "bucket"]).append_column("magnitudes", answers)

@@ -1,4 +1,4 @@
-"""Every document's shingle set and signatures, from exact counts of all shingles of the corpus."""
+"""Every document's shingle set and signatures, from the counts of all shingles of the corpus."""
 
 import hashlib
 from fractions import Fraction
@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tonewire.llm.batches import Batches, Texts, magnitudes
+from tonewire.llm.batches import Batches, Texts
 from tonewire.llm.prefix_signatures import combination_sizes, may_lack, signatures
 from tonewire.llm.shingles import shingle_sets
+from tonewire.llm.token_counts import count_tokens, magnitudes
 
 _PROFILES = pa.schema(
     {
@@ -59,5 +60,5 @@ def profile_sets(batches: Batches, width: int, threshold: Fraction, rare_count:
             rows.append(row)
         return pa.Table.from_pylist(rows, _PROFILES)
 
-    counts = batches.count_tokens(shingles_of)
+    counts = count_tokens(batches, shingles_of)
     return batches.map_with(counts, profile, from_arrow_schema(_PROFILES).toDDL())

@@ -11,7 +11,7 @@
 Hashes only rule suffixes out and route them. Every removal rests on a comparison of the bytes.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,9 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tonewire.llm.arrays import flattened, lists_by_key, run_starts
-from tonewire.llm.batches import BATCH_BYTES, Batches, Texts, magnitudes
+from tonewire.llm.batches import BATCH_BYTES, Batches, Texts
+from tonewire.llm.butterfly import Butterfly
 from tonewire.llm.suffix_runs import encode_runs, merge_runs
 from tonewire.llm.suffix_sample import SuffixSample
+from tonewire.llm.token_counts import count_tokens, magnitudes
 
 _RUNS = "node int, run binary"
 _REPEATS = "batch int, tickets array<int>, behind array<int>, ahead array<int>"
@@ -51,16 +53,13 @@ def remove_repeated_passages(
     repeated rows, take nothing from each other. A null id counts as the greatest. An empty table
     gives no rows. The keyword arguments change how the work is spread, never the result.
     """
-    if fan_out < 2:
-        raise ValueError("fan_out must be at least 2")
     sample = SuffixSample(min_bytes, crowd)
     batches = Batches(documents, batch_bytes)
-    levels = max(1, math.ceil(math.log(batches.count, fan_out)))
-    sort = _MergeSort(sample, math.ceil(batches.count ** (1 / levels)))
+    sort = _MergeSort(sample, Butterfly.over(batches.count, fan_out))
 
-    counts = batches.count_tokens(lambda texts: sample.anchors(texts.data)[1])
+    counts = count_tokens(batches, lambda texts: sample.anchors(texts.data)[1])
     runs = batches.map_with(counts, sort.first_runs, _RUNS)
-    for level in range(1, levels):
+    for level in range(1, sort.route.levels):
         runs = runs.groupBy("node").applyInArrow(sort.merger(level), _RUNS)
     repeats = runs.groupBy("node").applyInArrow(lambda rows: _repeats(sample, rows), _REPEATS)
     findings = counts.unionByName(repeats, allowMissingColumns=True)
@@ -69,17 +68,17 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _MergeSort:
-    """Moves suffixes to their shard. Each level puts one digit of the node's number right."""
+    """Moves sorted runs of suffixes to their shard, merging and splitting them on the way."""
 
     sample: SuffixSample
-    base: int
+    route: Butterfly
 
     def first_runs(self, texts: Texts, counts: pa.Table) -> pa.Table:
         parts = self.sample.sort(texts, magnitudes(counts))
         runs = [self._split(part.records, texts.batch, 0) for part in parts]
         return pa.concat_tables(runs or [_run_rows([], [])])
 
-    def merger(self, level: int):
+    def merger(self, level: int) -> Callable[[pa.Table], pa.Table]:
         def merge_and_split(rows: pa.Table) -> pa.Table:
             records, _ = merge_runs(rows["run"].to_pylist(), self.sample.dtype)
             return self._split(records, rows["node"][0].as_py(), level)
@@ -87,12 +86,10 @@ class _MergeSort:
         return merge_and_split
 
     def _split(self, records: np.ndarray, node: int, level: int) -> pa.Table:
-        unit = self.base**level
-        digits = (self.sample.meeting_points(records) // unit % self.base).astype(np.int32)
-        order = np.argsort(digits, kind="stable")
-        nodes = node + (digits[order] - node // unit % self.base) * unit
-        starts = run_starts(nodes)
-        return _run_rows(nodes[starts], encode_runs(records[order], starts))
+        nodes = self.route.next_nodes(node, level, self.sample.meeting_points(records))
+        order = np.argsort(nodes, kind="stable")
+        starts = run_starts(nodes[order])
+        return _run_rows(nodes[order[starts]], encode_runs(records[order], starts))
 
 
 def _run_rows(nodes: np.ndarray | list[int], runs: list[bytes]) -> pa.Table:
