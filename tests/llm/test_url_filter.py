@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, values_of
 from tests.llm import corpora
 from tests.rows import frame
-from tonewire.llm.url_filter import Rule, fit_url_model, judge_urls
+from tonewire.llm.url_filter import ALLOW_ALL, Rule, fit_url_model, judge_urls
 
 RULES = [
     Rule("allow", "test", "/"),
@@ -50,7 +51,7 @@ def test_hosts_paths_and_rules(spark):
         (None, "", "", None, "allow"),
     ]
     pages = frame(spark, "url string", [row[:1] for row in expected])
-    judged = judge_urls(pages, None, RULES).select("url", "host", "path", "rule", "verdict")
+    judged = judge_urls(pages, ALLOW_ALL, RULES).select("url", "host", "path", "rule", "verdict")
     assert list(map(tuple, judged.collect())) == expected
 
 
@@ -66,6 +67,13 @@ def test_unseen_hosts_are_judged_by_their_grams_unless_a_rule_fits(spark):
     assert [row[1] for row in rows_of(judged, "n", "verdict")] == ["allow"] * 3 + ["block"]
 
 
+def test_the_model_works_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    model = fit_url_model(labelled(spark, urls(0, 30)), max_iterations=2)
+    pages = labelled(spark, urls(1, 9)).repartition(2)
+    assert len(values_of(judge_urls(pages, model), "verdict")) == 9
+
+
 @pytest.mark.parametrize(
     ("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")]
 )

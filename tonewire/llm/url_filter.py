@@ -4,19 +4,20 @@ The classifier is a logistic regression on hashed character n-grams of host and
 judges hosts that no list names yet. Judging is a projection: nothing is shuffled.
 """
 
-from __future__ import annotations
-
+import math
 import string
 import uuid
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.operators.features import vector_sum
+
 _GRAM_LENGTHS = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
@@ -33,6 +34,16 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
+class UrlModel(NamedTuple):
+    """The log odds of blocking: an intercept, and a weight for each bucket of n-grams."""
+
+    intercept: float
+    weights: DenseVector
+
+
+ALLOW_ALL = UrlModel(-math.inf, DenseVector([0.0]))
+
+
 def host_of(url: Column) -> Column:
     """From the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
@@ -46,34 +57,33 @@ def path_of(url: Column) -> Column:
 
 def fit_url_model(
     labelled: DataFrame, n_buckets: int = 1 << 16, penalty: float = 1e-3, max_iterations: int = 30
-) -> LogisticRegressionModel | None:
+) -> UrlModel:
     """Fit on all rows of ``labelled`` (``url``, boolean ``blocked``) whose label is not null.
 
-    Without such rows there is no model. With one label only, the model gives it to every URL.
+    Without such rows the model allows everything. With one label only, it gives that to every URL.
     """
     url, label = F.col("url"), F.col("blocked").cast("double").alias("label")
     examples = labelled.select(_grams(host_of(url), path_of(url)).alias("grams"), label).dropna()
     if examples.isEmpty():
-        return None
+        return ALLOW_ALL
     regression = LogisticRegression(
         family="binomial", regParam=penalty, maxIter=max_iterations, standardization=False
     )
-    return regression.fit(_hashing("grams", "features", n_buckets).transform(examples))
+    fitted = regression.fit(_hashed(examples, "grams", "features", n_buckets))
+    # The fitted object refers to its session through its summary, so tasks cannot always take it.
+    return UrlModel(fitted.intercept, DenseVector(fitted.coefficients.toArray()))
 
 
 def judge_urls(
-    pages: DataFrame,
-    model: LogisticRegressionModel | None,
-    rules: Sequence[Rule] = (),
-    threshold: float = 0.5,
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` for each row's ``url``.
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then
     ``block``. Without one, ``rule`` is null and the page is blocked if the model's probability
-    reaches the ``threshold``. Without a model that probability is 0. A null or malformed URL has
-    an empty host and path and is scored like any other. URLs of any length are used whole, each row
-    by itself. The rules are part of the query plan, which suits some thousands at most.
+    reaches the ``threshold``. A null or malformed URL has an empty host and path and is scored like
+    any other. URLs of any length are used whole, each row by itself. The rules are part of the
+    query plan, which suits some thousands at most.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})
@@ -104,18 +114,15 @@ def _grams(host: Column, path: Column) -> Column:
     return F.concat(tagged("h", host), tagged("p", path))
 
 
-def _hashing(grams: str, features: str, n_buckets: int) -> HashingTF:
-    return HashingTF(inputCol=grams, outputCol=features, numFeatures=n_buckets, binary=True)
+def _hashed(rows: DataFrame, grams: str, features: str, n_buckets: int) -> DataFrame:
+    hashing = HashingTF(inputCol=grams, outputCol=features, numFeatures=n_buckets, binary=True)
+    return hashing.transform(rows)
 
 
-def _with_block_score(parsed: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    if model is None:
-        return parsed.withColumn("block_score", F.lit(0.0))
-    grams, features, odds = (f"{name}_{uuid.uuid4().hex}" for name in ("grams", "features", "odds"))
-    hashed = _hashing(grams, features, model.numFeatures).transform(
-        parsed.withColumn(grams, _grams(F.col("host"), F.col("path")))
-    )
-    used = {model.featuresCol: features, model.probabilityCol: odds}
-    scored = model.transform(hashed, used | {model.rawPredictionCol: "", model.predictionCol: ""})
-    score = vector_to_array(F.col(odds))[1]
-    return scored.withColumn("block_score", score).drop(grams, features, odds)
+def _with_block_score(parsed: DataFrame, model: UrlModel) -> DataFrame:
+    grams, hashed, terms = (f"{name}_{uuid.uuid4().hex}" for name in ("grams", "hashed", "terms"))
+    rows = parsed.withColumn(grams, _grams(F.col("host"), F.col("path")))
+    weighing = ElementwiseProduct(scalingVec=model.weights, inputCol=hashed, outputCol=terms)
+    rows = weighing.transform(_hashed(rows, grams, hashed, len(model.weights)))
+    score = 1 / (1 + F.exp(-model.intercept - vector_sum(terms)))
+    return rows.withColumn("block_score", score).drop(grams, hashed, terms)
