@@ -11,6 +11,7 @@ from tonewire.functions.epoch import DAY_MS
 from tonewire.schemas import RESULTS
 from tonewire.settings import CompactionSettings
 from tonewire.sources import storage
+from tonewire.sources.batch_table import BatchTable
 from tonewire.sources.batches import Batch
 from tonewire.sources.day_table import DayTable
 
@@ -98,3 +99,9 @@ def test_a_busy_day_is_merged_into_several_files_of_the_target_size(spark, folde
     table.compact()
     assert len(table.read().inputFiles()) == 2
     assert table.read().count() == 18_000
+
+
+def test_a_table_that_is_not_divided_by_day_is_refused_rather_than_read_as_empty(table, folder):
+    append(BatchTable(folder, RESULTS), 0, 5)
+    with pytest.raises(ValueError, match="not divided by day"):
+        table.read()

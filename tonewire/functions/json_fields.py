@@ -74,7 +74,9 @@ def leading_object(text: Column, fields: Mapping[str, Kind]) -> Column:
     """The ``fields`` of the JSON object that ``text`` starts with; null without a whole one."""
 
     def read(text: Column) -> Column:
-        directly = F.when(~_may_be_coerced(text, fields), _parsed(text, _layout(fields)))
+        # A text that is cut off would fail in both readers, and failures are slow.
+        is_plain = text.endswith("}") & ~_may_be_coerced(text, fields)
+        directly = F.when(is_plain, _parsed(text, _layout(fields)))
         return F.coalesce(directly, _tagged_object(_tagged(text), fields))
 
     return let(text, read)

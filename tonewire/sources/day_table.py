@@ -221,7 +221,10 @@ def _last_merge(version: Folder) -> _Merge:
 
 
 def _day_names(part: Folder) -> list[str]:
-    return [name for name in part.names() if name.startswith("event_day=")]
+    names = part.names()
+    if any(name.endswith(".parquet") for name in names):
+        raise ValueError(f"{part.path} is not divided by day; read it as a BatchTable")
+    return [name for name in names if name.startswith("event_day=")]
 
 
 def _start_ms(day: date) -> int:
