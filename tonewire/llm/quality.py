@@ -27,6 +27,7 @@ _DAMPING_BYTES = 200
 _FOLDS = 4
 _RIDGE = 0.05
 _NEWTON_STEPS = 50
+_FOLD_FIT = "left_out int, bad binary, good binary, evidence array<double>, is_good array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -74,18 +75,17 @@ def fit_quality_model(
     counts once, with its first text in sort order. Unless both labels occur, every text gets the
     same score: the smoothed share of good examples, which is 0.5 without any.
     """
-    examples = _sample(documents, labels, max_examples, max_bytes).collect()
-    texts = np.array([bytes(row.text) for row in examples], object)
-    is_good = np.array([row.quality == 1 for row in examples], bool)
+    examples = _sample(documents, labels, max_examples, max_bytes)
+    # One task for each fold that is left out, and a last one that leaves out nothing.
+    copies = examples.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+    fits = sorted(copies.groupBy("left_out").applyInArrow(_fit_without_fold, _FOLD_FIT).collect())
+    evidence = np.array([value for fit in fits for value in fit.evidence]).reshape(-1, 3)
+    is_good = np.array([label for fit in fits for label in fit.is_good], bool)
     n_good, n_bad = int(is_good.sum()), int((~is_good).sum())
     if not n_good or not n_bad:
         return QualityModel(Dictionaries(b"", b""), (np.log((n_good + 1) / (n_bad + 1)), 0, 0))
-
-    fold = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % _FOLDS
-    evidence = np.empty((len(texts), 3))
-    for unseen in (fold == number for number in range(_FOLDS)):
-        evidence[unseen] = _train(texts[~unseen], is_good[~unseen]).evidence(texts[unseen])
-    return QualityModel(_train(texts, is_good), _calibrate(evidence, is_good))
+    dictionaries = Dictionaries(bytes(fits[-1].bad), bytes(fits[-1].good))
+    return QualityModel(dictionaries, _calibrate(evidence, is_good))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -117,6 +117,25 @@ def _sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: i
     return examples.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
 
 
+def _fit_without_fold(examples: pa.Table) -> pa.Table:
+    """The dictionaries of all other folds, and their evidence on the fold that is left out."""
+    examples = examples.sort_by([(name, "ascending") for name in ("bytes", "doc_id", "quality")])
+    texts = np.array(examples["text"].to_pylist(), object)
+    is_good, left_out = examples["quality"].to_numpy() == 1, examples["left_out"][:1]
+    fold = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good)) % _FOLDS
+    unseen = fold == left_out[0].as_py()
+    dictionaries = _train(texts[~unseen], is_good[~unseen])
+    return pa.table(
+        {
+            "left_out": left_out,
+            "bad": [dictionaries.bad],
+            "good": [dictionaries.good],
+            "evidence": [dictionaries.evidence(texts[unseen]).ravel()],
+            "is_good": [is_good[unseen]],
+        }
+    )
+
+
 def _train(texts: np.ndarray, is_good: np.ndarray) -> Dictionaries:
     """Lines that several texts share are left out: boilerplate tells nothing about quality."""
     uses = Counter(line for text in set(texts) for line in set(text.split(b"\n")))
