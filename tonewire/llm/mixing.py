@@ -9,6 +9,7 @@ corpus has millions of sources, and documents are only ever summed and looked up
 import logging
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,18 +79,19 @@ def mix_to_targets(
     key, rate = (f"{name}_{uuid.uuid4().hex}" for name in ("cell", "rate"))
     with Scratch(documents.sparkSession) as scratch:
         cells = scratch.store(cells.where("tokens > 0").select("cell.*", "tokens"))
-        goals = {
-            f"by_{i}": scratch.store(_goals(cells, f"by_{i}", target, share))
-            for i, target in enumerate(targets.values())
-        }
-        cells = cells.withColumn("probability", F.lit(float(share)))
+        columns = [f"by_{i}" for i in range(len(targets))]
+        goals = [_goals(cells, *pair, share) for pair in zip(columns, targets.values())]
+        for column, goal in zip(columns, goals):
+            cells = cells.join(goal, column)
+        cells = scratch.store(cells.withColumn("probability", F.lit(float(share))))
         for _ in range(max_sweeps):
-            cells = scratch.store(_sweep(cells.withColumn("before", F.col("probability")), goals))
+            before = cells.withColumn("before", F.col("probability"))
+            cells = scratch.store(reduce(_raked, columns, before))
             if cells.where(F.abs(F.col("probability") - F.col("before")) > tolerance).isEmpty():
                 break
         else:
             log.warning("the mixture has not settled after %d sweeps", max_sweeps)
-        rates = materialize(cells.select(F.struct(*goals), "probability").toDF(key, rate))
+        rates = materialize(cells.select(F.struct(*columns), "probability").toDF(key, rate))
 
     probability = F.coalesce(rate, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS) / 2**_DRAW_BITS
@@ -109,15 +111,13 @@ def _goals(cells: DataFrame, column: str, target: Target, share: float) -> DataF
     values = cells.groupBy(column).agg(F.sum("tokens").alias("tokens")).withColumn("weight", weight)
     tokens, weights = values.agg(F.sum("tokens"), F.sum("weight")).first()
     tokens_per_weight = share * tokens / weights if weights else 0.0
-    return values.select(column, (F.col("weight") * tokens_per_weight).alias("goal"))
-
-
-def _sweep(cells: DataFrame, goals: Mapping[str, DataFrame]) -> DataFrame:
-    """Scale the probabilities to the goals of each column in turn, but never above 1."""
-    for column, goal in goals.items():
-        expected = F.sum(F.col("tokens") * F.col("probability")).alias("expected")
-        factor = F.coalesce(F.try_divide("goal", "expected"), F.lit(0.0)).alias("factor")
-        factors = cells.groupBy(column).agg(expected).join(goal, column).select(column, factor)
-        scaled = F.least(F.col("probability") * F.col("factor"), F.lit(1.0))
-        cells = cells.join(factors, column).withColumn("probability", scaled).drop("factor")
-    return cells
+    return values.select(column, (F.col("weight") * tokens_per_weight).alias(f"goal_{column}"))
+
+
+def _raked(cells: DataFrame, column: str) -> DataFrame:
+    """Scale the probabilities to the goals of one ``column``, but never above 1."""
+    expected = F.sum(F.col("tokens") * F.col("probability"))
+    factor = F.coalesce(F.try_divide(F.max(f"goal_{column}"), expected), F.lit(0.0))
+    factors = cells.groupBy(column).agg(factor.alias("factor"))
+    scaled = F.least(F.col("probability") * F.col("factor"), F.lit(1.0))
+    return cells.join(factors, column).withColumn("probability", scaled).drop("factor")
