@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewire.llm.feistel import permute
-from tonewire.llm.pii_formats import FORMATS, Format
+from tonewire.llm.pii_dates import DATE_FORMATS
+from tonewire.llm.pii_formats import IDENTIFIER_FORMATS, Format
 
+FORMATS = (*IDENTIFIER_FORMATS, *DATE_FORMATS)
 KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
 
 # A value starts neither inside a word nor after a decimal point.
@@ -30,6 +32,8 @@ def pseudonymize(
     Look-alikes that fail their checksum, range or calendar stay, as does all other text. Different
     values never share a pseudonym, and ``inverse`` with the same secret restores the values. As in
     any permutation, a value is its own pseudonym once in as many cases as its format has values.
+    A date comes back as the same day, but it may gain or lose a leading zero or the full name of
+    its month where the pseudonym fits two spellings, as ``12 May 1980`` does.
 
     Texts of any length are searched whole, each row by itself. A null text stays null, with an
     empty list. A hash of the secret is part of the query plan, so guard Spark's event logs like it.

@@ -1,9 +1,8 @@
-"""The kinds of personal data: how each is found, validated and permuted within its format.
+"""Personal numbers and addresses: how each is found, validated and permuted within its format.
 
 A pseudonym passes the same validation as the value that it replaces, and keeps its separators.
 """
 
-import datetime
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -15,9 +14,6 @@ from tonewire.functions.binding import let
 # Takes an array of digits and an array of their radices.
 Permutation = Callable[[Column, Column], Column]
 
-# Dates are the days from this one as a number with two digits, which reaches to 1 May 2100.
-_FIRST_DAY = datetime.date(1900, 1, 1)
-_DAY_RADICES = [270, 271]
 # What may not follow a number: more of a word, or a decimal fraction.
 _END = r"(?![A-Za-z0-9]|\.[0-9])"
 
@@ -136,29 +132,8 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.concat_ws(".", octets.cast("array<string>"))
 
 
-def _date_format(order: str, separator: str) -> Format:
-    """Dates with year, month and day in this ``order``. A day gets one pseudonym in all formats."""
-    fields = f"[{separator}]".join(f"([0-9]{{{4 if part == 'y' else 2}}})" for part in order)
-    to_iso = "-".join(f"${order.index(part) + 1}" for part in "ymd")
-    from_iso = separator.join(f"${'ymd'.index(part) + 1}" for part in order)
-    high, low = _DAY_RADICES
-
-    def day_number(value: Column) -> Column:
-        day = F.regexp_replace(value, fields, to_iso).try_cast("date")
-        return F.date_diff(day, F.lit(_FIRST_DAY.isoformat()))
-
-    def pseudonym(value: Column, permute: Permutation) -> Column:
-        digits = F.array(F.floor(day_number(value) / low), day_number(value) % low)
-        number = let(permute(digits, F.lit(_DAY_RADICES)), lambda new: new[0] * low + new[1])
-        day = F.date_add(F.lit(_FIRST_DAY.isoformat()), number)
-        return F.regexp_replace(day.cast("string"), "(.+)-(.+)-(.+)", from_iso)
-
-    pattern = rf"{fields}(?!\.?[0-9])"
-    return Format("date", pattern, pseudonym, lambda v: day_number(v).between(0, high * low - 1))
-
-
 # Where two formats match at the same place, the earlier one wins.
-FORMATS = (
+IDENTIFIER_FORMATS = (
     Format(
         "email",
         r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -190,7 +165,4 @@ FORMATS = (
     ),
     Format("phone", r"\+[2-9](?:[ .-]?[0-9]){7,14}" + _END, _international_phone),
     Format("ip", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}" + _END, _ip_address, _is_ip_address),
-    _date_format("ymd", "-"),
-    _date_format("dmy", "."),
-    _date_format("mdy", "/"),
 )
