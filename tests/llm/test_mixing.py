@@ -58,6 +58,20 @@ def test_odd_rows_and_a_source_that_cannot_fill_its_share(spark):
     corpora.assert_keeps_other_columns(mixed, "probability")
 
 
+@pytest.mark.parametrize(
+    ("max_epochs", "copies", "tokens"), [(1, {1}, 1_000), (2, {2}, 2_000), (4, {2, 3}, 2_500)]
+)
+def test_a_small_source_is_repeated_up_to_its_target(spark, max_epochs, copies, tokens):
+    rows = [(n, "large" if n % 10 else "small", "en", 0, 1) for n in range(10_000)]
+    mixed = mix_to_targets(counted(spark, rows), {"source": 0}, max_epochs=max_epochs)
+    drawn = tokens_by(mixed, "source", F.col("n_copies"))
+    assert drawn == pytest.approx({"large": 2_500, "small": tokens}, rel=0.04)
+    assert set(rows_of(mixed, "source", "n_copies", "sampled")) == {
+        *[("large", 0, False), ("large", 1, True)],
+        *[("small", count, True) for count in copies],
+    }
+
+
 def test_tokens_and_topics_come_from_the_whole_text(spark):
     texts = [None, " \n", "a\tb  c", prose(0, 60_000), " ".join(reversed(prose(0, 60_000).split()))]
     described = with_tokens_and_topic(documents(spark, enumerate(texts)), n_topics=1_000)

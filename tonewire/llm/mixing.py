@@ -9,7 +9,7 @@ corpus has millions of sources, and documents are only ever summed and looked up
 import logging
 import uuid
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +54,7 @@ def mix_to_targets(
     targets: Mapping[str, Target],
     share: float = 0.5,
     *,
+    max_epochs: float = 1,
     seed: int = 0,
     tolerance: float = 1e-3,
     max_sweeps: int = 50,
@@ -61,16 +62,17 @@ def mix_to_targets(
     """Add each row's sampling ``probability``, and ``sampled``, its draw by a hash of ``doc_id``.
 
     In expectation the sample has the given ``share`` of all ``n_tokens``, divided among the values
-    of each column in ``targets`` by their weights. No row is taken twice: a value with too few
-    tokens is taken whole and stays below its target. Where the targets cannot all be met, the last
-    column comes closest. Raking stops when a sweep moves no probability by more than ``tolerance``.
+    of each column in ``targets`` by their weights. A row counts ``n_copies`` times, on average no
+    more than ``max_epochs``: a value with too few tokens even for that stays below its target.
+    Where the targets cannot all be met, the last column comes closest. Raking stops when a sweep
+    moves no cell's expected number of copies by more than ``tolerance``.
 
     Null is a value like any other. A value that a mapping leaves out weighs 0, and weights of
     values without tokens are ignored. Null token counts are 0, and a cell without tokens is never
     sampled. Rows with the same id, null included, draw alike. An empty table stays empty.
     """
-    if not targets or not 0 < share <= 1:
-        raise ValueError("name at least one target, and a share above 0 and up to 1")
+    if not targets or not 0 < share <= max_epochs:
+        raise ValueError("name at least one target, and a share above 0 and up to max_epochs")
     # Inside a struct, null joins with null.
     cell = F.struct(
         *(F.struct(F.col(name).alias("value")).alias(f"by_{i}") for i, name in enumerate(targets))
@@ -83,21 +85,24 @@ def mix_to_targets(
         goals = [_goals(cells, *pair, share) for pair in zip(columns, targets.values())]
         for column, goal in zip(columns, goals):
             cells = cells.join(goal, column)
-        cells = scratch.store(cells.withColumn("probability", F.lit(float(share))))
+        cells = scratch.store(cells.withColumn("rate", F.lit(float(share))))
+        rake = partial(_raked, max_rate=float(max_epochs))
         for _ in range(max_sweeps):
-            before = cells.withColumn("before", F.col("probability"))
-            cells = scratch.store(reduce(_raked, columns, before))
-            if cells.where(F.abs(F.col("probability") - F.col("before")) > tolerance).isEmpty():
+            cells = scratch.store(reduce(rake, columns, cells.withColumn("before", F.col("rate"))))
+            if cells.where(F.abs(F.col("rate") - F.col("before")) > tolerance).isEmpty():
                 break
         else:
             log.warning("the mixture has not settled after %d sweeps", max_sweeps)
-        rates = materialize(cells.select(F.struct(*columns), "probability").toDF(key, rate))
+        rates = materialize(cells.select(F.struct(*columns), "rate").toDF(key, rate))
 
-    probability = F.coalesce(rate, F.lit(0.0))
+    expected = F.coalesce(rate, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    rated = look_up(documents.withColumn(key, cell), rates, key)
-    drawn = rated.withColumns({"probability": probability, "sampled": draw < probability})
-    return drawn.drop(key, rate)
+    drawn = {
+        "probability": F.least(expected, F.lit(1.0)),
+        "sampled": draw < expected,
+        "n_copies": F.ceil(expected - draw),
+    }
+    return look_up(documents.withColumn(key, cell), rates, key).withColumns(drawn).drop(key, rate)
 
 
 def _goals(cells: DataFrame, column: str, target: Target, share: float) -> DataFrame:
@@ -114,10 +119,10 @@ def _goals(cells: DataFrame, column: str, target: Target, share: float) -> DataF
     return values.select(column, (F.col("weight") * tokens_per_weight).alias(f"goal_{column}"))
 
 
-def _raked(cells: DataFrame, column: str) -> DataFrame:
-    """Scale the probabilities to the goals of one ``column``, but never above 1."""
-    expected = F.sum(F.col("tokens") * F.col("probability"))
+def _raked(cells: DataFrame, column: str, max_rate: float) -> DataFrame:
+    """Scale each ``rate``, the expected copies of a cell's rows, to the goals of one ``column``."""
+    expected = F.sum(F.col("tokens") * F.col("rate"))
     factor = F.coalesce(F.try_divide(F.max(f"goal_{column}"), expected), F.lit(0.0))
     factors = cells.groupBy(column).agg(factor.alias("factor"))
-    scaled = F.least(F.col("probability") * F.col("factor"), F.lit(1.0))
-    return cells.join(factors, column).withColumn("probability", scaled).drop("factor")
+    scaled = F.least(F.col("rate") * F.col("factor"), F.lit(max_rate))
+    return cells.join(factors, column).withColumn("rate", scaled).drop("factor")
