@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of, values_of
 from tests.llm import corpora
 from tests.rows import frame
-from tonewire.llm.url_filter import ALLOW_ALL, Rule, fit_url_model, judge_urls
+from tonewire.llm.url_filter import ALLOW_ALL, fit_url_model, judge_urls
+from tonewire.llm.url_rules import Rule
 
 RULES = [
     Rule("allow", "test", "/"),
@@ -24,6 +25,14 @@ def labelled(spark, rows):
     return frame(spark, "url string, blocked boolean", rows)
 
 
+def rule_table(spark, rules):
+    return frame(spark, "verdict string, host string, path string", rules)
+
+
+def pages_at(spark, addresses):
+    return frame(spark, "page_id bigint, url string", enumerate(addresses))
+
+
 def urls(seed, count):
     """URLs on new hosts, with a telling word in the host or in the path of the blocked ones."""
     chance = random.Random(seed)
@@ -34,7 +43,8 @@ def urls(seed, count):
         yield "https://{}-{}.invalid/{}/{}".format(*parts), is_blocked
 
 
-def test_hosts_paths_and_rules(spark):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_hosts_paths_and_rules(spark, as_table):
     expected = [
         ("https://WWW.News.TEST/es/2?a=/b#c", "www.news.test", "/es/2", "news.test/es/", "block"),
         ("https://news.test/es/10", "news.test", "/es/10", "news.test/es/1", "allow"),
@@ -50,9 +60,41 @@ def test_hosts_paths_and_rules(spark):
         ("", "", "", None, "allow"),
         (None, "", "", None, "allow"),
     ]
-    pages = frame(spark, "url string", [row[:1] for row in expected])
-    judged = judge_urls(pages, ALLOW_ALL, RULES).select("url", "host", "path", "rule", "verdict")
-    assert list(map(tuple, judged.collect())) == expected
+    pages = pages_at(spark, [row[0] for row in expected])
+    judged = judge_urls(pages, ALLOW_ALL, rule_table(spark, RULES) if as_table else RULES)
+    found = rows_of(judged, "page_id", "url", "host", "path", "rule", "verdict")
+    assert [row[1:] for row in found] == expected
+
+
+def test_a_table_of_rules_decides_as_trying_every_rule_would(spark):
+    chance = random.Random(0)
+
+    def address(fewest_labels):
+        labels = chance.choices(["a", "b", "ab", "é", ""], k=chance.randint(fewest_labels, 4))
+        return ".".join(labels), f"/{''.join(chance.choices('x/é', k=4))}"[: chance.randint(0, 5)]
+
+    def decision(host, path):
+        fit = (r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path))
+        best = max(fit, key=lambda r: (len(r.name), len(r.host), r.verdict), default=None)
+        return (best.name, best.verdict) if best else (None, "allow")
+
+    rules = [Rule(chance.choice(["allow", "block"]), *address(2)) for _ in range(500)]
+    addresses = [address(1) for _ in range(2_000)] + [rules[0][1:]] * 1_000
+    addresses.append((f"{'a.' * 50_000}{rules[0].host}", f"{rules[0].path}{'/' * 50_000}"))
+    listed = [(verdict, host, path or None) for verdict, host, path in rules * 2]
+    listed += [(None, "a", ""), ("watch", "a", ""), ("block", None, "")]
+    pages = pages_at(spark, [f"x://{host}{path}" for host, path in addresses])
+    pages, table = map(corpora.with_clashing_columns, (pages, rule_table(spark, listed)))
+    judged = judge_urls(pages, ALLOW_ALL, table)
+    found = rows_of(judged, "page_id", "rule", "verdict")
+    assert found == [(n, *decision(*each)) for n, each in enumerate(addresses)]
+    corpora.assert_keeps_other_columns(judged, "host", "rule")
+
+
+def test_an_empty_table_of_rules_or_pages(spark):
+    unruled = judge_urls(pages_at(spark, ["x://news.test/es/"]), ALLOW_ALL, rule_table(spark, []))
+    assert rows_of(unruled, "rule", "verdict") == [(None, "allow")]
+    assert judge_urls(pages_at(spark, []), ALLOW_ALL, rule_table(spark, RULES)).isEmpty()
 
 
 def test_unseen_hosts_are_judged_by_their_grams_unless_a_rule_fits(spark):

@@ -1,14 +1,14 @@
 """Allowing or blocking pages by their URL: explicit rules first, then a trained classifier.
 
 The classifier is a logistic regression on hashed character n-grams of host and path, so it also
-judges hosts that no list names yet. Judging is a projection: nothing is shuffled.
+judges hosts that no list names yet. Scoring is a projection: nothing is shuffled.
 """
 
 import math
 import string
 import uuid
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
@@ -16,24 +16,13 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewire.llm.url_rules import Rule, match_list, match_table
 from tonewire.operators.features import vector_sum
 
 _GRAM_LENGTHS = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-class Rule(NamedTuple):
-    """Fits a ``host`` and all its subdomains, where the URL's path starts with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-
 class UrlModel(NamedTuple):
     """The log odds of blocking: an intercept, and a weight for each bucket of n-grams."""
 
@@ -75,32 +64,24 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5
+    pages: DataFrame,
+    model: UrlModel,
+    rules: Sequence[Rule] | DataFrame = (),
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` for each row's ``url``.
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then
     ``block``. Without one, ``rule`` is null and the page is blocked if the model's probability
     reaches the ``threshold``. A null or malformed URL has an empty host and path and is scored like
-    any other. URLs of any length are used whole, each row by itself. The rules are part of the
-    query plan, which suits some thousands at most.
+    any other. URLs of any length are used whole, each row by itself. ``rules`` is a short list
+    (:func:`match_list`), or a table of any size such as a blocklist (:func:`match_table`).
     """
-    url, host, path = F.col("url"), F.col("host"), F.col("path")
-    parsed = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    ranked = sorted(rules, key=lambda r: (len(r.name), len(r.host), r.verdict), reverse=True)
-
-    def of_best_rule(field: str) -> Column:
-        fitting = (F.when(_fits(rule, host, path), getattr(rule, field)) for rule in ranked)
-        return F.coalesce(*fitting, F.lit(None).cast("string"))
-
+    parsed = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
+    match = match_table if isinstance(rules, DataFrame) else match_list
     predicted = F.when(F.col("block_score") >= threshold, "block").otherwise("allow")
-    return _with_block_score(parsed, model).withColumns(
-        {"rule": of_best_rule("name"), "verdict": F.coalesce(of_best_rule("verdict"), predicted)}
-    )
-
-
-def _fits(rule: Rule, host: Column, path: Column) -> Column:
-    return ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+    scored = _with_block_score(match(parsed, rules), model)
+    return scored.withColumn("verdict", F.coalesce("verdict", predicted))
 
 
 def _grams(host: Column, path: Column) -> Column:
