@@ -1,5 +1,7 @@
 """Joining on a key of which a few values, such as labels or model ids, hold most of the rows."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ def look_up(
     (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    salt = f"salt_{uuid.uuid4().hex}"
+    salted = rows.withColumn(salt, F.spark_partition_id() % _SALTS)
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [key, salt], "left").drop(salt)
