@@ -185,3 +185,61 @@ def test_reconcile_topic_with_results(run):
         (at(0), 2, 1, 1, 0),
         (at(HOUR), 2, 3, 1, 2),
     ]
+
+
+def test_conflicting_labels_name_a_winner_unless_the_votes_tie(run):
+    labels = {
+        "agreed": ["up", "up", None],
+        "outvoted": ["up", "down", "up", "Up"],
+        "tied": ["up", "down", "down", "up", ""],
+        None: ["up", "down"],
+    }
+    rows = [(text, label) for text, given in labels.items() for label in given]
+    found = run("conflicting_labels", labelled_sentences=[(n, *row) for n, row in enumerate(rows)])
+    assert found == [("outvoted", 4, 3, "up", 0.5), ("tied", 5, 3, None, 0.4)]
+
+
+def test_headlines_to_label_are_new_live_and_least_certain(run):
+    results = [stored(f"filler {n:02d}") for n in range(25)]
+    results += [stored("twice")] * 2 + [stored("a replay", "synthetic"), stored("a known one")]
+    results += [stored("wavering"), ("wavering", "positive", 0.4, ms(24 * HOUR), "Wire")]
+    results.append(stored("next day", time=ms(24 * HOUR)))
+    known = [(1, "a known one", "neutral"), (2, "filler 00", None)]
+    found = run("headlines_to_label", sentiment_results=results, labelled_sentences=known)
+    first_day = [("wavering", 0.4, 2), ("twice", 0.5, 2)]
+    first_day += [(f"filler {n:02d}", 0.5, 1) for n in range(18)]
+    assert found == [
+        *[(date(2025, 3, 11), priority, *row) for priority, row in enumerate(first_day, 1)],
+        (date(2025, 3, 12), 1, "next day", 0.5, 1),
+    ]
+
+
+def test_a_shift_raises_an_alert_from_20_rows_and_within_24_hours(run):
+    def hour(source, number, negative, neutral):
+        sentiments = ["negative"] * negative + ["neutral"] * neutral
+        return [stored("h", source, sentiment, ms(number * HOUR)) for sentiment in sentiments]
+
+    results = hour("A", 0, 5, 15) + hour("A", 24, 15, 5) + hour("A", 49, 0, 20)
+    results += hour("B", 0, 19, 0) + hour("B", 1, 0, 30) + hour("C", 0, 0, 20) + hour("C", 1, 0, 20)
+    found = run("sentiment_shift_alerts", sentiment_results=results)
+    assert [(row[0], *row[2:]) for row in found] == [
+        ("A", 20, 0.25, 0, None, None, False),
+        ("A", 20, 0.75, 20, 0.25, pytest.approx(10**0.5), True),
+        ("A", 20, 0.0, 0, None, None, False),
+        ("B", 19, 1.0, 0, None, None, False),
+        ("B", 30, 0.0, 19, 1.0, pytest.approx(-7), False),
+        ("C", 20, 0.0, 0, None, None, False),
+        ("C", 20, 0.0, 20, 0.0, None, False),
+    ]
+
+
+def test_lead_times_count_each_story_once_per_publisher_and_day(run):
+    sightings = [("A", 10), ("A", 90), ("B", 10), ("C", 70), ("synthetic", 0), ("D", 24 * HOUR)]
+    results = [stored("merger", source, time=ms(second)) for source, second in sightings]
+    results += [stored("recall", "C"), stored("recall", "A", time=ms(5)), stored("own", "A")]
+    assert run("publisher_lead_times", sentiment_results=results) == [
+        ("A", 3, 2, 1, 2.5),
+        ("B", 1, 1, 1, 0.0),
+        ("C", 2, 2, 1, 30.0),
+        ("D", 1, 0, 0, None),
+    ]

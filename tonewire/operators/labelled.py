@@ -1,4 +1,4 @@
-"""Labelled examples: reading them from CSV lines, profiling their classes and splitting them."""
+"""Labelled examples: reading, profiling, checking and splitting them, and choosing new ones."""
 
 import csv
 from collections.abc import Sequence
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tonewire.bounds import collect_at_most
 from tonewire.functions.binding import evaluated_once
 from tonewire.functions.csv_fields import csv_field
+from tonewire.functions.epoch import utc_day
 from tonewire.operators.joins import look_up
-from tonewire.operators.ordering import number_rows
+from tonewire.operators.ordering import number_rows, top_per_group
+from tonewire.schemas import REPLAY_SOURCE
 
 CSV_HEADER = "Sentence,Sentiment"
 CSV_KEY = ("file_id", "line_no")
@@ -97,6 +99,40 @@ def with_class_weights(examples: DataFrame, profile: DataFrame) -> DataFrame:
     return known.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
 
 
+def label_conflicts(examples: DataFrame) -> DataFrame:
+    """The texts whose copies have different labels, with the commonest one; null if it ties."""
+    votes = examples.groupBy("text", "label").agg(F.count("*").alias("votes"))
+    # Of the labels with the most votes, these are the first and the last in sort order.
+    first = F.min(F.struct((-F.col("votes")).alias("negated"), "label"))["label"]
+    last = F.max(F.struct("votes", "label"))["label"]
+    texts = votes.groupBy("text").agg(
+        F.sum("votes").alias("n_rows"),
+        F.count("*").alias("n_labels"),
+        F.when(first == last, first).alias("commonest_label"),
+        (F.max("votes") / F.sum("votes")).alias("agreement"),
+    )
+    return texts.where("n_labels > 1")
+
+
+def labelling_queue(results: DataFrame, examples: DataFrame, per_day: int) -> DataFrame:
+    """Per UTC day, the live headlines with the lowest confidence that are not among the examples.
+
+    A headline counts once, on the day of its first row. Of equally uncertain ones, the more
+    frequent comes first.
+    """
+    live = results.where(F.col("source") != REPLAY_SOURCE)
+    headlines = live.groupBy("headline").agg(
+        utc_day(F.min("ingested_at")).alias("event_day"),
+        F.min("confidence").alias("confidence"),
+        F.count("*").alias("n_rows"),
+    )
+    known = examples.select(F.col("text").alias("headline")).distinct()
+    new = headlines.join(known, "headline", "left_anti")
+    order = ["confidence", F.desc("n_rows"), "headline"]
+    queue = top_per_group(new, ["event_day"], order, per_day, "priority")
+    return queue.select("event_day", "priority", "headline", "confidence", "n_rows")
+
+
 def split_name(keys: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
     """``train`` or ``test``, drawn 80 to 20."""
     return F.when(_draw(keys, seed) < TEST_SHARE, TEST).otherwise(TRAIN)

@@ -1,9 +1,11 @@
 """How the stored results vary over time and between publishers."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewire.functions.epoch import MINUTE_MS, floor_div, instant, utc_day
+from tonewire.functions.epoch import HOUR_MS, MINUTE_MS, SECOND_MS, floor_div, instant, utc_day
 from tonewire.functions.sentiment import SENTIMENTS, net_sentiment, sentiment_counts
 from tonewire.operators.ordering import find_gaps
 from tonewire.schemas import REPLAY_SOURCE
@@ -12,6 +14,9 @@ from tonewire.schemas import REPLAY_SOURCE
 _DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most 1/1000.
 _QUANTILE_ACCURACY = 1_000
+_WINDOWS_PER_BLOCK = 24
+# A score is rounded to this many decimals first, so that rounding noise decides no alert.
+_COMPARED_DECIMALS = 9
 
 
 def silent_stretches(results: DataFrame) -> DataFrame:
@@ -27,26 +32,76 @@ def silent_stretches(results: DataFrame) -> DataFrame:
 
 
 def rolling_sentiment(results: DataFrame, minutes: int = 60) -> DataFrame:
-    """For each minute with a result, the counts and net sentiment of the ``minutes`` ending in it.
-
-    Time is cut into blocks that are summed independently. A minute near the end of its block is
-    lent to the next one as well.
-    """
-    block_minutes = 24 * minutes
-    own_block = floor_div(F.col("minute"), block_minutes)
-    last_block = floor_div(F.col("minute") + (minutes - 1), block_minutes)
+    """For each minute with a result, the counts and net sentiment of the ``minutes`` up to it."""
     counts = results.groupBy(_minute()).agg(F.count("*").alias("n_rows"), *sentiment_counts())
-    lent = counts.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-    trailing = Window.partitionBy("block").orderBy("minute").rangeBetween(1 - minutes, 0)
     summed = ("n_rows", "positive", "negative")
-    totals = lent.withColumns({name: F.sum(name).over(trailing) for name in summed})
-    return totals.where(F.col("block") == own_block).select(
+    totals = _with_trailing_sums(counts, [], "minute", minutes, {name: name for name in summed})
+    return totals.select(
         instant(F.col("minute"), MINUTE_MS).alias("time"),
         *summed,
         net_sentiment().alias("net_sentiment"),
     )
 
 
+def tone_shifts(
+    results: DataFrame, baseline_hours: int = 24, min_rows: int = 20, min_z_score: float = 3.0
+) -> DataFrame:
+    """Per source and hour, its share of negative rows against that of the hours before.
+
+    ``z_score`` is the test statistic for two proportions. It is null without earlier rows, and
+    where none or all rows are negative. ``alert`` needs ``min_rows`` in both periods, and is raised
+    for a shift in either direction.
+    """
+    hour = floor_div(F.col("ingested_at"), HOUR_MS).alias("hour")
+    counts = results.groupBy("source", hour).agg(F.count("*").alias("n_rows"), *sentiment_counts())
+    sums = {"all_rows": "n_rows", "all_negative": "negative"}
+    hours = _with_trailing_sums(counts, ["source"], "hour", baseline_hours + 1, sums)
+
+    n_rows, negative = F.col("n_rows"), F.col("negative")
+    n_before, pooled = F.col("all_rows") - n_rows, F.col("all_negative") / F.col("all_rows")
+    share = negative / n_rows
+    share_before = F.try_divide(F.col("all_negative") - negative, n_before)
+    variance = pooled * (1 - pooled) * (1 / n_rows + F.try_divide(F.lit(1), n_before))
+    z_score = F.try_divide(share - share_before, F.sqrt(variance))
+    is_shift = F.round(F.abs(z_score), _COMPARED_DECIMALS) >= min_z_score
+    alert = (F.least(n_rows, n_before) >= min_rows) & F.coalesce(is_shift, F.lit(False))
+    return hours.select(
+        "source",
+        instant(F.col("hour"), HOUR_MS).alias("time"),
+        "n_rows",
+        share.alias("negative_share"),
+        n_before.alias("baseline_rows"),
+        share_before.alias("baseline_share"),
+        z_score.alias("z_score"),
+        alert.alias("alert"),
+    )
+
+
+def lead_times(results: DataFrame) -> DataFrame:
+    """Per live source: its stories, those that others have too, and how soon it had these.
+
+    A story is one headline on one UTC day. Sources that tie for the earliest time are all first.
+    Copies are merged before the join, so the most repeated story has only a row per source there.
+    """
+    story = ["headline", "event_day"]
+    live = results.where(F.col("source") != REPLAY_SOURCE).select("*", _event_day())
+    reports = live.groupBy(*story, "source").agg(F.min("ingested_at").alias("reported_at"))
+    stories = reports.groupBy(*story).agg(
+        F.when(F.count("*") > 1, F.min("reported_at")).alias("first_shared_at")
+    )
+    lag = F.col("reported_at") - F.col("first_shared_at")
+    return (
+        reports.join(stories, story, "left")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("n_stories"),
+            F.count(lag).alias("shared_stories"),
+            F.count_if(lag == 0).alias("first_stories"),
+            (F.avg(lag) / SECOND_MS).alias("mean_lag_s"),
+        )
+    )
+
+
 def daily_by_source(results: DataFrame) -> DataFrame:
     """Volume, tone and mean confidence per source and UTC day."""
     days = results.groupBy("source", _event_day()).agg(
@@ -110,6 +165,22 @@ def estimate_confidence_quantiles(results: DataFrame) -> DataFrame:
     )
 
 
+def _with_trailing_sums(
+    counts: DataFrame, keys: Sequence[str], period: str, length: int, sums: Mapping[str, str]
+) -> DataFrame:
+    """Add the named ``sums`` of columns over the ``length`` periods that end in each row's own.
+
+    Time is cut into blocks that are summed independently. A period near the end of its block is
+    lent to the next one as well.
+    """
+    own_block = floor_div(F.col(period), _WINDOWS_PER_BLOCK * length)
+    last_block = floor_div(F.col(period) + (length - 1), _WINDOWS_PER_BLOCK * length)
+    lent = counts.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    trailing = Window.partitionBy(*keys, "block").orderBy(period).rangeBetween(1 - length, 0)
+    totals = lent.withColumns({name: F.sum(column).over(trailing) for name, column in sums.items()})
+    return totals.where(F.col("block") == own_block).drop("block")
+
+
 def _shares(rows: DataFrame, *keys: Column) -> DataFrame:
     n_rows = F.count("*")
     shares = (

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewire.operators import labelled
 from tonewire.plans.inputs import SENTENCE_KEY, examples
-from tonewire.sources.tables import read_text_table
+from tonewire.sources.tables import read_table, read_text_table
+
+HEADLINES_TO_LABEL_PER_DAY = 20
 
 
 def read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,18 @@ def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.profile_classes(examples(spark, data_dir, for_text_work=False))
 
 
+def conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences whose copies were labelled differently, to be settled before training."""
+    return labelled.label_conflicts(examples(spark, data_dir, for_text_work=False))
+
+
+def headlines_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's 20 new headlines that the model was least sure of, as work for annotators."""
+    results = read_table(spark, data_dir, "sentiment_results")
+    known = examples(spark, data_dir, for_text_work=False)
+    return labelled.labelling_queue(results, known, HEADLINES_TO_LABEL_PER_DAY)
+
+
 def weighted_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled sentences with the label indexes and weights learned from the CSV files."""
     profile = labelled.profile_classes(read_training_csv(spark, data_dir))

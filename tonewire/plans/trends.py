@@ -27,6 +27,16 @@ def source_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_by_source(read_table(spark, data_dir, "sentiment_results"))
 
 
+def sentiment_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's hours, marked where the share of bad news departs from the day before."""
+    return trends.tone_shifts(read_table(spark, data_dir, "sentiment_results"))
+
+
+def publisher_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publishers have a story first, and how far the others lag behind them."""
+    return trends.lead_times(read_table(spark, data_dir, "sentiment_results"))
+
+
 def live_versus_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment mix of live and of replayed headlines, to show how the replay skews it."""
     return trends.by_origin(read_table(spark, data_dir, "sentiment_results"))
