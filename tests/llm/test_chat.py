@@ -92,6 +92,15 @@ def test_odd_rows_and_ties(spark):
     assert "Python" not in plan and plan.count("Exchange") == 1
 
 
+def test_turns_are_escaped_before_the_shuffle_but_tie_by_their_source(spark):
+    texts = ["</turn>", "A", "### "]
+    rows = turns(spark, [(1, 0, "a: b", text) for text in texts])
+    result = format_conversations(rows, loss_roles=["a: b"])
+    after_shuffle, before_shuffle = corpora.plan_of(result).split("Exchange")
+    assert "regexp" in before_shuffle and "regexp" not in after_shuffle
+    assert values_of(read_back(result), "loss_sha256") == [sha256("".join(sorted(texts)))]
+
+
 def test_malformed_bytes_do_not_cost_their_turn(spark):
     rows = turns(spark, [(1, 0, "user", "")]).withColumn("text", F.lit(b"a\xff").cast("string"))
     formatted = values_of(format_conversations(rows), "formatted")

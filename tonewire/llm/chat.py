@@ -1,7 +1,8 @@
 """Formatting conversations as training texts with a loss mask, with SQL functions only.
 
 No text can forge a turn: each one is parsed back from its rendering and escaped until that gives
-the source (:mod:`tonewire.llm.chat_template`).
+the source (:mod:`tonewire.llm.chat_template`). That happens where the turn is read, before the one
+shuffle, so all tasks share the work of a crowded conversation.
 """
 
 from collections.abc import Collection
@@ -37,13 +38,16 @@ def format_conversations(
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0)
     role, text = (F.make_valid_utf8(F.coalesce(n, F.lit(""))).alias(n) for n in ("role", "text"))
     rows = turns.select("conv_id", part.cast("bigint").alias("part"), "turn", role, text)
-    keys = ["conv_id", "part"] if turns_per_part else ["conv_id"]
-    rows = rows.repartition(*keys).withColumn(
+    rows = rows.withColumn(
         "escaped", evaluated_once(template.escaped(F.col("role"), F.col("text")))
     )
+    # Only the few turns that needed escaping take their source through the shuffle as well.
+    escaped, keys = F.col("escaped"), ["conv_id", "part"] if turns_per_part else ["conv_id"]
+    unescaped = F.nullif(F.struct("role", "text"), escaped).alias("unescaped")
+    rows = rows.select("conv_id", "part", "turn", escaped, unescaped).repartition(*keys)
 
-    escaped = F.col("escaped")
-    in_order = Window.partitionBy(*keys).orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    source = F.coalesce("unescaped", escaped)
+    in_order = Window.partitionBy(*keys).orderBy(F.col("turn").asc_nulls_last(), source)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     span = []
     for prefix, size in (("", F.length), ("byte_", F.octet_length)):
@@ -56,8 +60,8 @@ def format_conversations(
         "part",
         F.row_number().over(in_order).alias("place"),
         template.render(escaped).alias("rendered"),
-        (escaped != F.struct("role", "text")).alias("is_escaped"),
-        F.when(F.col("role").isin(*loss_roles), F.struct(*span)).alias("span"),
+        F.isnotnull("unescaped").alias("is_escaped"),
+        F.when(source["role"].isin(*loss_roles), F.struct(*span)).alias("span"),
     )
     rendered = F.sort_array(F.collect_list(F.struct("place", "rendered")))["rendered"]
     return placed.groupBy("conv_id", "part").agg(
