@@ -5,6 +5,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -160,5 +161,14 @@ def test_a_crowd_of_near_copies_is_settled_by_its_centre(spark, tile_sizes):
     corpora.assert_keeps_other_columns(kept)
 
 
+def test_rows_with_a_repeated_id_stay_or_go_together(spark):
+    story, other, third = (prose(seed, 50) for seed in "abc")
+    kept = [(None, None), (None, story), (1, story), (1, third), (3, "")]
+    rows = [*kept, *kept[:-1], (2, story), (2, story), (2, other), (4, third)]
+    result = jaccard_join.drop_near_duplicates(documents(spark, rows).withColumn("id", F.lit(2)))
+    found = rows_of(result, "doc_id", "text")
+    assert set(found) == set(kept) and len(found) == len(kept)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(similar_groups(documents(spark, []))) == []
