@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,28 @@ def matches(result):
     return [(doc_id, list(zip(ids, similarities))) for doc_id, ids, similarities in found]
 
 
+def matches_by_brute_force(rows, items, threshold):
+    """Compares every stretch of every text with every item."""
+
+    def shingles(text):
+        return list(zip(*(text.split()[skip:] for skip in range(5))))
+
+    counts = Counter(shingle for _, item in items for shingle in set(shingles(item)))
+    weights = {each: math.ceil(1000 * math.log1p(len(items) / n)) for each, n in counts.items()}
+
+    def similarity(text, item):
+        own, present, n_words = set(shingles(item)), shingles(text), len(item.split())
+        span = n_words + 2 * (n_words // 4) - 4
+        shared = (own.intersection(present[at : at + span]) for at in range(len(present)))
+        return max(sum(map(weights.get, each)) for each in shared) / sum(map(weights.get, own))
+
+    def found_in(text):
+        ranked = sorted((-similarity(text, item), item_id) for item_id, item in items)
+        return [(item_id, -negated) for negated, item_id in ranked if -negated >= threshold]
+
+    return [(doc_id, found_in(text)) for doc_id, text in rows]
+
+
 @pytest.mark.parametrize("most_words", [1, 4, 63])
 def test_a_fingerprint_is_the_majority_of_each_bit(spark, most_words):
     chance = random.Random(0)
@@ -59,7 +82,7 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, radius):
     assert set(rows_of(rows)) == {(simhash.index_key_count(radius), True, False)}
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0, max_index_rows=40_000)])
+@pytest.mark.parametrize("matching", [Matching(), Matching(max_index_rows=1_000)])
 def test_every_copy_is_found_at_every_length_and_offset(spark, matching):
     lengths = [3, *range(8, 100, 3), 400]
     items = [(length, prose(f"item {length}", length)) for length in lengths]
@@ -87,11 +110,45 @@ def test_most_copies_with_an_edited_word_are_found(spark):
     assert result.where("contaminated").count() >= 0.9 * len(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.6])
+def test_copies_with_a_run_of_edited_words_match_as_by_brute_force(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    chance, rows = random.Random(0), []
+    items = [(n, f"{prose('instruction', n % 2 * 12)} {prose(n, 25 + 2 * n)}") for n in range(40)]
+    for _, text in items:
+        for added, removed in [(3, 3), (4, 4), (5, 5), (3, 0), (4, 0), (5, 0), (0, 4)]:
+            edited, n = text.split(), len(rows)
+            place = len(edited) // 2 + chance.randint(-6, 2)
+            edited[place : place + removed] = words(f"edit {n}", added)
+            before, after = words(f"before {n}", n % 170), words(f"after {n}", n % 3 * 20)
+            rows.append((n, " ".join(before + edited + after)))
+    matching = Matching(threshold=threshold)
+    found = matches(flag_contaminated(documents(spark, rows), benchmark(spark, items), matching))
+    expected = matches_by_brute_force(rows, items, threshold)
+    n_found, n_expected = (sum(bool(each) for _, each in side) for side in (found, expected))
+    assert n_found == n_expected > len(rows) / 2
+    assert found == expected
+
+
+def test_the_parts_of_an_item_count_together_only_within_one_stretch(spark):
+    item = words("item", 40)
+    copies = [(gap, offset) for gap in (20, 21, 23, 24) for offset in range(61)]
+    rows = [
+        (n, " ".join([*words(n, offset), *item[:20], *words("gap", gap), *item[20:]]))
+        for n, (gap, offset) in enumerate(copies)
+    ]
+    result = flag_contaminated(documents(spark, rows), benchmark(spark, [(1, " ".join(item))]))
+    found = rows_of(result.select("doc_id", F.inline("matches")))
+    # Of the 36 shingles, a stretch of 60 words holds these; with a gap of 24 only 28, too few.
+    held = {20: 32, 21: 31, 23: 29}
+    assert found == [(n, 1, held[gap] / 36, at) for n, (gap, at) in enumerate(copies) if gap < 24]
+
+
 def test_shingles_weigh_less_the_more_items_have_them(spark):
     instruction = prose("instruction", 44)
     items = [(n, f"{instruction} {prose(n, 10)}") for n in range(3)]
     rows = [(0, f"{instruction} {prose(0, 9)}"), (1, f"{instruction} {prose('other', 10)}")]
-    matching = Matching(threshold=0.75, radius=15)
+    matching = Matching(threshold=0.75)
     result = flag_contaminated(documents(spark, rows), benchmark(spark, items), matching)
     common, own = math.log(1 + 3 / 3), math.log(1 + 3 / 1)
     similarity = pytest.approx(1 - own / (40 * common + 10 * own), abs=1e-3)

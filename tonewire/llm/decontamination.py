@@ -1,47 +1,39 @@
 """Finding the documents that contain items of an evaluation benchmark, with SQL functions only.
 
-1. The items are sorted into size classes. Each class has a window nearly as long as its items and a
-   stride so short that every copy of an item covers a whole window of the document.
-2. The items' windows at all offsets are fingerprinted with SimHash and indexed by Hamming blocks.
-3. The documents' windows look up their blocks, which finds every fingerprint within the radius.
-4. The stretch of text around each hit is compared exactly with the item, by weighted shingles.
-
-Steps 1 to 3 shuffle no document. A copy that differs only in case, punctuation or spacing is always
-found. An edited copy is found if one of its windows stays within the radius.
+1. The heaviest shingles of each item are its anchors: so many that the others together stay below
+   the threshold. Every stretch of text that reaches the threshold therefore holds an anchor.
+2. The shingle at every word of every document is looked up among the anchors.
+3. All stretches around each hit are compared exactly with the item, by weighted shingles.
+
+Steps 1 and 2 shuffle no document. The result is that of comparing every stretch with every item,
+wherever and however a copy was edited.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewire.functions.binding import constant, evaluated_once, let
-from tonewire.llm import simhash
 from tonewire.llm.frames import annotate, document_key, salted_join
 from tonewire.sources.storage import Scratch, materialize
 
-# A class holds items up to a quarter longer than its shortest, and strides a fifth of that one.
-_CLASS_SPREAD = 1.25
-_STRIDES_PER_ITEM = 5
-_LONGEST_CLASS = simhash.MAX_WINDOW_WORDS * _STRIDES_PER_ITEM // (_STRIDES_PER_ITEM - 1)
 # The compared stretch is wider than the item by this share on each side, to allow for insertions.
 _MARGIN = 0.25
-# So many windows of an item go into the same shard of the index.
-_SHARD_UNIT = 256
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a copy of an item.
 
-    The similarity of a stretch of text is the share of the item's shingle weight that it contains,
-    and must reach ``threshold``. A shingle has ``shingle_words`` words, or all of a shorter item,
-    and weighs its inverse frequency among the items, so that a common instruction counts little.
+    The similarity of a stretch of text, up to half as long again as the item, is the share of the
+    item's shingle weight that it contains, and must reach ``threshold``. A shingle has
+    ``shingle_words`` words, or all of a shorter item, and weighs its inverse frequency among the
+    items, so that a common instruction counts little.
     A line that only one item has is also sought by itself if it has ``min_line_words``, because a
-    question leaks without its answer too; ``None`` turns that off. ``radius`` is in bits of 64.
+    question leaks without its answer too; ``None`` turns that off.
 
     An index with more than ``max_index_rows`` is broadcast in shards, one pass over the documents
     each. That changes the work, never the result.
@@ -49,21 +41,12 @@ class Matching:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    radius: int = 7
     min_line_words: int | None = 13
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.radius <= simhash.MAX_RADIUS:
-            raise ValueError(f"the radius must be from 0 to {simhash.MAX_RADIUS}")
-
-
-class SizeClass(NamedTuple):
-    """Items from ``shortest`` words up are sought in windows of ``size``, ``stride`` apart."""
-
-    shortest: int
-    size: int
-    stride: int
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
 
 
 def flag_contaminated(
@@ -72,8 +55,8 @@ def flag_contaminated(
     """Mark the ``documents`` (``doc_id``, ``text``) that contain items (``item_id``, ``text``).
 
     Adds ``contaminated`` and ``matches``: for each item found, its ``item_id``, the ``similarity``
-    and ``first_word``, the place in the document's words where it begins. The best match comes
-    first, and of equal ones the smaller id.
+    of its best stretch and ``first_word``, the place in the document's words of the first shingle
+    that they share. The best match comes first, and of equal ones the smaller id.
 
     Words are runs of letters and digits in lower case. Texts of any length are searched whole; null
     texts and those without words match nothing, on either side. Every row is judged by its own
@@ -83,17 +66,17 @@ def flag_contaminated(
     with Scratch(documents.sparkSession) as scratch:
         sought = scratch.store(_sought(benchmark, matching.min_line_words))
         passages = scratch.store(_weighted(sought, matching))
-        classes = size_classes(passages)
-        windows = scratch.store(_passage_windows(passages, classes))
-        index_rows = windows.count() * simhash.index_key_count(matching.radius)
-        n_shards = max(1, math.ceil(index_rows / matching.max_index_rows))
-        shard = F.pmod(F.xxhash64("passage", F.floor(F.col("offset") / _SHARD_UNIT)), n_shards)
-        stretches = []
-        for part in (windows.where(shard == number) for number in range(n_shards)):
-            hits = _hits(documents, part, classes, matching.radius)
-            in_shard = passages.join(part, "passage", "left_semi")
-            stretches.append(scratch.store(_with_enough_words(hits, in_shard)))
-        similar = _verified(reduce(DataFrame.union, stretches), passages, matching)
+        widths, index_rows = passages.agg(
+            F.collect_set(_width(matching.shingle_words)),
+            F.sum(F.size("anchors") + F.size("leading")),
+        ).first()
+        n_shards = math.ceil((index_rows or 1) / matching.max_index_rows)
+        shard = F.pmod(F.xxhash64("passage"), n_shards)
+        excerpts = [
+            scratch.store(_with_enough_words(_hits(documents, part, widths), part))
+            for part in (passages.where(shard == number) for number in range(n_shards))
+        ]
+        similar = _verified(reduce(DataFrame.union, excerpts), passages, matching)
         found = materialize(_by_document(scratch.store(similar), sought))
     none = F.array().cast(found.schema["matches"].dataType)
     return annotate(
@@ -103,32 +86,24 @@ def flag_contaminated(
     )
 
 
-def size_classes(passages: DataFrame) -> list[SizeClass]:
-    """The fewest classes that hold all ``n_words``. All very long passages share the last one."""
-    lengths = passages.select(F.least("n_words", F.lit(_LONGEST_CLASS))).distinct().collect()
-    classes = []
-    for (length,) in sorted(lengths) or [(_LONGEST_CLASS,)]:
-        if not classes or length >= classes[-1].shortest * _CLASS_SPREAD:
-            stride = max(1, length // _STRIDES_PER_ITEM)
-            size = min(length - stride + 1, simhash.MAX_WINDOW_WORDS)
-            classes.append(SizeClass(length, size, stride))
-    return classes
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _hashes(words: str) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _width(shingle_words: int) -> Column:
+    """The words in a shingle, which is no longer than the passage's ``n_words``."""
+    return F.least("n_words", F.lit(shingle_words))
+
+
+def _stretch_words() -> Column:
+    return F.col("n_words") + 2 * (F.col("n_words") * _MARGIN).cast("int")
 
 
 def _shingles(words: str, shingle_words: int) -> Column:
-    """The distinct shingles, which are no longer than the passage's ``n_words``."""
-    width = F.least("n_words", F.lit(shingle_words))
+    """The shingle at each place of ``words``."""
+    width = _width(shingle_words)
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-    return F.array_distinct(shingles)
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
 
 
 def _sought(benchmark: DataFrame, min_line_words: int | None) -> DataFrame:
@@ -153,22 +128,28 @@ def _weighted(sought: DataFrame, matching: Matching) -> DataFrame:
     """Each ``passage`` once, with its shingles in ``groups`` of one weight and their ``total``.
 
     Every one of its ``leading`` words begins a shingle of its own, so a text that lacks more than
-    ``may_lack`` of them cannot reach the threshold.
+    ``may_lack`` of them cannot reach the threshold. Nor can one that lacks all its ``anchors``.
     """
     n_items = sought.select("item_id").distinct().count()
-    shingle = F.explode(_shingles("words", matching.shingle_words)).alias("shingle")
+    shingles = F.array_distinct(_shingles("words", matching.shingle_words))
+    shingle = F.explode(shingles).alias("shingle")
     # Whole numbers add up alike in any order, so a tie with the threshold is always decided alike.
     weight = F.ceil(1000 * F.log1p(n_items / F.count("*"))).alias("weight")
     weights = sought.select("item_id", shingle).distinct().groupBy("shingle").agg(weight)
     passages = sought.drop("item_id").distinct()
     total = F.sum(F.col("weight") * F.size("shingles"))
+    # Of equally heavy shingles the long ones become anchors, as texts have them less often.
+    ascending = Window.partitionBy("passage").orderBy("weight", F.length("shingle"), "shingle")
+    share = F.sum("weight").over(ascending) / F.sum("weight").over(Window.partitionBy("passage"))
     grouped = (
         salted_join(passages.select("passage", shingle), weights, "shingle", "passage")
+        .withColumn("anchor", F.when(share >= matching.threshold, F.col("shingle")))
         .groupBy("passage", "weight")
-        .agg(F.collect_list("shingle").alias("shingles"))
+        .agg(F.collect_list("shingle").alias("shingles"), F.collect_list("anchor").alias("anchors"))
         .groupBy("passage")
         .agg(
             F.collect_list(F.struct("weight", "shingles")).alias("groups"),
+            F.flatten(F.collect_list("anchors")).alias("anchors"),
             total.alias("total"),
             F.ceil((1 - matching.threshold) * total / F.min("weight")).alias("may_lack"),
         )
@@ -177,74 +158,46 @@ def _weighted(sought: DataFrame, matching: Matching) -> DataFrame:
     return passages.join(grouped, "passage").withColumn("leading", F.slice("words", 1, n_leading))
 
 
-def _passage_windows(passages: DataFrame, classes: list[SizeClass]) -> DataFrame:
-    """The fingerprint of the window at every ``offset`` of every passage."""
-    n_words = F.col("n_words")
-    size = F.coalesce(*(F.when(n_words >= c.shortest, c.size) for c in reversed(classes)))
-    sized = passages.select(
-        "passage", "n_words", size.alias("size"), _hashes("words").alias("hashes")
-    )
-    windows = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), n_words - F.col("size"))))
-    windows = windows.withColumn("hashes", F.slice("hashes", F.col("offset") + 1, F.col("size")))
-    return simhash.with_fingerprint(windows, classes[-1].size)
+def _hits(documents: DataFrame, passages: DataFrame, widths: list[int]) -> DataFrame:
+    """For each anchor of a ``passage`` in a document, an ``excerpt`` with all stretches around it.
 
-
-def _document_windows(documents: DataFrame, classes: list[SizeClass]) -> DataFrame:
-    """The fingerprint of the windows of each ``size``, by their ``start`` in the ``words``."""
+    The excerpt follows ``skipped`` words of the document.
+    """
+    index = passages.select("passage", "n_words", F.explode("anchors").alias("anchor"))
+    index = index.select("passage", "n_words", F.xxhash64(F.split("anchor", " ")).alias("key"))
     texts = documents.select(
         document_key().alias("document"), evaluated_once(_words(F.col("text"))).alias("words")
     )
-    texts = texts.withColumn("hashes", _hashes("words"))
-    shapes = constant([c._asdict() for c in classes], "array<struct<size: int, stride: int>>")
-    # A text shorter than the window has one, which an abridged copy of an item can still match.
-    last_start = F.greatest(F.size("hashes") - F.col("size"), F.lit(0))
-    windows = texts.select("*", F.inline(shapes)).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), last_start, "stride"))
+    start, width, reach = F.col("start"), F.col("width"), _stretch_words()
+    last_start = F.greatest(F.size("words") - width, F.lit(0))
+    probes = (
+        texts.withColumn("width", F.explode(constant(widths, "array<int>")))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("key", F.xxhash64(F.slice("words", start + 1, width)))
     )
-    hashes = F.slice("hashes", F.col("start") + 1, F.col("size"))
-    windows = windows.select("document", "words", "size", "start", hashes.alias("hashes"))
-    return simhash.with_fingerprint(windows, classes[-1].size)
-
-
-def _hits(
-    documents: DataFrame, windows: DataFrame, classes: list[SizeClass], radius: int
-) -> DataFrame:
-    """The ``stretch`` of a document around each window that is near a window of a ``passage``."""
-    fingerprint, size = F.col("fingerprint"), F.col("size")
-    index = windows.select(
-        F.explode(simhash.index_keys(fingerprint, size, radius)).alias("key"),
-        fingerprint.alias("sought"),
-        "passage",
-        "offset",
-        "n_words",
-    )
-    probes = _document_windows(documents, classes).withColumn(
-        "key", F.explode(simhash.block_keys(fingerprint, size, radius))
-    )
-    distance = F.bit_count(fingerprint.bitwiseXOR(F.col("sought")))
-    near = probes.join(F.broadcast(index), "key").where(distance <= radius)
-    first, margin = F.col("start") - F.col("offset"), (F.col("n_words") * _MARGIN).cast("int")
-    skipped = F.greatest(first - margin, F.lit(0))
-    length = first + F.col("n_words") + margin - skipped
-    return near.select(
+    # Excerpts are cut on a grid, so that the hits of one copy share them and are compared once.
+    cell = start - start % reach
+    skipped = F.greatest(cell - reach, F.lit(0))
+    return probes.join(F.broadcast(index), "key").select(
         "document",
         "passage",
         "n_words",
-        first.alias("first_word"),
-        F.slice("words", skipped + 1, length).alias("stretch"),
+        skipped.alias("skipped"),
+        F.slice("words", skipped + 1, cell + 2 * reach - skipped).alias("excerpt"),
     )
 
 
 def _with_enough_words(hits: DataFrame, passages: DataFrame) -> DataFrame:
-    """Most hits only share a few frequent words with the item. They go before any shuffle."""
+    """Many hits only share a common phrase with the item. They go before any shuffle."""
     bounds = F.broadcast(passages.select("passage", "leading", "may_lack"))
-    lacking = F.size(F.array_except("leading", "stretch"))
+    lacking = F.size(F.array_except("leading", "excerpt"))
     possible = hits.join(bounds, "passage").where(lacking <= F.col("may_lack"))
     return possible.select(hits.columns).distinct()
 
 
-def _verified(stretches: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """The stretches whose exact ``similarity`` to their passage reaches the threshold."""
+def _verified(excerpts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+    """The best stretch of each excerpt, if its exact ``similarity`` reaches the threshold."""
+    n_shingles = _stretch_words() - _width(matching.shingle_words) + 1
 
     def weight_in(present: Column) -> Column:
         def add(total: Column, group: Column) -> Column:
@@ -252,11 +205,27 @@ def _verified(stretches: DataFrame, passages: DataFrame, matching: Matching) ->
 
         return F.aggregate("groups", F.lit(0).cast("bigint"), add)
 
+    def best_stretch(shingles: Column) -> Column:
+        def rank(shingle: Column, place: Column) -> Column:
+            # A stretch loses nothing by moving on to its first shared shingle.
+            is_shared = F.exists("groups", lambda each: F.array_contains(each["shingles"], shingle))
+            weight = let(F.slice(shingles, place + 1, n_shingles), weight_in)
+            negated = F.when(is_shared, -weight).otherwise(0)
+            return F.struct(negated.alias("negated"), place.alias("place"))
+
+        return F.array_min(F.transform(shingles, rank))
+
     weighted = passages.select("passage", "groups", "total")
-    similarity = let(_shingles("stretch", matching.shingle_words), weight_in) / F.col("total")
+    best = let(_shingles("excerpt", matching.shingle_words), best_stretch)
     return (
-        salted_join(stretches, weighted, "passage", "document")
-        .select("document", "passage", "first_word", evaluated_once(similarity).alias("similarity"))
+        salted_join(excerpts, weighted, "passage", "document")
+        .withColumn("best", evaluated_once(best))
+        .select(
+            "document",
+            "passage",
+            (F.col("skipped") + F.col("best.place")).alias("first_word"),
+            (-F.col("best.negated") / F.col("total")).alias("similarity"),
+        )
         .where(F.col("similarity") >= matching.threshold)
     )
 
@@ -271,7 +240,7 @@ def _by_document(similar: DataFrame, sought: DataFrame) -> DataFrame:
         lambda match: F.struct(
             match["item_id"].alias("item_id"),
             (-match["negated"]).alias("similarity"),
-            F.greatest(match["first_word"], F.lit(0)).alias("first_word"),
+            match["first_word"].alias("first_word"),
         ),
     )
     return best.groupBy("document").agg(matches.alias("matches"))
