@@ -44,6 +44,11 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def writing_tasks(frame: DataFrame) -> list[int]:
+    """For each file that is read, the number of the task that wrote it, which its name holds."""
+    return sorted(int(Path(file).name.split("-")[1]) for file in frame.inputFiles())
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def kind(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):

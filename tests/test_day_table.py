@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import values_of
+from tests.comparison import values_of, writing_tasks
 from tests.rows import frame
 from tonewire.functions.epoch import DAY_MS
 from tonewire.schemas import RESULTS
@@ -101,6 +101,26 @@ def test_a_busy_day_is_merged_into_several_files_of_the_target_size(spark, folde
     assert table.read().count() == 18_000
 
 
+def test_every_merged_file_has_a_task_of_its_own(spark, table):
+    times = [day * DAY_MS for day in range(spark.sparkContext.defaultParallelism + 1)]
+    for number in range(2):
+        append(table, number, *times)
+    table.compact()
+    assert writing_tasks(table.read()) == list(range(len(times)))
+    assert times_of(table.read()) == sorted(times * 2)
+
+
+def test_copies_of_one_row_are_shared_among_the_files_of_a_busy_day(folder, tmp_path):
+    for number in range(6):
+        append(DayTable(folder), number, *[5, 10**15] * 100)
+    day_mb = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 2 / 2**20
+    table = DayTable(folder, compaction=CompactionSettings(0.75 * day_mb))
+    table.compact()
+    assert writing_tasks(table.read()) == [0, 1, 2, 3]
+    assert max(values_of(table.read().groupBy("_metadata.file_name").count(), "count")) < 400
+    assert times_of(table.read()) == [5] * 600 + [10**15] * 600
+
+
 def test_a_table_that_is_not_divided_by_day_is_refused_rather_than_read_as_empty(table, folder):
     append(BatchTable(folder, RESULTS), 0, 5)
     with pytest.raises(ValueError, match="not divided by day"):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.comparison import rows_of, values_of
+from tests.comparison import rows_of, values_of, writing_tasks
 from tests.rows import Inbox, at, body, frame, item, ms, news
 from tonewire import schemas
 from tonewire.operators import dashboard
@@ -269,3 +269,15 @@ def test_playback_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
     offsets = [offset for batch in batches for offset in batch]
     assert len(batches) == 3
     assert (offsets if order_by else sorted(offsets)) == list(range(70))
+
+
+@pytest.mark.parametrize("order_by", [None, "msg_offset"])
+def test_every_file_of_a_playback_has_a_task_of_its_own(spark, tmp_path, order_by):
+    chance = random.Random(0)
+    rows = [(0, offset, at(0), chance.randbytes(2_000)) for offset in range(200)]
+    frame(spark, schemas.MESSAGES, rows).write.parquet(str(tmp_path / "news_topic.parquet"))
+    playback = Playback(spark, str(tmp_path), "news_topic", order_by)
+    assert playback.run() == 3
+    tasks = writing_tasks(playback.delivered())
+    assert tasks == list(range(len(tasks)))
+    assert values_of(playback.delivered(), "msg_offset") == list(range(200))

@@ -5,15 +5,16 @@ from __future__ import annotations
 import json
 import logging
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from tonewire.functions.binding import constant
 from tonewire.functions.epoch import DAY_MS
 from tonewire.operators.dashboard import time_range
 from tonewire.schemas import RESULTS
@@ -108,12 +109,7 @@ class DayTable(BatchTable):
             return 0
         draft = Draft(self.folder)
         rows = with_event_day(self._load(self._reader(), small))
-        day_folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        busy_days = {day: count for day, count in file_counts.items() if count > 1}
-        n_files = F.coalesce(constant(busy_days, "map<string, int>")[day_folder], F.lit(1))
-        file = F.pmod(F.xxhash64(*self.schema.names), n_files)
-        tasks = max(self._cores, sum(file_counts.values()) - len(file_counts))
-        write_by_day(rows.repartition(tasks, "event_day", file), draft)
+        write_by_day(_one_task_per_file(rows, file_counts), draft)
 
         name = f"{_MERGED}{content.number + 1:012d}"
         merged = [Piece(name, day) for day in _day_names(draft)]
@@ -204,6 +200,29 @@ class DayTable(BatchTable):
         return small, {day: math.ceil(size / target) for day, _, size, _ in days}
 
 
+def _one_task_per_file(rows: DataFrame, file_counts: dict[str, int]) -> DataFrame:
+    """Deal the ``rows`` of a scan evenly over the files of their day folder, each in its own task.
+
+    Tasks are numbered, since a hash would send several full files to one of them. A row's file
+    follows from where the row is stored, which spreads copies too and is the same in a retry.
+    """
+    firsts = accumulate(file_counts.values(), initial=0)
+    layout = [
+        {"day": day, "files": count, "first": first}
+        for (day, count), first in zip(file_counts.items(), firsts)
+    ]
+    days = local_rows(rows.sparkSession, layout, "day string, files int, first int")
+    day_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    file = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), days["files"])
+    task = f"task_{uuid.uuid4().hex}"
+    return (
+        rows.join(F.broadcast(days), day_folder == days["day"], "left")
+        .select(rows["*"], (days["first"] + file).cast("int").alias(task))
+        .repartitionById(sum(file_counts.values()), task)
+        .drop(task)
+    )
+
+
 def _is_merge(name: str) -> bool:
     return name.startswith(_MERGED) and name.removeprefix(_MERGED).isdigit()
 

@@ -63,10 +63,11 @@ class Playback:
         self.options = StreamOptions(self.folder / "checkpoints", None, state_partitions)
 
         # Each file is written by one task, so their number does not multiply with the tasks'.
+        # Tasks are numbered, since a hash would send several full files to one of them.
         n_files = max(text_tasks(spark, size), math.ceil(size / self.n_slices / _FILE_BYTES), 1)
-        tasks = max(n_files, math.ceil(size / _FILE_BYTES))
         sliced = rows.withColumn("slice", self._slice(rows, order_by, ends))
-        dealt = sliced.repartition(tasks, "slice", F.pmod(F.hash(*rows.columns), F.lit(n_files)))
+        task = F.col("slice") * n_files + F.pmod(F.hash(*rows.columns), F.lit(n_files))
+        dealt = sliced.repartitionById(self.n_slices * n_files, task.cast("int"))
         dealt.write.parquet((self.folder / "waiting").path, partitionBy="slice")
         self.arrived = (self.folder / "arrived").create()
         reader = spark.readStream.schema(rows.schema)
